@@ -1,0 +1,74 @@
+"""The rule of the live tracker, applied to one sorted Arrow batch within a task.
+
+Taking a vehicle's alarm records in arrival order, each one
+
+1. times out all open episodes, if it arrived more than the idle time after the one before it;
+2. closes those whose last hit lies more than a gap before its `ts`;
+3. extends the open episode of each alarm that it hits, even backwards in time, or else opens one.
+
+The input is a table of *entries*, sorted by `vin` and `seq`. An entry is either a record or, ahead
+of these and with a null `seq`, a stand-in for an episode that is open already. Each holds what its
+episode would start with, so that stand-ins need no treatment of their own.
+"""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from fleet_alarms.model import ALARMS, CLOSED, OPEN, TIMED_OUT, TrackingRules
+
+OPENING_COLUMNS = ("vin", "start_ts", "start_mileage", "open_seq", "announced")
+
+# `received_ts` is that of the vehicle's last alarm record while the episode was open.
+TRACED_SCHEMA = (
+    "vin STRING, start_ts BIGINT, start_mileage DOUBLE, open_seq BIGINT, announced BOOLEAN, alarm_no INT, "
+    "end_ts BIGINT, received_ts BIGINT, status INT, trigger_ts BIGINT, trigger_seq BIGINT"
+)
+
+
+def trace(entries: pa.Table, rules: TrackingRules) -> pa.Table:
+    """All episodes of at least one entry, with the `TRACED_SCHEMA`."""
+    ts, received, masks = (entries[name].to_numpy() for name in ("ts", "received_ts", "alarm_mask"))
+    vins = entries["vin"]
+
+    # These have one more place, after the last entry, at which every episode stops.
+    new_vehicle = np.r_[True, pc.not_equal(vins[1:], vins[:-1]).to_numpy(zero_copy_only=False), True].astype(bool)
+    after_silence = np.r_[False, np.diff(received) > rules.idle_ms, False]
+    closing_ts = np.r_[np.where(entries["seq"].is_valid().to_numpy(zero_copy_only=False), ts, ts.min()), 0]
+    stops_all = new_vehicle | after_silence
+
+    found = []
+    for alarm_no in range(len(ALARMS)):
+        if len(hits := np.flatnonzero(masks >> alarm_no & 1)):
+            later = np.arange(hits[0] + 1, len(ts) + 1)
+            last_hit = np.repeat(np.arange(len(hits)), np.diff(hits, append=len(ts)))
+            stops = stops_all[later] | (closing_ts[later] > ts[hits[last_hit]] + rules.gap_ms)
+            first_stops = np.flatnonzero(stops)[np.diff(last_hit[stops], prepend=-1) > 0]
+            finals = last_hit[first_stops]
+            openers = np.r_[0, finals[:-1] + 1]
+            found.append((np.full(len(finals), alarm_no), hits[openers], hits[finals], later[first_stops]))
+    alarm_nos, opener, final, stop = np.concatenate(found, axis=1)
+
+    status = np.select([new_vehicle[stop], after_silence[stop]], [OPEN, TIMED_OUT], CLOSED)
+    trigger_ts = np.where(status == CLOSED, closing_ts[stop], received[stop - 1] + rules.idle_ms)
+    return pa.table(
+        {
+            **{name: entries[name].take(opener) for name in OPENING_COLUMNS},
+            "alarm_no": alarm_nos.astype(np.int32),
+            "end_ts": ts[final],
+            "received_ts": received[stop - 1],
+            "status": status.astype(np.int32),
+            "trigger_ts": pa.array(trigger_ts, mask=status == OPEN),
+            "trigger_seq": entries["seq"].take(pa.array(stop, mask=status != CLOSED)),
+        }
+    )
+
+
+def resume(open_episodes: list[dict], entries: pa.Table, rules: TrackingRules) -> pa.Table:
+    """Like `trace`, after some open episodes of one vehicle that sorts no later than the entries."""
+    stand_ins = [
+        {**episode, "seq": None, "ts": episode["end_ts"], "alarm_mask": 1 << episode["alarm_no"]}
+        for episode in open_episodes
+    ]
+    schema = pa.schema(field.with_nullable(True) for field in entries.schema)
+    return trace(pa.concat_tables([pa.Table.from_pylist(stand_ins, schema), entries.cast(schema)]), rules)

@@ -1,0 +1,107 @@
+"""Streaming jobs that depend on the order of a vehicle's records.
+
+Spark's custom state operators hand all of a key's rows in a micro-batch to one task, so a vin that
+a third of the fleet shares would set the pace of the whole stream. A *fold* instead treats each
+micro-batch, together with the rows carried over from the last, as an ordinary batch job, in which
+the operators of this package split such a vin. The carried rows are stored with the checkpoint.
+"""
+
+from abc import ABC, abstractmethod
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from fleet_alarms.sources.replay import Replay
+from fleet_alarms.sources.stored import BatchLog, StoredTable
+from fleet_alarms.sources.workspace import discarding_intermediates, new_folder
+from fleet_alarms.streaming.control import AT_ONCE, BatchHandler, start_batches
+
+
+class Step(NamedTuple):
+    """What a fold makes of one micro-batch."""
+
+    output: DataFrame
+    carried: DataFrame
+
+
+class Fold(ABC):
+    """The logic of a job, free of any storage.
+
+    Attributes:
+        carried_schema: The schema of the rows that one step leaves to the next.
+        output_schema: The schema of the rows that a step puts out.
+        needs_clock: Whether steps are told the largest `received_ts` so far, which costs a pass.
+    """
+
+    carried_schema: str
+    output_schema: str
+    needs_clock = False
+
+    @abstractmethod
+    def step(self, batch: DataFrame, carried: DataFrame, clock: int) -> Step:
+        """Process one micro-batch."""
+
+    def flush(self, carried: DataFrame, clock: int) -> Step | None:
+        """Put out what was held back for input that now will never come; None if there is no such thing."""
+        return None
+
+
+class FoldRunner:
+    """Runs a fold so that each micro-batch counts exactly once.
+
+    The output is written before the carried rows, under the batch's id. A batch that is repeated
+    after a failure is thus either skipped, or computed from the same rows as before; the sink only
+    has to ignore an id that it already has.
+    """
+
+    def __init__(self, spark: SparkSession, fold: Fold, sink: BatchHandler, checkpoint_dir: str) -> None:
+        self._fold = fold
+        self._sink = sink
+        self._checkpoint_dir = checkpoint_dir
+        self._state = StoredTable(spark, f"{checkpoint_dir}/carried", fold.carried_schema)
+
+    def carried(self) -> DataFrame:
+        """The rows that the last batch left behind."""
+        return self._state.read()
+
+    def start(self, stream: DataFrame, interval: str = AT_ONCE) -> StreamingQuery:
+        """Start folding a stream, from the checkpoint on if there is one."""
+        return start_batches(stream, self.apply, self._checkpoint_dir, interval)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Fold in one micro-batch."""
+        if self._state.notes.get("finished"):
+            raise RuntimeError(f"the input of {self._checkpoint_dir} has been declared finished")
+        if self._state.has_version(batch_id):
+            return
+        clock = self._state.notes.get("clock", 0)
+        if self._fold.needs_clock:
+            clock = max(clock, batch.agg(F.max("received_ts")).first()[0] or 0)
+        with discarding_intermediates():
+            self._commit(self._fold.step(batch, self.carried(), clock), batch_id, {"clock": clock})
+
+    def finish(self) -> None:
+        """Declare the input of the stopped query finished, and put out what the fold has held back."""
+        if self._state.version is None or self._state.notes.get("finished"):
+            return
+        with discarding_intermediates():
+            if step := self._fold.flush(self.carried(), self._state.notes["clock"]):
+                self._commit(step, self._state.version + 1, {"finished": True})
+
+    def _commit(self, step: Step, batch_id: int, notes: dict[str, int]) -> None:
+        self._sink(step.output, batch_id)
+        self._state.replace(step.carried, version=batch_id, notes=notes)
+
+
+def replay_fold(table: DataFrame, order_by: str, fold: Fold) -> DataFrame:
+    """Stream a stored table through a fold to its end, and return all that the fold has put out."""
+    spark = table.sparkSession
+    work_dir = new_folder(spark, "fold")
+    output = BatchLog(spark, f"{work_dir}/output", fold.output_schema)
+    runner = FoldRunner(spark, fold, output.append, f"{work_dir}/checkpoint")
+    with Replay(table, order_by) as replay:
+        replay.play(runner.start(replay.stream()))
+    runner.finish()
+    return output.read()

@@ -1,0 +1,130 @@
+"""The two tracking stages of the live job. Both follow the rule in `operators.tracker_rule`.
+
+`ReceiverClockTracker` measures idle time by `received_ts`. Its output does not depend on when or
+in which batches the records are processed, and it scales to any feed. `WallClockTracker` keeps its
+episodes in Spark's state store and times them out even while no line at all arrives. It has the
+lower latency, and suits a feed that is serial anyway, such as one socket.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+from typing import Protocol
+
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from fleet_alarms.model import DEFAULT_RULES, OPEN, TIMED_OUT, TrackingRules
+from fleet_alarms.operators.shipping import shipped
+from fleet_alarms.operators.stages import Stage
+from fleet_alarms.operators.tracker import OPEN_EPISODE_SCHEMA, as_entries, time_out, track_arrivals
+from fleet_alarms.operators.tracker_rule import TRACED_SCHEMA, resume
+from fleet_alarms.operators.updates import UPDATE_SCHEMA, change_log
+from fleet_alarms.sources.workspace import materialize
+from fleet_alarms.streaming.control import BatchHandler, start_batches
+from fleet_alarms.streaming.folds import Fold, FoldRunner, Step
+
+
+class Tracker(Protocol):
+    """A tracking stage for streams."""
+
+    def start(
+        self, stream: DataFrame, to_records: Stage, sink: BatchHandler, checkpoint_dir: str, interval: str
+    ) -> StreamingQuery:
+        """Start sending to `sink` the updates of the alarm records that `to_records` finds in a stream."""
+
+
+@dataclass(frozen=True)
+class ArrivalFold(Fold):
+    """Tracks episodes in arrival order and carries the open ones."""
+
+    to_records: Stage
+    rules: TrackingRules = DEFAULT_RULES
+    clock_slack_ms: int = 0
+
+    carried_schema = OPEN_EPISODE_SCHEMA
+    output_schema = UPDATE_SCHEMA
+    needs_clock = True
+
+    def step(self, batch: DataFrame, carried: DataFrame, clock: int) -> Step:
+        traced = track_arrivals(self.to_records(batch), self.rules, carried)
+        return self._settle(materialize(traced), clock - self.clock_slack_ms)
+
+    def flush(self, carried: DataFrame, clock: int) -> Step | None:
+        if not self.clock_slack_ms:
+            return None
+        still_open = carried.selectExpr(
+            "*", "true AS announced", f"{OPEN} AS status", "bigint(NULL) AS trigger_ts", "bigint(NULL) AS trigger_seq"
+        )
+        return self._settle(still_open, clock)
+
+    def _settle(self, traced: DataFrame, clock: int) -> Step:
+        episodes = time_out(traced, F.lit(clock), self.rules)
+        return Step(change_log(episodes, F.col("announced")), episodes.where(F.col("status") == OPEN))
+
+
+class ReceiverClockTracker:
+    """Times a vehicle out once any line, even a bad one, has been received after its idle time.
+
+    Args:
+        clock_slack_ms: How far the receiver's clock can step back. Timeouts wait that much longer.
+    """
+
+    def __init__(self, rules: TrackingRules = DEFAULT_RULES, clock_slack_ms: int = 0) -> None:
+        self._rules = rules
+        self._clock_slack_ms = clock_slack_ms
+        self._runner: FoldRunner | None = None
+
+    def start(
+        self, stream: DataFrame, to_records: Stage, sink: BatchHandler, checkpoint_dir: str, interval: str
+    ) -> StreamingQuery:
+        """See `Tracker.start`."""
+        fold = ArrivalFold(to_records, self._rules, self._clock_slack_ms)
+        self._runner = FoldRunner(stream.sparkSession, fold, sink, checkpoint_dir)
+        return self._runner.start(stream, interval)
+
+    def finish(self) -> None:
+        """At the end of a finite input, report the timeouts that were waiting out the slack."""
+        self._runner.finish()
+
+
+@dataclass(frozen=True)
+class WallClockTracker:
+    """Times a vehicle out when the idle time has passed on the cluster's own clock."""
+
+    rules: TrackingRules = DEFAULT_RULES
+
+    def start(
+        self, stream: DataFrame, to_records: Stage, sink: BatchHandler, checkpoint_dir: str, interval: str
+    ) -> StreamingQuery:
+        """See `Tracker.start`."""
+        entries = as_entries(to_records(stream).withColumn("received_ts", F.unix_millis(F.current_timestamp())))
+        traced = entries.groupBy("vin").applyInPandasWithState(
+            shipped(partial(_track_vehicle, rules=self.rules)),
+            outputStructType=TRACED_SCHEMA,
+            stateStructType=f"open_episodes ARRAY<STRUCT<{TRACED_SCHEMA}>>",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
+        )
+        return start_batches(change_log(traced, F.col("announced")), sink, checkpoint_dir, interval)
+
+
+def _track_vehicle(
+    _: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState, rules: TrackingRules
+) -> Iterator[pd.DataFrame]:
+    open_episodes = [{**episode.asDict(), "announced": True} for episode in state.get[0]] if state.exists else []
+    if state.hasTimedOut:
+        state.remove()
+        expired = pd.DataFrame(open_episodes)
+        yield expired.assign(status=TIMED_OUT, trigger_ts=expired.received_ts + rules.idle_ms)
+        return
+    entries = pa.Table.from_pandas(pd.concat(chunks), preserve_index=False, nthreads=1).sort_by("seq")
+    traced = resume(open_episodes, entries, rules)
+    state.update((traced.filter(pc.equal(traced["status"], OPEN)).to_pylist(),))
+    state.setTimeoutDuration(rules.idle_ms)
+    yield traced.to_pandas(integer_object_nulls=True, use_threads=False)
