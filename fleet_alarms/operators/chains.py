@@ -33,7 +33,7 @@ def with_cell(spans: DataFrame, gap_ms: int) -> DataFrame:
 
 def to_cells(spans: DataFrame, keys: Sequence[str], gap_ms: int, measures: Measures) -> DataFrame:
     """Merge the spans of each key and `cell` into one."""
-    return with_cell(spans, gap_ms).groupBy(*keys, "cell").agg(*merged({**_EXTENT, **measures}))
+    return with_cell(spans, gap_ms).groupBy("cell", *keys).agg(*merged({**_EXTENT, **measures}))
 
 
 def with_chain_start(cells: DataFrame, keys: Sequence[str], gap_ms: int | Column) -> DataFrame:

@@ -11,6 +11,9 @@ KNOWN_FIELDS = ("vin", "ts", "veh_odo", *ALARMS)
 
 _JSON_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
+# A flag that reads as 1 has that digit, or the t of `true`, between its name and the next comma.
+_MAY_FIRE = r"""alm_common_\w*+['"][^,1t]*+[1t]"""
+
 
 def with_json_object(lines: DataFrame, object_type: str) -> DataFrame:
     """Add `object`: the `raw_line` read as a struct or map type, or null unless it is exactly one object.
@@ -38,16 +41,39 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     does not spoil the others. `ts` and flags drop fractions, and flags may be booleans.
     """
     as_text = "STRUCT<{}>".format(", ".join(f"{name}: STRING" for name in KNOWN_FIELDS))
-    return with_json_object(lines, as_text).select(
-        *lines.columns,
+    # One loop over the flags, where 19 copies of the rule would outgrow the methods that the JVM compiles.
+    flags = F.transform(F.expr("array({})".format(", ".join(f"object.{name}" for name in ALARMS))), _flag)
+    typed = F.struct(
         "object.vin",
         _whole_number(F.col("object.ts")).alias("ts"),
         _finite_number(F.col("object.veh_odo")).alias("veh_odo"),
-        *(F.expr(f"{_flag_sql(f'object.{name}')} AS {name}") for name in ALARMS),
-        F.when(F.col("object").isNull(), F.col("raw_line")).alias("corrupt_record"),
+        flags.alias("flags"),
+        F.col("object").isNull().alias("is_corrupt"),
+    )
+    return (
+        with_json_object(lines, as_text)
+        .withColumn("typed", computed_once(typed))
+        .selectExpr(
+            "* EXCEPT (object, typed)",
+            "typed.vin",
+            "typed.ts",
+            "typed.veh_odo",
+            *(f"typed.flags[{no}] AS {name}" for no, name in enumerate(ALARMS)),
+            "if(typed.is_corrupt, raw_line, NULL) AS corrupt_record",
+        )
     )
 
 
+def decode_alarm_lines(lines: DataFrame) -> DataFrame:
+    """Like `decode_lines`, but without most lines that have no active flag.
+
+    Four lines in five have none, and a look at the raw text rules them out far faster than parsing
+    does. Escapes could hide a flag, so a line with a backslash is always parsed.
+    """
+    line = F.col("raw_line")
+    return decode_lines(lines.where(line.rlike(_MAY_FIRE) | line.contains("\\")))
+
+
 def _finite_number(text: Column) -> Column:
     value = text.try_cast("double")
     return F.when(matches(text, DECIMAL_NUMBER) & (F.abs(value) < float("inf")), value)
@@ -59,9 +85,6 @@ def _whole_number(text: Column) -> Column:
     return F.when(matches(text, r"[+-]?\d+(\.\d*)?"), digits).otherwise(_finite_number(text).try_cast("bigint"))
 
 
-def _flag_sql(text: str) -> str:
-    return rf"""CASE
-        WHEN {text} IN ('0', 'false') THEN 0
-        WHEN {text} IN ('1', 'true') THEN 1
-        WHEN {text} RLIKE r'\A{DECIMAL_NUMBER}\z' THEN try_cast(try_cast({text} AS DOUBLE) AS INT)
-    END"""
+def _flag(text: Column) -> Column:
+    number = F.when(text.isNotNull(), _finite_number(text).try_cast("int"))
+    return F.when(text.isin("0", "false", "0.0"), 0).when(text.isin("1", "true"), 1).otherwise(number)

@@ -46,12 +46,17 @@ def with_active_alarms(records: DataFrame) -> DataFrame:
     return with_alarm_mask(records).drop(*ALARMS).withColumn("alarms", mask_as_map("alarm_mask"))
 
 
-def extract_alarms(telemetry: DataFrame) -> DataFrame:
-    """The valid records with at least one active alarm, in the form of `with_active_alarms`."""
+def with_any_alarm(telemetry: DataFrame) -> DataFrame:
+    """Keep the records with an active alarm, and add their `alarm_mask`."""
     # Pushed down, this filter would name all 19 flags. It could skip no row group, and over a source
     # that renames its columns, as streams do, Spark would derive 2 ** 19 constraints from it.
-    masked = valid_records(telemetry).withColumn("alarm_mask", computed_once(F.col("alarm_mask")))
-    return with_active_alarms(masked.where(F.col("alarm_mask") != 0))
+    masked = with_alarm_mask(telemetry).withColumn("alarm_mask", computed_once(F.col("alarm_mask")))
+    return masked.where(F.col("alarm_mask") != 0)
+
+
+def extract_alarms(telemetry: DataFrame) -> DataFrame:
+    """The valid records with at least one active alarm, in the form of `with_active_alarms`."""
+    return with_active_alarms(with_any_alarm(valid_records(telemetry)))
 
 
 def explode_mask(rows: DataFrame, mask: str = "alarm_mask", alarm_no: str = "alarm_no") -> DataFrame:

@@ -28,17 +28,17 @@ class Slices:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    n_slices: int
 
     @classmethod
-    def cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sort: bool = False) -> Slices:
-        """Slice the rows, one slice to a partition, and `sort` each if it is to be read in order.
+    def cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
+        """Slice the rows, one sorted slice to a partition.
 
         Spark draws the cuts from a sample, so the outcome is stored to fix them.
         """
-        ranged = rows.repartitionByRange(*keys, *order)
-        if sort:
-            ranged = ranged.sortWithinPartitions(*keys, *order)
-        return cls(materialize(ranged.withColumn("slice_no", F.spark_partition_id())), tuple(keys), tuple(order))
+        ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+        stored = materialize(ranged.withColumn("slice_no", F.spark_partition_id()))
+        return cls(stored, tuple(keys), tuple(order), stored.rdd.getNumPartitions())
 
     def where(self, condition: Column) -> Slices:
         """Keep some rows, in the slices that they have."""
@@ -51,7 +51,7 @@ class Slices:
             before: The merge and the value for each new column that looks at the earlier rows.
             after: The same for the later rows.
         """
-        piece = ["slice_no", *self.keys]
+        piece = [*self.keys, "slice_no"]
         passed = Window.rowsBetween(Window.unboundedPreceding, -1)
         totals, in_slice, in_other_slices, whole = [], {}, [], {}
         for measures, direction in ((before, F.asc), (after, F.desc)):
@@ -63,12 +63,14 @@ class Slices:
                 in_other_slices.append(merge.over(name).over(across).alias(name))
                 whole[name] = merge.pair(F.col(name), F.col(f"elsewhere.{name}"))
 
-        n_slices = F.count("*").over(Window.partitionBy(*self.keys))
+        n_pieces = F.count("*").over(Window.partitionBy(*self.keys))
         straddling = (
             self.rows.groupBy(*piece)
             .agg(*totals)
-            .select(*piece, F.when(n_slices > 1, F.struct(*in_other_slices)).alias("elsewhere"))
+            .select(*piece, F.when(n_pieces > 1, F.struct(*in_other_slices)).alias("elsewhere"))
             .where(F.col("elsewhere").isNotNull())
         )
-        joined = self.rows.withColumns(in_slice).join(F.broadcast(straddling), piece, "left")
+        # Left to hash the pieces, the window could put several slices of a busy key into one task again.
+        local = self.rows.repartitionById(max(self.n_slices, 1), "slice_no").withColumns(in_slice)
+        joined = local.join(F.broadcast(straddling), piece, "left")
         return replace(self, rows=joined.withColumns(whole).drop("elsewhere"))

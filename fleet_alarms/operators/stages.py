@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from fleet_alarms.operators.decode import decode_lines
+from fleet_alarms.operators.decode import decode_alarm_lines
 from fleet_alarms.operators.records import extract_alarms
 from fleet_alarms.operators.updates import build_updates
 
@@ -18,12 +18,13 @@ class Stages:
 
     Attributes:
         decode: Gives each input row a `vin`, a `ts` and a `veh_odo`, and keeps its `seq` and
-            `received_ts` if it has them.
+            `received_ts` if it has them. An `extract` stage that looks at more than active flags
+            needs `decode_lines` here.
         extract: Keeps the rows with active alarms and names these in an `alarms` map.
         track: Turns those rows into episodes or updates.
     """
 
-    decode: Stage = decode_lines
+    decode: Stage = decode_alarm_lines
     extract: Stage = extract_alarms
     track: Stage = build_updates
 

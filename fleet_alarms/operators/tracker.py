@@ -9,18 +9,22 @@ and a second pass tracks all slices at once, each from its true starting state.
 from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from fleet_alarms.model import ALARMS, DEFAULT_RULES, OPEN, TIMED_OUT, TrackingRules
+from fleet_alarms.model import DEFAULT_RULES, OPEN, TIMED_OUT, TrackingRules
 from fleet_alarms.operators.records import with_alarm_mask
 from fleet_alarms.operators.shipping import shipped
 from fleet_alarms.operators.slices import Slices
-from fleet_alarms.operators.tracker_rule import TRACED_SCHEMA, resume
+from fleet_alarms.operators.tracker_rule import (
+    SUMMARY_SCHEMA,
+    TRACED_SCHEMA,
+    entering_episodes,
+    summarize_slice,
+    trace_slice,
+)
 from fleet_alarms.sources.tables import as_struct
 
 OPEN_EPISODE_SCHEMA = (
@@ -28,15 +32,6 @@ OPEN_EPISODE_SCHEMA = (
     "received_ts BIGINT"
 )
 
-# About the last vehicle of a slice, the only one that can continue in the next. Per alarm, `first_seqs`
-# has its first hit, and `head_ts` the largest time up to there, which decides whether an entering
-# episode lives to see it. `tail` holds the episodes left open if none enters.
-_SUMMARY_SCHEMA = (
-    "slice_no INT, vin STRING, first_received_ts BIGINT, last_received_ts BIGINT, first_seqs ARRAY<BIGINT>, "
-    f"head_ts ARRAY<BIGINT>, tail ARRAY<STRUCT<{TRACED_SCHEMA}>>"
-)
-_ENDS_ALL = np.iinfo(np.int64).max
-
 
 def as_entries(records: DataFrame) -> DataFrame:
     """Alarm records with `seq` and `received_ts`, in the form that the rule reads."""
@@ -68,12 +63,12 @@ def track_arrivals(
             "* EXCEPT (alarm_no, end_ts)", "end_ts AS ts", "shiftleft(1, alarm_no) AS alarm_mask", "true AS announced"
         )
         entries = entries.unionByName(stand_ins, allowMissingColumns=True)
-    slices = Slices.cut(entries, ["vin"], ["seq"], sort=True).rows
+    slices = Slices.cut(entries, ["vin"], ["seq"]).rows
 
-    schema = as_struct(_SUMMARY_SCHEMA)
+    schema = as_struct(SUMMARY_SCHEMA)
     summaries = slices.mapInArrow(shipped(partial(_summarize, rules=rules, schema=to_arrow_schema(schema))), schema)
-    entering = _entering_episodes(sorted(summaries.toArrow().to_pylist(), key=lambda s: s["slice_no"]), rules)
-    return slices.mapInArrow(shipped(partial(_track, entering=entering, rules=rules)), TRACED_SCHEMA)
+    entering = entering_episodes(summaries.toArrow().to_pylist(), rules)
+    return slices.mapInArrow(shipped(partial(trace_slice, entering=entering, rules=rules)), TRACED_SCHEMA)
 
 
 def time_out(episodes: DataFrame, clock: Column, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
@@ -88,74 +83,6 @@ def time_out(episodes: DataFrame, clock: Column, rules: TrackingRules = DEFAULT_
     )
 
 
-def _continues(vin: str) -> pc.Expression:
-    """Selects the traced episodes that later entries of this vehicle can still change."""
-    return (pc.field("vin") == vin) & (pc.field("status") == OPEN)
-
-
 def _summarize(batches: Iterator[pa.RecordBatch], rules: TrackingRules, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    summary = None
-    for batch in batches:
-        vin = batch["vin"][-1].as_py()
-        entries = pa.table(batch).filter(pc.field("vin") == vin)
-        received, masks = entries["received_ts"].to_numpy(), entries["alarm_mask"].to_numpy()
-        if summary is None or summary["vin"] != vin:
-            summary = {
-                "slice_no": batch["slice_no"][0].as_py(),
-                "vin": vin,
-                "first_received_ts": received[0],
-                "last_received_ts": received[0],
-                "first_seqs": [None] * len(ALARMS),
-                "head_ts": [-_ENDS_ALL] * len(ALARMS),
-                "tail": [],
-            }
-        after_silence = np.diff(received, prepend=summary["last_received_ts"]) > rules.idle_ms
-        reached = np.maximum.accumulate(np.where(after_silence, _ENDS_ALL, entries["ts"].to_numpy()))
-        for alarm_no, first_seq in enumerate(summary["first_seqs"]):
-            if first_seq is None:
-                hits = np.flatnonzero(masks >> alarm_no & 1)
-                head_end = hits[0] if len(hits) else -1
-                summary["head_ts"][alarm_no] = max(summary["head_ts"][alarm_no], reached[head_end])
-                summary["first_seqs"][alarm_no] = entries["seq"][head_end].as_py() if len(hits) else None
-        summary["last_received_ts"] = received[-1]
-        summary["tail"] = resume(summary["tail"], entries, rules).filter(_continues(vin)).to_pylist()
-    if summary:
+    if summary := summarize_slice(batches, rules):
         yield pa.RecordBatch.from_pylist([summary], schema)
-
-
-def _entering_episodes(summaries: list[dict], rules: TrackingRules) -> dict[int, list[dict]]:
-    """For each slice, the episodes that the one before it leaves open for its last vehicle."""
-    entering, open_episodes = {}, []
-    for summary in summaries:
-        entering[summary["slice_no"]] = open_episodes
-        leaving = {episode["alarm_no"]: episode for episode in summary["tail"]}
-        for episode in open_episodes:
-            alarm_no = episode["alarm_no"]
-            first_seq = summary["first_seqs"][alarm_no]
-            survives_head = (
-                episode["vin"] == summary["vin"]
-                and summary["first_received_ts"] <= episode["received_ts"] + rules.idle_ms
-                and summary["head_ts"][alarm_no] <= episode["end_ts"] + rules.gap_ms
-            )
-            # It stays open if its alarm has no hit here, or if the episode begun by the first hit is the tail.
-            own = leaving.get(alarm_no, {})
-            if survives_head and own.get("open_seq") == first_seq:
-                end_ts = own.get("end_ts", episode["end_ts"])
-                leaving[alarm_no] = {**episode, "end_ts": end_ts, "received_ts": summary["last_received_ts"]}
-        open_episodes = list(leaving.values())
-    return entering
-
-
-def _track(
-    batches: Iterator[pa.RecordBatch], entering: dict[int, list[dict]], rules: TrackingRules
-) -> Iterator[pa.RecordBatch]:
-    """Trace one slice. What its last vehicle leaves open is reported by the next slice, if there is one."""
-    slice_no, continuing = None, None
-    for batch in batches:
-        slice_no = batch["slice_no"][0].as_py()
-        episodes = resume(entering[slice_no] if continuing is None else continuing.to_pylist(), pa.table(batch), rules)
-        continues = _continues(batch["vin"][-1].as_py())
-        continuing = episodes.filter(continues)
-        yield from episodes.filter(~continues).to_batches()
-    if continuing is not None and slice_no == max(entering):
-        yield from continuing.to_batches()

@@ -1,6 +1,6 @@
 """Incidents: the stretches in which a vehicle has some alarm or other without a gap."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_alarms.functions.alarms import alarm_name, alarm_number, mask_as_text
@@ -11,6 +11,8 @@ from fleet_alarms.operators.records import extract_alarms
 from fleet_alarms.sources.tables import read_catalog, read_telemetry
 from fleet_alarms.sources.workspace import materialize
 
+_ALARMS_PER_STEP = 7
+
 
 def build_incidents(records: DataFrame, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """One row per incident, with its extent, `n_records`, `alarm_mask` and `first_alarm`."""
@@ -41,15 +43,16 @@ def mine_alarm_sets(incidents: DataFrame, one_in: int = 200, min_incidents: int
     """The sets of alarms wholly contained in at least `min_incidents` and one in `one_in` of all incidents.
 
     With a fixed list of alarms no candidates need to be generated. Incidents are counted per mask,
-    and each count is handed to all subsets of its mask, for one half of the alarms after the
-    other. No step has more rows than there are masks, whatever the number of incidents.
+    and each count is handed to all subsets of its mask, leaving out a few alarms at a time. No
+    step yields more rows than there are masks, whatever the number of incidents.
     """
     counts = incidents.groupBy("alarm_mask").agg(F.count("*").alias("n_incidents"))
-    half = len(ALARMS) // 2
-    for alarm_nos in (range(half), range(half, len(ALARMS))):
+    for lowest in range(0, len(ALARMS), _ALARMS_PER_STEP):
+        left_out = F.explode(F.expr(f"sequence(0, {(2**_ALARMS_PER_STEP - 1) << lowest}, {1 << lowest})"))
         counts = (
-            counts.withColumn("alarm_mask", F.explode(_subsets("alarm_mask", alarm_nos)))
-            .groupBy("alarm_mask")
+            counts.withColumn("left_out", left_out)
+            .where("alarm_mask & left_out = left_out")
+            .groupBy(F.expr("alarm_mask - left_out AS alarm_mask"))
             .agg(F.sum("n_incidents").alias("n_incidents"))
         )
     counts = materialize(counts)
@@ -64,12 +67,6 @@ def mine_alarm_sets(incidents: DataFrame, one_in: int = 200, min_incidents: int
     )
 
 
-def _subsets(mask: str, alarm_nos: range) -> Column:
-    """The array of masks that arise from leaving out any choice of the given alarms."""
-    present = F.filter(F.lit([1 << no for no in alarm_nos]), lambda bit: bit.bitwiseAND(F.col(mask)) != 0)
-    return F.aggregate(present, F.array(mask), lambda masks, bit: F.concat(masks, F.transform(masks, lambda m: m - bit)))
-
-
 def frequent_alarm_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine fault signatures: the sets of alarms that often occur together in one incident."""
     return mine_alarm_sets(build_incidents(extract_alarms(read_telemetry(spark, data_dir))))

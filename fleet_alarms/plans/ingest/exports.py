@@ -7,7 +7,7 @@ from fleet_alarms.functions.parse import time_form
 from fleet_alarms.functions.render import double_as_decimal
 from fleet_alarms.functions.validity import is_plausible_time
 from fleet_alarms.operators.coercion import as_text, coerce
-from fleet_alarms.sources.tables import read_table, read_telemetry
+from fleet_alarms.sources.tables import read_readings, read_telemetry
 
 NUMBER_COLUMNS = {"soc_pct": "int", "energy_j": "long", "pack_temp": "double", "odometer_km": "decimal"}
 TIME_COLUMNS = {"sampled_at": "instant"}
@@ -15,17 +15,17 @@ TIME_COLUMNS = {"sampled_at": "instant"}
 
 def coerce_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type all columns of the diagnostic export, with 0 or the epoch for unreadable values."""
-    return coerce(read_table(spark, data_dir, "obd_readings"), NUMBER_COLUMNS | TIME_COLUMNS)
+    return coerce(read_readings(spark, data_dir), NUMBER_COLUMNS | TIME_COLUMNS)
 
 
 def coerce_number_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the numbers of the diagnostic export, with 0 for unreadable ones."""
-    return coerce(read_table(spark, data_dir, "obd_readings").select("reading_id", *NUMBER_COLUMNS), NUMBER_COLUMNS)
+    return coerce(read_readings(spark, data_dir).select("reading_id", *NUMBER_COLUMNS), NUMBER_COLUMNS)
 
 
 def coerce_time_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the diagnostic export's times into instants, and name the form each was written in."""
-    readings = read_table(spark, data_dir, "obd_readings").withColumn("sampled_time", F.col("sampled_at"))
+    readings = read_readings(spark, data_dir).withColumn("sampled_time", F.col("sampled_at"))
     form = (
         F.when(F.col("sampled_at").isNull(), "missing")
         .when(F.col("n_defaulted") > 0, "default")

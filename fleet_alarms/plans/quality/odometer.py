@@ -27,7 +27,8 @@ def with_previous_reading(records: DataFrame) -> DataFrame:
 
 def odometer_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find odometer readings that are out of range, run backwards or leap further than a vehicle can drive."""
-    readings = with_previous_reading(valid_records(read_telemetry(spark, data_dir)).dropna(subset=["veh_odo"]))
+    records = valid_records(read_telemetry(spark, data_dir))
+    readings = with_previous_reading(records.where(F.col("veh_odo").isNotNull()))
     rise_km = F.col("veh_odo") - F.col("prev_odo")
     fault = (
         F.when(~is_usable_odometer(), "out_of_range")

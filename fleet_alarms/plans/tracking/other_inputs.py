@@ -12,7 +12,7 @@ from fleet_alarms.operators.episodes import build_episodes
 from fleet_alarms.operators.records import extract_alarms
 from fleet_alarms.operators.stages import Stages
 from fleet_alarms.operators.updates import build_updates
-from fleet_alarms.sources.tables import read_lines, read_table
+from fleet_alarms.sources.tables import read_lines, read_readings
 
 HOT_PACK_CELSIUS = 55
 LOW_CHARGE_PERCENT = 15
@@ -47,6 +47,4 @@ def extract_threshold_alarms(readings: DataFrame) -> DataFrame:
 def threshold_alarm_episodes(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Track episodes of alarms that come from thresholds on diagnostic readings instead of flags."""
     stages = Stages(decode_readings, extract_threshold_alarms, partial(build_episodes, rules=rules))
-    return stages(read_table(spark, data_dir, "obd_readings")).select(
-        "vin", "event_name", "start_ts", "end_ts", "n_hits"
-    )
+    return stages(read_readings(spark, data_dir)).select("vin", "event_name", "start_ts", "end_ts", "n_hits")

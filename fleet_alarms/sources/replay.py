@@ -4,20 +4,31 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleet_alarms.sources.folders import Folder
+from fleet_alarms.sources.tables import spread
 from fleet_alarms.sources.workspace import new_folder
 
-ROWS_PER_CORE = 1_000_000
+# What a micro-batch holds per core by default. A job may keep all of it in its state for a while.
+ROWS_PER_CORE = 500_000
+_MIN_ROWS_PER_FILE = 25_000
+
+
+def await_idle(query: StreamingQuery) -> None:
+    """Wait until a query has processed all that its source holds now."""
+    # The first call may be answered by a look at the source that began earlier.
+    query.processAllAvailable()
+    query.processAllAvailable()
 
 
 class Replay:
     """A table as a stream of micro-batches that follow each other in the order of one column.
 
-    The table is cut at quantiles of that column and written out without a shuffle. Each batch then
+    The table is cut at quantiles of that column and written out without being sorted. Each batch then
     enters the folder that the stream watches in one rename, so it is seen whole and read by all
     cores. Rows within a batch have no order. Use this as a context manager, which removes the copy.
     """
@@ -29,11 +40,12 @@ class Replay:
         Folder(self._spark, self._folder / "inbox").create()
 
         cores = self._spark.sparkContext.defaultParallelism
-        n_rows = table.count()
-        n_batches = max(min_batches, math.ceil(n_rows / (batch_rows or cores * ROWS_PER_CORE)))
-        batch = F.expr(_rank_among(order_by, _cuts(table, order_by, n_batches)))
-        writer = table.withColumn("batch", batch).write.partitionBy("batch")
-        writer.option("maxRecordsPerFile", max(10_000, n_rows // (n_batches * cores))).parquet(self._folder / "staged")
+        n_rows, cuts = _count_and_cut(table, order_by, min_batches)
+        if (n_batches := math.ceil(n_rows / (batch_rows or cores * ROWS_PER_CORE))) > min_batches:
+            _, cuts = _count_and_cut(table, order_by, n_batches)
+        batches = spread(table, order_by).withColumn("batch", F.expr(_rank_among(order_by, cuts)))
+        rows_per_file = max(_MIN_ROWS_PER_FILE, n_rows // ((len(cuts) + 1) * cores))
+        batches.write.partitionBy("batch").option("maxRecordsPerFile", rows_per_file).parquet(self._folder / "staged")
         self._waiting = self._folder.numbers("staged/batch")
 
     def __enter__(self) -> Replay:
@@ -59,9 +71,7 @@ class Replay:
             for batch in self._waiting[:n_batches]:
                 self._folder.rename(f"staged/batch={batch}", f"inbox/{batch}")
                 self._waiting.remove(batch)
-                # The first call may be answered by a look at the folder that began before the rename.
-                query.processAllAvailable()
-                query.processAllAvailable()
+                await_idle(query)
         finally:
             query.stop()
 
@@ -75,10 +85,11 @@ class Replay:
         return step_back
 
 
-def _cuts(table: DataFrame, column: str, n_batches: int) -> list[int]:
-    shares = [batch / n_batches for batch in range(1, n_batches + 1)]
-    quantiles = table.agg(F.percentile_approx(column, shares, 20 * n_batches)).first()[0]
-    return sorted(set((quantiles or [])[:-1]))
+def _count_and_cut(table: DataFrame, column: str, n_batches: int) -> tuple[int, list[int]]:
+    """The number of rows, and the values of `column` that divide them into about equal batches."""
+    shares = F.lit(np.linspace(0, 1, n_batches + 1))
+    n_rows, quantiles = table.agg(F.count("*"), F.percentile_approx(column, shares, 20 * n_batches)).first()
+    return n_rows, sorted(set((quantiles or [])[1:-1]))
 
 
 def _rank_among(column: str, cuts: list[int], offset: int = 0) -> str:

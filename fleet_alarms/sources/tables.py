@@ -54,7 +54,12 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw feed, ready to be decoded by all cores."""
-    return spread(read_table(spark, data_dir, "telemetry_lines"))
+    return spread(read_table(spark, data_dir, "telemetry_lines"), "seq")
+
+
+def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the diagnostic export, ready to be parsed by all cores."""
+    return spread(read_table(spark, data_dir, "obd_readings"))
 
 
 def read_line_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,14 +67,14 @@ def read_line_archive(spark: SparkSession, folder: str) -> DataFrame:
     return spread(spark.read.option("recursiveFileLookup", "true").text(folder).toDF("raw_line"))
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, *by: str) -> DataFrame:
     """Deal out the rows of a scan that has too few splits to keep half of the cores busy.
 
-    Compressed lines are far dearer to decode than their size suggests. An input of real size has
-    enough splits and is not shuffled.
+    Well-compressed rows are far dearer to decode or to write than their size suggests. An input of
+    real size has enough splits and is not shuffled. Dealing `by` a unique column saves a sort.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
 def as_struct(schema: StructType | str) -> StructType:

@@ -23,6 +23,7 @@ from fleet_alarms.streaming.control import (
     MERGE_SESSIONS_EARLY,
     BatchHandler,
     interval_text,
+    read_alarm_telemetry,
     session_settings,
     start_batches,
 )
@@ -67,7 +68,7 @@ class OpenAlertFold(Fold):
 def stream_open_alerts(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Raise an alert the moment an episode opens, with the alarm's severity and the vehicle's model."""
     fold = OpenAlertFold(read_catalog(spark, data_dir), read_table(spark, data_dir, "vehicles"), rules)
-    return replay_fold(read_telemetry(spark, data_dir), "seq", fold)
+    return replay_fold(read_alarm_telemetry(spark, data_dir), "seq", fold)
 
 
 @dataclass(frozen=True)
@@ -113,7 +114,7 @@ class LongEpisodeFold(Fold):
 
 def stream_long_episode_alerts(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Escalate once, while it is still going on, each episode that has lasted a minute."""
-    return replay_fold(read_telemetry(spark, data_dir), "seq", LongEpisodeFold(rules))
+    return replay_fold(read_alarm_telemetry(spark, data_dir), "seq", LongEpisodeFold(rules))
 
 
 @dataclass(frozen=True)
@@ -171,7 +172,7 @@ class ThermalEscalationFold(Fold):
 
 def stream_thermal_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect live when an insulation fault follows battery overheating on the same vehicle within a minute."""
-    return replay_fold(read_telemetry(spark, data_dir), "received_ts", ThermalEscalationFold())
+    return replay_fold(read_alarm_telemetry(spark, data_dir), "received_ts", ThermalEscalationFold())
 
 
 def start_silence_warnings(

@@ -1,7 +1,10 @@
 """Starting and stopping streaming queries."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleet_alarms.functions.validity import is_punctual
 from fleet_alarms.model import MINUTE_MS
+from fleet_alarms.operators.records import with_any_alarm
+from fleet_alarms.sources.replay import await_idle
+from fleet_alarms.sources.tables import read_telemetry
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -20,7 +26,13 @@ MAX_SKEW_MS = 5 * MINUTE_MS
 # Makes each task merge its own rows into sessions, so that a busy vehicle crosses the shuffle as a few rows.
 MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
-_POLL_SECONDS = 0.1
+# Spares a query whose output comes only from new rows the batches that merely expire its state.
+DATA_BATCHES_ONLY = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+_POLL_SECONDS = 0.5
+
+# A query copies the session's settings as it starts. This keeps it from copying those meant for another.
+_starting = threading.RLock()
 
 
 def start_batches(
@@ -28,37 +40,48 @@ def start_batches(
 ) -> StreamingQuery:
     """Start handing a stream's micro-batches to `handle`, from the checkpoint on if there is one."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(processingTime=interval)
-    return writer.option("checkpointLocation", f"{checkpoint_dir}/query").start()
+    with session_settings(stream.sparkSession, DATA_BATCHES_ONLY if mode == "update" else {}):
+        return writer.option("checkpointLocation", f"{checkpoint_dir}/query").start()
 
 
 def stop_gracefully(query: StreamingQuery) -> None:
     """Stop a query once it has processed what had reached it.
 
-    That is when it is idle, or under steady input when it has finished a batch begun after this call.
+    That is when it runs out of input or, if it never does, when it has finished a batch that began
+    after this call.
     """
+    asked_at = datetime.now(UTC)
 
-    def batches_done() -> int:
-        return progress.batchId + 1 if (progress := query.lastProgress) else 0
+    def finished_a_later_batch() -> bool:
+        # The first may be the repeat of a batch from before a restart, which takes in nothing new.
+        return sum(datetime.fromisoformat(done.timestamp) > asked_at for done in query.recentProgress[-2:]) == 2
 
-    enough = batches_done() + 2
-    while not query.awaitTermination(_POLL_SECONDS) and batches_done() < enough:
-        status = query.status
-        if status["message"].startswith("Waiting") and not status["isDataAvailable"]:
-            break
-    query.stop()
+    with ThreadPoolExecutor(1) as pool:
+        drained = pool.submit(await_idle, query)
+        try:
+            while wait([drained], _POLL_SECONDS).not_done and not finished_a_later_batch():
+                continue
+        finally:
+            query.stop()
 
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the length of a block. A query that starts within it keeps them."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    with _starting:
+        before = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
+
+
+def read_alarm_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored telemetry without its alarm-free rows, which a replay need not copy for a job that ignores them."""
+    return with_any_alarm(read_telemetry(spark, data_dir)).drop("alarm_mask")
 
 
 def interval_text(ms: int) -> str:

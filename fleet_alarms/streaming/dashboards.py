@@ -16,7 +16,7 @@ from fleet_alarms.sources.replay import Replay
 from fleet_alarms.sources.stored import StoredTable, discard
 from fleet_alarms.sources.tables import read_telemetry, small_table
 from fleet_alarms.sources.workspace import discarding_intermediates, materialize, new_folder
-from fleet_alarms.streaming.control import MAX_SKEW_MS, on_event_clock, start_batches
+from fleet_alarms.streaming.control import MAX_SKEW_MS, on_event_clock, read_alarm_telemetry, start_batches
 from fleet_alarms.streaming.folds import Fold, FoldRunner, Step
 
 
@@ -122,7 +122,7 @@ def stream_alarm_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live counts of firings and vehicles per alarm over sliding 15-minute windows."""
     work_dir = new_folder(spark, "alarm-windows")
     table = WindowCountTable(spark, f"{work_dir}/counts")
-    with Replay(read_telemetry(spark, data_dir), "received_ts") as replay:
+    with Replay(read_alarm_telemetry(spark, data_dir), "received_ts") as replay:
         replay.play(table.start(replay.stream(), f"{work_dir}/checkpoint"))
     return table.read().drop("window_day")
 
@@ -171,6 +171,6 @@ def approx_noisiest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     fold = NoisiestSourcesFold()
     report = StoredTable(spark, f"{work_dir}/report", fold.output_schema)
     runner = FoldRunner(spark, fold, lambda rows, _: report.replace(rows), f"{work_dir}/checkpoint")
-    with Replay(read_telemetry(spark, data_dir), "seq") as replay:
+    with Replay(read_alarm_telemetry(spark, data_dir), "seq") as replay:
         replay.play(runner.start(replay.stream()))
     return report.read()

@@ -26,6 +26,7 @@ from fleet_alarms.streaming.control import (
     BatchHandler,
     interval_text,
     on_event_clock,
+    read_alarm_telemetry,
     session_settings,
     start_batches,
 )
@@ -127,7 +128,7 @@ def stream_finished_episodes(spark: SparkSession, data_dir: str, rules: Tracking
     """Publish each episode exactly once, when no record within the allowed delay can change it any more."""
     work_dir = new_folder(spark, "finished-episodes")
     finished = BatchLog(spark, f"{work_dir}/episodes", FINISHED_SCHEMA)
-    with Replay(read_telemetry(spark, data_dir), "received_ts") as replay:
+    with Replay(read_alarm_telemetry(spark, data_dir), "received_ts") as replay:
         replay.play(start_finished_episodes(replay.stream(), finished.append, f"{work_dir}/checkpoint", rules))
     return finished.read()
 
@@ -146,6 +147,6 @@ def episode_table_upsert(spark: SparkSession, data_dir: str, rules: TrackingRule
     """Keep a stored episode table correct while the stream runs, even as late records extend and join episodes."""
     work_dir = new_folder(spark, "episode-upsert")
     table = EpisodeTable(spark, f"{work_dir}/episodes", rules)
-    with Replay(read_telemetry(spark, data_dir), "seq") as replay:
+    with Replay(read_alarm_telemetry(spark, data_dir), "seq") as replay:
         replay.play(start_episode_upsert(replay.stream(), table, f"{work_dir}/checkpoint"))
     return table.read().drop("open_seq", "start_day")

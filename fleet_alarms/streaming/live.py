@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import tomllib
 from dataclasses import dataclass
 from pathlib import Path
@@ -10,19 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleet_alarms.model import DEFAULT_RULES, TrackingRules
-from fleet_alarms.operators.decode import decode_lines
+from fleet_alarms.operators.decode import decode_alarm_lines
 from fleet_alarms.operators.records import extract_alarms
 from fleet_alarms.operators.stages import Stage
 from fleet_alarms.sources.feeds import Feed, landed_lines, start_receiver
 from fleet_alarms.sources.replay import Replay
 from fleet_alarms.sources.tables import read_table, read_telemetry
 from fleet_alarms.sources.workspace import new_folder
-from fleet_alarms.streaming.control import AT_ONCE, session_settings, stop_gracefully
+from fleet_alarms.streaming.control import AT_ONCE, DATA_BATCHES_ONLY, session_settings, stop_gracefully
 from fleet_alarms.streaming.sinks import UpdateSink
 from fleet_alarms.streaming.trackers import ReceiverClockTracker, Tracker, WallClockTracker
 
 # More than one connection delivers in a batch. It bounds what one task of the wall-clock tracker gets in a replay.
 _SOCKET_BATCH_LINES = 1_000_000
+_WATCH_SECONDS = 0.5
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,7 @@ class LiveJob:
         self,
         spark: SparkSession,
         config: LiveConfig,
-        decode: Stage = decode_lines,
+        decode: Stage = decode_alarm_lines,
         extract: Stage = extract_alarms,
         tracker: Tracker | None = None,
     ) -> None:
@@ -113,6 +115,17 @@ class LiveJob:
         while self.queries:
             stop_gracefully(self.queries.pop(0))
 
+    def run_until(self, stop_requested: threading.Event) -> None:
+        """Run on the configured feed until asked to stop. The failure of a query is raised."""
+        try:
+            self.start()
+            while not stop_requested.wait(_WATCH_SECONDS):
+                for query in self.queries:
+                    if failure := query.exception():
+                        raise failure
+        finally:
+            self.stop()
+
     def _open_feed(self) -> DataFrame:
         if (feed := self._config.feed) is None:
             raise ValueError("configure a feed, or pass a stream")
@@ -161,7 +174,6 @@ def socket_feed_tracking(spark: SparkSession, data_dir: str, print_bundles: bool
     job = LiveJob(spark, LiveConfig.for_replay(spark, idle_clock="wall", print_bundles=print_bundles))
     lines = read_table(spark, data_dir, "telemetry_lines")
     # With batches that only check the timers, the query would never come to rest between deliveries.
-    data_batches_only = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    with Replay(lines, "seq", batch_rows=_SOCKET_BATCH_LINES) as replay, session_settings(spark, data_batches_only):
+    with Replay(lines, "seq", batch_rows=_SOCKET_BATCH_LINES) as replay, session_settings(spark, DATA_BATCHES_ONLY):
         replay.play(job.start(replay.stream()))
     return job.sink.updates().drop("trigger_ts")

@@ -13,7 +13,6 @@ from typing import Protocol
 
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -120,11 +119,11 @@ def _track_vehicle(
     open_episodes = [{**episode.asDict(), "announced": True} for episode in state.get[0]] if state.exists else []
     if state.hasTimedOut:
         state.remove()
-        expired = pd.DataFrame(open_episodes)
+        expired = pd.DataFrame(open_episodes, dtype=object)
         yield expired.assign(status=TIMED_OUT, trigger_ts=expired.received_ts + rules.idle_ms)
         return
     entries = pa.Table.from_pandas(pd.concat(chunks), preserve_index=False, nthreads=1).sort_by("seq")
-    traced = resume(open_episodes, entries, rules)
-    state.update((traced.filter(pc.equal(traced["status"], OPEN)).to_pylist(),))
+    episodes = resume(open_episodes, entries, rules).to_pylist()
+    state.update(([episode for episode in episodes if episode["status"] == OPEN],))
     state.setTimeoutDuration(rules.idle_ms)
-    yield traced.to_pandas(integer_object_nulls=True, use_threads=False)
+    yield pd.DataFrame(episodes, dtype=object)

@@ -1,0 +1 @@
+"""Tests of the `fleet_alarms` package."""
