@@ -6,7 +6,6 @@ stretch of time, and only what crosses between tasks goes into further, much sma
 """
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -16,42 +15,38 @@ from pyspark.sql import functions as F
 from fleet_alarms.operators.shipping import shipped
 from fleet_alarms.sources.workspace import materialize
 
-# The first tiles span 2 ** 9 grid steps each way, and each later pass widens them 2 ** 4 times.
-_FIRST_TILE_BITS = 9
+# Each further pass over a grid makes its tiles 2 ** 4 times as wide.
 _TILE_GROWTH_BITS = 4
 
+_LABEL_SCHEMA = "node long, label long, grid long, x long, y long"
 
-def grid_components(edges: DataFrame) -> DataFrame:
+
+def grid_components(edges: DataFrame, tile_bits: int = 9) -> DataFrame:
     """Label the nodes of a graph whose edges join neighbours on grids.
 
     Args:
         edges: The ids `node` and `neighbour`, and where the edge lies: on which `grid`, at which
             non-negative `x` and `y`. All are longs.
+        tile_bits: The edges within a square of `2 ** tile_bits` steps go to the same task.
 
     Returns:
         Each `node` that has an edge, and the smallest id in its component as `component`.
     """
-    labels = None
-    for bits in count(_FIRST_TILE_BITS, _TILE_GROWTH_BITS):
-        tiled = edges.repartition("grid", F.shiftright("x", bits), F.shiftright("y", bits))
-        local = materialize(tiled.mapInPandas(shipped(_label_locally), "node long, label long, grid long, x long, y long"))
-        smallest = local.groupBy("node").agg(F.min("label").alias("component"), F.max("label").alias("largest"))
-        labels = smallest.drop("largest") if labels is None else _relabel(labels, smallest)
-
-        # A node that got different labels in different tasks joins these labels in the next pass.
-        disputed = local.join(smallest.where(F.col("largest") > F.col("component")), "node")
-        edges = materialize(
-            disputed.where(F.col("label") > F.col("component"))
-            .selectExpr("label AS node", "component AS neighbour", "grid", "x", "y")
-            .dropDuplicates(["node", "neighbour"])
-        )
-        if edges.isEmpty():
-            return labels
-
-
-def _relabel(labels: DataFrame, merges: DataFrame) -> DataFrame:
-    renames = merges.selectExpr("node AS component", "component AS merged")
-    return labels.join(renames, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
+    tiled = edges.repartition("grid", F.shiftright("x", tile_bits), F.shiftright("y", tile_bits))
+    local = materialize(tiled.mapInPandas(shipped(_label_locally), _LABEL_SCHEMA))
+    labels = local.groupBy("node").agg(F.min("label").alias("component"), F.max("label").alias("largest"))
+
+    # A node that got different labels in different tasks joins these labels: a far smaller graph.
+    disputes = materialize(
+        local.join(labels.where(F.col("largest") > F.col("component")), "node")
+        .where(F.col("label") > F.col("component"))
+        .selectExpr("label AS node", "component AS neighbour", "grid", "x", "y")
+        .dropDuplicates(["node", "neighbour"])
+    )
+    if disputes.isEmpty():
+        return labels.drop("largest")
+    merges = grid_components(disputes, tile_bits + _TILE_GROWTH_BITS).toDF("component", "merged")
+    return labels.join(merges, "component", "left").selectExpr("node", "coalesce(merged, component) AS component")
 
 
 def _label_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

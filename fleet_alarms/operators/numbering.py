@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from fleet_alarms.functions.alarms import alarm_name
 from fleet_alarms.model import DEFAULT_RULES, TrackingRules
 from fleet_alarms.operators.episodes import ALARM_KEY, with_duration
-from fleet_alarms.operators.merges import MAX, SUM
 from fleet_alarms.operators.records import explode_hits
-from fleet_alarms.operators.slices import Slices
+from fleet_alarms.operators.slices import with_segments
 
 EVENT_ORDER = ("ts", "seq")
 ARRIVAL_ORDER = ("seq",)
@@ -23,18 +22,8 @@ def number_hits(records: DataFrame, order: Sequence[str], rules: TrackingRules =
     first or if its `ts` exceeds that of the one before it by more than the gap.
     """
     hits = explode_hits(records).select(*ALARM_KEY, "ts", "seq", "veh_odo")
-    linked = Slices.cut(hits, ALARM_KEY, order).with_running(
-        before={"previous": (MAX, F.struct(*order, F.col("ts").alias("hit_ts"))), "n_before": (SUM, F.lit(1))}
-    )
-    place = F.coalesce("n_before", F.lit(0))
-    opens = F.col("previous").isNull() | (F.col("ts") > F.col("previous.hit_ts") + rules.gap_ms)
-    as_opener = F.when(opens, F.struct(place.alias("place"), "ts", "seq"))
-    opener = F.coalesce(as_opener, "earlier_opener")
-    return linked.with_running(before={"earlier_opener": (MAX, as_opener)}).rows.select(
-        *hits.columns,
-        opener["ts"].alias("start_ts"),
-        opener["seq"].alias("open_seq"),
-        (place - opener["place"] + 1).alias("hit_no"),
+    return with_segments(hits, ALARM_KEY, order, rules.gap_ms, ["ts", "seq"]).selectExpr(
+        *hits.columns, "opener.ts AS start_ts", "opener.seq AS open_seq", "place AS hit_no"
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleet_alarms.operators.merges import SUM
-from fleet_alarms.operators.slices import Slices
+from fleet_alarms.operators.slices import with_running
 
 # An estimate's rank is off by at most the inverse of this, as a share of the group.
 _SKETCH_ACCURACY = 1000
@@ -26,9 +26,9 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, percents:
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("n_equal"))
     n_equal = F.col("n_equal")
-    ranked = Slices.cut(counts, keys, [value]).with_running({"n_below": (SUM, n_equal)}, {"n_above": (SUM, n_equal)})
+    ranked = with_running(counts, keys, [value], before={"n_below": (SUM, n_equal)}, after={"n_above": (SUM, n_equal)})
     n_through = F.zeroifnull("n_below") + n_equal
     n_all = n_through + F.zeroifnull("n_above")
-    return ranked.rows.groupBy(*keys).agg(
+    return ranked.groupBy(*keys).agg(
         *(F.min(F.when(100 * n_through >= p * n_all, F.col(value))).alias(name) for name, p in percents.items())
     )

@@ -33,7 +33,7 @@ def aggregate_range(
     timeline = bounds.unionByName(instants, allowMissingColumns=True)
 
     # A bound sorts before the row of its own instant: the lower one takes that row in, the upper one does not.
-    block = Window.partitionBy(*keys, "block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    block = Window.partitionBy("block", *keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     head = block.orderBy(F.asc("at_ts"), F.asc_nulls_last("bound"))
     tail = block.orderBy(F.desc("at_ts"), F.desc_nulls_first("bound"))
     is_lower = F.col("bound") == 0

@@ -1,76 +1,118 @@
-"""Running aggregates over the ordered rows of a key, however many rows one key has.
+"""Ordered passes over the rows of a key, however many rows one key has.
 
 Some questions need every row's predecessors, so nothing can be merged ahead of the sort. Here
 the rows are range-partitioned on key *and* order, which cuts them into *slices* of even size
-whatever the skew: a busy vehicle, a busy hour and a frozen clock are all split. A window runs
-within each slice, and the totals of the other slices are then merged in. Only a key that
-straddles a cut has such totals, so there are fewer of them than slices, and they are broadcast.
-"""
+whatever the skew: a busy vehicle, a busy hour and a frozen clock are all split. A window runs over
+each *piece*, the rows of one key in one slice, and what the key's other pieces add is merged in
+afterwards. Only a key that straddles a cut has other pieces, so there are at most two such
+corrections per slice, and they are broadcast.
 
-from __future__ import annotations
+Spark draws the cuts from a sample. The sliced rows are therefore stored before they are read twice.
+Keys must not be null.
+"""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleet_alarms.operators.merges import Merge
-from fleet_alarms.sources.workspace import materialize
+from fleet_alarms.sources.workspace import materialize, shuffle_partitions
 
 RunningMeasures = Mapping[str, tuple[Merge, Column]]
 
 
-@dataclass(frozen=True)
-class Slices:
-    """Rows with a `slice_no` that never falls as key and order rise. Keys must not be null."""
-
-    rows: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    n_slices: int
-
-    @classmethod
-    def cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
-        """Slice the rows, one sorted slice to a partition.
-
-        Spark draws the cuts from a sample, so the outcome is stored to fix them.
-        """
-        ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-        stored = materialize(ranged.withColumn("slice_no", F.spark_partition_id()))
-        return cls(stored, tuple(keys), tuple(order), stored.rdd.getNumPartitions())
-
-    def where(self, condition: Column) -> Slices:
-        """Keep some rows, in the slices that they have."""
-        return replace(self, rows=self.rows.where(condition))
-
-    def with_running(self, before: RunningMeasures | None = None, after: RunningMeasures | None = None) -> Slices:
-        """Add a column per measure that merges a value over other rows of the key; null if there are none.
-
-        Args:
-            before: The merge and the value for each new column that looks at the earlier rows.
-            after: The same for the later rows.
-        """
-        piece = [*self.keys, "slice_no"]
-        passed = Window.rowsBetween(Window.unboundedPreceding, -1)
-        totals, in_slice, in_other_slices, whole = [], {}, [], {}
-        for measures, direction in ((before, F.asc), (after, F.desc)):
-            within = passed.partitionBy(*piece).orderBy(*map(direction, self.order))
-            across = passed.partitionBy(*self.keys).orderBy(direction("slice_no"))
-            for name, (merge, value) in (measures or {}).items():
-                totals.append(merge.over(value).alias(name))
-                in_slice[name] = merge.over(value).over(within)
-                in_other_slices.append(merge.over(name).over(across).alias(name))
-                whole[name] = merge.pair(F.col(name), F.col(f"elsewhere.{name}"))
-
-        n_pieces = F.count("*").over(Window.partitionBy(*self.keys))
-        straddling = (
-            self.rows.groupBy(*piece)
-            .agg(*totals)
-            .select(*piece, F.when(n_pieces > 1, F.struct(*in_other_slices)).alias("elsewhere"))
-            .where(F.col("elsewhere").isNotNull())
+def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Put each slice into a partition of its own, with a `slice_no` that never falls as key and order rise."""
+    return rows.repartitionByRange(*keys, *order).withColumn("slice_no", F.spark_partition_id())
+
+
+def _in_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Slice rows for a window. Left to hash the pieces, it could put several of a busy key into one task again."""
+    return in_slices(rows, keys, order).repartitionById(shuffle_partitions(rows.sparkSession), "slice_no")
+
+
+def with_running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    before: RunningMeasures | None = None,
+    after: RunningMeasures | None = None,
+) -> DataFrame:
+    """Add a column per measure that merges a value over other rows of the key; null if there are none.
+
+    Args:
+        before: The merge and the value for each new column that looks at the earlier rows.
+        after: The same for the later rows.
+    """
+    piece = [*keys, "slice_no"]
+    local, from_other_pieces, whole, edges = {}, [], {}, []
+    for measures, direction, edge in ((before, F.asc, "is_last"), (after, F.desc, "is_first")):
+        if not measures:
+            continue
+        within = Window.partitionBy(*piece).orderBy(*map(direction, order))
+        across = Window.partitionBy(*keys).orderBy(direction("slice_no")).rangeBetween(Window.unboundedPreceding, -1)
+        local[edge] = F.lead("slice_no").over(within).isNull()
+        edges.append(edge)
+        for name, (merge, value) in measures.items():
+            local[name] = merge.over(value).over(within.rowsBetween(Window.unboundedPreceding, -1))
+            piece_total = F.when(F.col(edge), merge.pair(F.col(name), value))
+            from_other_pieces.append(merge.over(piece_total).over(across).alias(name))
+            whole[name] = merge.pair(F.col(name), F.col(f"correction.{name}"))
+
+    pieces = materialize(_in_pieces(rows, keys, order).withColumns(local))
+    of_key = Window.partitionBy(*keys)
+    straddles = F.min("slice_no").over(of_key) < F.max("slice_no").over(of_key)
+    corrections = pieces.where(" OR ".join(edges)).select(
+        *piece, F.when(straddles & F.col(edges[0]), F.struct(*from_other_pieces)).alias("correction")
+    )
+    return _with_correction(pieces, corrections, piece).withColumns(whole).select(*rows.columns, *whole)
+
+
+def with_segments(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], gap_ms: int, opener_columns: Sequence[str]
+) -> DataFrame:
+    """Begin a new segment wherever a row's `ts` exceeds that of the row before it by more than the gap.
+
+    Each row gets the `opener_columns` of its segment's first row as the struct `opener`, and its own
+    `place` in the segment, from 1.
+    """
+    piece = [*keys, "slice_no"]
+    within = Window.partitionBy(*piece).orderBy(*order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    continues = F.col("ts") <= F.lag("ts").over(within) + gap_ms
+    as_opener = F.when(F.col("continues"), None).otherwise(F.struct("rank", F.struct(*opener_columns).alias("row")))
+    pieces = materialize(
+        _in_pieces(rows, keys, order)
+        .withColumns({"rank": F.count("*").over(so_far), "continues": continues})
+        .withColumns(
+            {
+                "opener": F.last(as_opener, ignorenulls=True).over(so_far),
+                "first_ts": F.first("ts").over(so_far),
+                "is_last": F.lead("ts").over(within).isNull(),
+            }
         )
-        # Left to hash the pieces, the window could put several slices of a busy key into one task again.
-        local = self.rows.repartitionById(max(self.n_slices, 1), "slice_no").withColumns(in_slice)
-        joined = local.join(F.broadcast(straddling), piece, "left")
-        return replace(self, rows=joined.withColumns(whole).drop("elsewhere"))
+    )
+
+    # A piece that continues the one before it inherits the latest true opener, ranked from its own first row.
+    across = Window.partitionBy(*keys).orderBy("slice_no")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    true_opener = F.when(F.col("continues") & (F.col("opener.rank") == 1), None).otherwise(
+        F.col("opener").withField("rank", F.col("opener.rank") + F.col("offset"))
+    )
+    inherited = F.last(true_opener, ignorenulls=True).over(earlier)
+    corrections = (
+        pieces.where("is_last")
+        .withColumn("continues", F.col("first_ts") <= F.lag("ts").over(across) + gap_ms)
+        .withColumn("offset", F.zeroifnull(F.sum("rank").over(earlier)))
+        .withColumn("inherited", F.when(F.col("continues"), inherited))
+        .select(*piece, F.col("inherited").withField("rank", F.expr("inherited.rank - offset")).alias("correction"))
+    )
+    opener = F.coalesce(F.when(F.col("opener.rank") == 1, F.col("correction")), "opener")
+    return _with_correction(pieces, corrections, piece).select(
+        *rows.columns, opener["row"].alias("opener"), (F.col("rank") - opener["rank"] + 1).alias("place")
+    )
+
+
+def _with_correction(pieces: DataFrame, corrections: DataFrame, piece: list[str]) -> DataFrame:
+    return pieces.join(F.broadcast(corrections.where(F.col("correction").isNotNull())), piece, "left")

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from fleet_alarms.model import DEFAULT_RULES, OPEN, TIMED_OUT, TrackingRules
 from fleet_alarms.operators.records import with_alarm_mask
 from fleet_alarms.operators.shipping import shipped
-from fleet_alarms.operators.slices import Slices
+from fleet_alarms.operators.slices import in_slices
 from fleet_alarms.operators.tracker_rule import (
     SUMMARY_SCHEMA,
     TRACED_SCHEMA,
@@ -26,6 +26,7 @@ from fleet_alarms.operators.tracker_rule import (
     trace_slice,
 )
 from fleet_alarms.sources.tables import as_struct
+from fleet_alarms.sources.workspace import materialize
 
 OPEN_EPISODE_SCHEMA = (
     "vin STRING, alarm_no INT, start_ts BIGINT, end_ts BIGINT, start_mileage DOUBLE, open_seq BIGINT, "
@@ -63,7 +64,7 @@ def track_arrivals(
             "* EXCEPT (alarm_no, end_ts)", "end_ts AS ts", "shiftleft(1, alarm_no) AS alarm_mask", "true AS announced"
         )
         entries = entries.unionByName(stand_ins, allowMissingColumns=True)
-    slices = Slices.cut(entries, ["vin"], ["seq"]).rows
+    slices = materialize(in_slices(entries, ["vin"], ["seq"]).sortWithinPartitions("vin", "seq"))
 
     schema = as_struct(SUMMARY_SCHEMA)
     summaries = slices.mapInArrow(shipped(partial(_summarize, rules=rules, schema=to_arrow_schema(schema))), schema)

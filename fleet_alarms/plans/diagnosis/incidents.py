@@ -58,7 +58,7 @@ def mine_alarm_sets(incidents: DataFrame, one_in: int = 200, min_incidents: int
     counts = materialize(counts)
     n_incidents = F.col("n_incidents")
     n_all = counts.agg(F.max(n_incidents)).scalar()
-    frequent = counts.where((F.col("alarm_mask") != 0) & (n_incidents >= min_incidents) & (n_incidents * one_in >= n_all))
+    frequent = counts.where("alarm_mask <> 0").where((n_incidents >= min_incidents) & (n_incidents * one_in >= n_all))
     return frequent.select(
         mask_as_text("alarm_mask", sorted(ALARMS)).alias("alarms"),
         F.bit_count("alarm_mask").alias("set_size"),

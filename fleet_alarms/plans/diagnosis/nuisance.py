@@ -42,7 +42,8 @@ def throttle(episodes: DataFrame, silence_ms: int) -> DataFrame:
     """
     in_order = episodes.select(*EPISODE_KEY).repartition(*ALARM_KEY).sortWithinPartitions(*EPISODE_KEY)
     noticed = in_order.mapInPandas(
-        shipped(partial(_assign_notices, silence_ms=silence_ms)), "vin string, alarm_no int, start_ts long, notice_no long"
+        shipped(partial(_assign_notices, silence_ms=silence_ms)),
+        "vin string, alarm_no int, start_ts long, notice_no long",
     )
     return noticed.groupBy("vin", alarm_name("alarm_no").alias("event_name"), "start_ts", "notice_no").agg(
         (F.count("*") - 1).alias("n_suppressed")

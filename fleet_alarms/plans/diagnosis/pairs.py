@@ -23,7 +23,8 @@ def alarm_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         episodes.withColumn("other", F.explode("earlier"))
         .where(F.col("other").isNotNull())
-        .groupBy(F.least("event_name", other_name).alias("alarm_a"), F.greatest("event_name", other_name).alias("alarm_b"))
+        .withColumns({"alarm_a": F.least("event_name", other_name), "alarm_b": F.greatest("event_name", other_name)})
+        .groupBy("alarm_a", "alarm_b")
         .agg(
             F.count("*").alias("n_pairs"),
             F.count_distinct("vin").alias("n_vins"),

@@ -15,7 +15,7 @@ from fleet_alarms.model import ALARMS
 from fleet_alarms.operators.endings import with_runs
 from fleet_alarms.operators.episodes import EPISODE_KEY, episodes_of
 from fleet_alarms.operators.merges import MIN
-from fleet_alarms.operators.slices import Slices
+from fleet_alarms.operators.slices import with_running
 from fleet_alarms.sources.tables import read_telemetry
 from fleet_alarms.sources.workspace import materialize
 
@@ -60,7 +60,7 @@ def _moments(episodes: DataFrame) -> DataFrame:
         .agg(F.bit_or("starting").alias("starting"))
     )
     next_start = {name: (MIN, F.expr(f"if(getbit(starting, {no}) = 1, ts, NULL)")) for no, name in enumerate(ALARMS)}
-    ahead = Slices.cut(moments, run, ["ts"]).with_running(after=next_start).rows
+    ahead = with_running(moments, run, ["ts"], after=next_start)
     return ahead.select("vin", "ts", (F.col("starting") == 0).alias("is_outset"), F.array(*ALARMS).alias("next_starts"))
 
 

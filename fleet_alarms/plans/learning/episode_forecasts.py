@@ -95,7 +95,11 @@ def _other_alarm_with_least(values: Column) -> Column:
 
 
 def _likeliest_successors(counts: list[Row]) -> np.ndarray:
-    """The predicted `alarm_no` by alarm and context. Rare contexts lean on the alarm's pattern, rare alarms on the fleet's."""
+    """The predicted `alarm_no` by alarm and context.
+
+    A rare context leans on what follows its alarm in general, and on how often a context's own alarm
+    comes back. A rare alarm leans on what follows any.
+    """
     n = len(ALARMS)
     seen = np.zeros((n, n + 1, n))
     for alarm_no, context, next_no, count in counts:

@@ -35,7 +35,7 @@ def find_similar(profiles: DataFrame, places: int = 5, tolerance: float = 0.01)
     )
     length = F.sqrt(F.aggregate("profile", F.lit(0.0), lambda total, share: total + share * share))
     points = delegates.withColumn("length", length).selectExpr(
-        "vin AS id", "zip_with(profile, array_repeat(length, size(profile)), (x, l) -> x / l) AS vector", "rank = 1 AS is_query"
+        "vin AS id", "transform(profile, share -> share / length) AS vector", "rank = 1 AS is_query"
     )
     answers = (
         nearest_by_cosine(points, places + 1, tolerance)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleet_alarms.functions.times import period_no
 from fleet_alarms.model import CLOSED, EARLIEST_TS, LATEST_TS, OPEN, TIMED_OUT, WEEK_MS
 from fleet_alarms.operators.episodes import with_duration
+from fleet_alarms.operators.joins import look_up
 from fleet_alarms.sources.stored import StoredTable
 from fleet_alarms.sources.tables import read_table
 from fleet_alarms.sources.workspace import materialize, new_folder
@@ -74,8 +75,7 @@ def find_defects(updates: DataFrame) -> DataFrame:
     status, sent = F.col("status"), F.struct("bundle_seq", "place")
     first_closes = updates.where(status == CLOSED).groupBy(*_EPISODE).agg(F.min(sent).alias("first_close"))
     late_timeouts = (
-        updates.where(status == TIMED_OUT)
-        .join(first_closes, _EPISODE)
+        look_up(updates.where(status == TIMED_OUT), first_closes, _EPISODE, salt_by="bundle_seq")
         .where(sent > F.col("first_close"))
         .select(*_EPISODE, F.lit(True).alias("is_late_timeout"))
     )

@@ -1,15 +1,20 @@
 """Flags that are missing, invalid or stuck."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_alarms.functions.alarms import alarm_bit, alarm_name, all_alarms, flag_mask, has_alarm
 from fleet_alarms.functions.times import period_no
 from fleet_alarms.model import DAY_MS, HOUR_MS
+from fleet_alarms.operators.chains import as_spans
 from fleet_alarms.operators.episodes import ALARM_KEY
-from fleet_alarms.operators.records import explode_hits, explode_mask, extract_alarms, valid_records
+from fleet_alarms.operators.merges import MAX, MIN, SUM, merged
+from fleet_alarms.operators.records import explode_hits, explode_mask, valid_records, with_any_alarm
 from fleet_alarms.operators.vehicles import with_model
 from fleet_alarms.sources.tables import read_table, read_telemetry
+from fleet_alarms.sources.workspace import materialize
+
+_STREAK = {"start_ts": MIN, "end_ts": MAX, "n_rows": SUM}
 
 
 def flag_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,60 +54,57 @@ def flag_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_stuck_flags(telemetry: DataFrame, min_rows: int = 50, longer_than_ms: int = DAY_MS) -> DataFrame:
     """The long streaks of a flag's 1s without a 0 between them, and when a 0 ended each.
 
-    No records are sorted. Time is cut into blocks shorter than the streaks sought, so only the
+    No records are put in order. Time is cut into blocks shorter than the streaks sought, so only the
     1s before a block's first 0 and after its last can be part of one, and these are just counted.
     """
-    block = period_no("ts", max(1, min(HOUR_MS, longer_than_ms))).alias("block")
-    position = F.struct("ts", "seq")
-    hits = explode_hits(extract_alarms(telemetry)).select(*ALARM_KEY, block, "ts", "seq")
-    extent = [F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("n_rows")]
+    records = valid_records(telemetry).withColumn("block", period_no("ts", max(1, min(HOUR_MS, longer_than_ms))))
+    spans = as_spans(records).withColumn("n_rows", F.lit(1))
     is_long = (F.col("n_rows") >= min_rows) & (F.col("end_ts") - F.col("start_ts") > longer_than_ms)
+    offs = materialize(_offs_of_suspects(spans, is_long))
 
-    suspects = (
-        hits.groupBy(*ALARM_KEY)
-        .agg(*extent)
-        .where(is_long)
-        .groupBy("vin")
-        .agg(F.bit_or(alarm_bit("alarm_no")).alias("suspect_mask"))
+    # Each block has three slots in time: its leading 1s, its 0s, and its trailing 1s.
+    off_slot = 3 * F.col("block")
+    position = F.struct("ts", "seq")
+    leads = F.col("first_off").isNull() | (position < F.col("first_off"))
+    ones = (
+        explode_hits(with_any_alarm(spans))
+        .join(offs, [*ALARM_KEY, "block"], "left")
+        .where(leads | (position > F.col("last_off")))
+        .groupBy(*ALARM_KEY, F.when(leads, off_slot - 1).otherwise(off_slot + 1).alias("slot"))
+        .agg(*merged(_STREAK))
     )
-    off_patterns = (
-        valid_records(telemetry)
-        .groupBy(block, "vin", flag_mask(telemetry.columns, value=0).alias("off_mask"))
-        .agg(F.min(position).alias("first_off"), F.max(position).alias("last_off"))
-        .join(suspects, "vin")
-        .withColumn("off_mask", F.expr("off_mask & suspect_mask"))
+    next_off = "lead(first_off) IGNORE NULLS OVER (PARTITION BY vin, alarm_no ORDER BY slot)"
+    streaks = (
+        ones.unionByName(offs.withColumn("slot", off_slot), allowMissingColumns=True)
+        .withColumn("next_off", F.expr(next_off))
+        .where(F.col("n_rows").isNotNull())
+        .groupBy(*ALARM_KEY, "next_off")
+        .agg(*merged(_STREAK))
     )
-    offs = (
-        explode_mask(off_patterns, "off_mask")
-        .groupBy(*ALARM_KEY, "block")
-        .agg(F.min("first_off").alias("first_off"), F.max("last_off").alias("last_off"))
+    return streaks.where(is_long).select(
+        "vin", alarm_name("alarm_no").alias("event_name"), *_STREAK, F.col("next_off.ts").alias("cleared_ts")
     )
 
-    # Within a block, the leading 1s are on side -1, the 0s on side 0 and the trailing 1s on side 1.
-    side = F.when(F.col("first_off").isNull() | (position < F.col("first_off")), -1).when(position > F.col("last_off"), 1)
-    ones = (
-        hits.join(offs, [*ALARM_KEY, "block"], "left")
-        .where(side.isNotNull())
-        .groupBy(*ALARM_KEY, "block", side.alias("side"))
-        .agg(*extent)
+
+def _offs_of_suspects(spans: DataFrame, is_long: Column) -> DataFrame:
+    """The first and last 0 per block, for just the flags whose 1s taken together could make a long streak."""
+    position = F.struct("ts", "seq")
+    bounds = {"first_off": MIN, "last_off": MAX}
+    patterns = materialize(
+        spans.withColumns({"first_off": position, "last_off": position})
+        .groupBy("block", "vin", "alarm_mask", flag_mask(spans.columns, value=0).alias("off_mask"))
+        .agg(*merged(_STREAK | bounds))
     )
-    next_off = "lead(first_off) IGNORE NULLS OVER (PARTITION BY vin, alarm_no ORDER BY block, side)"
-    return (
-        ones.unionByName(offs.withColumn("side", F.lit(0)), allowMissingColumns=True)
-        .withColumn("next_off", F.expr(next_off))
-        .where(F.col("last_off").isNull())
-        .groupBy(*ALARM_KEY, "next_off")
-        .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("n_rows").alias("n_rows"))
+    suspects = (
+        explode_mask(patterns)
+        .groupBy(*ALARM_KEY)
+        .agg(*merged(_STREAK))
         .where(is_long)
-        .select(
-            "vin",
-            alarm_name("alarm_no").alias("event_name"),
-            "start_ts",
-            "end_ts",
-            "n_rows",
-            F.col("next_off.ts").alias("cleared_ts"),
-        )
+        .groupBy("vin")
+        .agg(F.bit_or(alarm_bit("alarm_no")).alias("suspect_mask"))
     )
+    of_suspects = patterns.join(suspects, "vin").withColumn("off_mask", F.expr("off_mask & suspect_mask"))
+    return explode_mask(of_suspects, "off_mask").groupBy("block", *ALARM_KEY).agg(*merged(bounds))
 
 
 def stuck_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,25 +10,26 @@ from fleet_alarms.operators.merges import MAX
 from fleet_alarms.operators.numbering import build_arrival_episodes
 from fleet_alarms.operators.quantiles import approx_quantiles, exact_quantiles
 from fleet_alarms.operators.records import extract_alarms, valid_records
-from fleet_alarms.operators.slices import Slices
+from fleet_alarms.operators.slices import with_running
 from fleet_alarms.sources.tables import read_telemetry
 
 
 def late_record_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each vehicle how often and how far its alarm records arrive behind an earlier one."""
     records = extract_alarms(read_telemetry(spark, data_dir))
-    arrivals = Slices.cut(records.selectExpr("vin", "seq", "ts", "received_ts - ts AS delay_ms"), ["vin"], ["seq"])
+    arrivals = with_running(
+        records.selectExpr("vin", "seq", "ts", "received_ts - ts AS delay_ms"),
+        ["vin"],
+        ["seq"],
+        before={"newest_ts": (MAX, F.col("ts"))},
+    )
     behind_ms = F.greatest(F.col("newest_ts") - F.col("ts"), F.lit(0))
-    disorder = (
-        arrivals.with_running(before={"newest_ts": (MAX, F.col("ts"))})
-        .rows.groupBy("vin")
-        .agg(
-            F.count("*").alias("n_records"),
-            F.count_if(behind_ms > 0).alias("n_behind"),
-            F.max(behind_ms).alias("max_behind_ms"),
-        )
+    disorder = arrivals.groupBy("vin").agg(
+        F.count("*").alias("n_records"),
+        F.count_if(behind_ms > 0).alias("n_behind"),
+        F.max(behind_ms).alias("max_behind_ms"),
     )
-    return disorder.join(exact_quantiles(arrivals.rows, ["vin"], "delay_ms", {"median_delay_ms": 50}), "vin")
+    return disorder.join(exact_quantiles(arrivals, ["vin"], "delay_ms", {"median_delay_ms": 50}), "vin")
 
 
 def arrival_order_drift(spark: SparkSession, data_dir: str) -> DataFrame:

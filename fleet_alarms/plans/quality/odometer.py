@@ -7,9 +7,9 @@ from fleet_alarms.functions.times import period_no
 from fleet_alarms.functions.validity import drivable_km, is_usable_odometer
 from fleet_alarms.model import MINUTE_MS
 from fleet_alarms.operators.episodes import episodes_of
-from fleet_alarms.operators.merges import MAX
+from fleet_alarms.operators.merges import MAX, MIN, merged
 from fleet_alarms.operators.records import valid_records
-from fleet_alarms.operators.slices import Slices
+from fleet_alarms.operators.slices import with_running
 from fleet_alarms.sources.tables import read_telemetry
 from fleet_alarms.sources.workspace import materialize
 
@@ -21,8 +21,8 @@ def with_previous_reading(records: DataFrame) -> DataFrame:
     """
     columns = ["seq", "vin", "ts", "veh_odo"]
     usable = F.when(is_usable_odometer(), F.struct("ts", "seq", "veh_odo"))
-    linked = Slices.cut(records.select(*columns), ["vin"], ["ts", "seq"]).with_running(before={"prev": (MAX, usable)})
-    return linked.rows.selectExpr(*columns, "prev.ts AS prev_ts", "prev.veh_odo AS prev_odo")
+    linked = with_running(records.select(*columns), ["vin"], ["ts", "seq"], before={"prev": (MAX, usable)})
+    return linked.selectExpr(*columns, "prev.ts AS prev_ts", "prev.veh_odo AS prev_odo")
 
 
 def odometer_faults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,49 +39,46 @@ def odometer_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_start_mileage(episodes: DataFrame, records: DataFrame) -> DataFrame:
-    """Replace each unusable start mileage by the vehicle's last usable reading before it, or else its first after.
-
-    Only the readings of an episode's own minute are compared with its start one by one. Of every
-    other minute just the first and the last can matter, and a vehicle has 1,440 minutes a day.
-    """
+    """Replace each unusable start mileage by the vehicle's last usable reading before it, or else its first after."""
     key = ["vin", "event_name", "start_ts"]
     episodes = materialize(episodes.select(*key, "open_seq", "start_mileage"))
     has_own = F.coalesce(is_usable_odometer("start_mileage"), F.lit(False))
-    lacking = episodes.where(~has_own).withColumn("minute", period_no("start_ts", MINUTE_MS))
+    own = episodes.where(has_own).selectExpr(*key, "start_mileage", "'own' AS origin", "start_ts AS reading_ts")
+    borrowed = _with_nearest_readings(episodes.where(~has_own).drop("start_mileage"), records).selectExpr(
+        *key,
+        "coalesce(earlier, later).veh_odo AS start_mileage",
+        "nvl2(earlier, 'earlier', nvl2(later, 'later', 'none')) AS origin",
+        "coalesce(earlier, later).ts AS reading_ts",
+    )
+    return own.unionByName(borrowed)
+
+
+def _with_nearest_readings(episodes: DataFrame, records: DataFrame) -> DataFrame:
+    """Add the usable readings just `earlier` and just `later` than each episode's first hit.
+
+    Only the readings of an episode's own minute are compared with it one by one. Of every other
+    minute just the first and the last can matter, and a vehicle has 1,440 minutes a day.
+    """
+    starts = episodes.withColumn("minute", period_no("start_ts", MINUTE_MS))
     readings = records.where(is_usable_odometer()).select(
         "vin", period_no("ts", MINUTE_MS).alias("minute"), F.struct("ts", "seq", "veh_odo").alias("reading")
     )
+    is_earlier = "(reading.ts, reading.seq) < (start_ts, open_seq)"
+    in_own_minute = readings.join(starts, ["minute", "vin"]).selectExpr(
+        *episodes.columns, f"if({is_earlier}, reading, NULL) AS earlier", f"if({is_earlier}, NULL, reading) AS later"
+    )
 
     by_minute = "(PARTITION BY vin ORDER BY minute)"
-    other_minutes = (
-        readings.unionByName(lacking.select("vin", "minute"), allowMissingColumns=True)
+    minutes = (
+        readings.unionByName(starts.select("vin", "minute"), allowMissingColumns=True)
         .groupBy("minute", "vin")
         .agg(F.min("reading").alias("first"), F.max("reading").alias("last"))
-        .selectExpr(
-            "vin",
-            "minute",
-            f"lag(last) IGNORE NULLS OVER {by_minute} AS before_minute",
-            f"lead(first) IGNORE NULLS OVER {by_minute} AS after_minute",
-        )
+        .withColumn("earlier", F.expr(f"lag(last) IGNORE NULLS OVER {by_minute}"))
+        .withColumn("later", F.expr(f"lead(first) IGNORE NULLS OVER {by_minute}"))
     )
-    is_earlier = F.expr("(reading.ts, reading.seq) < (start_ts, open_seq)")
-    borrowed = (
-        lacking.join(other_minutes, ["vin", "minute"])
-        .join(readings, ["vin", "minute"], "left")
-        .groupBy(*key)
-        .agg(
-            F.max(F.greatest(F.when(is_earlier, F.col("reading")), "before_minute")).alias("earlier"),
-            F.min(F.least(F.when(~is_earlier, F.col("reading")), "after_minute")).alias("later"),
-        )
-        .selectExpr(
-            *key,
-            "coalesce(earlier, later).veh_odo AS start_mileage",
-            "CASE WHEN earlier IS NOT NULL THEN 'earlier' WHEN later IS NOT NULL THEN 'later' ELSE 'none' END AS origin",
-            "coalesce(earlier, later).ts AS reading_ts",
-        )
-    )
-    own = episodes.where(has_own).selectExpr(*key, "start_mileage", "'own' AS origin", "start_ts AS reading_ts")
-    return own.unionByName(borrowed)
+    in_other_minutes = starts.join(minutes, ["minute", "vin"]).select(*in_own_minute.columns)
+    nearest = merged({"earlier": MAX, "later": MIN})
+    return in_own_minute.unionByName(in_other_minutes).groupBy(*episodes.columns).agg(*nearest)
 
 
 def start_mileage_repair(spark: SparkSession, data_dir: str) -> DataFrame:

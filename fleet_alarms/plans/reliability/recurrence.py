@@ -33,7 +33,9 @@ def alarm_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("max(median) FILTER (WHERE measure = 'km') AS median_km"),
         )
     )
-    totals = returns.groupBy("event_name").agg(F.count("*").alias("n_returns"), F.avg("quiet_ms").alias("mean_quiet_ms"))
+    totals = returns.groupBy("event_name").agg(
+        F.count("*").alias("n_returns"), F.avg("quiet_ms").alias("mean_quiet_ms")
+    )
     return totals.join(medians, "event_name")
 
 

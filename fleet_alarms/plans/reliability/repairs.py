@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleet_alarms.model import WEEK_MS
 from fleet_alarms.operators.episodes import episodes_of
 from fleet_alarms.operators.merges import MIN, SUM
-from fleet_alarms.operators.slices import Slices
+from fleet_alarms.operators.slices import with_running
 from fleet_alarms.sources.tables import read_catalog, read_table, read_telemetry
 
 
@@ -28,7 +28,10 @@ def compare_around_repairs(repairs: DataFrame, episodes: DataFrame, span_ms: int
     )
     starts = episodes.select(*key, F.col("start_ts").alias("ts"))
     timeline = marks.unionByName(starts, allowMissingColumns=True).withColumn("is_start", F.col("mark").isNull())
-    counted = Slices.cut(timeline, key, ["ts", "is_start"]).with_running(
+    counted = with_running(
+        timeline,
+        key,
+        ["ts", "is_start"],
         before={"n_ahead": (SUM, F.col("is_start").cast("int"))},
         after={"next_start_ts": (MIN, F.when(F.col("is_start"), F.col("ts")))},
     )
@@ -37,7 +40,7 @@ def compare_around_repairs(repairs: DataFrame, episodes: DataFrame, span_ms: int
         return F.max(F.when(F.col("mark") == mark, F.col(value)))
 
     return (
-        counted.rows.where(~F.col("is_start"))
+        counted.where(~F.col("is_start"))
         .fillna({"n_ahead": 0})
         .groupBy("visit_id", "vin", "visit_ts", "subsystem")
         .agg(

@@ -85,13 +85,13 @@ def fit_weibull(waits: DataFrame) -> DataFrame:
     curves = {no: (fit.shape, fit.scale_hours) for no, fit in fits.items()}
     return small_table(
         waits.sparkSession,
-        [(ALARMS[no], alarm.n_returns, alarm.n_censored, *curves.get(no, (None, None))) for no, alarm in alarms.items()],
+        [(ALARMS[no], row.n_returns, row.n_censored, *curves.get(no, (None, None))) for no, row in alarms.items()],
         "event_name STRING, n_returns BIGINT, n_censored BIGINT, shape DOUBLE, scale_hours DOUBLE",
     )
 
 
 def _power_sums(logs: DataFrame, fits: dict[int, _Fit]) -> list[Row]:
-    entries = ", ".join(f"{no}, struct({fit.shape!r}D AS shape, {fit.longest_log!r}D AS longest)" for no, fit in fits.items())
+    entries = ", ".join(f"{no}, ({fit.shape}D AS shape, {fit.longest_log}D AS longest)" for no, fit in fits.items())
     fit = F.expr(f"map({entries})[alarm_no]")
     log = F.col("log_hours") - fit["longest"]
     power = F.col("count") * F.exp(fit["shape"] * log)

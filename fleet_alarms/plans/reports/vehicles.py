@@ -114,4 +114,5 @@ def battery_lot_outliers(spark: SparkSession, data_dir: str, sustained_ms: int =
     )
     fleet_share = lots.agg(F.sum("n_affected") / F.sum("n_vehicles")).scalar()
     expected = F.col("n_vehicles") * fleet_share
-    return lots.withColumn("z_score", F.try_divide(F.col("n_affected") - expected, F.sqrt(expected * (1 - fleet_share))))
+    deviation = F.sqrt(expected * (1 - fleet_share))
+    return lots.withColumn("z_score", F.try_divide(F.col("n_affected") - expected, deviation))

@@ -13,8 +13,6 @@ from fleet_alarms.sources.folders import Folder
 from fleet_alarms.sources.tables import spread
 from fleet_alarms.sources.workspace import new_folder
 
-# What a micro-batch holds per core by default. A job may keep all of it in its state for a while.
-ROWS_PER_CORE = 500_000
 _MIN_ROWS_PER_FILE = 25_000
 
 
@@ -31,20 +29,31 @@ class Replay:
     The table is cut at quantiles of that column and written out without being sorted. Each batch then
     enters the folder that the stream watches in one rename, so it is seen whole and read by all
     cores. Rows within a batch have no order. Use this as a context manager, which removes the copy.
+
+    Args:
+        min_batches: The number of batches to aim for. Few suffice, since each is a distributed job.
+        batch_rows: About the most rows in a batch, for a job that holds a whole batch in its state.
+        cut_after: The rows of the table with which a batch may end; by default any.
     """
 
-    def __init__(self, table: DataFrame, order_by: str, min_batches: int = 3, batch_rows: int | None = None) -> None:
+    def __init__(
+        self,
+        table: DataFrame,
+        order_by: str,
+        min_batches: int = 3,
+        batch_rows: int | None = None,
+        cut_after: DataFrame | None = None,
+    ) -> None:
         self._spark = table.sparkSession
         self._schema = table.schema
         self._folder = Folder(self._spark, new_folder(self._spark, "replay"))
         Folder(self._spark, self._folder / "inbox").create()
 
-        cores = self._spark.sparkContext.defaultParallelism
-        n_rows, cuts = _count_and_cut(table, order_by, min_batches)
-        if (n_batches := math.ceil(n_rows / (batch_rows or cores * ROWS_PER_CORE))) > min_batches:
-            _, cuts = _count_and_cut(table, order_by, n_batches)
+        n_rows = table.count()
+        n_batches = max(min_batches, math.ceil(n_rows / batch_rows) if batch_rows else 0)
+        cuts = _cuts(table if cut_after is None else cut_after, order_by, n_batches)
         batches = spread(table, order_by).withColumn("batch", F.expr(_rank_among(order_by, cuts)))
-        rows_per_file = max(_MIN_ROWS_PER_FILE, n_rows // ((len(cuts) + 1) * cores))
+        rows_per_file = max(_MIN_ROWS_PER_FILE, n_rows // (n_batches * self._spark.sparkContext.defaultParallelism))
         batches.write.partitionBy("batch").option("maxRecordsPerFile", rows_per_file).parquet(self._folder / "staged")
         self._waiting = self._folder.numbers("staged/batch")
 
@@ -85,11 +94,11 @@ class Replay:
         return step_back
 
 
-def _count_and_cut(table: DataFrame, column: str, n_batches: int) -> tuple[int, list[int]]:
-    """The number of rows, and the values of `column` that divide them into about equal batches."""
+def _cuts(rows: DataFrame, column: str, n_batches: int) -> list[int]:
+    """The values of `column` that divide the rows into about equal batches."""
     shares = F.lit(np.linspace(0, 1, n_batches + 1))
-    n_rows, quantiles = table.agg(F.count("*"), F.percentile_approx(column, shares, 20 * n_batches)).first()
-    return n_rows, sorted(set((quantiles or [])[1:-1]))
+    (quantiles,) = rows.agg(F.percentile_approx(column, shares, 20 * n_batches)).first()
+    return sorted(set((quantiles or [])[1:-1]))
 
 
 def _rank_among(column: str, cuts: list[int], offset: int = 0) -> str:

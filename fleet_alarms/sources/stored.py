@@ -1,6 +1,6 @@
 """Parquet outputs that can be written twice without harm.
 
-Spark repeats a micro-batch after a failure, and schedulers repeat loads. Both kinds of output
+Spark repeats a micro-batch after a failure, and schedulers repeat loads. The outputs
 here give every write a number and a folder of its own, which appears in one rename. A write
 whose number is already there is skipped, and no write replaces files that a reader may be using.
 """
@@ -10,6 +10,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleet_alarms.sources.folders import Folder
@@ -72,7 +73,7 @@ class BatchLog:
         return max(self._folder.numbers("batch_id"), default=-1) + 1
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Manifest:
     version: int | None
     folders: list[str]
@@ -114,10 +115,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Filters on the partition column skip whole folders."""
-        if not self._current.folders:
-            return small_table(self._spark, [], self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path)
-        return reader.parquet(*(self._folder / name for name in self._current.folders)).select(*self._schema.names)
+        return self._scan().select(*self._schema.names)
 
     def replace(
         self,
@@ -138,12 +136,32 @@ class StoredTable:
         """
         if version is None:
             version = 0 if self.version is None else self.version + 1
-        if self.has_version(version):
-            raise ValueError(f"{self._folder.path} is at version {self.version}; cannot write {version}")
-        name = f"version={version}"
+        replaced = None if partitions is None else {f"{self._partition_by}={value}" for value in partitions}
+        kept = [] if replaced is None else [f for f in self._current.folders if f.partition("/")[2] not in replaced]
+        self._publish(rows, _Manifest(version, kept, dict(notes or {})), replaced)
+
+    def _scan(self) -> DataFrame:
+        """The rows of the current folders, each with the `version` that wrote it."""
+        schema = StructType(list(self._schema)).add("version", "long")
+        if not self._current.folders:
+            return small_table(self._spark, [], schema)
+        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
+        return reader.parquet(*(self._folder / name for name in self._current.folders))
+
+    def _publish(self, rows: DataFrame, manifest: _Manifest, allowed_partitions: set[str] | None = None) -> None:
+        """Write `rows` as a new version, whose manifest gets their folders in addition to those it has."""
+        if self.has_version(manifest.version):
+            raise ValueError(f"{self._folder.path} is at version {self.version}; cannot write {manifest.version}")
+        name = f"version={manifest.version}"
         with self._folder.publishing(name) as draft:
             _write(rows.select(*self._schema.names), self._folder / draft, self._partition_by)
-            manifest = _Manifest(version, self._folders_after(draft, name, partitions), dict(notes or {}))
+            if self._partition_by:
+                written = self._folder.names(f"{draft}/{self._partition_by}=*")
+                if allowed_partitions is not None and (stray := set(written) - allowed_partitions):
+                    raise ValueError(f"rows lie outside the partitions to replace: {sorted(stray)}")
+                manifest.folders.extend(f"{name}/{partition}" for partition in written)
+            else:
+                manifest.folders.append(name)
             self._folder.write_text(f"{draft}/{_MANIFEST}", json.dumps(asdict(manifest)))
         previous, self._current = self._current, manifest
         self._remove_own_versions_outside(previous.folders + manifest.folders)
@@ -152,19 +170,6 @@ class StoredTable:
     def _read_manifest(self, version: int) -> _Manifest:
         return _Manifest(**json.loads(self._folder.read_text(f"version={version}/{_MANIFEST}")))
 
-    def _folders_after(self, draft: str, name: str, partitions: Collection[object] | None) -> list[str]:
-        """The folders that make up the table once `draft` is published as `name`."""
-        if not self._partition_by:
-            return [name]
-        written = self._folder.names(f"{draft}/{self._partition_by}=*")
-        folders = [f"{name}/{partition}" for partition in written]
-        if partitions is None:
-            return folders
-        replaced = {f"{self._partition_by}={value}" for value in partitions}
-        if stray := set(written) - replaced:
-            raise ValueError(f"rows lie outside the partitions to replace: {sorted(stray)}")
-        return folders + [kept for kept in self._current.folders if kept.partition("/")[2] not in replaced]
-
     def _remove_own_versions_outside(self, folders: Collection[str]) -> None:
         """Keep a long-running stream from piling up the versions that it has itself superseded."""
         needed = {folder.partition("/")[0] for folder in folders}
@@ -173,6 +178,40 @@ class StoredTable:
             self._own_versions.remove(name)
 
 
+class KeyedTable(StoredTable):
+    """A stored table with one row per key, for frequent changes to a small part of it.
+
+    An upsert writes only the changed rows, and readers take the newest row of each key. Every so
+    often an upsert merges all these layers into one instead.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, key: str, max_layers: int = 16
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._key = key
+        self._max_layers = max_layers
+
+    def read(self) -> DataFrame:
+        """The newest row of each key."""
+        return self._newest(self._scan())
+
+    def upsert(self, changed: DataFrame, version: int) -> None:
+        """Insert or replace rows, unless this version is there already. This method can be given to `foreachBatch`."""
+        layers = self._current.folders
+        if self.has_version(version):
+            discard(changed)
+        elif len(layers) < self._max_layers:
+            self._publish(changed, _Manifest(version, list(layers), {}))
+        else:
+            everything = changed.withColumn("version", F.lit(version)).unionByName(self._scan())
+            self.replace(self._newest(everything), version=version)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*self._schema.names), "version")
+        return rows.groupBy(self._key).agg(newest.alias("row")).select("row.*")
+
+
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Make `rows` the whole content of the stored table at `path`, and read them back from there."""
     table = StoredTable(rows.sparkSession, path, rows.schema, partition_by)

@@ -85,4 +85,5 @@ def as_struct(schema: StructType | str) -> StructType:
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows, or none, as part of the plan itself: their size is known and no Python worker reads them."""
     fields = to_arrow_schema(as_struct(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields))
+    named = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, fields))

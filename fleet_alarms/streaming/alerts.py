@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from fleet_alarms.functions.alarms import alarm_name, flag_mask, mask_as_text
 from fleet_alarms.functions.validity import is_plausible_time, is_punctual
 from fleet_alarms.model import DEFAULT_RULES, LATEST_TS, MINUTE_MS, TrackingRules
-from fleet_alarms.operators.episodes import ALARM_KEY, EPISODE_KEY
-from fleet_alarms.operators.merges import MAX, MIN, SUM
+from fleet_alarms.operators.episodes import ALARM_KEY
+from fleet_alarms.operators.joins import look_up
+from fleet_alarms.operators.merges import MAX, MIN, SUM, merged
 from fleet_alarms.operators.ranges import aggregate_range
 from fleet_alarms.operators.records import explode_hits, extract_alarms, valid_records
-from fleet_alarms.operators.slices import Slices
+from fleet_alarms.operators.slices import with_running, with_segments
 from fleet_alarms.sources.replay import Replay
 from fleet_alarms.sources.stored import BatchLog
 from fleet_alarms.sources.tables import read_catalog, read_table, read_telemetry
@@ -49,20 +50,19 @@ class OpenAlertFold(Fold):
     def step(self, batch: DataFrame, carried: DataFrame, clock: int) -> Step:
         # A carried hit has no `seq`, which puts it ahead of the new ones.
         hits = explode_hits(extract_alarms(batch)).select(*ALARM_KEY, "ts", "seq", "veh_odo")
-        slices = Slices.cut(hits.unionByName(carried, allowMissingColumns=True), ALARM_KEY, ["seq"])
         arrival = F.struct("seq", "ts")
+        linked = with_running(
+            hits.unionByName(carried, allowMissingColumns=True), ALARM_KEY, ["seq"], before={"previous": (MAX, arrival)}
+        )
         opens = F.col("previous").isNull() | (F.col("ts") > F.col("previous.ts") + self.rules.gap_ms)
-        openers = slices.with_running(before={"previous": (MAX, arrival)}).rows.where(F.col("seq").isNotNull() & opens)
-
-        # Models are looked up once per slice and vin, so that the join keeps a busy vin split.
-        models = slices.rows.select("slice_no", "vin").distinct().join(self.vehicles, "vin")
+        openers = linked.where(F.col("seq").isNotNull() & opens)
         alerts = (
-            openers.join(models, ["slice_no", "vin"], "left")
+            look_up(openers, self.vehicles.select("vin", "model_name"), ["vin"], salt_by="seq", how="left")
             .withColumn("event_name", alarm_name("alarm_no"))
             .join(self.catalog, "event_name", "left")
             .withColumnsRenamed({"ts": "start_ts", "veh_odo": "start_mileage"})
         )
-        return Step(alerts, slices.rows.groupBy(*ALARM_KEY).agg(F.max(arrival)["ts"].alias("ts")))
+        return Step(alerts, linked.groupBy(*ALARM_KEY).agg(F.max(arrival)["ts"].alias("ts")))
 
 
 def stream_open_alerts(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
@@ -81,35 +81,27 @@ class LongEpisodeFold(Fold):
     rules: TrackingRules = DEFAULT_RULES
     long_ms: int = MINUTE_MS
 
-    carried_schema = "vin STRING, alarm_no INT, start_ts BIGINT, ts BIGINT, n_early BIGINT"
+    carried_schema = "vin STRING, alarm_no INT, start_ts BIGINT, ts BIGINT, n_hits BIGINT"
     output_schema = "vin STRING, event_name STRING, start_ts BIGINT, alert_ts BIGINT, alert_seq BIGINT, n_hits BIGINT"
 
     def step(self, batch: DataFrame, carried: DataFrame, clock: int) -> Step:
         # A carried episode acts as its last hit. It has no `seq`, so it comes first and never alerts.
-        hits = explode_hits(extract_alarms(batch)).selectExpr(*ALARM_KEY, "ts AS start_ts", "ts", "1L AS n_early", "seq")
-        slices = Slices.cut(hits.unionByName(carried, allowMissingColumns=True), ALARM_KEY, ["seq"])
+        hits = explode_hits(extract_alarms(batch)).selectExpr(*ALARM_KEY, "ts AS start_ts", "ts", "1L AS n_hits", "seq")
         ts, newest = F.col("ts"), F.col("newest_ts")
-        fresh = slices.with_running(before={"newest_ts": (MAX, ts)}).where(newest.isNull() | (ts > newest))
-        own_start = F.when(newest.isNull() | (ts > newest + self.rules.gap_ms), F.col("start_ts"))
-        is_long = ts >= F.col("start_ts") + self.long_ms
-        episodes = materialize(
-            fresh.with_running(before={"earlier_start_ts": (MAX, own_start)})
-            .rows.withColumn("start_ts", F.coalesce(own_start, "earlier_start_ts"))
-            .groupBy(*EPISODE_KEY)
-            .agg(
-                F.max(ts).alias("ts"),
-                F.sum(F.when(~is_long, F.col("n_early"))).alias("n_early"),
-                F.min(F.when(is_long, ts)).alias("alert_ts"),
-                F.min_by("seq", F.when(is_long, ts)).alias("alert_seq"),
-            )
+        fresh = with_running(
+            hits.unionByName(carried, allowMissingColumns=True), ALARM_KEY, ["seq"], before={"newest_ts": (MAX, ts)}
+        ).where(newest.isNull() | (ts > newest))
+        in_episodes = with_segments(fresh, ALARM_KEY, ["ts"], self.rules.gap_ms, ["start_ts", "n_hits"]).withColumns(
+            {"start_ts": F.col("opener.start_ts"), "n_hits": F.col("opener.n_hits") + F.col("place") - 1}
         )
-        alerts = episodes.where(F.col("alert_seq").isNotNull()).withColumns(
-            {"event_name": alarm_name("alarm_no"), "n_hits": F.col("n_early") + 1}
-        )
-        newest_episodes = episodes.groupBy(*ALARM_KEY).agg(
-            *(F.max_by(name, "start_ts").alias(name) for name in ("start_ts", "ts", "n_early"))
+        due_ts = F.col("start_ts") + self.long_ms
+        alerts = (
+            in_episodes.where((newest < due_ts) & (ts >= due_ts))
+            .withColumn("event_name", alarm_name("alarm_no"))
+            .withColumnsRenamed({"ts": "alert_ts", "seq": "alert_seq"})
         )
-        return Step(alerts, newest_episodes)
+        last_hits = (F.max_by(name, ts).alias(name) for name in ("start_ts", "ts", "n_hits"))
+        return Step(alerts, in_episodes.groupBy(*ALARM_KEY).agg(*last_hits))
 
 
 def stream_long_episode_alerts(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
@@ -163,9 +155,9 @@ class ThermalEscalationFold(Fold):
             width_ms=self.within_ms,
             measures={"n_heat_rows": SUM, "first_heat_ts": MIN, "last_heat_ts": MAX},
         ).dropna()
-        recent_heat = heat.where(ts > horizon - self.within_ms).groupBy("vin", ts).agg(F.sum("n_heat_rows").alias("n_heat_rows"))
+        recent_heat = heat.where(ts > horizon - self.within_ms).groupBy("vin", ts).agg(*merged({"n_heat_rows": SUM}))
         return Step(
-            due.withColumnRenamed("fault_seq", "seq").join(preceded, ["vin", "ts"]),
+            look_up(due.withColumnRenamed("fault_seq", "seq"), preceded, ["vin", "ts"], salt_by="seq"),
             faults.where(ts > horizon).unionByName(recent_heat, allowMissingColumns=True),
         )
 

@@ -15,6 +15,7 @@ from fleet_alarms.model import MINUTE_MS
 from fleet_alarms.operators.records import with_any_alarm
 from fleet_alarms.sources.replay import await_idle
 from fleet_alarms.sources.tables import read_telemetry
+from fleet_alarms.sources.workspace import PARTITIONS_SETTING, shuffle_partitions
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -29,6 +30,7 @@ MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.loc
 # Spares a query whose output comes only from new rows the batches that merely expire its state.
 DATA_BATCHES_ONLY = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+_STATE_ROWS_PER_CORE = 250_000
 _POLL_SECONDS = 0.5
 
 # A query copies the session's settings as it starts. This keeps it from copying those meant for another.
@@ -40,7 +42,8 @@ def start_batches(
 ) -> StreamingQuery:
     """Start handing a stream's micro-batches to `handle`, from the checkpoint on if there is one."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(processingTime=interval)
-    with session_settings(stream.sparkSession, DATA_BATCHES_ONLY if mode == "update" else {}):
+    settings = {PARTITIONS_SETTING: str(shuffle_partitions(stream.sparkSession))}
+    with session_settings(stream.sparkSession, settings | (DATA_BATCHES_ONLY if mode == "update" else {})):
         return writer.option("checkpointLocation", f"{checkpoint_dir}/query").start()
 
 
@@ -69,14 +72,17 @@ def stop_gracefully(query: StreamingQuery) -> None:
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the length of a block. A query that starts within it keeps them."""
     with _starting:
-        before = {name: spark.conf.get(name) for name in settings}
+        before = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():
                 spark.conf.set(name, value)
             yield
         finally:
             for name, value in before.items():
-                spark.conf.set(name, value)
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def read_alarm_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +90,11 @@ def read_alarm_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_any_alarm(read_telemetry(spark, data_dir)).drop("alarm_mask")
 
 
+def rows_that_fit_state(spark: SparkSession) -> int:
+    """The size of a micro-batch whose every row can have an entry in the state store."""
+    return _STATE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def interval_text(ms: int) -> str:
     """A duration in the form that watermarks and windows take."""
     return f"{ms} milliseconds"

@@ -13,56 +13,48 @@ from fleet_alarms.operators.episodes import ALARM_KEY
 from fleet_alarms.operators.merges import MAX, SUM, merged
 from fleet_alarms.operators.records import explode_hits, extract_alarms, valid_records
 from fleet_alarms.sources.replay import Replay
-from fleet_alarms.sources.stored import StoredTable, discard
+from fleet_alarms.sources.stored import KeyedTable, StoredTable, discard
 from fleet_alarms.sources.tables import read_telemetry, small_table
 from fleet_alarms.sources.workspace import discarding_intermediates, materialize, new_folder
-from fleet_alarms.streaming.control import MAX_SKEW_MS, on_event_clock, read_alarm_telemetry, start_batches
+from fleet_alarms.streaming.control import (
+    MAX_SKEW_MS,
+    on_event_clock,
+    read_alarm_telemetry,
+    rows_that_fit_state,
+    start_batches,
+)
 from fleet_alarms.streaming.folds import Fold, FoldRunner, Step
 
 
-class VehicleStatusTable(StoredTable):
-    """One row per vehicle with its newest reading, newest usable mileage and newest alarm.
-
-    Every column is a maximum or a sum. So a micro-batch is reduced to a row per vehicle before any
-    shuffle, a late record never overwrites a newer one, and the table is all the state there is.
-    """
-
-    _MEASURES = {"newest": MAX, "newest_mileage": MAX, "last_alarm_ts": MAX, "n_rows": SUM}
+class VehicleStatusTable(KeyedTable):
+    """One row per vehicle with its newest reading, newest usable mileage and newest alarm."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = (
-            "vin STRING, newest STRUCT<ts: BIGINT, seq: BIGINT, alarm_mask: INT>, "
-            "newest_mileage STRUCT<ts: BIGINT, seq: BIGINT, veh_odo: DOUBLE>, last_alarm_ts BIGINT, n_rows BIGINT"
+            "vin STRING, last_ts BIGINT, active_alarms STRING, last_mileage DOUBLE, last_alarm_ts BIGINT, n_rows BIGINT"
         )
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, key="vin")
 
     def start(self, telemetry: DataFrame, checkpoint_dir: str, max_skew_ms: int = MAX_SKEW_MS) -> StreamingQuery:
-        """Start keeping the table current. Records from a clock that runs ahead by the skew are ignored."""
-        records = valid_records(telemetry).where(F.col("ts") < F.col("received_ts") + max_skew_ms)
-        statuses = records.select(
-            "vin",
-            F.struct("ts", "seq", "alarm_mask").alias("newest"),
-            F.when(is_usable_odometer(), F.struct("ts", "seq", "veh_odo")).alias("newest_mileage"),
-            F.when(F.col("alarm_mask") != 0, F.col("ts")).alias("last_alarm_ts"),
-            F.lit(1).alias("n_rows"),
-        )
-        return start_batches(statuses, self.upsert, checkpoint_dir)
+        """Start keeping the table current. Records from a clock that runs ahead by the skew are ignored.
 
-    def upsert(self, statuses: DataFrame, batch_id: int) -> None:
-        """Merge rows of the table's own schema in, unless this batch has been merged."""
-        if not self.has_version(batch_id):
-            self.replace(statuses.unionByName(self.read()).groupBy("vin").agg(*merged(self._MEASURES)), version=batch_id)
-
-    def view(self) -> DataFrame:
-        """The table as a dashboard shows it."""
-        return self.read().select(
-            "vin",
-            F.col("newest.ts").alias("last_ts"),
-            mask_as_text("newest.alarm_mask").alias("active_alarms"),
-            F.col("newest_mileage.veh_odo").alias("last_mileage"),
-            "last_alarm_ts",
-            "n_rows",
+        Every column is a maximum or a count. So a busy vehicle crosses the shuffle as one row per
+        task, and a late record never overwrites a newer one.
+        """
+        changed = (
+            valid_records(telemetry)
+            .where(F.col("ts") < F.col("received_ts") + max_skew_ms)
+            .groupBy("vin")
+            .agg(
+                F.max(F.struct("ts", "seq", "alarm_mask")).alias("newest"),
+                F.max(F.when(is_usable_odometer(), F.struct("ts", "seq", "veh_odo")))["veh_odo"].alias("last_mileage"),
+                F.max(F.when(F.col("alarm_mask") != 0, F.col("ts"))).alias("last_alarm_ts"),
+                F.count("*").alias("n_rows"),
+            )
+            .withColumns({"last_ts": F.col("newest.ts"), "active_alarms": mask_as_text("newest.alarm_mask")})
+            .drop("newest")
         )
+        return start_batches(changed, self.upsert, checkpoint_dir, mode="update")
 
 
 def stream_vehicle_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +63,7 @@ def stream_vehicle_status(spark: SparkSession, data_dir: str) -> DataFrame:
     table = VehicleStatusTable(spark, f"{work_dir}/status")
     with Replay(read_telemetry(spark, data_dir), "seq") as replay:
         replay.play(table.start(replay.stream(), f"{work_dir}/checkpoint"))
-    return table.view()
+    return table.read()
 
 
 class WindowCountTable(StoredTable):
@@ -112,7 +104,8 @@ class WindowCountTable(StoredTable):
         key = ["window_day", "window_start_ts", "event_name"]
         counts = merged({"n_hits": MAX, "n_vins": SUM})
         with discarding_intermediates():
-            changed = materialize(changes.withColumn("window_day", utc_date("window_start_ts")).groupBy(*key).agg(*counts))
+            by_day = changes.withColumn("window_day", utc_date("window_start_ts"))
+            changed = materialize(by_day.groupBy(*key).agg(*counts))
             days = [row.window_day for row in changed.select("window_day").distinct().collect()]
             stored = self.read().where(F.col("window_day").isin(days))
             self.replace(stored.unionByName(changed).groupBy(*key).agg(*counts), partitions=days, version=batch_id)
@@ -122,14 +115,14 @@ def stream_alarm_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live counts of firings and vehicles per alarm over sliding 15-minute windows."""
     work_dir = new_folder(spark, "alarm-windows")
     table = WindowCountTable(spark, f"{work_dir}/counts")
-    with Replay(read_alarm_telemetry(spark, data_dir), "received_ts") as replay:
+    with Replay(read_alarm_telemetry(spark, data_dir), "received_ts", batch_rows=rows_that_fit_state(spark)) as replay:
         replay.play(table.start(replay.stream(), f"{work_dir}/checkpoint"))
     return table.read().drop("window_day")
 
 
 @dataclass(frozen=True)
 class NoisiestSourcesFold(Fold):
-    """Reports, after each batch, every vehicle and alarm with at least `share` of all hits, and none with under half that.
+    """Reports every vehicle and alarm with at least `share` of all hits so far, and none with under half that.
 
     It carries a mergeable Misra-Gries summary (Agarwal et al., 2012) of `4 / share` counters, whose
     estimates fall short by at most a quarter of `share`, and a row with a null vin for the total.
@@ -142,7 +135,8 @@ class NoisiestSourcesFold(Fold):
 
     def step(self, batch: DataFrame, carried: DataFrame, clock: int) -> Step:
         n_counters = int(4 / self.share)
-        counts = explode_hits(extract_alarms(batch)).groupingSets([ALARM_KEY, []], *ALARM_KEY).agg(F.count("*").alias("n_hits"))
+        hits = explode_hits(extract_alarms(batch))
+        counts = hits.groupingSets([ALARM_KEY, []], *ALARM_KEY).agg(F.count("*").alias("n_hits"))
         largest = (
             counts.unionByName(carried)
             .groupBy(*ALARM_KEY)

@@ -14,7 +14,7 @@ from fleet_alarms.sources.replay import Replay
 from fleet_alarms.sources.stored import BatchLog
 from fleet_alarms.sources.tables import SCHEMAS, read_table, read_telemetry
 from fleet_alarms.sources.workspace import discarding_intermediates, materialize, new_folder
-from fleet_alarms.streaming.control import MAX_SKEW_MS, on_event_clock, start_batches
+from fleet_alarms.streaming.control import MAX_SKEW_MS, on_event_clock, rows_that_fit_state, start_batches
 
 
 class FeedIngest:
@@ -52,7 +52,8 @@ class FeedIngest:
 
     def account(self) -> DataFrame:
         """One row per line in either table, with its verdict."""
-        accepted = self.accepted.read().withColumns({"verdict": F.lit("accepted"), "n_alarms": F.bit_count(flag_mask())})
+        n_alarms = F.bit_count(flag_mask())
+        accepted = self.accepted.read().withColumns({"verdict": F.lit("accepted"), "n_alarms": n_alarms})
         both = accepted.unionByName(self.quarantine.read(), allowMissingColumns=True)
         return both.select("seq", "received_day", "verdict", "vin", "ts", "n_alarms")
 
@@ -85,7 +86,7 @@ def stream_resend_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each reading of the replayed telemetry on once, dropping resent copies with bounded memory."""
     work_dir = new_folder(spark, "resend-filter")
     kept = BatchLog(spark, f"{work_dir}/kept", SCHEMAS["telemetry"])
-    with Replay(read_telemetry(spark, data_dir), "received_ts") as replay:
+    with Replay(read_telemetry(spark, data_dir), "received_ts", batch_rows=rows_that_fit_state(spark)) as replay:
         firsts = without_resends(replay.stream())
         replay.play(start_batches(firsts, kept.append, f"{work_dir}/checkpoint", mode="update"))
     return kept.read().select("vin", "ts", "seq", "received_ts", "veh_odo", F.bit_count(flag_mask()).alias("n_alarms"))

@@ -147,8 +147,12 @@ def live_alarm_tracking(spark: SparkSession, data_dir: str, rules: TrackingRules
 
 
 def resumable_tracking(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
-    """Track typed telemetry in two sittings: the second is a new job that has only the first one's checkpoint."""
-    with Replay(read_telemetry(spark, data_dir), "seq") as replay:
+    """Track typed telemetry in two sittings, the second a new job that has only the first one's checkpoint.
+
+    Batches end with an alarm record, so the stop falls into the middle of its episodes.
+    """
+    telemetry = read_telemetry(spark, data_dir)
+    with Replay(telemetry, "seq", cut_after=extract_alarms(telemetry)) as replay:
         config = LiveConfig.for_replay(spark, rules=rules, clock_slack_ms=replay.largest_step_back("received_ts"))
         for n_batches in (replay.n_waiting // 2, None):
             job = LiveJob(spark, config, decode=lambda typed: typed)

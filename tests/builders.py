@@ -18,7 +18,7 @@ A, B, C = ALARMS[:3]
 
 
 def record(at: int, *alarms: str, vin: str | None = "V1", odo: float | None = 100.0, **columns: object) -> dict:
-    """A record stamped, and unless told otherwise received, `at` ms after `T0`, with these flags at 1 and the rest at 0."""
+    """A record stamped and received `at` ms after `T0`, with these flags at 1 and the rest at 0."""
     flags = {name: int(name in alarms) for name in ALARMS}
     return {"received_ts": T0 + at, "vin": vin, "ts": T0 + at, "veh_odo": odo, **flags, **columns}
 

@@ -49,7 +49,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    """The sample tables of about 1,500 vehicles, enough to judge a model by."""
+    """The sample tables of about 1,500 vehicles, enough to measure how good a model is."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 

@@ -22,6 +22,8 @@ _SHORT_STEPS = (0, 1, 5_000, 5_000, 5_000, 5_000, 5_000, 10_000, 14_999, 15_000,
 _LONG_STEPS = (30_000, 60_000, 60_001, 300_000, 885_000, 900_000, 900_001, HOUR_MS, DAY_MS)
 _DELAYS = (0,) * 40 + (1, 5_000, 20_000, 20_000, 299_999, 300_000, -299_999, -300_000, DAY_MS)
 _ODD_ODOMETERS = (None, None, 0.0, -999.0, 1e7, math.nan, math.inf, 0.0005)
+_ODD_FLAGS = (None, 2, -1)
+_LOTS = ("L1", "L2", None)
 _ODD_TIMES = (None, 0, -999, EARLIEST_TS, EARLIEST_TS + 1, LATEST_TS)
 
 
@@ -37,7 +39,7 @@ def write(folder: Path, seed: int) -> str:
         archived_bundles=_bundles(random),
         saved_episodes=_saved_episodes(random, records),
         vehicles=[
-            {"vin": vin, "model_name": random.choice(["M1", "M2", None]), "battery_lot": random.choice(["L1", "L2", None])}
+            {"vin": vin, "model_name": random.choice(["M1", "M2", None]), "battery_lot": random.choice(_LOTS)}
             for vin in (*VINS[1:-1], "NEVER-SEEN")
         ],
         repair_visits=_visits(random, records),
@@ -56,7 +58,8 @@ def telemetry(random: Random) -> list[dict]:
     rows += [{**row, "ts": start} for row in _unit(random, "FROZEN", start, 300, 500, 0)]
     for no, row in enumerate(_unit(random, "STUCK", start, 160, 700, 0)):
         ts = start + no // 2 * HOUR_MS
-        rows.append({**row, "ts": ts, "received_ts": ts, ALARMS[5]: 0 if no in (3, 80) else random.choice([1] * 9 + [None])})
+        stuck = 0 if no in (3, 80) else random.choice([1] * 9 + [None])
+        rows.append({**row, "ts": ts, "received_ts": ts, ALARMS[5]: stuck})
 
     rows.sort(key=lambda row: row["received_ts"])
     for place, row in enumerate(rows):
@@ -74,7 +77,7 @@ def _unit(random: Random, vin: str, ts: int, n_records: int, odo: float, pause_c
         ts -= ts % 5_000 * (random.random() < 0.3)
         odo += random.choice((0, 0, 0, 0.25, 0.25, 0.5, 1, 2.25, -2.25, -0.25))
         firing ^= {name for name in _COMMON_ALARMS if random.random() < (0.2 if name in firing else 0.05)}
-        flags = {name: random.choice((None, 2, -1)) if random.random() < 0.04 else int(name in firing) for name in ALARMS}
+        flags = {name: random.choice(_ODD_FLAGS) if random.random() < 0.04 else int(name in firing) for name in ALARMS}
         if vin == "V3":
             flags = {name: flags[name] for name in ALARMS[:3]}
         veh_odo = random.choice(_ODD_ODOMETERS) if random.random() < 0.1 or vin == "v1" else float(odo)
@@ -125,7 +128,7 @@ def _readings(random: Random, records: list[dict]) -> list[dict]:
 
 def _bundles(random: Random) -> list[dict]:
     def update() -> dict | None:
-        start = random.choice((None, -999, DEFAULT_CUTOFF_TS - WEEK_MS, *range(DEFAULT_CUTOFF_TS, DEFAULT_CUTOFF_TS + 9)))
+        start = random.choice((None, -999, *(DEFAULT_CUTOFF_TS + ms for ms in (-WEEK_MS, *range(9)))))
         fields = {
             "event_name": random.choice((None, *ALARMS[:3])),
             "start_ts": start,
@@ -137,7 +140,11 @@ def _bundles(random: Random) -> list[dict]:
         return fields if random.random() < 0.95 else None
 
     bundles = [
-        {"bundle_seq": 7 * no, "vin": random.choice(VINS[:3]), "updates": [update() for _ in range(no % 4)] if no % 9 else None}
+        {
+            "bundle_seq": 7 * no,
+            "vin": random.choice(VINS[:3]),
+            "updates": [update() for _ in range(no % 4)] if no % 9 else None,
+        }
         for no in range(400)
     ]
     return bundles + random.sample(bundles, 40)

@@ -38,7 +38,11 @@ DEMO_BUNDLES = {
 }
 
 
-@pytest.mark.parametrize("track", [build_updates, lambda records: change_log(track_arrivals(records))], ids=["event", "arrival"])
+def updates_in_arrival_order(records):
+    return change_log(track_arrivals(records))
+
+
+@pytest.mark.parametrize("track", [build_updates, updates_in_arrival_order])
 def test_demonstration_feed(spark, track):
     def line(no: int) -> str:
         flags = {name: int(pattern[no % 12]) for name, pattern in DEMO_PATTERNS.items()}
@@ -94,7 +98,8 @@ EXAMPLES = {
 @pytest.mark.parametrize(("records", "expected"), EXAMPLES.values(), ids=EXAMPLES)
 def test_example(spark, records, expected):
     updates = build_updates(extract_alarms(telemetry(spark, *records))).collect()
-    assert_same_rows([(u.event_name, u.start_ts - T0, u.end_ts - T0, u.status, u.trigger_ts - T0) for u in updates], expected)
+    found = [(u.event_name, u.start_ts - T0, u.end_ts - T0, u.status, u.trigger_ts - T0) for u in updates]
+    assert_same_rows(found, expected)
 
 
 def test_one_record_can_open_every_alarm(spark):
@@ -105,11 +110,12 @@ def test_one_record_can_open_every_alarm(spark):
 def test_a_late_hit_is_sorted_in_or_overwrites_the_end(spark):
     records = extract_alarms(telemetry(spark, record(10_000, A), record(0, A), record(16_000, A)))
     assert rows_of(build_episodes(records), "start_ts", "duration_ms") == [(T0, 16_000)]
-    assert rows_of(build_arrival_episodes(records), "start_ts", "duration_ms") == [(T0 + 10_000, -10_000), (T0 + 16_000, 0)]
+    as_arrived = build_arrival_episodes(records)
+    assert rows_of(as_arrived, "start_ts", "duration_ms") == [(T0 + 10_000, -10_000), (T0 + 16_000, 0)]
 
 
 def test_start_mileage_is_the_first_arrival_or_without_arrival_order_the_smallest(spark):
-    records = telemetry(spark, record(0, A, odo=None), record(0, A, odo=9.0), record(0, A, odo=7.0), record(1, A, odo=1.0))
+    records = telemetry(spark, *(record(0, A, odo=odo) for odo in (None, 9.0, 7.0)), record(1, A, odo=1.0))
     assert rows_of(episodes_of(records), "start_mileage") == [(None,)]
     assert rows_of(episodes_of(records.drop("seq")), "start_mileage") == [(7.0,)]
 
@@ -128,7 +134,9 @@ def test_an_extract_stage_needs_to_give_only_the_map(spark):
     assert rows_of(updates, "event_name", "start_ts") == [(C, T0 + 1)]
 
 
-@pytest.mark.parametrize("rules", [TrackingRules(1, 1), TrackingRules(5_000, 30_000), TrackingRules(60_000, 60_000)], ids=str)
+@pytest.mark.parametrize(
+    "rules", [TrackingRules(1, 1), TrackingRules(5_000, 30_000), TrackingRules(60_000, 60_000)], ids=str
+)
 def test_other_rules_match_a_loop_over_sorted_records(spark, rough_dir, rules):
     records = extract_alarms(read_telemetry(spark, rough_dir))
     in_event_order = [
@@ -138,7 +146,8 @@ def test_other_rules_match_a_loop_over_sorted_records(spark, rough_dir, rules):
 
     assert_same_rows(rows_of(build_updates(records, rules), *by_hand.UPDATE_COLUMNS), expected)
     status = ("vin", "event_name", "start_ts", "status")
-    assert rows_of(with_status(build_episodes(records, rules), rules), *status) == rows_of(ended_episodes(records, rules), *status)
+    from_runs = with_status(build_episodes(records, rules), rules)
+    assert rows_of(from_runs, *status) == rows_of(ended_episodes(records, rules), *status)
 
 
 def test_timeouts_can_be_judged_as_of_a_later_time(spark):

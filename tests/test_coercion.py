@@ -62,7 +62,7 @@ def test_an_unknown_type_is_refused(spark):
 
 
 def test_doubles_are_written_in_their_shortest_form(spark):
-    forms = {12.0: "12.0", 0.001: "0.001", 1e-4: "1.0E-4", 1e7: "1.0E7", 4.25e8: "4.25E8", 2e23: "2.0E23", -1e23: "-1.0E23"}
+    forms = {float(text): text for text in ("12.0", "0.001", "1.0E-4", "1.0E7", "4.25E8", "2.0E23", "-1.0E23")}
     doubles = small_table(spark, [(value, value) for value in forms], "value DOUBLE, text DOUBLE")
     assert dict(as_text(doubles, ["text"]).collect()) == forms
 

@@ -69,7 +69,8 @@ def test_a_line_that_is_not_one_object_is_kept_as_text(spark):
 def test_each_field_is_read_on_its_own(spark, field):
     raw = [f'{{"{field}":{text},\'{B}\':1}}' for text in SPELLINGS[field]]
     decoded = decode_lines(lines(spark, *raw)).orderBy("seq").collect()
-    assert [(row[field], row[B], row.corrupt_record) for row in decoded] == [(v, 1, None) for v in SPELLINGS[field].values()]
+    assert [row[field] for row in decoded] == list(SPELLINGS[field].values())
+    assert {(row[B], row.corrupt_record) for row in decoded} == {(1, None)}
 
 
 def test_only_the_last_top_level_field_of_the_exact_name_counts(spark):

@@ -59,7 +59,8 @@ def test_affected_vehicles(spark, data_dir):
 
 
 def test_noisiest_sources(spark, large_sample_dir):
-    counts = {(vin, name): n for vin, name, n in ask("SELECT vin, event_name, count(*) FROM hits GROUP BY 1, 2", large_sample_dir)}
+    sources = ask("SELECT vin, event_name, count(*) FROM hits GROUP BY 1, 2", large_sample_dir)
+    counts = {(vin, name): n for vin, name, n in sources}
     total = sum(counts.values())
     report = jobs.approx_noisiest_sources(spark, large_sample_dir).collect()
     assert {source for source, n in counts.items() if n >= 0.002 * total} <= {row[:2] for row in report}
@@ -130,7 +131,8 @@ def test_weibull_fit(spark, data_dir):
 def test_weibull_fit_of_nearly_equal_waits_among_short_censored_ones(spark):
     waits = np.array([*range(HOUR_MS, HOUR_MS + 2_000, 100), 1, 5, 1_000])
     returned = waits >= HOUR_MS
-    table = small_table(spark, zip([0] * len(waits), waits, returned, strict=True), "alarm_no INT, wait_ms BIGINT, returned BOOLEAN")
+    rows = [(0, wait, wait >= HOUR_MS) for wait in waits]
+    table = small_table(spark, rows, "alarm_no INT, wait_ms BIGINT, returned BOOLEAN")
     (fit,) = rows_of(fit_weibull(table), "shape", "scale_hours")
     assert fit == pytest.approx(weibull_by_bisection(waits / HOUR_MS, returned))
 
@@ -138,7 +140,8 @@ def test_weibull_fit_of_nearly_equal_waits_among_short_censored_ones(spark):
 def tracks_by_all_pairs(data_dir: str) -> list[tuple]:
     rows = ask("SELECT seq, vin, ts, veh_odo, len(alarms) > 0 FROM usable_rows", data_dir)
     links = """SELECT a.seq, b.seq FROM usable_rows a JOIN usable_rows b
-               ON a.vin = b.vin AND a.seq < b.seq AND abs(a.ts - b.ts) <= 60000 AND abs(a.veh_odo - b.veh_odo) <= 2.25"""
+               ON a.vin = b.vin AND a.seq < b.seq
+               WHERE abs(a.ts - b.ts) <= 60000 AND abs(a.veh_odo - b.veh_odo) <= 2.25"""
     track_of = {row[0]: [row] for row in rows}
     for a, b in ask(links, data_dir):
         if track_of[a] is not track_of[b]:

@@ -31,7 +31,8 @@ def episode_counts(data_dir: str) -> pd.DataFrame:
 
 def test_long_episodes_are_foreseen(spark, large_sample_dir):
     scored = jobs.long_episode_prediction(spark, large_sample_dir).toPandas()
-    truth = f"SELECT vin, event_name, start_ts, duration_ms >= 30000 FROM episodes WHERE start_ts >= {DEFAULT_CUTOFF_TS}"
+    truth = f"""SELECT vin, event_name, start_ts, duration_ms >= 30000
+                FROM episodes WHERE start_ts >= {DEFAULT_CUTOFF_TS}"""
     assert_same_rows(scored[[*EPISODE, "is_long"]].itertuples(index=False), ask(truth, large_sample_dir))
     assert scored.p_long.between(0, 1).all()
     assert area_under_roc(scored.is_long, scored.p_long) >= 0.65
@@ -53,7 +54,8 @@ def test_repairs_are_foreseen(spark, large_sample_dir):
     scored = jobs.repair_risk_prediction(spark, large_sample_dir).toPandas()
     truth = f"""SELECT DISTINCT vin, EXISTS (
                     FROM repair_visits r
-                    WHERE r.vin = v.vin AND subsystem IS NOT NULL AND visit_ts - {DEFAULT_CUTOFF_TS} BETWEEN 0 AND 604799999)
+                    WHERE r.vin = v.vin AND subsystem IS NOT NULL
+                    AND visit_ts - {DEFAULT_CUTOFF_TS} BETWEEN 0 AND 604799999)
                 FROM valid_rows v WHERE greatest(ts, received_ts) < {DEFAULT_CUTOFF_TS}"""
     assert_same_rows(scored[["vin", "repaired"]].itertuples(index=False), ask(truth, large_sample_dir))
     assert scored.risk.between(0, 1).all()
@@ -142,7 +144,8 @@ def test_clusters_are_about_as_tight_as_the_best_of_ten_runs(spark, request, tab
 def test_a_tiny_fleet_gets_as_many_neighbours_and_clusters_as_there_are(spark, tmp_path):
     records = [record(0, A, vin="V1"), record(0, A, vin="V2"), record(DAY_MS, A, vin="V2"), record(0, B, vin="V3")]
     data_dir = write_tables(tmp_path, telemetry=records)
-    assert rows_of(jobs.vehicle_fault_clusters(spark, data_dir), "cluster_no", "sq_distance") == [(0, 0), (1, 0), (1, 0)]
+    clusters = rows_of(jobs.vehicle_fault_clusters(spark, data_dir), "cluster_no", "sq_distance")
+    assert clusters == [(0, 0), (1, 0), (1, 0)]
     neighbours = rows_of(jobs.similar_vehicles(spark, data_dir), "vin", "place", "similarity")
     assert neighbours == [("V1", 1, 1), ("V1", 2, 0), ("V2", 1, 1), ("V2", 2, 0), ("V3", 1, 0), ("V3", 2, 0)]
 
@@ -154,7 +157,10 @@ def test_a_day_is_unusual_against_its_own_model(spark, tmp_path):
 
     vehicles = [{"vin": f"{model}{no}", "model_name": model} for model in ("calm", "noisy") for no in range(6)]
     usual = {"calm": [A], "noisy": [A] + [C] * 10}
-    records = [row for v in vehicles for no in range(4) for row in day(v["vin"], no, usual[v["model_name"]] + [A] * (no % 2))]
+    records = []
+    for vehicle in vehicles:
+        for no in range(4):
+            records += day(vehicle["vin"], no, usual[vehicle["model_name"]] + [A] * (no % 2))
     data_dir = write_tables(tmp_path, telemetry=records + day("calm3", 4, usual["noisy"]), vehicles=vehicles)
 
     first, second = jobs.unusual_vehicle_days(spark, data_dir).orderBy(F.desc("score")).take(2)

@@ -66,7 +66,8 @@ def test_a_job_drains_when_stopped_and_the_next_continues_its_episodes(spark, co
         job.stop()
 
     assert not spark.streams.active
-    assert rows_of(job.sink.updates(), "event_name", "status", "duration_ms") == [(A, CLOSED, 2_000), (A, OPEN, 0), (B, OPEN, 0)]
+    updates = rows_of(job.sink.updates(), "event_name", "status", "duration_ms")
+    assert updates == [(A, CLOSED, 2_000), (A, OPEN, 0), (B, OPEN, 0)]
     assert rows_of(job.sink.closed_episodes.read()) == [("V1", A, T0, T0 + 2_000, 2_000)]
     assert sorted(len(bundle.updates) for bundle in job.sink.bundles.read().collect()) == [1, 2]
 

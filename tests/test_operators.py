@@ -15,7 +15,7 @@ from fleet_alarms.operators.merges import BIT_OR, MAX, MIN, SUM
 from fleet_alarms.operators.quantiles import exact_quantiles
 from fleet_alarms.operators.ranges import aggregate_range
 from fleet_alarms.operators.similarity import nearest_by_cosine
-from fleet_alarms.operators.slices import Slices
+from fleet_alarms.operators.slices import with_running, with_segments
 from fleet_alarms.sources.tables import small_table
 from tests.compare import assert_same_rows, rows_of
 
@@ -24,7 +24,8 @@ from tests.compare import assert_same_rows, rows_of
 def readings() -> list[tuple]:
     """Rows of key, ts, seq and value. One key has most of them, and times repeat."""
     random = Random(4)
-    return [(random.choice("aaaabc"), random.randint(-50, 400), seq, random.choice([None, *range(9)])) for seq in range(300)]
+    values = [None, *range(9)]
+    return [(random.choice("aaaabc"), random.randint(-50, 400), seq, random.choice(values)) for seq in range(300)]
 
 
 @pytest.fixture
@@ -51,7 +52,10 @@ def test_the_calendar_bounds_what_is_sorted_for_a_busy_key(spark):
 
 def test_running_aggregates_across_slices(reading_table, readings):
     value = F.col("value")
-    running = Slices.cut(reading_table, ["key"], ["ts", "seq"]).with_running(
+    running = with_running(
+        reading_table,
+        ["key"],
+        ["ts", "seq"],
         before={"total": (SUM, value), "bits": (BIT_OR, F.when(value > 7, F.col("seq")))},
         after={"least": (MIN, value)},
     )
@@ -59,19 +63,28 @@ def test_running_aggregates_across_slices(reading_table, readings):
     for _, group in groupby(sorted(readings), key=lambda row: row[0]):
         rows, bits = list(group), None
         for place, (_, _, seq, own) in enumerate(rows):
-            earlier, later = ([row[3] for row in part if row[3] is not None] for part in (rows[:place], rows[place + 1 :]))
+            earlier = [value for *_, value in rows[:place] if value is not None]
+            later = [value for *_, value in rows[place + 1 :] if value is not None]
             expected.append((seq, sum(earlier) if earlier else None, bits, min(later, default=None)))
             bits = (bits or 0) | seq if own == 8 else bits
-    assert_same_rows(rows_of(running.rows, "seq", "total", "bits", "least"), expected)
+    assert_same_rows(rows_of(running, "seq", "total", "bits", "least"), expected)
 
 
 def test_slices_split_even_one_instant_of_one_key(spark):
     frozen = spark.range(40_000).selectExpr("'busy' AS key", "0L AS ts", "id AS seq")
-    counted = Slices.cut(frozen, ["key"], ["ts", "seq"]).with_running(before={"n": (SUM, F.lit(1))}).rows
+    counted = with_running(frozen, ["key"], ["ts", "seq"], before={"n": (SUM, F.lit(1))})
     assert counted.where("coalesce(n, 0) <> seq").isEmpty()
     assert max(row["count"] for row in counted.groupBy(F.spark_partition_id()).count().collect()) < 10_000
 
 
+@pytest.mark.parametrize("length", [1, 7, 450, 5_000])
+def test_segments_within_and_across_slices(spark, length):
+    rows = spark.range(1_000).selectExpr("'busy' AS key", "id AS seq", f"id DIV {length} * 100 - id % 2 AS ts")
+    segments = with_segments(rows, ["key"], ["seq"], 10, ["seq"])
+    expected = [(seq, seq - seq % length, seq % length + 1) for seq in range(1_000)]
+    assert rows_of(segments, "seq", "opener.seq", "place") == expected
+
+
 @pytest.mark.parametrize("width", [1, 7, 100])
 def test_range_aggregates(spark, reading_table, readings, width):
     probes = spark.range(-60, 420, 3).selectExpr("explode(array('a', 'b', 'unseen')) AS key", "id AS at")
@@ -98,7 +111,7 @@ def test_components_that_run_through_many_tiles(spark):
     ids = random.sample(range(-(10**18), 10**18), 900)
     paths = [ids[:600], ids[600:898], ids[898:]]
     edges = [(path[i], path[i + 1], 1, 100 * i, 0) for path in paths for i in range(len(path) - 1)]
-    labels = grid_components(small_table(spark, edges, "node BIGINT, neighbour BIGINT, grid BIGINT, x BIGINT, y BIGINT"))
+    labels = grid_components(small_table(spark, edges, "node long, neighbour long, grid long, x long, y long"))
     assert_same_rows(rows_of(labels, "node", "component"), [(node, min(path)) for path in paths for node in path])
 
 
@@ -124,7 +137,8 @@ def test_nearest_neighbours_keep_their_tolerance_at_every_place(spark, tolerance
     points = [(str(no), vector.tolist(), no < 1_500) for no, vector in enumerate(vectors)]
     table = small_table(spark, points, "id STRING, vector ARRAY<DOUBLE>, is_query BOOLEAN")
 
-    found = sorted((int(a), -similarity, int(b)) for a, b, similarity in nearest_by_cosine(table, 4, tolerance).collect())
+    nearest = nearest_by_cosine(table, 4, tolerance).collect()
+    found = sorted((int(a), -similarity, int(b)) for a, b, similarity in nearest)
 
     truth = vectors[:1_500] @ vectors.T
     assert Counter(query for query, _, _ in set(found)) == dict.fromkeys(range(1_500), 4)

@@ -37,11 +37,10 @@ def test_filters_do_not_multiply_the_parser(spark, small_sample_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [jobs.episode_updates, jobs.episode_lead_up, jobs.alarm_overlaps, jobs.alarm_followers, jobs.fleet_alarm_concurrency],
-    ids=lambda job: job.__name__,
+    ["episode_updates", "episode_lead_up", "alarm_overlaps", "alarm_followers", "fleet_alarm_concurrency"],
 )
 def test_questions_about_ranges_of_time_need_no_join(spark, small_sample_dir, job):
-    assert not re.search("Join|Cartesian", plan_of(job(spark, small_sample_dir)))
+    assert not re.search("Join|Cartesian", plan_of(getattr(jobs, job)(spark, small_sample_dir)))
 
 
 def test_a_top_ten_is_cut_before_the_shuffle(spark, small_sample_dir):

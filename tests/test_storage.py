@@ -16,7 +16,7 @@ from fleet_alarms.plans.loads.archive import load_bundles
 from fleet_alarms.plans.loads.backfill import backfill_episodes
 from fleet_alarms.plans.loads.incremental import load_until
 from fleet_alarms.sources.episode_table import EpisodeTable
-from fleet_alarms.sources.stored import BatchLog, StoredTable
+from fleet_alarms.sources.stored import BatchLog, KeyedTable, StoredTable
 from fleet_alarms.sources.tables import read_table, small_table
 from fleet_alarms.sources.workspace import discarding_intermediates, materialize, shared_folder
 from tests.builders import T0, A, B, record, telemetry, write_tables
@@ -30,7 +30,8 @@ def test_a_batch_is_logged_once(spark, tmp_path):
     assert log.read().collect() == []
     for batch_id, rows in [(0, []), (1, [(1, "first")]), (1, [(1, "again")]), (2, [(2, "second")])]:
         log.append(small_table(spark, rows, SCHEMA), batch_id)
-    assert rows_of(log.read()) == rows_of(spark.read.parquet(str(tmp_path)), "part", "value") == [(1, "first"), (2, "second")]
+    assert rows_of(log.read()) == [(1, "first"), (2, "second")]
+    assert rows_of(spark.read.parquet(str(tmp_path)), "part", "value") == rows_of(log.read())
     assert log.next_batch_id() == 3
 
 
@@ -48,6 +49,16 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, tmp_path):
         reopened.replace(reopened.read(), partitions=[1])
 
 
+def test_upserts_give_the_newest_row_of_each_key_before_and_after_their_layers_merge(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, key="part", max_layers=2)
+    expected = {}
+    for version, changed in enumerate([{1: "a", 2: "a"}, {2: None}, {3: "c"}, {1: "d"}]):
+        table.upsert(small_table(spark, changed.items(), SCHEMA), version)
+        table.upsert(small_table(spark, [(1, "repeated")], SCHEMA), version)
+        expected |= changed
+        assert dict(table.read().collect()) == expected
+
+
 def test_a_failed_write_leaves_no_trace(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), SCHEMA)
     table.replace(small_table(spark, [(1, "kept")], SCHEMA))
@@ -95,7 +106,8 @@ def test_a_late_hit_joins_episodes_and_other_days_are_not_written(spark, tmp_pat
 
     changes = load_until(table, records, T0 + 2 * DAY_MS)
 
-    assert rows_of(changes, "start_ts", "change_kind", "new_n_hits") == [(T0 - 10_000, "update", 3), (T0 + 20_000, "delete", None)]
+    assert rows_of(changes, "start_ts", "change_kind") == [(T0 - 10_000, "update"), (T0 + 20_000, "delete")]
+    assert rows_of(changes, "new_n_hits") == [(3,), (None,)]
     assert rows_of(table.read(), "event_name", "n_hits", "start_mileage") == [(A, 3, 1.0), (B, 1, 100.0)]
     assert [path.name for path in tmp_path.glob(f"version={T0 + 2 * DAY_MS}/start_day=*")] == ["start_day=2025-03-09"]
     assert load_until(EpisodeTable(spark, str(tmp_path)), records, T0 + 2 * DAY_MS).collect() == []
@@ -132,10 +144,12 @@ def test_a_backfill_reads_nested_folders_and_replaces_its_output(spark, tmp_path
     (archive / "nested").mkdir(parents=True)
     # The line that is cut short is made up for the test.
     (archive / "a.txt").write_text(line(0, "null") + line(0, "7") + "{'vin':\n" + line(0, "7"))
-    assert rows_of(backfill_episodes(spark, str(archive), output), "start_day", "start_mileage") == [(date(2025, 3, 10), 7.0)]
+    episodes = backfill_episodes(spark, str(archive), output)
+    assert rows_of(episodes, "start_day", "start_mileage") == [(date(2025, 3, 10), 7.0)]
 
     (archive / "nested" / "b.txt").write_text(line(-1, "5"))
-    assert rows_of(backfill_episodes(spark, str(archive), output), "start_day", "start_mileage") == [(date(2025, 3, 9), 5.0)]
+    episodes = backfill_episodes(spark, str(archive), output)
+    assert rows_of(episodes, "start_day", "start_mileage") == [(date(2025, 3, 9), 5.0)]
 
 
 def test_a_warm_start_continues_from_the_state_of_the_last(spark, tmp_path):

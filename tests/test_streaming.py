@@ -32,7 +32,8 @@ class Stepper:
     def __init__(self, spark, tmp_path, fold: Fold, *columns: str) -> None:
         self._spark = spark
         self._outputs = []
-        self.runner = FoldRunner(spark, fold, lambda rows, _: self._outputs.append(rows_of(rows, *columns)), str(tmp_path))
+        self._columns = columns
+        self.runner = FoldRunner(spark, fold, self._note, str(tmp_path))
 
     def feed(self, *records: dict) -> list[tuple]:
         """The chosen columns of what these records bring out."""
@@ -40,6 +41,9 @@ class Stepper:
         self.runner.apply(telemetry(self._spark, *numbered(records, 1000 * batch_id)), batch_id)
         return self._outputs[-1]
 
+    def _note(self, output, _: int) -> None:
+        self._outputs.append(rows_of(output, *self._columns))
+
 
 @pytest.fixture
 def stepper(spark, tmp_path):
@@ -91,7 +95,8 @@ def test_event_time_tracking_holds_records_until_none_can_precede_them(stepper):
 
 
 def test_an_open_alert_comes_with_its_record(spark, stepper):
-    alerts = stepper(OpenAlertFold(table(spark, "alarm_catalog", []), table(spark, "vehicles", [])), "start_ts", "severity")
+    fold = OpenAlertFold(table(spark, "alarm_catalog", []), table(spark, "vehicles", []))
+    alerts = stepper(fold, "start_ts", "severity")
     assert alerts.feed(record(0, A)) == [(T0, None)]
     assert alerts.feed(record(15_000, A), record(-1, A)) == []
     assert alerts.feed(record(15_000, A)) == [(T0 + 15_000, None)]
@@ -151,26 +156,24 @@ def play_with_a_repeated_batch(replay: Replay, start, checkpoint_dir) -> None:
     replay.play(start())
 
 
+def start_upserting(episodes: EpisodeTable, stream, checkpoint_dir: str):
+    return start_episode_upsert(stream, episodes, checkpoint_dir)
+
+
 @pytest.mark.parametrize(
-    ("job", "order_by", "kind", "start", "result"),
+    ("job", "order_by", "kind", "start"),
     [
-        (jobs.stream_vehicle_status, "seq", VehicleStatusTable, VehicleStatusTable.start, VehicleStatusTable.view),
-        (jobs.stream_alarm_windows, "received_ts", WindowCountTable, WindowCountTable.start, WindowCountTable.read),
-        (
-            jobs.episode_table_upsert,
-            "seq",
-            EpisodeTable,
-            lambda stored, stream, checkpoint_dir: start_episode_upsert(stream, stored, checkpoint_dir),
-            EpisodeTable.read,
-        ),
+        (jobs.stream_vehicle_status, "seq", VehicleStatusTable, VehicleStatusTable.start),
+        (jobs.stream_alarm_windows, "received_ts", WindowCountTable, WindowCountTable.start),
+        (jobs.episode_table_upsert, "seq", EpisodeTable, start_upserting),
     ],
     ids=["status", "windows", "episodes"],
 )
-def test_a_repeated_batch_leaves_a_stored_table_right(spark, rough_dir, tmp_path, job, order_by, kind, start, result):
+def test_a_repeated_batch_leaves_a_stored_table_right(spark, rough_dir, tmp_path, job, order_by, kind, start):
     reopen = partial(kind, spark, str(tmp_path / "table"))
     with Replay(read_telemetry(spark, rough_dir), order_by) as replay:
         play_with_a_repeated_batch(replay, lambda: start(reopen(), replay.stream(), str(tmp_path)), tmp_path)
-    assert_matches_sql(result(reopen()).drop("window_day", "start_day", "open_seq"), plain_sql(job), rough_dir)
+    assert_matches_sql(reopen().read().drop("window_day", "start_day", "open_seq"), plain_sql(job), rough_dir)
 
 
 def test_a_repeated_batch_lands_no_line_twice(spark, rough_dir, tmp_path):
@@ -187,7 +190,8 @@ def test_a_repeated_batch_passes_no_reading_twice(spark, rough_dir, tmp_path):
     with Replay(read_telemetry(spark, rough_dir), "received_ts") as replay:
         start = partial(start_batches, without_resends(replay.stream()), kept.append, str(tmp_path), mode="update")
         play_with_a_repeated_batch(replay, start, tmp_path)
-    assert_matches_sql(kept.read().select("seq"), f"SELECT seq FROM ({plain_sql(jobs.stream_resend_filter)})", rough_dir)
+    expected = f"SELECT seq FROM ({plain_sql(jobs.stream_resend_filter)})"
+    assert_matches_sql(kept.read().select("seq"), expected, rough_dir)
 
 
 def test_a_crash_between_output_and_state_loses_and_repeats_nothing(spark, rough_dir, tmp_path):

@@ -57,11 +57,13 @@ def test_any_cut_into_slices_and_batches_gives_the_same_episodes(arrivals):
         elif begins == "batch":
             slices[-1].append([])
         opening = {"start_ts": row["ts"], "open_seq": row["seq"], "announced": False}
-        slices[-1][-1].append({**row, **opening, "alarm_mask": sum(1 << no for no in alarm_nos), "slice_no": len(slices)})
+        mask = sum(1 << no for no in alarm_nos)
+        slices[-1][-1].append({**row, **opening, "alarm_mask": mask, "slice_no": len(slices)})
     slices = [[pa.RecordBatch.from_pylist(rows, ENTRY_SCHEMA) for rows in batches] for batches in slices]
 
     entering = entering_episodes([summarize_slice(batches, RULES) for batches in slices], RULES)
-    episodes = [row for batches in slices for traced in trace_slice(batches, entering, RULES) for row in traced.to_pylist()]
+    traced = [batch for batches in slices for batch in trace_slice(batches, entering, RULES)]
+    episodes = pa.Table.from_batches(traced).to_pylist()
 
     updates = []
     for e in episodes:
@@ -72,7 +74,9 @@ def test_any_cut_into_slices_and_batches_gives_the_same_episodes(arrivals):
     assert_same_rows(updates, by_hand.track(records, RULES))
 
 
-@pytest.mark.parametrize("rules", [TrackingRules(), TrackingRules(300_000, 300_000), TrackingRules(10**9, 10**9)], ids=str)
+@pytest.mark.parametrize(
+    "rules", [TrackingRules(), TrackingRules(300_000, 300_000), TrackingRules(10**9, 10**9)], ids=str
+)
 def test_one_vin_spread_over_all_tasks(spark, rules):
     records = [{**row, "vin": "SHARED"} for row in rough_fleet.telemetry(Random(2))]
     episodes = track_arrivals(extract_alarms(table(spark, "telemetry", records)), rules)
