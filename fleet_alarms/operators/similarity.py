@@ -16,27 +16,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleet_alarms.operators.shipping import shipped
-from fleet_alarms.sources.workspace import materialize
+from fleet_alarms.sources.workspace import materialize, shuffle_partitions
 
 # The pivots travel with each task, so their number has a fixed limit.
 _MAX_PIVOTS = 16_384
 # Vectors are multiplied in blocks of about this many, however full a cell is.
 _BLOCK_SIZE = 1_024
+# Sending a query to a cell costs far more than one comparison, which favours fewer and fuller cells.
+_VISIT_COST = 16
+_MAX_PRODUCTS = 2**24
+_ROUNDING_MARGIN = 1e-12
+
+# A visitor's floor is the similarity that it already has at the last place.
+_VISIT_SCHEMA = "cell long, visitors array<struct<id: string, vector: array<double>, floor: double>>"
+_NO_FLOOR = -2.0
 
 
 def nearest_by_cosine(points: DataFrame, k: int, tolerance: float) -> DataFrame:
     """For each point that `is_query`, the `k` most similar points, itself included.
 
     Args:
-        points: A unique string `id`, a `vector` of length 1 and the flag `is_query`.
+        points: A unique string `id`, a `vector` of length 1 and the flag `is_query`. They are
+            read more than once, so pass stored or materialized ones.
         tolerance: How far the similarity at each place may lie below the true best; 0 is exact.
 
     Returns:
         Rows of `id`, `neighbour_id` and their true `similarity`.
     """
-    points = materialize(points)
     queries = points.where("is_query")
-    n_pivots = min(_MAX_PIVOTS, math.isqrt(queries.count()))
+    n_pivots = min(_MAX_PIVOTS, math.ceil(math.sqrt(queries.count() / _VISIT_COST)))
     pivots = np.array([row.vector for row in queries.orderBy(F.xxhash64("id")).take(n_pivots)])
 
     homed = materialize(
@@ -45,29 +53,36 @@ def nearest_by_cosine(points: DataFrame, k: int, tolerance: float) -> DataFrame:
         )
     )
     members = materialize(_in_blocks(homed))
-    at_home = materialize(_best(_compare(homed.where("is_query"), members, k), k))
-
-    to_beat = F.when(F.count("*") == k, F.min("similarity") + tolerance).otherwise(-1.0)
-    unsure = at_home.groupBy("id").agg(to_beat.alias("to_beat")).where(F.col("to_beat") < 1)
-    visits = homed.join(unsure, "id").mapInArrow(
-        shipped(partial(_plan_visits, pivots=pivots)), "id string, vector array<double>, cell long"
+    residents = F.transform(
+        F.filter("block", lambda point: point.is_query),
+        lambda point: point.withField("floor", F.lit(_NO_FLOOR)).dropFields("is_query"),
+    )
+    at_home = materialize(_best(_compare(members.select("cell", residents.alias("visitors")), members, k), k))
+
+    floor = F.when(F.count("*") == k, F.min("similarity")).otherwise(_NO_FLOOR)
+    floors = at_home.groupBy("id").agg(floor.alias("floor"))
+    unsure = homed.join(floors.where(F.col("floor") + tolerance < 1), "id")
+    travellers = (
+        unsure.repartitionByRange(shuffle_partitions(points.sparkSession), "cell", "id")
+        .sortWithinPartitions("cell")
+        .mapInArrow(shipped(partial(_plan_visits, pivots=pivots, tolerance=tolerance)), _VISIT_SCHEMA)
     )
-    return _best(at_home.unionByName(_compare(materialize(visits), members, k)), k)
+    return _best(at_home.unionByName(_compare(travellers, members, k)), k)
 
 
-def _in_blocks(rows: DataFrame) -> DataFrame:
-    """Pack the vectors of each cell into rows of about `_BLOCK_SIZE`. There is one size per pivot to broadcast."""
-    sizes = rows.groupBy("cell").agg(F.ceil(F.count("*") / _BLOCK_SIZE).alias("n_blocks"))
+def _in_blocks(homed: DataFrame) -> DataFrame:
+    """Pack the points of each cell into rows of about `_BLOCK_SIZE`. There is one size per pivot to broadcast."""
+    sizes = homed.groupBy("cell").agg(F.ceil(F.count("*") / _BLOCK_SIZE).alias("n_blocks"))
     return (
-        rows.join(F.broadcast(sizes), "cell")
+        homed.join(F.broadcast(sizes), "cell")
         .groupBy("cell", F.pmod(F.hash("id"), F.col("n_blocks")))
-        .agg(F.collect_list(F.struct("id", "vector")).alias("block"))
+        .agg(F.collect_list(F.struct("id", "vector", "is_query")).alias("block"))
         .select("cell", "block")
     )
 
 
-def _compare(visitors: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    meetings = _in_blocks(visitors).withColumnRenamed("block", "visitors").join(members, "cell").hint("rebalance")
+def _compare(visits: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    meetings = visits.where(F.size("visitors") > 0).join(members.hint("merge"), "cell")
     return meetings.mapInArrow(shipped(partial(_multiply, k=k)), "id string, neighbour_id string, similarity double")
 
 
@@ -80,46 +95,47 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_portions(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Cut batches down so that their products with all pivots stay within `_MAX_PRODUCTS`."""
     for batch in batches:
-        yield from pa.table(batch).to_batches(_BLOCK_SIZE)
+        yield from pa.table(batch).to_batches(_MAX_PRODUCTS // len(pivots))
 
 
 def _find_homes(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in _small_batches(batches):
+    for batch in _in_portions(batches, pivots):
         yield batch.append_column("cell", pa.array((_matrix(batch["vector"]) @ pivots.T).argmax(axis=1)))
 
 
-def _plan_visits(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Repeat each query for the other cells that lie closer than a point of similarity `to_beat` would."""
+def _plan_visits(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, tolerance: float) -> Iterator[pa.RecordBatch]:
+    """Send each query to the other cells that could hold a point which beats its floor by the tolerance."""
 
     def distance(similarity: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.maximum(2 - 2 * similarity, 0) + 1e-12)
+        return np.sqrt(np.maximum(2 - 2 * similarity, 0) + _ROUNDING_MARGIN)
 
-    for batch in _small_batches(batches):
+    for batch in _in_portions(batches, pivots):
         rows, home = np.arange(len(batch)), batch["cell"].to_numpy()
         to_pivots = _matrix(batch["vector"]) @ pivots.T
-        # The distance to the border between two cells is the pivots' lead divided by their distance.
-        lead = to_pivots[rows, home, None] - to_pivots
-        in_reach = lead <= distance(pivots[home] @ pivots.T) * distance(batch["to_beat"].to_numpy())[:, None]
+        radius = distance(batch["floor"].to_numpy() + tolerance)
+        # The distance to the border between two cells is the home pivot's lead divided by the pivots' distance.
+        in_reach = to_pivots[rows, home, None] - to_pivots <= distance(pivots[home] @ pivots.T) * radius[:, None]
         in_reach[rows, home] = False
-        visitor, cell = np.nonzero(in_reach)
-        yield batch.select(["id", "vector"]).take(visitor).append_column("cell", pa.array(cell))
+        cell, query = np.nonzero(in_reach.T)
+        cells, starts = np.unique(cell, return_index=True)
+        visitors = batch.select(["id", "vector", "floor"]).take(query).to_struct_array()
+        yield pa.record_batch({"cell": cells, "visitors": pa.ListArray.from_arrays([*starts, len(query)], visitors)})
 
 
 def _multiply(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """For each visitor, the best `k` members of the block that it meets."""
+    """For each visitor, those of the best `k` members of the block it meets that beat its floor."""
     for batch in batches:
-        for visiting, visited in zip(batch["visitors"], batch["block"], strict=True):
-            (ids, vectors), (member_ids, member_vectors) = visiting.values.flatten(), visited.values.flatten()
-            similarity = _matrix(vectors) @ _matrix(member_vectors).T
+        for visitors, block in zip(batch["visitors"], batch["block"], strict=True):
+            ids, vectors, floors = visitors.values.flatten()
+            member_ids, member_vectors, _ = block.values.flatten()
+            similarity, floors = _matrix(vectors) @ _matrix(member_vectors).T, floors.to_numpy()
+            improved = np.flatnonzero(similarity.max(axis=1) > floors)
             kept = min(k, len(member_ids))
-            best = np.argpartition(-similarity, kept - 1, axis=1)[:, :kept].ravel()
-            visitor = np.repeat(np.arange(len(ids)), kept)
-            yield pa.record_batch(
-                {
-                    "id": ids.take(visitor),
-                    "neighbour_id": member_ids.take(best),
-                    "similarity": np.minimum(similarity[visitor, best], 1),
-                }
-            )
+            visitor = np.repeat(improved, kept)
+            member = np.argpartition(similarity[improved], -kept, axis=1)[:, -kept:].ravel()
+            best = similarity[visitor, member]
+            found = [ids.take(visitor), member_ids.take(member), np.minimum(best, 1)]
+            yield pa.record_batch(found, ["id", "neighbour_id", "similarity"]).filter(best > floors[visitor])

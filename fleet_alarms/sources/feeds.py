@@ -60,8 +60,10 @@ def landed_lines(spark: SparkSession, folder: str) -> BatchLog:
     return BatchLog(spark, folder, SCHEMAS["telemetry_lines"])
 
 
-def start_receiver(spark: SparkSession, feed: Feed, landing: BatchLog, checkpoint_dir: str) -> StreamingQuery:
-    """Land the bare lines of a feed as fast as they come, each with a rising `seq` and the wall-clock time."""
+def start_receiver(
+    spark: SparkSession, feed: Feed, landing: BatchLog, checkpoint_dir: str, interval: str = "0 seconds"
+) -> StreamingQuery:
+    """Land the bare lines of a feed, each with a rising `seq` and the wall-clock time."""
     first_id = 0
     if feed.format == "socket":
         # A new connection cannot continue the offsets of the last, so it begins a checkpoint of its own.
@@ -73,4 +75,5 @@ def start_receiver(spark: SparkSession, feed: Feed, landing: BatchLog, checkpoin
         landing.append(lines.coalesce(1).withColumn("seq", seq), landing_id)
 
     stamped = feed.read(spark).selectExpr("unix_millis(current_timestamp()) AS received_ts", "value AS raw_line")
-    return stamped.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_dir).start()
+    writer = stamped.writeStream.foreachBatch(land).trigger(processingTime=interval)
+    return writer.option("checkpointLocation", checkpoint_dir).start()

@@ -60,18 +60,16 @@ class Folder:
         self._files.delete(self._entry(name), True)
 
     @contextmanager
-    def publishing(self, name: str) -> Iterator[str]:
-        """Yield a hidden name to write to, and rename it to `name` once the block has succeeded.
+    def draft(self) -> Iterator[str]:
+        """Yield a new hidden name to write to, and afterwards remove what is left under it.
 
-        Readers thus see the entry whole or not at all.
+        The block renames its result into place, so that readers see it whole or not at all.
         """
-        draft = f".draft-{uuid.uuid4().hex}"
+        name = f".draft-{uuid.uuid4().hex}"
         try:
-            yield draft
-            self.rename(draft, name)
-        except Exception:
-            self.remove(draft)
-            raise
+            yield name
+        finally:
+            self.remove(name)
 
     def _entry(self, name: str):
         return self._hadoop_path(self / name)

@@ -6,7 +6,7 @@ whose number is already there is skipped, and no write replaces files that a rea
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +24,13 @@ def discard(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
-def _write(rows: DataFrame, path: str, partition_by: str | None) -> None:
+def _write(rows: DataFrame, path: str, partition_by: str | None, constant_columns: Sequence[str] = ()) -> None:
+    folders = [*constant_columns]
     if partition_by:
         # Rebalancing gathers a small partition into one file and splits a huge one over many tasks.
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-    else:
-        rows.write.parquet(path)
+        rows = rows.hint("rebalance", partition_by)
+        folders.append(partition_by)
+    rows.write.partitionBy(folders).parquet(path)
 
 
 class BatchLog:
@@ -43,14 +44,20 @@ class BatchLog:
         self._schema = as_struct(schema)
         self._partition_by = partition_by
 
+    def __contains__(self, batch_id: int) -> bool:
+        return f"batch_id={batch_id}" in self._folder
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch unless it is there already. This method can be given to `foreachBatch`."""
-        name = f"batch_id={batch_id}"
-        if name in self._folder:
+        """Add a batch unless it is empty or there already. This method can be given to `foreachBatch`."""
+        if batch_id in self:
             discard(rows)
             return
-        with self._folder.publishing(name) as draft:
-            _write(rows.select(*self._schema.names), self._folder / draft, self._partition_by)
+        name = f"batch_id={batch_id}"
+        batch = rows.select(*self._schema.names, F.lit(batch_id).alias("batch_id"))
+        with self._folder.draft() as draft:
+            _write(batch, self._folder / draft, self._partition_by, ["batch_id"])
+            if f"{draft}/{name}" in self._folder:
+                self._folder.rename(f"{draft}/{name}", name)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -153,7 +160,7 @@ class StoredTable:
         if self.has_version(manifest.version):
             raise ValueError(f"{self._folder.path} is at version {self.version}; cannot write {manifest.version}")
         name = f"version={manifest.version}"
-        with self._folder.publishing(name) as draft:
+        with self._folder.draft() as draft:
             _write(rows.select(*self._schema.names), self._folder / draft, self._partition_by)
             if self._partition_by:
                 written = self._folder.names(f"{draft}/{self._partition_by}=*")
@@ -163,6 +170,7 @@ class StoredTable:
             else:
                 manifest.folders.append(name)
             self._folder.write_text(f"{draft}/{_MANIFEST}", json.dumps(asdict(manifest)))
+            self._folder.rename(draft, name)
         previous, self._current = self._current, manifest
         self._remove_own_versions_outside(previous.folders + manifest.folders)
         self._own_versions.append(name)

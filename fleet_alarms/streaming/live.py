@@ -132,7 +132,8 @@ class LiveJob:
         if feed.is_landed:
             return feed.read(self._spark)
         landing = landed_lines(self._spark, f"{self._config.output_dir}/lines")
-        self.queries.append(start_receiver(self._spark, feed, landing, f"{self._config.checkpoint_dir}/receiver"))
+        checkpoint_dir = f"{self._config.checkpoint_dir}/receiver"
+        self.queries.append(start_receiver(self._spark, feed, landing, checkpoint_dir, self._config.batch_interval))
         return landing.read_stream()
 
 

@@ -34,6 +34,8 @@ class UpdateSink:
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         self.bundles.append(bundle_updates(updates), batch_id)
+        if batch_id not in self.bundles:
+            return
         written = self.bundles.read_batch(batch_id)
         self.closed_episodes.append(close_log(unbundle_updates(written)), batch_id)
         if self._echo:

@@ -16,7 +16,7 @@ def spark() -> Iterator[SparkSession]:
     """A session in which small inputs take the paths of large ones, in a zone far from UTC.
 
     Shuffles keep all their partitions and Arrow batches are tiny, so keys do straddle slices,
-    tasks and batches.
+    tasks and batches. The JVM skips its optimizing compiler, which jobs this short never repay.
     """
     session = (
         SparkSession.builder.master("local[*]")
@@ -24,6 +24,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -32,6 +32,7 @@ def test_a_batch_is_logged_once(spark, tmp_path):
         log.append(small_table(spark, rows, SCHEMA), batch_id)
     assert rows_of(log.read()) == [(1, "first"), (2, "second")]
     assert rows_of(spark.read.parquet(str(tmp_path)), "part", "value") == rows_of(log.read())
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["batch_id=1", "batch_id=2"]
     assert log.next_batch_id() == 3
 
 
