@@ -3,8 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleet_alarms.functions.times import utc_date
-from fleet_alarms.model import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
+from fleet_alarms.model import SECOND_MS
 
 # Decimal numbers of up to this many digits survive the trip through a double.
 _EXACT_DIGITS = 15
@@ -39,12 +38,7 @@ def double_as_decimal(value: Column, scale: int, whole_digits: int) -> Column:
 
 def instant_text(ts: Column) -> Column:
     """Epoch milliseconds as a UTC instant like `2025-03-04T10:54:01.000Z`, in any session zone."""
-    of_day = F.pmod(ts, F.lit(DAY_MS))
-
-    def digits(unit_ms: int, within_ms: int, width: int) -> Column:
-        return F.lpad(F.floor(of_day % within_ms / unit_ms).cast("string"), width, "0")
-
-    clock = F.concat_ws(
-        ":", digits(HOUR_MS, DAY_MS, 2), digits(MINUTE_MS, HOUR_MS, 2), digits(SECOND_MS, MINUTE_MS, 2)
-    )
-    return F.concat(utc_date(ts).cast("string"), F.lit("T"), clock, F.lit("."), digits(1, SECOND_MS, 3), F.lit("Z"))
+    millis = F.pmod(ts, F.lit(SECOND_MS))
+    whole_seconds = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL 1 MILLISECOND") * (ts - millis)
+    date_and_clock = F.replace(whole_seconds.cast("string"), F.lit(" "), F.lit("T"))
+    return F.concat(date_and_clock, F.lit("."), F.lpad(millis.cast("string"), 3, "0"), F.lit("Z"))

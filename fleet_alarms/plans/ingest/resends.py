@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleet_alarms.functions.alarms import flag_mask
 from fleet_alarms.model import ALARMS
-from fleet_alarms.operators.records import with_plausible_time, with_vehicle
+from fleet_alarms.operators.records import valid_records
 from fleet_alarms.sources.stored import store
 from fleet_alarms.sources.tables import read_telemetry
 from fleet_alarms.sources.workspace import new_folder
@@ -16,9 +17,12 @@ def first_copies(telemetry: DataFrame) -> DataFrame:
     This is an aggregation and not a window, so the copies from a frozen clock are merged before
     the shuffle. Copies disagree exactly if the smallest and the largest content differ.
     """
-    content = F.struct("veh_odo", *ALARMS)
+    # Masks describe the flags in a fraction of the space, unless one holds an invalid code.
+    is_plain = F.expr(f"bit_count(alarm_mask | off_mask | null_mask) = {len(ALARMS)}")
+    content = F.struct("veh_odo", "alarm_mask", "off_mask", F.when(~is_plain, F.array(*ALARMS)))
     readings = (
-        with_plausible_time(with_vehicle(telemetry))
+        valid_records(telemetry)
+        .withColumns({"off_mask": flag_mask(value=0), "null_mask": flag_mask(value=None)})
         .groupBy("ts", "vin")
         .agg(
             F.min(F.struct("seq", "received_ts", "veh_odo", *ALARMS)).alias("first"),

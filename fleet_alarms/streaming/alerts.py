@@ -15,19 +15,12 @@ from fleet_alarms.operators.merges import MAX, MIN, SUM, merged
 from fleet_alarms.operators.ranges import aggregate_range
 from fleet_alarms.operators.records import explode_hits, extract_alarms, valid_records
 from fleet_alarms.operators.slices import with_running, with_segments
-from fleet_alarms.sources.replay import Replay
+from fleet_alarms.sources.replay import Replay, read_alarm_telemetry
 from fleet_alarms.sources.stored import BatchLog
 from fleet_alarms.sources.tables import read_catalog, read_table, read_telemetry
 from fleet_alarms.sources.workspace import materialize, new_folder
-from fleet_alarms.streaming.control import (
-    MAX_SKEW_MS,
-    MERGE_SESSIONS_EARLY,
-    BatchHandler,
-    interval_text,
-    read_alarm_telemetry,
-    session_settings,
-    start_batches,
-)
+from fleet_alarms.streaming.control import MERGE_SESSIONS_EARLY, BatchHandler, session_settings, start_batches
+from fleet_alarms.streaming.event_clock import MAX_SKEW_MS, interval_text
 from fleet_alarms.streaming.folds import Fold, Step, replay_fold
 
 SILENCE_WARNING_SCHEMA = "seq BIGINT, vin STRING, ts BIGINT, warn_ts BIGINT, alarms STRING"

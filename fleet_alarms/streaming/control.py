@@ -1,37 +1,33 @@
 """Starting and stopping streaming queries."""
 
 import threading
+import time
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleet_alarms.functions.validity import is_punctual
-from fleet_alarms.model import MINUTE_MS
-from fleet_alarms.operators.records import with_any_alarm
 from fleet_alarms.sources.replay import await_idle
-from fleet_alarms.sources.tables import read_telemetry
 from fleet_alarms.sources.workspace import PARTITIONS_SETTING, shuffle_partitions
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 AT_ONCE = "0 seconds"
 
-# Jobs on the event clock count only records whose clock is less than this away from the receiver's.
-MAX_SKEW_MS = 5 * MINUTE_MS
-
 # Makes each task merge its own rows into sessions, so that a busy vehicle crosses the shuffle as a few rows.
 MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 # Spares a query whose output comes only from new rows the batches that merely expire its state.
 DATA_BATCHES_ONLY = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-_STATE_ROWS_PER_CORE = 250_000
 _POLL_SECONDS = 0.5
+_SHORT_POLL_SECONDS = 0.005
+
+# The status messages of a query that is running a batch.
+_MID_BATCH = ("Processing new data", "No new data but cleaning up state")
 
 # A query copies the session's settings as it starts. This keeps it from copying those meant for another.
 _starting = threading.RLock()
@@ -64,6 +60,9 @@ def stop_gracefully(query: StreamingQuery) -> None:
         try:
             while wait([drained], _POLL_SECONDS).not_done and not finished_a_later_batch():
                 continue
+            # An interrupted batch would be repeated on the next start, but it ends the query with an error.
+            while query.isActive and query.status["message"] in _MID_BATCH:
+                time.sleep(_SHORT_POLL_SECONDS)
         finally:
             query.stop()
 
@@ -83,28 +82,3 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.unset(name)
                 else:
                     spark.conf.set(name, value)
-
-
-def read_alarm_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored telemetry without its alarm-free rows, which a replay need not copy for a job that ignores them."""
-    return with_any_alarm(read_telemetry(spark, data_dir)).drop("alarm_mask")
-
-
-def rows_that_fit_state(spark: SparkSession) -> int:
-    """The size of a micro-batch whose every row can have an entry in the state store."""
-    return _STATE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-
-
-def interval_text(ms: int) -> str:
-    """A duration in the form that watermarks and windows take."""
-    return f"{ms} milliseconds"
-
-
-def on_event_clock(records: DataFrame, max_skew_ms: int = MAX_SKEW_MS) -> DataFrame:
-    """Keep the punctual records of a stream, and add an `event_time` with a watermark that drops none of them.
-
-    One record may run ahead of the receiver by the skew and a later one lag by as much, so the
-    watermark trails by twice that. The filter also keeps one wild clock from expiring all state.
-    """
-    timed = records.where(is_punctual(max_skew_ms)).withColumn("event_time", F.timestamp_millis("ts"))
-    return timed.withWatermark("event_time", interval_text(2 * max_skew_ms))

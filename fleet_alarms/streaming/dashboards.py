@@ -12,17 +12,12 @@ from fleet_alarms.functions.validity import is_usable_odometer
 from fleet_alarms.operators.episodes import ALARM_KEY
 from fleet_alarms.operators.merges import MAX, SUM, merged
 from fleet_alarms.operators.records import explode_hits, extract_alarms, valid_records
-from fleet_alarms.sources.replay import Replay
+from fleet_alarms.sources.replay import Replay, read_alarm_telemetry, rows_that_fit_state
 from fleet_alarms.sources.stored import KeyedTable, StoredTable, discard
 from fleet_alarms.sources.tables import read_telemetry, small_table
 from fleet_alarms.sources.workspace import discarding_intermediates, materialize, new_folder
-from fleet_alarms.streaming.control import (
-    MAX_SKEW_MS,
-    on_event_clock,
-    read_alarm_telemetry,
-    rows_that_fit_state,
-    start_batches,
-)
+from fleet_alarms.streaming.control import start_batches
+from fleet_alarms.streaming.event_clock import MAX_SKEW_MS, on_event_clock
 from fleet_alarms.streaming.folds import Fold, FoldRunner, Step
 
 

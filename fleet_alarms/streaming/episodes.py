@@ -16,20 +16,12 @@ from fleet_alarms.operators.merges import MAX, MIN, merged
 from fleet_alarms.operators.records import extract_alarms, valid_records
 from fleet_alarms.operators.updates import UPDATE_SCHEMA, change_log
 from fleet_alarms.sources.episode_table import EpisodeTable
-from fleet_alarms.sources.replay import Replay
+from fleet_alarms.sources.replay import Replay, read_alarm_telemetry
 from fleet_alarms.sources.stored import BatchLog
 from fleet_alarms.sources.tables import SCHEMAS, read_telemetry
 from fleet_alarms.sources.workspace import discarding_intermediates, materialize, new_folder
-from fleet_alarms.streaming.control import (
-    MAX_SKEW_MS,
-    MERGE_SESSIONS_EARLY,
-    BatchHandler,
-    interval_text,
-    on_event_clock,
-    read_alarm_telemetry,
-    session_settings,
-    start_batches,
-)
+from fleet_alarms.streaming.control import MERGE_SESSIONS_EARLY, BatchHandler, session_settings, start_batches
+from fleet_alarms.streaming.event_clock import MAX_SKEW_MS, interval_text, on_event_clock
 from fleet_alarms.streaming.folds import Fold, FoldRunner, Step
 
 FINISHED_SCHEMA = (

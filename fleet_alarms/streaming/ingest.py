@@ -10,11 +10,12 @@ from fleet_alarms.functions.validity import is_plausible_time
 from fleet_alarms.model import ALARMS
 from fleet_alarms.operators.decode import decode_lines
 from fleet_alarms.operators.records import valid_records
-from fleet_alarms.sources.replay import Replay
+from fleet_alarms.sources.replay import Replay, rows_that_fit_state
 from fleet_alarms.sources.stored import BatchLog
 from fleet_alarms.sources.tables import SCHEMAS, read_table, read_telemetry
 from fleet_alarms.sources.workspace import discarding_intermediates, materialize, new_folder
-from fleet_alarms.streaming.control import MAX_SKEW_MS, on_event_clock, rows_that_fit_state, start_batches
+from fleet_alarms.streaming.control import start_batches
+from fleet_alarms.streaming.event_clock import MAX_SKEW_MS, on_event_clock
 
 
 class FeedIngest:
