@@ -1,9 +1,7 @@
 """The live tracker's rule over any number of records, with a busy vehicle spread over many tasks.
 
-The rule is sequential: what a record does depends on all before it. But a slice of a vehicle's
-records acts on the episodes that enter it in a way that a few numbers describe. So a first pass
-summarises each slice, the summaries (one per task) yield the episodes that are open at each cut,
-and a second pass tracks all slices at once, each from its true starting state.
+Records are range-partitioned by vehicle and arrival. A first pass brings back one small summary per
+task, and a second traces every slice from its true starting state; see `tracker_slices`.
 """
 
 from collections.abc import Iterator
@@ -18,9 +16,10 @@ from fleet_alarms.model import DEFAULT_RULES, OPEN, TIMED_OUT, TrackingRules
 from fleet_alarms.operators.records import with_alarm_mask
 from fleet_alarms.operators.shipping import shipped
 from fleet_alarms.operators.slices import in_slices
-from fleet_alarms.operators.tracker_rule import (
+from fleet_alarms.operators.tracker_rule import TRACED_SCHEMA
+from fleet_alarms.operators.tracker_slices import (
     SUMMARY_SCHEMA,
-    TRACED_SCHEMA,
+    SliceSummary,
     entering_episodes,
     summarize_slice,
     trace_slice,
@@ -64,11 +63,9 @@ def track_arrivals(
             "* EXCEPT (alarm_no, end_ts)", "end_ts AS ts", "shiftleft(1, alarm_no) AS alarm_mask", "true AS announced"
         )
         entries = entries.unionByName(stand_ins, allowMissingColumns=True)
-    slices = materialize(in_slices(entries, ["vin"], ["seq"]).sortWithinPartitions("vin", "seq"))
-
-    schema = as_struct(SUMMARY_SCHEMA)
-    summaries = slices.mapInArrow(shipped(partial(_summarize, rules=rules, schema=to_arrow_schema(schema))), schema)
-    entering = entering_episodes(summaries.toArrow().to_pylist(), rules)
+    # Drawing the cuts reads the entries an extra time, which must not mean decoding them again.
+    slices = materialize(in_slices(materialize(entries), ["vin"], ["seq"]).sortWithinPartitions("vin", "seq"))
+    entering = entering_episodes(_summaries(slices, rules), rules) if slices.rdd.getNumPartitions() > 1 else {0: []}
     return slices.mapInArrow(shipped(partial(trace_slice, entering=entering, rules=rules)), TRACED_SCHEMA)
 
 
@@ -84,6 +81,12 @@ def time_out(episodes: DataFrame, clock: Column, rules: TrackingRules = DEFAULT_
     )
 
 
-def _summarize(batches: Iterator[pa.RecordBatch], rules: TrackingRules, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    if summary := summarize_slice(batches, rules):
-        yield pa.RecordBatch.from_pylist([summary], schema)
+def _summaries(slices: DataFrame, rules: TrackingRules) -> list[SliceSummary]:
+    """One summary per task."""
+    schema = to_arrow_schema(as_struct(SUMMARY_SCHEMA))
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if summary := summarize_slice(batches, rules):
+            yield pa.RecordBatch.from_pylist([vars(summary)], schema)
+
+    return [SliceSummary(**row) for row in slices.mapInArrow(shipped(summarize), SUMMARY_SCHEMA).toArrow().to_pylist()]

@@ -11,16 +11,13 @@ of these and with a null `seq`, a stand-in for an episode that is open already.
 episode would start with, so that stand-ins need no treatment of their own.
 """
 
-from collections.abc import Iterable, Iterator
-from operator import itemgetter
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from fleet_alarms.model import ALARMS, CLOSED, OPEN, TIMED_OUT, TrackingRules
 
-OPENING_COLUMNS = ("vin", "start_ts", "start_mileage", "open_seq", "announced")
+_OPENING_COLUMNS = ("vin", "start_ts", "start_mileage", "open_seq", "announced")
 
 # `received_ts` is that of the vehicle's last alarm record while the episode was open.
 TRACED_SCHEMA = (
@@ -28,44 +25,33 @@ TRACED_SCHEMA = (
     "end_ts BIGINT, received_ts BIGINT, status INT, trigger_ts BIGINT, trigger_seq BIGINT"
 )
 
-# About the last vehicle of a slice, the only one that can continue in the next. Per alarm, `first_seqs`
-# has its first hit, and `head_ts` the largest time up to there, which decides whether an entering
-# episode lives to see it. `tail` holds the episodes left open if none enters.
-SUMMARY_SCHEMA = (
-    "slice_no INT, vin STRING, first_received_ts BIGINT, last_received_ts BIGINT, first_seqs ARRAY<BIGINT>, "
-    f"head_ts ARRAY<BIGINT>, tail ARRAY<STRUCT<{TRACED_SCHEMA}>>"
-)
-_ENDS_ALL = np.iinfo(np.int64).max
+# A silence stops every episode, just as a record from the end of time would.
+END_OF_TIME = np.iinfo(np.int64).max
 
 
 def trace(entries: pa.Table, rules: TrackingRules) -> pa.Table:
-    """All episodes of at least one entry, with the `TRACED_SCHEMA`."""
+    """The episodes of a table of entries that is not empty, with the `TRACED_SCHEMA`."""
     ts, received, masks = (entries[name].to_numpy() for name in ("ts", "received_ts", "alarm_mask"))
     vins = entries["vin"]
 
     # These have one more place, after the last entry, at which every episode stops.
     new_vehicle = np.r_[True, pc.not_equal(vins[1:], vins[:-1]).to_numpy(zero_copy_only=False), True].astype(bool)
     after_silence = np.r_[False, np.diff(received) > rules.idle_ms, False]
-    closing_ts = np.r_[np.where(entries["seq"].is_valid().to_numpy(zero_copy_only=False), ts, ts.min()), 0]
-    stops_all = new_vehicle | after_silence
+    record_ts = np.r_[np.where(entries["seq"].is_valid().to_numpy(zero_copy_only=False), ts, -END_OF_TIME), 0]
+    closing_ts = np.where(new_vehicle | after_silence, END_OF_TIME, record_ts)
 
     found = []
     for alarm_no in range(len(ALARMS)):
-        if len(hits := np.flatnonzero(masks >> alarm_no & 1)):
-            later = np.arange(hits[0] + 1, len(ts) + 1)
-            last_hit = np.repeat(np.arange(len(hits)), np.diff(hits, append=len(ts)))
-            stops = stops_all[later] | (closing_ts[later] > ts[hits[last_hit]] + rules.gap_ms)
-            first_stops = np.flatnonzero(stops)[np.diff(last_hit[stops], prepend=-1) > 0]
-            finals = last_hit[first_stops]
-            openers = np.r_[0, finals[:-1] + 1]
-            found.append((np.full(len(finals), alarm_no), hits[openers], hits[finals], later[first_stops]))
+        if len(hits := np.flatnonzero(masks & (1 << alarm_no))):
+            places = _follow_alarm(hits, ts[hits] + rules.gap_ms, closing_ts)
+            found.append((np.full_like(places[0], alarm_no), *places))
     alarm_nos, opener, final, stop = np.concatenate(found, axis=1)
 
     status = np.select([new_vehicle[stop], after_silence[stop]], [OPEN, TIMED_OUT], CLOSED)
     trigger_ts = np.where(status == CLOSED, closing_ts[stop], received[stop - 1] + rules.idle_ms)
     return pa.table(
         {
-            **{name: entries[name].take(opener) for name in OPENING_COLUMNS},
+            **{name: entries[name].take(opener) for name in _OPENING_COLUMNS},
             "alarm_no": alarm_nos.astype(np.int32),
             "end_ts": ts[final],
             "received_ts": received[stop - 1],
@@ -86,74 +72,15 @@ def resume(open_episodes: list[dict], entries: pa.Table, rules: TrackingRules) -
     return trace(pa.concat_tables([pa.Table.from_pylist(stand_ins, schema), entries.cast(schema)]), rules)
 
 
-def _continues(vin: str) -> pc.Expression:
-    """Selects the traced episodes that later entries of this vehicle can still change."""
-    return (pc.field("vin") == vin) & (pc.field("status") == OPEN)
-
-
-def summarize_slice(batches: Iterable[pa.RecordBatch], rules: TrackingRules) -> dict | None:
-    """Describe a slice with the `SUMMARY_SCHEMA`; None if it is empty."""
-    summary = None
-    for batch in batches:
-        vin = batch["vin"][-1].as_py()
-        entries = pa.table(batch).filter(pc.field("vin") == vin)
-        received, masks = entries["received_ts"].to_numpy(), entries["alarm_mask"].to_numpy()
-        if summary is None or summary["vin"] != vin:
-            summary = {
-                "slice_no": batch["slice_no"][0].as_py(),
-                "vin": vin,
-                "first_received_ts": received[0],
-                "last_received_ts": received[0],
-                "first_seqs": [None] * len(ALARMS),
-                "head_ts": [-_ENDS_ALL] * len(ALARMS),
-                "tail": [],
-            }
-        after_silence = np.diff(received, prepend=summary["last_received_ts"]) > rules.idle_ms
-        reached = np.maximum.accumulate(np.where(after_silence, _ENDS_ALL, entries["ts"].to_numpy()))
-        for alarm_no, first_seq in enumerate(summary["first_seqs"]):
-            if first_seq is None:
-                hits = np.flatnonzero(masks >> alarm_no & 1)
-                head_end = hits[0] if len(hits) else -1
-                summary["head_ts"][alarm_no] = max(summary["head_ts"][alarm_no], reached[head_end])
-                summary["first_seqs"][alarm_no] = entries["seq"][head_end].as_py() if len(hits) else None
-        summary["last_received_ts"] = received[-1]
-        summary["tail"] = resume(summary["tail"], entries, rules).filter(_continues(vin)).to_pylist()
-    return summary
-
-
-def entering_episodes(summaries: list[dict], rules: TrackingRules) -> dict[int, list[dict]]:
-    """For each slice, the episodes that the one before it leaves open for its last vehicle."""
-    entering, open_episodes = {}, []
-    for summary in sorted(summaries, key=itemgetter("slice_no")):
-        entering[summary["slice_no"]] = open_episodes
-        leaving = {episode["alarm_no"]: episode for episode in summary["tail"]}
-        for episode in open_episodes:
-            alarm_no = episode["alarm_no"]
-            first_seq = summary["first_seqs"][alarm_no]
-            survives_head = (
-                episode["vin"] == summary["vin"]
-                and summary["first_received_ts"] <= episode["received_ts"] + rules.idle_ms
-                and summary["head_ts"][alarm_no] <= episode["end_ts"] + rules.gap_ms
-            )
-            # It stays open if its alarm has no hit here, or if the episode begun by the first hit is the tail.
-            own = leaving.get(alarm_no, {})
-            if survives_head and own.get("open_seq") == first_seq:
-                end_ts = own.get("end_ts", episode["end_ts"])
-                leaving[alarm_no] = {**episode, "end_ts": end_ts, "received_ts": summary["last_received_ts"]}
-        open_episodes = list(leaving.values())
-    return entering
-
-
-def trace_slice(
-    batches: Iterable[pa.RecordBatch], entering: dict[int, list[dict]], rules: TrackingRules
-) -> Iterator[pa.RecordBatch]:
-    """Trace one slice. What its last vehicle leaves open is reported by the next slice, if there is one."""
-    slice_no, continuing = None, None
-    for batch in batches:
-        slice_no = batch["slice_no"][0].as_py()
-        episodes = resume(entering[slice_no] if continuing is None else continuing.to_pylist(), pa.table(batch), rules)
-        continues = _continues(batch["vin"][-1].as_py())
-        continuing = episodes.filter(continues)
-        yield from episodes.filter(~continues).to_batches()
-    if continuing is not None and slice_no == max(entering):
-        yield from continuing.to_batches()
+def _follow_alarm(hits: np.ndarray, deadlines: np.ndarray, closing_ts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each episode of one alarm, the places of its first hit, its last hit and the entry that stops it.
+
+    Every entry is tested against the deadline of the latest hit before it. A hit whose deadline
+    some entry passes is the last of its episode, and the next hit is the first of another.
+    """
+    places = np.arange(hits[0] + 1, len(closing_ts))
+    latest_hit = np.repeat(np.arange(len(hits)), np.diff(hits, append=places[-1]))
+    passes = closing_ts[places] > deadlines[latest_hit]
+    last_hits, first_passing = np.unique(latest_hit[passes], return_index=True)
+    first_hits = np.r_[0, last_hits[:-1] + 1]
+    return hits[first_hits], hits[last_hits], places[passes][first_passing]

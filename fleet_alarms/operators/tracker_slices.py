@@ -1,0 +1,119 @@
+"""How the tracker's rule crosses the cuts between slices.
+
+The rule is sequential: what a record does depends on all before it. But a slice acts on the
+episodes that enter it in a way that a few numbers describe. From one such summary per slice follow
+the episodes that are open at every cut, and then all slices can be traced at once.
+"""
+
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
+from operator import attrgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from fleet_alarms.model import ALARMS, OPEN, TrackingRules
+from fleet_alarms.operators.tracker_rule import END_OF_TIME, TRACED_SCHEMA, resume
+
+SUMMARY_SCHEMA = (
+    "slice_no INT, vin STRING, first_received_ts BIGINT, last_received_ts BIGINT, first_seqs ARRAY<BIGINT>, "
+    f"head_ts ARRAY<BIGINT>, tail ARRAY<STRUCT<{TRACED_SCHEMA}>>"
+)
+
+
+@dataclass
+class SliceSummary:
+    """What a slice does to its last vehicle, the only one that can continue in the next slice.
+
+    Attributes:
+        first_seqs: Per alarm, the `seq` of its first hit; None if it has none.
+        head_ts: Per alarm, the largest `ts` up to that hit, which an entering episode has to survive.
+        tail: The episodes that the slice leaves open if none enters it.
+    """
+
+    slice_no: int
+    vin: str
+    first_received_ts: int
+    last_received_ts: int
+    first_seqs: list[int | None] = field(default_factory=lambda: [None] * len(ALARMS))
+    head_ts: list[int] = field(default_factory=lambda: [-END_OF_TIME] * len(ALARMS))
+    tail: list[dict] = field(default_factory=list)
+
+    def take_in(self, entries: pa.Table, rules: TrackingRules) -> None:
+        """Extend the summary by the vehicle's next entries."""
+        ts, received, masks = (entries[name].to_numpy() for name in ("ts", "received_ts", "alarm_mask"))
+        after_silence = np.diff(received, prepend=self.last_received_ts) > rules.idle_ms
+        reached = np.maximum.accumulate(np.where(after_silence, END_OF_TIME, ts))
+        for alarm_no, first_seq in enumerate(self.first_seqs):
+            if first_seq is None:
+                hits = np.flatnonzero(masks & (1 << alarm_no))
+                head_end = hits[0] if len(hits) else -1
+                self.head_ts[alarm_no] = max(self.head_ts[alarm_no], reached[head_end])
+                self.first_seqs[alarm_no] = entries["seq"][head_end].as_py() if len(hits) else None
+        self.last_received_ts = received[-1]
+        self.tail = resume(self.tail, entries, rules).filter(_continues(self.vin)).to_pylist()
+
+    def leaving(self, entering: list[dict], rules: TrackingRules) -> list[dict]:
+        """The episodes that the slice leaves open, given those that enter it."""
+        still_open = {episode["alarm_no"]: episode for episode in self.tail}
+        for episode in entering:
+            if not self._survives_head(episode, rules):
+                continue
+            alarm_no = episode["alarm_no"]
+            survivor = {**episode, "received_ts": self.last_received_ts}
+            own = still_open.get(alarm_no)
+            if self.first_seqs[alarm_no] is None:
+                still_open[alarm_no] = survivor
+            elif own and own["open_seq"] == self.first_seqs[alarm_no]:
+                still_open[alarm_no] = {**survivor, "end_ts": own["end_ts"]}
+        return list(still_open.values())
+
+    def _survives_head(self, episode: dict, rules: TrackingRules) -> bool:
+        return (
+            episode["vin"] == self.vin
+            and self.first_received_ts <= episode["received_ts"] + rules.idle_ms
+            and self.head_ts[episode["alarm_no"]] <= episode["end_ts"] + rules.gap_ms
+        )
+
+
+def summarize_slice(batches: Iterable[pa.RecordBatch], rules: TrackingRules) -> SliceSummary | None:
+    """Summarise the sorted entries of one slice; None if there are none."""
+    summary = None
+    for batch in batches:
+        vin = batch["vin"][-1].as_py()
+        entries = pa.table(batch).filter(pc.field("vin") == vin)
+        if summary is None or summary.vin != vin:
+            received_ts = entries["received_ts"][0].as_py()
+            summary = SliceSummary(batch["slice_no"][0].as_py(), vin, received_ts, received_ts)
+        summary.take_in(entries, rules)
+    return summary
+
+
+def entering_episodes(summaries: Iterable[SliceSummary], rules: TrackingRules) -> dict[int, list[dict]]:
+    """For each slice, the episodes that the one before it leaves open for its last vehicle."""
+    entering, open_episodes = {}, []
+    for summary in sorted(summaries, key=attrgetter("slice_no")):
+        entering[summary.slice_no] = open_episodes
+        open_episodes = summary.leaving(open_episodes, rules)
+    return entering
+
+
+def trace_slice(
+    batches: Iterable[pa.RecordBatch], entering: dict[int, list[dict]], rules: TrackingRules
+) -> Iterator[pa.RecordBatch]:
+    """Trace one slice. What its last vehicle leaves open is reported by the next slice, if there is one."""
+    slice_no, continuing = None, None
+    for batch in batches:
+        slice_no = batch["slice_no"][0].as_py()
+        episodes = resume(entering[slice_no] if continuing is None else continuing.to_pylist(), pa.table(batch), rules)
+        continues = _continues(batch["vin"][-1].as_py())
+        continuing = episodes.filter(continues)
+        yield from episodes.filter(~continues).to_batches()
+    if continuing is not None and slice_no == max(entering):
+        yield from continuing.to_batches()
+
+
+def _continues(vin: str) -> pc.Expression:
+    """Selects the traced episodes that later entries of this vehicle can still change."""
+    return (pc.field("vin") == vin) & (pc.field("status") == OPEN)

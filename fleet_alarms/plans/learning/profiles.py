@@ -80,12 +80,20 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = 8, n_starts: int = 4
 
 
 def _best_k_means(weighted: DataFrame, n_clusters: int, n_starts: int) -> KMeansModel:
+    """The tightest model among those that use the most clusters.
+
+    Spark's usual seeding can come up short when there are few profiles, so one run starts from random ones.
+    """
+
     @inheritable_thread_target(weighted.sparkSession)
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=n_clusters, weightCol="weight", predictionCol="cluster_no", tol=1e-2, seed=seed).fit(weighted)
+    def fit(seed: int) -> tuple[int, float, KMeansModel]:
+        k_means = KMeans(k=n_clusters, weightCol="weight", predictionCol="cluster_no", tol=1e-2, seed=seed)
+        model = k_means.setInitMode("k-means||" if seed else "random").fit(weighted)
+        return model.summary.clusterSizes.count(0), model.summary.trainingCost, model
 
     with ThreadPoolExecutor(n_starts) as pool:
-        return min(pool.map(fit, range(n_starts)), key=lambda model: model.summary.trainingCost)
+        *_, best = min(pool.map(fit, range(n_starts)), key=lambda outcome: outcome[:2])
+    return best
 
 
 def vehicle_fault_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

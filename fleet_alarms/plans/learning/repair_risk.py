@@ -1,6 +1,6 @@
 """Which vehicles will need the workshop."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_alarms.functions.validity import is_usable_odometer
@@ -11,14 +11,8 @@ from fleet_alarms.plans.reliability.repairs import distinct_repairs
 from fleet_alarms.sources.tables import read_table, read_telemetry
 from fleet_alarms.sources.workspace import materialize
 
-# Rates and counts within one horizon, which mean the same for a shorter history as for a longer one.
-_FEATURES = """array(
-    ln((n_alarm_rows + 1) / (n_rows - n_alarm_rows + 1)),
-    ln((n_hits + 1) / (n_rows + 1)),
-    log1p(n_recent_hits),
-    coalesce(log_km, 0),
-    log1p(coalesce(n_recent_repairs, 0))
-)"""
+# A vehicle's own alarm rates outweigh the fleet's once it has sent this many records.
+_PRIOR_ROWS = 100
 
 
 def predict_repairs(records: DataFrame, repairs: DataFrame, cutoff_ts: int, horizon_ms: int = WEEK_MS) -> DataFrame:
@@ -53,14 +47,28 @@ def predict_repairs(records: DataFrame, repairs: DataFrame, cutoff_ts: int, hori
         )
     )
     vehicles = materialize(
-        alarm_history.join(repair_history, ["vin", "as_of"], "left").selectExpr(
-            "vin", "as_of", "coalesce(repaired, false) AS repaired", f"{_FEATURES} AS features"
+        alarm_history.join(repair_history, ["vin", "as_of"], "left").fillna(
+            {"repaired": False, "n_recent_repairs": 0, "log_km": 0.0}
         )
     )
-    scored = with_probability(vehicles.where(as_of == cutoff_ts), vehicles.where(as_of < cutoff_ts), "repaired", "risk")
+    described = vehicles.withColumn("features", _features(fleet=vehicles))
+    scored = with_probability(
+        described.where(as_of == cutoff_ts), described.where(as_of < cutoff_ts), "repaired", "risk"
+    )
     return scored.select("vin", "repaired", "risk")
 
 
+def _features(fleet: DataFrame) -> Column:
+    """Rates, and counts within one horizon: these mean the same for a short history as for a long one."""
+    counts = ("n_alarm_rows", "n_hits")
+    fleet_rates = fleet.agg(*((F.sum(count) + 1) / (F.sum("n_rows") + 1) for count in counts)).first()
+    own_rates = (
+        F.ln((F.col(count) + _PRIOR_ROWS * F.lit(rate)) / (F.col("n_rows") + _PRIOR_ROWS))
+        for count, rate in zip(counts, fleet_rates, strict=True)
+    )
+    return F.array(*own_rates, F.log1p("n_recent_hits"), "log_km", F.log1p("n_recent_repairs"))
+
+
 def repair_risk_prediction(spark: SparkSession, data_dir: str, cutoff_ts: int = DEFAULT_CUTOFF_TS) -> DataFrame:
     """Learn from alarm and repair history which vehicles will need a repair in the coming week."""
     repairs = distinct_repairs(read_table(spark, data_dir, "repair_visits"))

@@ -11,7 +11,7 @@ from fleet_alarms.model import DAY_MS, DEFAULT_RULES, TrackingRules
 from fleet_alarms.operators.chains import link_cells, to_cells
 from fleet_alarms.operators.episodes import ALARM_KEY, EPISODE_MEASURES, describe_chains, episode_spans, hit_spans
 from fleet_alarms.sources.stored import StoredTable
-from fleet_alarms.sources.workspace import materialize
+from fleet_alarms.sources.workspace import discarding_intermediates, materialize
 
 SCHEMA = (
     "vin STRING, event_name STRING, start_ts BIGINT, end_ts BIGINT, n_hits BIGINT, start_mileage DOUBLE, "
@@ -37,13 +37,14 @@ class EpisodeTable(StoredTable):
         """Merge alarm records in, unless this version has been merged, and return the days written."""
         if self.has_version(version):
             return []
-        cells = materialize(to_cells(hit_spans(records), ALARM_KEY, self._gap_ms, EPISODE_MEASURES).drop("cell"))
-        stored = self.read()
-        days = self._days_affected(stored, cells)
-        affected = stored.where(F.col("start_day").isin(days)).withColumn("alarm_no", alarm_number(F.col("event_name")))
-        chains = link_cells(cells.unionByName(episode_spans(affected)), ALARM_KEY, self._gap_ms, EPISODE_MEASURES)
-        merged = describe_chains(chains).withColumn("start_day", utc_date("start_ts"))
-        self.replace(merged, partitions=days, version=version, notes={"gap_ms": self._gap_ms})
+        with discarding_intermediates():
+            cells = materialize(to_cells(hit_spans(records), ALARM_KEY, self._gap_ms, EPISODE_MEASURES).drop("cell"))
+            stored = self.read().withColumn("alarm_no", alarm_number(F.col("event_name")))
+            days = self._days_affected(stored, cells)
+            spans = cells.unionByName(episode_spans(stored.where(F.col("start_day").isin(days))))
+            chains = link_cells(spans, ALARM_KEY, self._gap_ms, EPISODE_MEASURES)
+            merged = describe_chains(chains).withColumn("start_day", utc_date("start_ts"))
+            self.replace(merged, partitions=days, version=version, notes={"gap_ms": self._gap_ms})
         return days
 
     def _days_affected(self, stored: DataFrame, cells: DataFrame) -> list[date]:

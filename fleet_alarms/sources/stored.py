@@ -1,8 +1,9 @@
 """Parquet outputs that can be written twice without harm.
 
-Spark repeats a micro-batch after a failure, and schedulers repeat loads. The outputs
-here give every write a number and a folder of its own, which appears in one rename. A write
-whose number is already there is skipped, and no write replaces files that a reader may be using.
+Spark repeats a micro-batch after a failure, and schedulers repeat loads. The outputs here give
+every write a number and a folder of its own, which appears in one rename. A number is never
+written twice, and the version before the current one stays in place for those still reading it.
+Batch ids start again with a new checkpoint, so each output belongs to one checkpoint.
 """
 
 import json
@@ -69,10 +70,10 @@ class BatchLog:
         """The rows of one batch."""
         return self._spark.read.schema(self._schema).parquet(self._folder / f"batch_id={batch_id}")
 
-    def read_stream(self) -> DataFrame:
-        """The rows of all batches, and of each further one as it is appended."""
+    def read_stream(self, **options: str) -> DataFrame:
+        """The rows of all batches, and of each further one as it is appended, with options of Spark's file source."""
         self._folder.create()
-        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
+        reader = self._spark.readStream.schema(self._schema).options(recursiveFileLookup="true", **options)
         return reader.parquet(self._folder.path)
 
     def next_batch_id(self) -> int:

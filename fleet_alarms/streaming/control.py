@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleet_alarms.sources.replay import await_idle
 from fleet_alarms.sources.workspace import PARTITIONS_SETTING, shuffle_partitions
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, int], object]
 
 AT_ONCE = "0 seconds"
 

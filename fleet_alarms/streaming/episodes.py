@@ -19,7 +19,7 @@ from fleet_alarms.sources.episode_table import EpisodeTable
 from fleet_alarms.sources.replay import Replay, read_alarm_telemetry
 from fleet_alarms.sources.stored import BatchLog
 from fleet_alarms.sources.tables import SCHEMAS, read_telemetry
-from fleet_alarms.sources.workspace import discarding_intermediates, materialize, new_folder
+from fleet_alarms.sources.workspace import materialize, new_folder
 from fleet_alarms.streaming.control import MERGE_SESSIONS_EARLY, BatchHandler, session_settings, start_batches
 from fleet_alarms.streaming.event_clock import MAX_SKEW_MS, interval_text, on_event_clock
 from fleet_alarms.streaming.folds import Fold, FoldRunner, Step
@@ -127,12 +127,7 @@ def stream_finished_episodes(spark: SparkSession, data_dir: str, rules: Tracking
 
 def start_episode_upsert(telemetry: DataFrame, table: EpisodeTable, checkpoint_dir: str) -> StreamingQuery:
     """Start merging each micro-batch into a stored episode table. No record is too late for it."""
-
-    def merge(records: DataFrame, batch_id: int) -> None:
-        with discarding_intermediates():
-            table.merge(records, batch_id)
-
-    return start_batches(extract_alarms(telemetry).drop("alarms"), merge, checkpoint_dir)
+    return start_batches(extract_alarms(telemetry).drop("alarms"), table.merge, checkpoint_dir)
 
 
 def episode_table_upsert(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:

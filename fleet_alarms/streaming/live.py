@@ -15,6 +15,7 @@ from fleet_alarms.operators.decode import decode_alarm_lines
 from fleet_alarms.operators.records import extract_alarms
 from fleet_alarms.operators.stages import Stage
 from fleet_alarms.sources.feeds import Feed, landed_lines, start_receiver
+from fleet_alarms.sources.folders import Folder
 from fleet_alarms.sources.replay import Replay
 from fleet_alarms.sources.tables import read_table, read_telemetry
 from fleet_alarms.sources.workspace import new_folder
@@ -22,8 +23,10 @@ from fleet_alarms.streaming.control import AT_ONCE, DATA_BATCHES_ONLY, session_s
 from fleet_alarms.streaming.sinks import UpdateSink
 from fleet_alarms.streaming.trackers import ReceiverClockTracker, Tracker, WallClockTracker
 
-# More than one connection delivers in a batch. It bounds what one task of the wall-clock tracker gets in a replay.
-_SOCKET_BATCH_LINES = 1_000_000
+# The wall-clock tracker gives each vehicle to one task, so it takes a backlog in batches of bounded size.
+_WALL_CLOCK_BATCH_LINES = 1_000_000
+_WALL_CLOCK_BATCH_SIZE = "16m"
+
 _WATCH_SECONDS = 0.5
 
 
@@ -100,6 +103,8 @@ class LiveJob:
 
     def start(self, stream: DataFrame | None = None) -> StreamingQuery:
         """Start on the configured feed, or on any stream with `seq` and `received_ts`; return the tracking query."""
+        if self.sink.bundles.next_batch_id() and "tracker" not in Folder(self._spark, self._config.checkpoint_dir):
+            raise ValueError(f"{self._config.output_dir} holds the batches of another checkpoint; choose a new folder")
         query = self.tracker.start(
             self._open_feed() if stream is None else stream,
             lambda raw: raw.transform(self._decode).transform(self._extract),
@@ -134,6 +139,8 @@ class LiveJob:
         landing = landed_lines(self._spark, f"{self._config.output_dir}/lines")
         checkpoint_dir = f"{self._config.checkpoint_dir}/receiver"
         self.queries.append(start_receiver(self._spark, feed, landing, checkpoint_dir, self._config.batch_interval))
+        if self._config.idle_clock == "wall":
+            return landing.read_stream(maxBytesPerTrigger=_WALL_CLOCK_BATCH_SIZE)
         return landing.read_stream()
 
 
@@ -178,7 +185,9 @@ def socket_feed_tracking(spark: SparkSession, data_dir: str, print_bundles: bool
     """
     job = LiveJob(spark, LiveConfig.for_replay(spark, idle_clock="wall", print_bundles=print_bundles))
     lines = read_table(spark, data_dir, "telemetry_lines")
-    # With batches that only check the timers, the query would never come to rest between deliveries.
-    with Replay(lines, "seq", batch_rows=_SOCKET_BATCH_LINES) as replay, session_settings(spark, DATA_BATCHES_ONLY):
-        replay.play(job.start(replay.stream()))
+    with Replay(lines, "seq", batch_rows=_WALL_CLOCK_BATCH_LINES) as replay:
+        # With batches that only check the timers, the query would never come to rest between deliveries.
+        with session_settings(spark, DATA_BATCHES_ONLY):
+            query = job.start(replay.stream())
+        replay.play(query)
     return job.sink.updates().drop("trigger_ts")

@@ -70,6 +70,8 @@ def test_a_job_drains_when_stopped_and_the_next_continues_its_episodes(spark, co
     assert updates == [(A, CLOSED, 2_000), (A, OPEN, 0), (B, OPEN, 0)]
     assert rows_of(job.sink.closed_episodes.read()) == [("V1", A, T0, T0 + 2_000, 2_000)]
     assert sorted(len(bundle.updates) for bundle in job.sink.bundles.read().collect()) == [1, 2]
+    with pytest.raises(ValueError, match="another checkpoint"):
+        LiveJob(spark, replace(config, checkpoint_dir=f"{config.checkpoint_dir}-new")).start()
 
 
 def test_the_wall_clock_times_out_a_silent_feed_and_bundles_are_printed(spark, config, capsys):

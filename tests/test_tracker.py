@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from fleet_alarms.model import ALARMS, OPEN, TrackingRules
 from fleet_alarms.operators.records import extract_alarms
 from fleet_alarms.operators.tracker import track_arrivals
-from fleet_alarms.operators.tracker_rule import entering_episodes, summarize_slice, trace_slice
+from fleet_alarms.operators.tracker_slices import entering_episodes, summarize_slice, trace_slice
 from fleet_alarms.operators.updates import change_log
 from tests import by_hand, rough_fleet
 from tests.builders import T0, numbered, record, table
