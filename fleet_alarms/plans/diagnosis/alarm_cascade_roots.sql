@@ -4,7 +4,8 @@ WITH RECURSIVE parents AS (
     QUALIFY row_number() OVER (PARTITION BY e.vin, e.event_name, e.start_ts ORDER BY p.start_ts DESC, p.event_name) = 1
 ),
 descended AS (
-    SELECT vin, event_name, start_ts, parent_alarm, event_name AS root_alarm, start_ts AS root_start_ts, 0::BIGINT AS depth
+    SELECT vin, event_name, start_ts, parent_alarm, event_name AS root_alarm, start_ts AS root_start_ts,
+           0::BIGINT AS depth
     FROM parents WHERE parent_alarm IS NULL
     UNION ALL
     SELECT c.vin, c.event_name, c.start_ts, c.parent_alarm, root_alarm, root_start_ts, depth + 1

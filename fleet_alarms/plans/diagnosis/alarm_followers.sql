@@ -1,4 +1,5 @@
-SELECT event_name, follower, n_episodes, count(*) AS n_followed, count(*) / n_episodes AS followed_share, avg(lag_ms) AS mean_lag_ms
+SELECT event_name, follower, n_episodes, count(*) AS n_followed, count(*) / n_episodes AS followed_share,
+       avg(lag_ms) AS mean_lag_ms
 FROM (
     SELECT a.event_name, b.event_name AS follower, min(b.start_ts - a.start_ts) AS lag_ms
     FROM episodes a

@@ -1,4 +1,5 @@
-SELECT vin, event_name, max(burst_size) AS peak_episodes, first(start_ts ORDER BY burst_size DESC, start_ts) AS peak_start_ts,
+SELECT vin, event_name, max(burst_size) AS peak_episodes,
+       first(start_ts ORDER BY burst_size DESC, start_ts) AS peak_start_ts,
        count(*) AS n_episodes
 FROM (
     SELECT vin, event_name, a.start_ts, count(*) AS burst_size

@@ -1,6 +1,7 @@
 WITH considered AS (
     SELECT battery_lot, vin IN (
-        SELECT vin FROM episodes JOIN alarm_catalog USING (event_name) WHERE duration_ms >= 60000 AND subsystem = 'battery'
+        SELECT vin FROM episodes JOIN alarm_catalog USING (event_name)
+        WHERE duration_ms >= 60000 AND subsystem = 'battery'
     ) AS affected
     FROM vehicles
     WHERE battery_lot IS NOT NULL AND vin IN (SELECT vin FROM valid_rows)

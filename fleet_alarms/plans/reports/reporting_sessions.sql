@@ -1,5 +1,7 @@
-SELECT vin, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_rows, count(*) FILTER (len(alarms) > 0) AS n_alarm_rows,
-       len(list_distinct(flatten(list(alarms))))::INT AS n_alarms, count(*) FILTER (step > 15000 AND step <= 900000) AS n_dropouts,
+SELECT vin, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_rows,
+       count(*) FILTER (len(alarms) > 0) AS n_alarm_rows,
+       len(list_distinct(flatten(list(alarms))))::INT AS n_alarms,
+       count(*) FILTER (step > 15000 AND step <= 900000) AS n_dropouts,
        first(veh_odo ORDER BY ts, seq) FILTER (veh_odo > 0 AND veh_odo < 1e7) AS start_mileage,
        last(veh_odo ORDER BY ts, seq) FILTER (veh_odo > 0 AND veh_odo < 1e7) AS end_mileage
 FROM (

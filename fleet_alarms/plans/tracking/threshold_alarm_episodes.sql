@@ -10,7 +10,10 @@ threshold_hits AS (
 )
 SELECT vin, event_name, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_hits
 FROM (
-    SELECT *, count_if(step IS NULL OR step > 15000) OVER (PARTITION BY vin, event_name ORDER BY ts, reading_id) AS episode_no
-    FROM (SELECT *, ts - lag(ts) OVER (PARTITION BY vin, event_name ORDER BY ts, reading_id) AS step FROM threshold_hits)
+    SELECT *, count_if(step IS NULL OR step > 15000)
+               OVER (PARTITION BY vin, event_name ORDER BY ts, reading_id) AS episode_no
+    FROM (
+        SELECT *, ts - lag(ts) OVER (PARTITION BY vin, event_name ORDER BY ts, reading_id) AS step FROM threshold_hits
+    )
 )
 GROUP BY vin, event_name, episode_no

@@ -19,7 +19,9 @@ valid_rows AS (SELECT * FROM all_rows WHERE vin IS NOT NULL AND ts > 95667879700
 punctual_rows AS (SELECT * FROM valid_rows WHERE abs(ts - received_ts) < 300000),
 usable_rows AS (SELECT * FROM valid_rows WHERE veh_odo > 0 AND veh_odo < 1e7),
 alarm_rows AS (SELECT * FROM valid_rows WHERE len(alarms) > 0),
-flag_values AS (SELECT seq, vin, ts, unnest(names) AS event_name, unnest(flags) AS flag FROM valid_rows JOIN alarm_list ON true),
+flag_values AS (
+    SELECT seq, vin, ts, unnest(names) AS event_name, unnest(flags) AS flag FROM valid_rows JOIN alarm_list ON true
+),
 hits AS (SELECT seq, received_ts, vin, ts, veh_odo, unnest(alarms) AS event_name FROM alarm_rows),
 
 -- Episodes and runs in event order.
@@ -29,22 +31,28 @@ numbered_hits AS (
 ),
 episodes AS (
     SELECT vin, event_name, min(ts) AS start_ts, max(ts) AS end_ts, max(ts) - min(ts) AS duration_ms,
-           first(seq ORDER BY ts, seq) AS open_seq, first(veh_odo ORDER BY ts, seq) AS start_mileage, count(*) AS n_hits,
+           first(seq ORDER BY ts, seq) AS open_seq, first(veh_odo ORDER BY ts, seq) AS start_mileage,
+           count(*) AS n_hits,
            lead(min(ts)) OVER (PARTITION BY vin, event_name ORDER BY min(ts)) AS next_start_ts
     FROM numbered_hits GROUP BY vin, event_name, episode_no
 ),
 stepped_alarm_rows AS (SELECT *, ts - lag(ts) OVER (PARTITION BY vin ORDER BY ts, seq) AS step FROM alarm_rows),
 runs AS (
     SELECT vin, min(ts) AS run_start_ts, max(ts) AS run_end_ts
-    FROM (SELECT *, count_if(step IS NULL OR step > 900000) OVER (PARTITION BY vin ORDER BY ts, seq) AS run_no FROM stepped_alarm_rows)
+    FROM (
+        SELECT *, count_if(step IS NULL OR step > 900000) OVER (PARTITION BY vin ORDER BY ts, seq) AS run_no
+        FROM stepped_alarm_rows
+    )
     GROUP BY vin, run_no
 ),
 incident_rows AS (
-    SELECT *, count_if(step IS NULL OR step > 15000) OVER (PARTITION BY vin ORDER BY ts, seq) AS incident_no FROM stepped_alarm_rows
+    SELECT *, count_if(step IS NULL OR step > 15000) OVER (PARTITION BY vin ORDER BY ts, seq) AS incident_no
+    FROM stepped_alarm_rows
 ),
 ended_episodes AS (
     SELECT e.*, r.run_start_ts, c.seq AS trigger_seq, c.veh_odo AS trigger_mileage, c.alarms AS trigger_alarms,
-           CASE WHEN c.seq IS NOT NULL THEN 0 WHEN (SELECT max(ts) FROM hits) > run_end_ts + 900000 THEN 2 ELSE 1 END AS status,
+           CASE WHEN c.seq IS NOT NULL THEN 0
+                WHEN (SELECT max(ts) FROM hits) > run_end_ts + 900000 THEN 2 ELSE 1 END AS status,
            coalesce(c.ts, run_end_ts + 900000) AS trigger_ts
     FROM episodes e
     JOIN runs r ON r.vin = e.vin AND e.start_ts BETWEEN run_start_ts AND run_end_ts
@@ -79,15 +87,20 @@ arrival_episodes AS (
 -- The live tracker: arrival order, closes by any alarm, and timeouts on the receiver's clock. A hit
 -- is its episode's last if a record ends the episode before or with the alarm's next hit.
 arrivals AS (
-    SELECT *, coalesce(received_ts - lag(received_ts) OVER (PARTITION BY vin ORDER BY seq) > 900000, false) AS after_silence
+    SELECT *,
+           coalesce(received_ts - lag(received_ts) OVER (PARTITION BY vin ORDER BY seq) > 900000, false)
+           AS after_silence
     FROM alarm_rows
 ),
 judged_hits AS (
     SELECT h.*, CASE WHEN NOT a.after_silence THEN a.seq END AS trigger_seq,
            CASE WHEN a.after_silence THEN 2 WHEN a.seq IS NOT NULL THEN 0
-                WHEN h.next_seq IS NULL AND (SELECT max(received_ts) FROM all_rows) > l.received_ts + 900000 THEN 2 END AS status
+                WHEN h.next_seq IS NULL AND (SELECT max(received_ts) FROM all_rows) > l.received_ts + 900000
+                    THEN 2 END AS status
     FROM (SELECT *, lead(seq) OVER (PARTITION BY vin, event_name ORDER BY seq) AS next_seq FROM hits) h
-    JOIN (SELECT vin, max(seq) AS seq, arg_max(received_ts, seq) AS received_ts FROM arrivals GROUP BY vin) l USING (vin)
+    JOIN (
+        SELECT vin, max(seq) AS seq, arg_max(received_ts, seq) AS received_ts FROM arrivals GROUP BY vin
+    ) l USING (vin)
     LEFT JOIN arrivals a ON a.vin = h.vin AND a.seq > h.seq AND a.seq <= coalesce(h.next_seq, l.seq)
                         AND (a.after_silence OR a.ts > h.ts + 15000)
     QUALIFY row_number() OVER (PARTITION BY h.seq, h.event_name ORDER BY a.seq) = 1
@@ -135,7 +148,8 @@ line_telemetry AS (
            flags[1] AS alm_common_temp_diff, flags[2] AS alm_common_temp_high, flags[3] AS alm_common_esd_high,
            flags[4] AS alm_common_esd_low, flags[5] AS alm_common_soc_low, flags[6] AS alm_common_sc_high,
            flags[7] AS alm_common_sc_low, flags[8] AS alm_common_soc_high, flags[9] AS alm_common_soc_hop,
-           flags[10] AS alm_common_esd_unmatch, flags[11] AS alm_common_sc_consistency, flags[12] AS alm_common_insulation,
+           flags[10] AS alm_common_esd_unmatch, flags[11] AS alm_common_sc_consistency,
+           flags[12] AS alm_common_insulation,
            flags[13] AS alm_common_dcdc_temp, flags[14] AS alm_common_brk, flags[15] AS alm_common_dcdc_st,
            flags[16] AS alm_common_dmc_temp, flags[17] AS alm_common_hvil_st, flags[18] AS alm_common_dm_temp,
            flags[19] AS alm_common_esd_charge_over,
@@ -146,14 +160,17 @@ line_telemetry AS (
 -- The diagnostic export.
 timed_readings AS (
     SELECT *, CASE WHEN form IS NOT NULL AND sampled_at[12:13] < '24' THEN
-        epoch_ms(try_strptime(sampled_at[1:10] || ' ' || coalesce(nullif(sampled_at[12:19], ''), '00:00:00'), '%Y-%m-%d %H:%M:%S'))
+        epoch_ms(try_strptime(
+            sampled_at[1:10] || ' ' || coalesce(nullif(sampled_at[12:19], ''), '00:00:00'), '%Y-%m-%d %H:%M:%S'))
         + rpad(regexp_extract(sampled_at[20:], '^[. ](\d{1,3})', 1), 3, '0')::INT
         - CASE WHEN regexp_matches(sampled_at, '[+-]\d\d:\d\d$')
-               THEN (sampled_at[-6] || '1')::INT * (sampled_at[-5:-4]::INT * 60 + sampled_at[-2:]::INT) * 60000 ELSE 0 END
+               THEN (sampled_at[-6] || '1')::INT * (sampled_at[-5:-4]::INT * 60 + sampled_at[-2:]::INT) * 60000
+                   ELSE 0 END
         END AS ts
     FROM (
         SELECT *, CASE
-            WHEN regexp_full_match(sampled_at, '\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)?)?') THEN 'iso'
+            WHEN regexp_full_match(sampled_at, '\d{4}-\d\d-\d\d(T\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)?)?')
+                THEN 'iso'
             WHEN regexp_full_match(sampled_at, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') THEN 'seconds'
             WHEN regexp_full_match(sampled_at, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d \d{3}') THEN 'millis' END AS form
         FROM obd_readings

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,7 +45,7 @@ class Replay:
     Args:
         min_batches: The number of batches to aim for. Few suffice, since each is a distributed job.
         batch_rows: About the most rows in a batch, for a job that holds a whole batch in its state.
-        cut_after: The rows of the table with which a batch may end; by default any.
+        cut_after: Selects the rows with which a batch may end; by default any.
     """
 
     def __init__(
@@ -54,16 +54,19 @@ class Replay:
         order_by: str,
         min_batches: int = 3,
         batch_rows: int | None = None,
-        cut_after: DataFrame | None = None,
+        cut_after: Column | None = None,
     ) -> None:
         self._spark = table.sparkSession
         self._schema = table.schema
         self._folder = Folder(self._spark, new_folder(self._spark, "replay"))
         Folder(self._spark, self._folder / "inbox").create()
 
-        n_rows = table.count()
-        n_batches = max(min_batches, math.ceil(n_rows / batch_rows) if batch_rows else 0)
-        cuts = _cuts(table if cut_after is None else cut_after, order_by, n_batches)
+        cut_values = F.col(order_by) if cut_after is None else F.when(cut_after, F.col(order_by))
+        n_batches = min_batches
+        n_rows, cuts = _count_and_cut(table, cut_values, n_batches)
+        if batch_rows and n_rows > n_batches * batch_rows:
+            n_batches = math.ceil(n_rows / batch_rows)
+            _, cuts = _count_and_cut(table, cut_values, n_batches)
         batches = spread(table, order_by).withColumn("batch", F.expr(_rank_among(order_by, cuts)))
         rows_per_file = max(_MIN_ROWS_PER_FILE, n_rows // (n_batches * self._spark.sparkContext.defaultParallelism))
         batches.write.partitionBy("batch").option("maxRecordsPerFile", rows_per_file).parquet(self._folder / "staged")
@@ -106,11 +109,11 @@ class Replay:
         return step_back
 
 
-def _cuts(rows: DataFrame, column: str, n_batches: int) -> list[int]:
-    """The values of `column` that divide the rows into about equal batches."""
+def _count_and_cut(table: DataFrame, values: Column, n_batches: int) -> tuple[int, list[int]]:
+    """The number of rows, and the values that divide them into about equal batches."""
     shares = F.lit(np.linspace(0, 1, n_batches + 1))
-    (quantiles,) = rows.agg(F.percentile_approx(column, shares, 20 * n_batches)).first()
-    return sorted(set((quantiles or [])[1:-1]))
+    n_rows, quantiles = table.agg(F.count("*"), F.percentile_approx(values, shares, 20 * n_batches)).first()
+    return n_rows, sorted(set((quantiles or [])[1:-1]))
 
 
 def _rank_among(column: str, cuts: list[int], offset: int = 0) -> str:

@@ -10,6 +10,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fleet_alarms.functions.alarms import flag_mask
+from fleet_alarms.functions.validity import is_plausible_time
 from fleet_alarms.model import DEFAULT_RULES, TrackingRules
 from fleet_alarms.operators.decode import decode_alarm_lines
 from fleet_alarms.operators.records import extract_alarms
@@ -159,8 +161,8 @@ def resumable_tracking(spark: SparkSession, data_dir: str, rules: TrackingRules
 
     Batches end with an alarm record, so the stop falls into the middle of its episodes.
     """
-    telemetry = read_telemetry(spark, data_dir)
-    with Replay(telemetry, "seq", cut_after=extract_alarms(telemetry)) as replay:
+    is_alarm_record = F.col("vin").isNotNull() & is_plausible_time() & (flag_mask() != 0)
+    with Replay(read_telemetry(spark, data_dir), "seq", cut_after=is_alarm_record) as replay:
         config = LiveConfig.for_replay(spark, rules=rules, clock_slack_ms=replay.largest_step_back("received_ts"))
         for n_batches in (replay.n_waiting // 2, None):
             job = LiveJob(spark, config, decode=lambda typed: typed)
