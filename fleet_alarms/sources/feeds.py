@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleet_alarms.sources.stored import BatchLog
-from fleet_alarms.sources.tables import SCHEMAS
+from fleet_alarms.sources.tables import SCHEMAS, small_table
 
 # A line's `seq` is the number of its landing followed by this many bits for its place in it.
 _PLACE_BITS = 32
+# The most text files in a micro-batch, which bounds the list of its splits.
+_MAX_FILES = 1_000
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,7 @@ class Feed:
     """A streaming source by its Spark format and options.
 
     The formats are `socket` with `host` and `port`, `text` with the `path` of a folder into which
-    files arrive one after the other, and `parquet` with the `path` of lines that are already landed.
+    finished files are moved, and `parquet` with the `path` of lines that are already landed.
     """
 
     format: str
@@ -47,12 +49,19 @@ class Feed:
         """Whether the lines come with `seq` and `received_ts`."""
         return self.format == "parquet"
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The stream of landed lines, or of bare ones as `value`, in the order of partitions and rows."""
+    def read(self, spark: SparkSession, max_files: int = _MAX_FILES) -> DataFrame:
+        """The stream of landed lines, or of bare ones as `raw_line` with the `split` that they were read from.
+
+        Splits sort in the order of their arrival, and the lines of each are in theirs.
+        """
         reader = spark.readStream.format(self.format).options(**self.options)
         if self.is_landed:
             return reader.schema(SCHEMAS["telemetry_lines"]).option("recursiveFileLookup", "true").load()
-        return reader.option("numPartitions" if self.format == "socket" else "maxFilesPerTrigger", 1).load()
+        if self.format == "socket":
+            return reader.option("numPartitions", 1).load().selectExpr("value AS raw_line", "0 AS split")
+        split = "(unix_millis(_metadata.file_modification_time), _metadata.file_path, _metadata.file_block_start)"
+        files = reader.option("maxFilesPerTrigger", max_files).load()
+        return files.selectExpr("value AS raw_line", f"{split} AS split")
 
 
 def landed_lines(spark: SparkSession, folder: str) -> BatchLog:
@@ -61,19 +70,41 @@ def landed_lines(spark: SparkSession, folder: str) -> BatchLog:
 
 
 def start_receiver(
-    spark: SparkSession, feed: Feed, landing: BatchLog, checkpoint_dir: str, interval: str = "0 seconds"
+    spark: SparkSession,
+    feed: Feed,
+    landing: BatchLog,
+    checkpoint_dir: str,
+    interval: str = "0 seconds",
+    serial: bool = False,
 ) -> StreamingQuery:
-    """Land the bare lines of a feed, each with a rising `seq` and the wall-clock time."""
+    """Land the bare lines of a feed, each with a rising `seq` and the wall-clock time.
+
+    Args:
+        serial: Land one file at a time, as one file, for a reader that may end a batch after any file.
+    """
     first_id = 0
     if feed.format == "socket":
         # A new connection cannot continue the offsets of the last, so it begins a checkpoint of its own.
         checkpoint_dir, first_id = f"{checkpoint_dir}/{uuid.uuid4().hex}", landing.next_batch_id()
 
     def land(lines: DataFrame, batch_id: int) -> None:
-        landing_id = first_id + batch_id
-        seq = F.monotonically_increasing_id() + (landing_id << _PLACE_BITS)
-        landing.append(lines.coalesce(1).withColumn("seq", seq), landing_id)
+        numbered = _numbered(lines, first_seq=(first_id + batch_id) << _PLACE_BITS)
+        landing.append(numbered.repartition(1) if serial else numbered, first_id + batch_id)
 
-    stamped = feed.read(spark).selectExpr("unix_millis(current_timestamp()) AS received_ts", "value AS raw_line")
-    writer = stamped.writeStream.foreachBatch(land).trigger(processingTime=interval)
+    lines = feed.read(spark, 1 if serial else _MAX_FILES).withColumn("received_ts", F.unix_millis(F.now()))
+    writer = lines.writeStream.foreachBatch(land).trigger(processingTime=interval)
     return writer.option("checkpointLocation", checkpoint_dir).start()
+
+
+def _numbered(lines: DataFrame, first_seq: int) -> DataFrame:
+    """Number the lines of a micro-batch through, split by split, without bringing them together."""
+    lines = lines.withColumn("row_id", F.monotonically_increasing_id())
+    offsets, next_seq = [], first_seq
+    for split, first_row_id, n_lines in sorted(lines.groupBy("split").agg(F.min("row_id"), F.count("*")).collect()):
+        offsets.append((split, next_seq - first_row_id))
+        next_seq += n_lines
+    if (next_seq - first_seq) >> _PLACE_BITS:
+        raise OverflowError(f"a micro-batch of {next_seq - first_seq} lines is too large to number")
+    schema = lines.select("split", F.col("row_id").alias("offset")).schema
+    with_offsets = lines.join(F.broadcast(small_table(lines.sparkSession, offsets, schema)), "split")
+    return with_offsets.withColumn("seq", F.col("row_id") + F.col("offset"))

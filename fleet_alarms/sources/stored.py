@@ -70,7 +70,7 @@ class BatchLog:
         """The rows of one batch."""
         return self._spark.read.schema(self._schema).parquet(self._folder / f"batch_id={batch_id}")
 
-    def read_stream(self, **options: str) -> DataFrame:
+    def read_stream(self, **options: int) -> DataFrame:
         """The rows of all batches, and of each further one as it is appended, with options of Spark's file source."""
         self._folder.create()
         reader = self._spark.readStream.schema(self._schema).options(recursiveFileLookup="true", **options)

@@ -47,7 +47,7 @@ def stop_gracefully(query: StreamingQuery) -> None:
     """Stop a query once it has processed what had reached it.
 
     That is when it runs out of input or, if it never does, when it has finished a batch that began
-    after this call.
+    after this call. If the query has failed instead, its error is raised.
     """
     asked_at = datetime.now(UTC)
 
@@ -65,6 +65,8 @@ def stop_gracefully(query: StreamingQuery) -> None:
                 time.sleep(_SHORT_POLL_SECONDS)
         finally:
             query.stop()
+    if failure := query.exception():
+        raise failure
 
 
 @contextmanager

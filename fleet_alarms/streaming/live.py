@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import threading
 import tomllib
+from contextlib import ExitStack
 from dataclasses import dataclass
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleet_alarms.functions.alarms import flag_mask
@@ -27,7 +29,7 @@ from fleet_alarms.streaming.trackers import ReceiverClockTracker, Tracker, WallC
 
 # The wall-clock tracker gives each vehicle to one task, so it takes a backlog in batches of bounded size.
 _WALL_CLOCK_BATCH_LINES = 1_000_000
-_WALL_CLOCK_BATCH_SIZE = "16m"
+_WALL_CLOCK_BATCH_BYTES = 16 * 2**20
 
 _WATCH_SECONDS = 0.5
 
@@ -118,18 +120,17 @@ class LiveJob:
         return query
 
     def stop(self) -> None:
-        """Stop receiving, track what has been received, and then stop tracking."""
-        while self.queries:
-            stop_gracefully(self.queries.pop(0))
+        """Stop receiving, track what has been received, and then stop tracking. A query's failure is raised."""
+        with ExitStack() as stopping:
+            while self.queries:
+                stopping.callback(stop_gracefully, self.queries.pop())
 
     def run_until(self, stop_requested: threading.Event) -> None:
-        """Run on the configured feed until asked to stop. The failure of a query is raised."""
+        """Run on the configured feed until asked to stop, or until a query fails."""
         try:
             self.start()
-            while not stop_requested.wait(_WATCH_SECONDS):
-                for query in self.queries:
-                    if failure := query.exception():
-                        raise failure
+            while all(query.isActive for query in self.queries) and not stop_requested.is_set():
+                stop_requested.wait(_WATCH_SECONDS)
         finally:
             self.stop()
 
@@ -139,11 +140,10 @@ class LiveJob:
         if feed.is_landed:
             return feed.read(self._spark)
         landing = landed_lines(self._spark, f"{self._config.output_dir}/lines")
-        checkpoint_dir = f"{self._config.checkpoint_dir}/receiver"
-        self.queries.append(start_receiver(self._spark, feed, landing, checkpoint_dir, self._config.batch_interval))
-        if self._config.idle_clock == "wall":
-            return landing.read_stream(maxBytesPerTrigger=_WALL_CLOCK_BATCH_SIZE)
-        return landing.read_stream()
+        checkpoint_dir, interval = f"{self._config.checkpoint_dir}/receiver", self._config.batch_interval
+        serial = self._config.idle_clock == "wall"
+        self.queries.append(start_receiver(self._spark, feed, landing, checkpoint_dir, interval, serial))
+        return landing.read_stream(maxBytesPerTrigger=_WALL_CLOCK_BATCH_BYTES) if serial else landing.read_stream()
 
 
 def live_alarm_tracking(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:

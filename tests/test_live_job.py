@@ -1,6 +1,7 @@
 """The live job from its settings to its tables, on a folder of text files."""
 
 import json
+import os
 import threading
 import time
 from collections.abc import Callable
@@ -12,9 +13,10 @@ from pyspark.errors import StreamingQueryException
 
 from fleet_alarms.__main__ import main
 from fleet_alarms.model import CLOSED, OPEN, TIMED_OUT, TrackingRules
-from fleet_alarms.sources.feeds import Feed
+from fleet_alarms.sources.feeds import Feed, landed_lines, start_receiver
+from fleet_alarms.streaming.control import session_settings, stop_gracefully
 from fleet_alarms.streaming.live import LiveConfig, LiveJob
-from tests.builders import T0, A, B
+from tests.builders import T0, A, B, lines
 from tests.compare import rows_of
 
 
@@ -41,10 +43,10 @@ def line(at: int, alarm: str) -> str:
     return str({"vin": "V1", "ts": T0 + at, alarm: 1})
 
 
-def deliver(config: LiveConfig, *lines: str) -> None:
+def deliver(config: LiveConfig, *raw_lines: str) -> None:
     folder = Path(config.feed.options["path"])
     draft = folder / ".draft"
-    draft.write_text("\n".join(lines))
+    draft.write_text("\n".join(raw_lines))
     draft.rename(folder / f"{time.time_ns()}.txt")
 
 
@@ -59,10 +61,10 @@ def wait_until(condition: Callable[[], bool]) -> None:
 def test_a_job_drains_when_stopped_and_the_next_continues_its_episodes(spark, config, idle_clock):
     # The damaged lines are made up for the test.
     sittings = [[line(0, A), "KEEPALIVE", "{'vin':", "", line(1_000, A)], [line(2_000, A), line(3_001, B)]]
-    for lines in sittings:
+    for raw_lines in sittings:
         job = LiveJob(spark, replace(config, idle_clock=idle_clock))
         job.start()
-        deliver(config, *lines)
+        deliver(config, *raw_lines)
         job.stop()
 
     assert not spark.streams.active
@@ -110,7 +112,44 @@ def test_settings_have_defaults_and_are_checked(config):
 def test_a_socket_feed_is_planned_without_connecting(spark):
     stream = Feed.socket("feed.example", 9000).read(spark)
     assert stream.isStreaming
-    assert stream.columns == ["value"]
+    assert "raw_line" in stream.columns
+
+
+def receive_all(spark, feed: Feed, tmp_path) -> list[str]:
+    landing = landed_lines(spark, str(tmp_path / "lines"))
+    stop_gracefully(start_receiver(spark, feed, landing, str(tmp_path / "checkpoint")))
+    return [raw_line for _, raw_line in rows_of(landing.read(), "seq", "raw_line")]
+
+
+def test_files_that_are_read_in_parallel_land_in_their_order_of_arrival(spark, config, tmp_path):
+    for age, name in enumerate("cab"):
+        file = tmp_path / "feed" / name
+        file.write_text("".join(f"{1000 * age + no}\n" for no in range(1000)))
+        os.utime(file, (1_000_000 + age, 1_000_000 + age))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}):
+        assert receive_all(spark, config.feed, tmp_path) == [str(no) for no in range(3000)]
+
+
+def test_a_new_connection_lands_its_lines_after_those_of_the_last(spark, tmp_path):
+    class Connection(Feed):
+        """A socket feed whose lines come from a folder, so that no port is needed."""
+
+        def read(self, spark, max_files):
+            return Feed("text", self.options).read(spark, max_files)
+
+    for name in ("first", "second"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "lines").write_text(name)
+        landed = receive_all(spark, Connection("socket", {"path": str(tmp_path / name)}), tmp_path)
+    assert landed == ["first", "second"]
+
+
+def test_lines_that_are_already_landed_need_no_receiver(spark, config, tmp_path):
+    lines(spark, line(0, A)).write.parquet(str(tmp_path / "landed"))
+    job = LiveJob(spark, replace(config, feed=Feed("parquet", {"path": str(tmp_path / "landed")})))
+    assert job.queries == [job.start()]
+    job.stop()
+    assert rows_of(job.sink.updates(), "event_name", "status") == [(A, OPEN)]
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, small_sample_dir, tmp_path, capsys):
