@@ -11,10 +11,11 @@ from tests.builders import write_tables
 from tests.compare import assert_matches_sql
 
 STATED_JOBS = [name for name in jobs.__all__ if plain_sql(getattr(jobs, name))]
+MAIN_JOBS = ("decode_telemetry", "coerce_columns", "alarm_episodes", "update_bundles", "live_alarm_tracking")
 
 CASES = [
     *((name, "rough_dir") for name in STATED_JOBS),
-    *((name, "small_sample_dir") for name in STATED_JOBS),
+    *(pytest.param(name, "sample_dir", marks=() if name in MAIN_JOBS else pytest.mark.slow) for name in STATED_JOBS),
     *((name, "empty_dir") for name in jobs.__all__),
 ]
 
@@ -36,7 +37,7 @@ def outcomes(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
             assert_matches_sql(job(spark, data_dir), plain_sql(job), data_dir)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["tables"]): pool.submit(check, **case, data_dir=request.getfixturevalue(case["tables"]))
         for case in selected
