@@ -59,6 +59,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a Parquet table in the shared folder, for the steps of a loop of joins.
+
+    A checkpoint inherits the size estimate of its plan, which every join squares; a table has its true size.
+    """
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def discarding_intermediates() -> Iterator[None]:
     """Remove, when the block ends, the files that `materialize` wrote within it.
