@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleet_alarms.functions.render import double_as_decimal
 
-DECIMAL_NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+DECIMAL_NUMBER = r"[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?"
 
 _INTEGER = r"[+-]?\d+"
 _DOUBLE = rf"\s*({DECIMAL_NUMBER}[dDfF]?|[+-]?(NaN|Infinity))\s*"

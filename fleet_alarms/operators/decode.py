@@ -4,36 +4,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleet_alarms.functions.evaluation import computed_once
-from fleet_alarms.functions.parse import DECIMAL_NUMBER, matches
+from fleet_alarms.functions.json_text import finite_number, flag_value, parse_line, the_object, vin_text, whole_number
 from fleet_alarms.model import ALARMS
 
 KNOWN_FIELDS = ("vin", "ts", "veh_odo", *ALARMS)
 
-_JSON_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
-
 # A flag that reads as 1 has that digit, or the t of `true`, between its name and the next comma.
 _MAY_FIRE = r"""alm_common_\w*+['"][^,1t]*+[1t]"""
 
 
 def with_json_object(lines: DataFrame, object_type: str) -> DataFrame:
-    """Add `object`: the `raw_line` read as a struct or map type, or null unless it is exactly one object.
-
-    `from_json` stops after the first value, and would take two spliced lines for the first of
-    them. So the line goes into a list, ahead of a marker that it cannot itself contain. It is one
-    object only if the list parses and the marker comes second.
-    """
-    marker = F.xxhash64("raw_line").cast("string")
-    wrapped = F.concat(F.lit('{"line_and_marker":['), "raw_line", F.lit(',{"vin":"'), marker, F.lit('"}]}'))
-    parsed = F.from_json(wrapped, f"line_and_marker ARRAY<{object_type}>, error STRING", _JSON_OPTIONS)
-    values = F.col("parsed.line_and_marker")
-    is_one_object = F.col("parsed.error").isNull() & (F.get(values, 1)["vin"] == marker)
+    """Add `object`: the `raw_line` read as a struct or map type, or null unless it is exactly one object."""
+    line = F.col("raw_line")
     return (
-        lines.withColumn("parsed", computed_once(parsed))
-        .withColumn("object", computed_once(F.when(is_one_object, F.get(values, 0))))
+        lines.withColumn("parsed", computed_once(parse_line(line, object_type)))
+        .withColumn("object", computed_once(the_object(F.col("parsed"), line)))
         .drop("parsed")
     )
 
 
+def last_field(name: str) -> Column:
+    """The text of the last field of this exact name in an `object` that was read as a map."""
+    return F.try_element_at(F.filter(F.map_entries("object"), lambda field: field.key == name), F.lit(-1)).value
+
+
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Add the typed `KNOWN_FIELDS` of each `raw_line`, and `corrupt_record` for a line that is no object.
 
@@ -42,11 +36,11 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     """
     as_text = "STRUCT<{}>".format(", ".join(f"{name}: STRING" for name in KNOWN_FIELDS))
     # One loop over the flags, where 19 copies of the rule would outgrow the methods that the JVM compiles.
-    flags = F.transform(F.expr("array({})".format(", ".join(f"object.{name}" for name in ALARMS))), _flag)
+    flags = F.transform(F.expr("array({})".format(", ".join(f"object.{name}" for name in ALARMS))), flag_value)
     typed = F.struct(
-        "object.vin",
-        _whole_number(F.col("object.ts")).alias("ts"),
-        _finite_number(F.col("object.veh_odo")).alias("veh_odo"),
+        vin_text(F.col("object.vin"), F.col("raw_line")).alias("vin"),
+        whole_number(F.col("object.ts")).alias("ts"),
+        finite_number(F.col("object.veh_odo")).alias("veh_odo"),
         flags.alias("flags"),
         F.col("object").isNull().alias("is_corrupt"),
     )
@@ -74,17 +68,28 @@ def decode_alarm_lines(lines: DataFrame) -> DataFrame:
     return decode_lines(lines.where(line.rlike(_MAY_FIRE) | line.contains("\\")))
 
 
-def _finite_number(text: Column) -> Column:
-    value = text.try_cast("double")
-    return F.when(matches(text, DECIMAL_NUMBER) & (F.abs(value) < float("inf")), value)
-
-
-def _whole_number(text: Column) -> Column:
-    """Plain digits skip the detour through a double, which could not hold all 64 bits."""
-    digits = F.substring_index(text, ".", 1).try_cast("bigint")
-    return F.when(matches(text, r"[+-]?\d+(\.\d*)?"), digits).otherwise(_finite_number(text).try_cast("bigint"))
+def decode_any_alarms(lines: DataFrame, prefix: str = "alm_") -> DataFrame:
+    """Add `vin`, `ts` and `veh_odo`, and as `alarms` a map of every field with this prefix that reads as 1."""
+    names = F.map_keys("object")
 
+    def is_hit(field: Column, place: Column) -> Column:
+        is_last = ~F.array_contains(F.slice(names, place + 2, F.size(names)), field.key)
+        return field.key.startswith(prefix) & flag_value(field.value).eqNullSafe(1) & is_last
 
-def _flag(text: Column) -> Column:
-    number = F.when(text.isNotNull(), _finite_number(text).try_cast("int"))
-    return F.when(text.isin("0", "false", "0.0"), 0).when(text.isin("1", "true"), 1).otherwise(number)
+    typed = F.struct(
+        last_field("vin").alias("vin"),
+        F.transform(F.array(last_field("ts")), whole_number)[0].alias("ts"),
+        F.transform(F.array(last_field("veh_odo")), finite_number)[0].alias("veh_odo"),
+        F.filter(F.map_entries("object"), is_hit).key.alias("hits"),
+    )
+    return (
+        with_json_object(lines, "MAP<STRING, STRING>")
+        .withColumn("typed", computed_once(typed))
+        .select(
+            *lines.columns,
+            vin_text(F.col("typed.vin"), F.col("raw_line")).alias("vin"),
+            "typed.ts",
+            "typed.veh_odo",
+            F.map_from_arrays("typed.hits", F.array_repeat(F.lit(1), F.size("typed.hits"))).alias("alarms"),
+        )
+    )

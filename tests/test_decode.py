@@ -24,17 +24,32 @@ NOT_ONE_OBJECT = [
     '{"vin":"a\\q,"ts":1}',
     '{"vin":"a","ts":NaN}',
     '{vin:"a"}',
+    '{"vin":1,2:3}',
+    '{"vin":01}',
 ]
 
 # A field's JSON text, and the value it decodes to.
 SPELLINGS = {
-    "vin": {'" a "': " a ", "''": "", "'it\\'s \"x\"'": 'it\'s "x"', '"\\u0051EV"': "QEV", "12": "12", "null": None},
+    "vin": {
+        '" a "': " a ",
+        "''": "",
+        "'it\\'s \"x\"'": 'it\'s "x"',
+        '"\\u0051EV"': "QEV",
+        '"a:1e3,"': "a:1e3,",
+        "null": None,
+        **{text: text for text in ("12", "1.50", "1e3", "-0", "true", '{"vin":7}')},
+    },
     "ts": {
         "12": 12,
         '"12"': 12,
         "-12.9": -12,
         "1741564800000.9": 1741564800000,
+        "1741564800000.9999": 1741564800000,
+        "1.7415648000009999e12": 1741564800000,
         "1e3": 1000,
+        "-0.0120E+4": -120,
+        "0e99999999999": 0,
+        "5e-99999999999": 0,
         "9223372036854775807": 2**63 - 1,
         "9223372036854775808": None,
         "1e19": None,
@@ -42,7 +57,10 @@ SPELLINGS = {
         '"no fix"': None,
         "[1]": None,
     },
-    "veh_odo": {"3": 3.0, '"-2.5"': -2.5, "4.2e8": 4.2e8, '""': None, '"NaN"': None, "1e999": None, "{}": None},
+    "veh_odo": {
+        **{"3": 3.0, '"-2.5"': -2.5, "4.2e8": 4.2e8, "0." + "5" * 1200: 5 / 9},
+        **dict.fromkeys(['""', '"NaN"', "1e999", "{}", "9" * 1200]),
+    },
     A: {
         "1": 1,
         '"1"': 1,
@@ -52,6 +70,8 @@ SPELLINGS = {
         '"\\u0031"': 1,
         "false": 0,
         "-0.9": 0,
+        "0.99999999999999999": 0,
+        '"1.99999999999999999"': 1,
         "255": 255,
         "2147483647": 2**31 - 1,
         "2147483648": None,
@@ -84,3 +104,8 @@ def test_skipping_alarm_free_lines_loses_no_alarm(spark):
     raw = lines(spark, *(f'{{"vin":"a","ts":{T0},{name}:{text}}}' for name in names for text in SPELLINGS[A]))
     assert rows_of(extract_alarms(decode_alarm_lines(raw)), "seq") == rows_of(extract_alarms(decode_lines(raw)), "seq")
     assert decode_alarm_lines(lines(spark, f'{{"{A}":0,"ts":{T0},"{B}":false}}')).isEmpty()
+
+
+def test_an_unknown_field_may_have_a_name_of_any_length(spark):
+    raw = [f'{{"vin":"{"v" * 60_000}","{"n" * length}" :1,"ts":2}}' for length in (50_000, 50_001, 60_000)]
+    assert rows_of(decode_lines(lines(spark, *raw)), "vin", "ts", "corrupt_record") == [("v" * 60_000, 2, None)] * 3
