@@ -1,17 +1,18 @@
 """Follow links over any number of steps: connected components and roots of trees.
 
 The graphs here are long and thin, since their links join neighbours in time. Passing messages
-one link per job would take thousands of jobs. Instead each task resolves all links within its own
-stretch of time, and only what crosses between tasks goes into further, much smaller jobs.
+one link per job would take thousands of jobs. Instead tasks resolve all links within a bounded
+stretch of time, a few stretches at a time, and only what crosses goes into further, much smaller jobs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleet_alarms.operators.chunks import whole_groups
 from fleet_alarms.operators.shipping import shipped
 from fleet_alarms.sources.workspace import materialize
 
@@ -32,11 +33,11 @@ def grid_components(edges: DataFrame, tile_bits: int = 9) -> DataFrame:
     Returns:
         Each `node` that has an edge, and the smallest id in its component as `component`.
     """
-    tiled = edges.repartition("grid", F.shiftright("x", tile_bits), F.shiftright("y", tile_bits))
-    local = materialize(tiled.mapInPandas(shipped(_label_locally), _LABEL_SCHEMA))
+    tile = F.xxhash64("grid", F.shiftright("x", tile_bits), F.shiftright("y", tile_bits))
+    local = _resolve_by_tile(edges, tile, _label_locally, _LABEL_SCHEMA)
     labels = local.groupBy("node").agg(F.min("label").alias("component"), F.max("label").alias("largest"))
 
-    # A node that got different labels in different tasks joins these labels: a far smaller graph.
+    # A node that got different labels in different tiles joins these labels: a far smaller graph.
     disputes = materialize(
         local.join(labels.where(F.col("largest") > F.col("component")), "node")
         .where(F.col("label") > F.col("component"))
@@ -49,20 +50,32 @@ def grid_components(edges: DataFrame, tile_bits: int = 9) -> DataFrame:
     return labels.join(merges, "component", "left").selectExpr("node", "coalesce(merged, component) AS component")
 
 
-def _label_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Give each node of a task's edges the smallest id that it can reach through them."""
-    if not (parts := list(batches)):
-        return
-    edges = pd.concat(parts, ignore_index=True)
+def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within a task: given the smallest position that each position reaches, add some links to that."""
+    while (apart := labels[left] != labels[right]).any():
+        left, right = labels[left[apart]], labels[right[apart]]
+        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
+        while (labels != labels[labels]).any():
+            labels = labels[labels]
+    return labels
+
+
+def _resolve_by_tile(rows: DataFrame, tile: Column, resolve: Callable, schema: str) -> DataFrame:
+    """Apply a function to chunks of whole tiles, so that a worker's memory does not grow with its partition."""
+
+    def in_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (resolve(chunk.drop(columns="tile")) for chunk in whole_groups(batches, ["tile"]))
+
+    tiled = rows.withColumn("tile", tile).repartition("tile").sortWithinPartitions("tile")
+    return materialize(tiled.mapInPandas(shipped(in_chunks), schema))
+
+
+def _label_locally(edges: pd.DataFrame) -> pd.DataFrame:
+    """Give each node of some edges the smallest id that it can reach through them."""
     ends = np.concatenate([edges.node, edges.neighbour])
     nodes, first_end, end_index = np.unique(ends, return_index=True, return_inverse=True)
-    left, right = np.split(end_index, 2)
-    label = np.arange(len(nodes))
-    while (label[left] != label[right]).any():
-        np.minimum.at(label, np.maximum(label[left], label[right]), np.minimum(label[left], label[right]))
-        while (label != label[label]).any():
-            label = label[label]
-    yield edges.loc[first_end % len(edges), ["grid", "x", "y"]].assign(node=nodes, label=nodes[label])
+    label = merge_labels(np.arange(len(nodes)), *np.split(end_index, 2))
+    return edges.loc[first_end % len(edges), ["grid", "x", "y"]].assign(node=nodes, label=nodes[label])
 
 
 def tree_roots(nodes: DataFrame, stretch: Column) -> DataFrame:
@@ -77,7 +90,7 @@ def tree_roots(nodes: DataFrame, stretch: Column) -> DataFrame:
         The nodes with their `root` and their `depth`, the number of links up to it.
     """
     schema = "vin string, node long, parent long, root long, depth long, settled boolean"
-    local = materialize(nodes.repartition("vin", stretch).mapInPandas(shipped(_climb_locally), schema))
+    local = _resolve_by_tile(nodes, F.xxhash64("vin", stretch), _climb_locally, schema)
     exits = local.where(~F.col("settled")).select("vin", F.col("root").alias("node")).distinct()
     relays = materialize(local.join(exits, ["vin", "node"], "left_semi"))
     while not relays.where(~F.col("settled")).isEmpty():
@@ -94,18 +107,15 @@ def _climb(nodes: DataFrame, relays: DataFrame) -> DataFrame:
     )
 
 
-def _climb_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Take each node of a task to its root, which settles it, or to its first ancestor in another task."""
-    if not (parts := list(batches)):
-        return
-    nodes = pd.concat(parts, ignore_index=True)
+def _climb_locally(nodes: pd.DataFrame) -> pd.DataFrame:
+    """Take each of some nodes to its root, which settles it, or to its first ancestor that is not among them."""
     own = np.arange(len(nodes))
     above = pd.MultiIndex.from_arrays([nodes.vin, nodes.node]).get_indexer(
         pd.MultiIndex.from_arrays([nodes.vin, nodes.parent])
     )
-    leaves_task = above < 0
-    top = np.where(leaves_task, own, above)
+    leads_out = above < 0
+    top = np.where(leads_out, own, above)
     depth = (top != own).astype(np.int64)
     while (top != top[top]).any():
         depth, top = depth + depth[top], top[top]
-    yield nodes.assign(root=nodes.parent.to_numpy()[top], depth=depth + leaves_task[top], settled=~leaves_task[top])
+    return nodes.assign(root=nodes.parent.to_numpy()[top], depth=depth + leads_out[top], settled=~leads_out[top])

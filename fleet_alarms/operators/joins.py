@@ -13,11 +13,19 @@ from fleet_alarms.sources.workspace import shuffle_partitions
 
 
 def look_up(rows: DataFrame, entries: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner") -> DataFrame:
-    """Join to `rows` a table with at most one entry per key.
+    """Join to `rows`, as an inner or a left join, a table with at most a few entries per key.
 
-    The rows are salted by a column that varies within a key, and each entry is copied only to the
-    salts that its key really has. The rows are read twice, so pass stored or materialized ones.
+    A sketch of bounded size finds the *hot* keys, each of which would fill a partition alone. Their rows are
+    dealt over all partitions by a column that varies within a key, and their entries are copied to each.
+    The rows are read twice, so pass stored or materialized ones.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), F.lit(shuffle_partitions(rows.sparkSession))))
-    copies = salted.select(*keys, "salt").distinct().join(entries, list(keys))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    partitions = shuffle_partitions(rows.sparkSession)
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+    sketch = F.call_function("approx_top_k", key, F.lit(partitions), F.lit(16 * partitions))
+    n_rows, commonest = rows.agg(F.count("*"), sketch).first()
+    hot = [item for item, count in commonest if count * partitions > n_rows]
+    if not hot:
+        return rows.join(entries, list(keys), how)
+    salt = F.when(key.isin(hot), F.pmod(F.hash(salt_by), F.lit(4 * partitions))).otherwise(0)
+    salts = F.explode(F.sequence(F.lit(0), F.when(key.isin(hot), 4 * partitions - 1).otherwise(0)))
+    return rows.withColumn("salt", salt).join(entries.withColumn("salt", salts), [*keys, "salt"], how).drop("salt")

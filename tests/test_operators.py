@@ -6,11 +6,14 @@ from itertools import groupby
 from random import Random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from fleet_alarms.operators.chains import as_spans, chain, to_cells
+from fleet_alarms.operators.chunks import whole_groups
 from fleet_alarms.operators.graphs import grid_components, tree_roots
+from fleet_alarms.operators.joins import look_up
 from fleet_alarms.operators.merges import BIT_OR, MAX, MIN, SUM
 from fleet_alarms.operators.quantiles import exact_quantiles
 from fleet_alarms.operators.ranges import aggregate_range
@@ -145,3 +148,18 @@ def test_nearest_neighbours_keep_their_tolerance_at_every_place(spark, tolerance
     assert [-negated for _, negated, _ in found] == pytest.approx([truth[a, b] for a, _, b in found])
     shortfall = np.array([negated for _, negated, _ in found]).reshape(-1, 4) - np.sort(-truth)[:, :4]
     assert shortfall.max() <= tolerance + 1e-9
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_look_up_spreads_a_hot_key_and_keeps_every_match(spark, how):
+    rows = spark.range(24_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    entries = spark.range(0, 24_000, 3).selectExpr("int(id) AS key", "-id AS value").hint("merge")
+    joined = look_up(rows, entries, ["key"], salt_by="id", how=how)
+    assert rows_of(joined) == rows_of(rows.join(entries, "key", how))
+    sizes = sorted(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect())
+    assert sizes[-1] < 2.5 * sizes[len(sizes) // 2]
+
+
+def test_chunks_hold_whole_groups_and_no_more_than_they_must():
+    batches = [pd.DataFrame({"key": list(keys)}) for keys in ("aab", "bbb", "", "bcd", "ee", "ff")]
+    assert ["".join(chunk.key) for chunk in whole_groups(batches, ["key"])] == ["aa", "bbbbbc", "d", "ee", "ff"]
