@@ -51,9 +51,16 @@ def flag_mask(columns: Collection[str] = ALARMS, value: int | None = 1) -> Colum
 
 
 def mask_of_map(alarms: str) -> Column:
-    """The mask of the names that a map from name to value sets to 1."""
+    """The mask of the names that a map from name to value sets to 1. A name that has no bit fails the job."""
     bits = [f"if({alarms}['{name}'] = 1, {1 << no}, 0)" for no, name in enumerate(ALARMS)]
-    return F.expr(" | ".join(bits))
+    unknown = F.get(F.array_except(active_names(alarms), all_alarms()), 0)
+    refusal = F.format_string("unknown alarm %s; only the live tracker follows alarms of any name", unknown)
+    return F.when(unknown.isNull(), F.expr(" | ".join(bits))).otherwise(F.raise_error(refusal))
+
+
+def active_names(alarms: str) -> Column:
+    """The names that a map from name to value sets to 1."""
+    return F.map_keys(F.map_filter(alarms, lambda _, value: value == 1))
 
 
 def mask_as_map(mask: str) -> Column:

@@ -3,15 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleet_alarms.model import EARLIEST_TS, HOUR_MS, LATEST_TS, MAX_ODOMETER_KM
+from fleet_alarms.model import DEFAULT_RULES, HOUR_MS, MAX_ODOMETER_KM, TrackingRules
 
 TOP_SPEED_KMH = 250
 ODOMETER_SLACK_KM = 1
 
 
-def is_plausible_time(ts: str = "ts") -> Column:
-    """Whether a vehicle's clock lies strictly inside the believable range."""
-    return (F.col(ts) > EARLIEST_TS) & (F.col(ts) < LATEST_TS)
+def is_plausible_time(rules: TrackingRules = DEFAULT_RULES, ts: Column | None = None) -> Column:
+    """Whether a time, by default the column `ts`, lies strictly inside the believable range."""
+    ts = F.col("ts") if ts is None else ts
+    return (ts > rules.earliest_ts) & (ts < rules.latest_ts)
 
 
 def is_punctual(max_skew_ms: int) -> Column:

@@ -8,6 +8,7 @@ from fleet_alarms.plans.diagnosis.pairs import alarm_followers, alarm_overlaps,
 from fleet_alarms.plans.diagnosis.sequences import frequent_alarm_sequences
 from fleet_alarms.plans.ingest.exports import coerce_columns, coerce_number_columns, coerce_time_columns, render_columns
 from fleet_alarms.plans.ingest.feed import decode_telemetry, feed_field_census
+from fleet_alarms.plans.ingest.recovery import quarantine_recovery
 from fleet_alarms.plans.ingest.resends import telemetry_dedup
 from fleet_alarms.plans.ingest.validation import (
     active_alarms,
@@ -23,15 +24,22 @@ from fleet_alarms.plans.learning.repair_risk import repair_risk_prediction
 from fleet_alarms.plans.loads.archive import archive_audit, archive_compaction
 from fleet_alarms.plans.loads.incremental import incremental_episode_merge
 from fleet_alarms.plans.loads.warm_start import warm_start_tracking
+from fleet_alarms.plans.quality.clocks import clock_offset_repair
 from fleet_alarms.plans.quality.flags import flag_quality_profile, stuck_flags
 from fleet_alarms.plans.quality.gaps import gap_sensitivity, learned_episode_gaps
-from fleet_alarms.plans.quality.lateness import approx_arrival_delay, arrival_order_drift, late_record_profile
+from fleet_alarms.plans.quality.lateness import (
+    approx_arrival_delay,
+    arrival_order_drift,
+    late_record_profile,
+    live_replay_drift,
+)
 from fleet_alarms.plans.quality.odometer import odometer_faults, start_mileage_repair
 from fleet_alarms.plans.quality.shared_vins import shared_vin_tracks
 from fleet_alarms.plans.reliability.recurrence import alarm_recurrence, recurrence_survival
-from fleet_alarms.plans.reliability.repairs import repair_effect
+from fleet_alarms.plans.reliability.repairs import repair_effect, service_cases
 from fleet_alarms.plans.reliability.weibull import recurrence_weibull_fit
 from fleet_alarms.plans.reports.durations import approx_duration_quantiles, longest_episodes, subsystem_rollup
+from fleet_alarms.plans.reports.publication import production_report_run
 from fleet_alarms.plans.reports.timeline import (
     alarm_surges,
     approx_affected_vehicles,
@@ -74,100 +82,13 @@ from fleet_alarms.streaming.alerts import (
 from fleet_alarms.streaming.dashboards import approx_noisiest_sources, stream_alarm_windows, stream_vehicle_status
 from fleet_alarms.streaming.episodes import episode_table_upsert, stream_event_time_tracking, stream_finished_episodes
 from fleet_alarms.streaming.ingest import feed_ingest, stream_resend_filter
-from fleet_alarms.streaming.live import live_alarm_tracking, resumable_tracking, socket_feed_tracking
 from fleet_alarms.streaming.sinks import update_sink
+from fleet_alarms.streaming.tracking import (
+    live_alarm_tracking,
+    quiet_feed_timeouts,
+    resumable_tracking,
+    socket_feed_tracking,
+    vendor_alarm_tracking,
+)
 
-__all__ = [
-    "active_alarms",
-    "alarm_cascade_roots",
-    "alarm_episodes",
-    "alarm_followers",
-    "alarm_hits",
-    "alarm_incidents",
-    "alarm_overlaps",
-    "alarm_records",
-    "alarm_recurrence",
-    "alarm_root_cause_rank",
-    "alarm_surges",
-    "alert_throttling",
-    "approx_affected_vehicles",
-    "approx_arrival_delay",
-    "approx_duration_quantiles",
-    "approx_noisiest_sources",
-    "archive_audit",
-    "archive_compaction",
-    "arrival_order_drift",
-    "arrival_order_episodes",
-    "arrival_order_updates",
-    "battery_lot_outliers",
-    "chattering_alarms",
-    "closed_episode_log",
-    "coerce_columns",
-    "coerce_number_columns",
-    "coerce_time_columns",
-    "cross_alarm_closes",
-    "daily_alarm_summary",
-    "decode_telemetry",
-    "emitting_records",
-    "episode_clear_times",
-    "episode_durations",
-    "episode_lead_up",
-    "episode_opens",
-    "episode_rollovers",
-    "episode_table_upsert",
-    "episode_updates",
-    "feed_field_census",
-    "feed_ingest",
-    "feed_updates",
-    "flag_quality_profile",
-    "fleet_alarm_concurrency",
-    "frequent_alarm_sequences",
-    "frequent_alarm_sets",
-    "gap_sensitivity",
-    "idle_timeouts",
-    "incremental_episode_merge",
-    "late_record_profile",
-    "latest_episodes",
-    "learned_episode_gaps",
-    "live_alarm_tracking",
-    "long_episode_prediction",
-    "longest_episodes",
-    "mileage_band_alarms",
-    "model_alarm_rates",
-    "next_alarm_prediction",
-    "odometer_faults",
-    "open_episode_snapshots",
-    "plausible_time",
-    "recurrence_survival",
-    "recurrence_weibull_fit",
-    "render_columns",
-    "repair_effect",
-    "repair_risk_prediction",
-    "reporting_sessions",
-    "require_vehicle",
-    "resumable_tracking",
-    "shared_vin_tracks",
-    "similar_vehicles",
-    "socket_feed_tracking",
-    "start_mileage_repair",
-    "stream_alarm_windows",
-    "stream_event_time_tracking",
-    "stream_finished_episodes",
-    "stream_long_episode_alerts",
-    "stream_open_alerts",
-    "stream_resend_filter",
-    "stream_silent_vehicles",
-    "stream_thermal_escalation",
-    "stream_vehicle_status",
-    "stuck_flags",
-    "subsystem_rollup",
-    "telemetry_dedup",
-    "telemetry_validation",
-    "threshold_alarm_episodes",
-    "unusual_vehicle_days",
-    "update_bundles",
-    "update_sink",
-    "vehicle_alarm_scorecard",
-    "vehicle_fault_clusters",
-    "warm_start_tracking",
-]
+__all__ = sorted(name for name in dir() if not name.startswith("_"))

@@ -6,6 +6,7 @@ apart. A *run* chains all hits of a vehicle until it has been silent for the *id
 All times are epoch milliseconds.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 SECOND_MS = 1_000
@@ -43,32 +44,46 @@ OPEN = 1
 TIMED_OUT = 2
 EVENT_TYPE = 1
 
-# A vehicle's clock is believed only strictly between these instants (years 2000 and 2286).
+# By default, a vehicle's clock is believed only strictly between these instants (years 2000 and 2286).
 EARLIEST_TS = 956_678_797_000
 LATEST_TS = 10_000_000_000_000
 
+# The beginning of the year 9999, up to which times can be written as dates.
+END_OF_CALENDAR = 253_370_764_800_000
+
 # An odometer is believed only strictly between 0 and this value.
 MAX_ODOMETER_KM = 10_000_000
 
 
 @dataclass(frozen=True)
 class TrackingRules:
-    """When episodes end.
+    """Which hits count, and when episodes end.
 
     Attributes:
         gap_ms: Longest step between two hits of one episode; a step of exactly this extends it.
         idle_ms: Longest time without any hit before a vehicle's open episodes time out.
+        alarms: The flags that count, some or all of `ALARMS`.
+        earliest_ts: A record is valid only if its clock lies strictly after this instant...
+        latest_ts: ...and strictly before this one.
     """
 
     gap_ms: int = 15 * SECOND_MS
     idle_ms: int = 15 * MINUTE_MS
+    alarms: Sequence[str] = ALARMS
+    earliest_ts: int = EARLIEST_TS
+    latest_ts: int = LATEST_TS
 
     def __post_init__(self) -> None:
         if not 0 < self.gap_ms <= self.idle_ms:
             raise ValueError(f"need 0 < gap_ms <= idle_ms, got {self.gap_ms} and {self.idle_ms}")
+        if unknown := sorted(set(self.alarms) - set(ALARMS)):
+            raise ValueError(f"no such flags: {unknown}; only the live tracker follows alarms of any name")
+        if not 0 <= self.earliest_ts < self.latest_ts <= END_OF_CALENDAR:
+            raise ValueError(f"need 0 <= earliest_ts < latest_ts <= {END_OF_CALENDAR}")
 
 
 DEFAULT_RULES = TrackingRules()
+PRODUCTION_RULES = TrackingRules(gap_ms=30 * SECOND_MS)
 
 # Where jobs that tell history from new data draw the line unless told otherwise: 2025-03-17T00:00Z.
 DEFAULT_CUTOFF_TS = 1_742_169_600_000

@@ -71,7 +71,7 @@ def build_episodes(records: DataFrame, rules: TrackingRules = DEFAULT_RULES) ->
 
 def episodes_of(telemetry: DataFrame, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """The episodes of typed, unvalidated telemetry."""
-    return build_episodes(extract_alarms(telemetry), rules)
+    return build_episodes(extract_alarms(telemetry, rules), rules)
 
 
 def with_next_start(episodes: DataFrame) -> DataFrame:

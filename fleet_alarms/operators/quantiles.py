@@ -25,6 +25,11 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, percents:
     are counted first, and the counts are summed up in slices. Null values do not count.
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("n_equal"))
+    return quantiles_of_counts(counts, keys, value, percents)
+
+
+def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+    """Like `exact_quantiles`, from one row per key and distinct value with its count as `n_equal`."""
     n_equal = F.col("n_equal")
     ranked = with_running(counts, keys, [value], before={"n_below": (SUM, n_equal)}, after={"n_above": (SUM, n_equal)})
     n_through = F.zeroifnull("n_below") + n_equal

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleet_alarms.functions.alarms import all_alarm_numbers, flag_mask, has_alarm, mask_as_map, mask_of_map
 from fleet_alarms.functions.evaluation import computed_once
 from fleet_alarms.functions.validity import is_plausible_time
-from fleet_alarms.model import ALARMS
+from fleet_alarms.model import ALARMS, DEFAULT_RULES, TrackingRules
 
 
 def with_vehicle(telemetry: DataFrame) -> DataFrame:
@@ -17,14 +17,16 @@ def with_vehicle(telemetry: DataFrame) -> DataFrame:
     return telemetry.where(F.col("vin").isNotNull())
 
 
-def with_plausible_time(telemetry: DataFrame) -> DataFrame:
+def with_plausible_time(telemetry: DataFrame, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Keep the records whose clock can be believed."""
-    return telemetry.where(is_plausible_time())
+    return telemetry.where(is_plausible_time(rules))
 
 
-def valid_records(telemetry: DataFrame) -> DataFrame:
-    """Keep the records with a vehicle and a plausible time, and add their `alarm_mask`."""
-    return with_alarm_mask(with_plausible_time(with_vehicle(telemetry)))
+def valid_records(telemetry: DataFrame, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
+    """Keep the records with a vehicle and a plausible time, and add the `alarm_mask` of the alarms that count."""
+    valid = with_plausible_time(with_vehicle(telemetry), rules)
+    ignored = set(valid.columns) & set(ALARMS) - set(rules.alarms)
+    return with_alarm_mask(valid.withColumns({name: F.lit(None).cast("int") for name in ignored}))
 
 
 def with_alarm_mask(records: DataFrame) -> DataFrame:
@@ -54,9 +56,9 @@ def with_any_alarm(telemetry: DataFrame) -> DataFrame:
     return masked.where(F.col("alarm_mask") != 0)
 
 
-def extract_alarms(telemetry: DataFrame) -> DataFrame:
+def extract_alarms(telemetry: DataFrame, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """The valid records with at least one active alarm, in the form of `with_active_alarms`."""
-    return with_active_alarms(with_any_alarm(valid_records(telemetry)))
+    return with_active_alarms(with_any_alarm(valid_records(telemetry, rules)))
 
 
 def explode_mask(rows: DataFrame, mask: str = "alarm_mask", alarm_no: str = "alarm_no") -> DataFrame:

@@ -2,9 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 
+from fleet_alarms.model import TrackingRules
 from fleet_alarms.operators.decode import decode_alarm_lines
 from fleet_alarms.operators.records import extract_alarms
 from fleet_alarms.operators.updates import build_updates
@@ -28,5 +31,10 @@ class Stages:
     extract: Stage = extract_alarms
     track: Stage = build_updates
 
+    @classmethod
+    def under(cls, rules: TrackingRules, track: Callable[..., DataFrame] = build_updates) -> Self:
+        """The usual stages under other rules, which `track` has to take as its argument `rules`."""
+        return cls(extract=partial(extract_alarms, rules=rules), track=partial(track, rules=rules))
+
     def __call__(self, raw: DataFrame) -> DataFrame:
         return raw.transform(self.decode).transform(self.extract).transform(self.track)

@@ -1,92 +1,156 @@
-"""The live tracker's rule over any number of records, with a busy vehicle spread over many tasks.
+"""The rule of the live tracker. Taking a vehicle's alarm records in arrival order, each one
 
-Records are range-partitioned by vehicle and arrival. A first pass brings back one small summary per
-task, and a second traces every slice from its true starting state; see `tracker_slices`.
+1. times out all open episodes, if it arrived more than the idle time after the one before it;
+2. closes those whose last hit lies more than a gap before its `ts`;
+3. extends the open episode of each alarm that it hits, even backwards in time, or else opens one.
+
+The rule knows neither the names of the alarms nor their number. An open episode stands in as its last hit,
+received when the vehicle's last alarm record was, with the start and the mileage of its first.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-
-from fleet_alarms.model import DEFAULT_RULES, OPEN, TIMED_OUT, TrackingRules
-from fleet_alarms.operators.records import with_alarm_mask
-from fleet_alarms.operators.shipping import shipped
-from fleet_alarms.operators.slices import in_slices
-from fleet_alarms.operators.tracker_rule import TRACED_SCHEMA
-from fleet_alarms.operators.tracker_slices import (
-    SUMMARY_SCHEMA,
-    SliceSummary,
-    entering_episodes,
-    summarize_slice,
-    trace_slice,
-)
-from fleet_alarms.sources.tables import as_struct
-from fleet_alarms.sources.workspace import materialize
-
-OPEN_EPISODE_SCHEMA = (
-    "vin STRING, alarm_no INT, start_ts BIGINT, end_ts BIGINT, start_mileage DOUBLE, open_seq BIGINT, "
-    "received_ts BIGINT"
-)
-
-
-def as_entries(records: DataFrame) -> DataFrame:
-    """Alarm records with `seq` and `received_ts`, in the form that the rule reads."""
-    return with_alarm_mask(records).selectExpr(
-        "vin",
-        "seq",
-        "received_ts",
-        "ts",
-        "alarm_mask",
-        "ts AS start_ts",
-        "veh_odo AS start_mileage",
-        "seq AS open_seq",
-        "false AS announced",
-    )
 
+from fleet_alarms.model import CLOSED, DEFAULT_RULES, OPEN, TIMED_OUT, TrackingRules
+from fleet_alarms.operators.arrivals import ArrivalRule, Slice, State, apply_rule
+from fleet_alarms.operators.updates import change_log
 
-def track_arrivals(
-    records: DataFrame, rules: TrackingRules = DEFAULT_RULES, open_episodes: DataFrame | None = None
-) -> DataFrame:
-    """The episodes of alarm records in arrival order, with the `TRACED_SCHEMA`.
+# A silence stops every episode, just as a record from the end of time would.
+_END_OF_TIME = np.iinfo(np.int64).max
 
-    Args:
-        open_episodes: What was open before these records, with the `OPEN_EPISODE_SCHEMA`. These
-            episodes are in the result too, marked as `announced`.
-    """
-    entries = as_entries(records)
-    if open_episodes is not None:
-        stand_ins = open_episodes.selectExpr(
-            "* EXCEPT (alarm_no, end_ts)", "end_ts AS ts", "shiftleft(1, alarm_no) AS alarm_mask", "true AS announced"
+
+@dataclass(frozen=True)
+class TrackerRule(ArrivalRule):
+    """Traces episodes. One that was `announced` opened before its slice; one that is open may go on after it."""
+
+    rules: TrackingRules = DEFAULT_RULES
+
+    output_schema = (
+        "vin STRING, event_name STRING, start_ts BIGINT, start_mileage DOUBLE, open_seq BIGINT, announced BOOLEAN, "
+        "end_ts BIGINT, status INT, trigger_ts BIGINT, trigger_seq BIGINT"
+    )
+    remembered = ("start_ts", "open_seq")
+
+    def summarize(self, records: Slice) -> list[dict]:
+        """When a vehicle's records arrived, how far in time they `reach`, and what each alarm's hits leave open.
+
+        An episode that opened at its alarm's first hit would continue an entering one that survives its `head`.
+        """
+        hits, closing_ts = records.hits, self._closing_times(records)
+        openers, finals, stops = self._episodes(records, closing_ts)
+        openers, finals, stops = (places[hits.is_last[finals]] for places in (openers, finals, stops))
+        starts = np.flatnonzero(records.new_vehicle)
+        closing_ts[starts] = records.ts[starts]
+
+        opened = hits.places[openers]
+        own_starts = starts[np.cumsum(records.new_vehicle)[opened] - 1]
+        heads = _range_maxima(closing_ts, own_starts, opened + 1)
+        last_episodes = pa.table(
+            {
+                "ts": records.ts[hits.places[finals]],
+                "start_ts": records.ts[opened],
+                "open_seq": records.records["seq"].take(opened),
+                "veh_odo": records.records["veh_odo"].take(opened),
+                "head": np.where(hits.is_first[openers], heads, _END_OF_TIME),
+            }
         )
-        entries = entries.unionByName(stand_ins, allowMissingColumns=True)
-    # Drawing the cuts reads the entries an extra time, which must not mean decoding them again.
-    slices = materialize(in_slices(materialize(entries), ["vin"], ["seq"]).sortWithinPartitions("vin", "seq"))
-    entering = entering_episodes(_summaries(slices, rules), rules) if slices.rdd.getNumPartitions() > 1 else {0: []}
-    return slices.mapInArrow(shipped(partial(trace_slice, entering=entering, rules=rules)), TRACED_SCHEMA)
-
-
-def time_out(episodes: DataFrame, clock: Column, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
-    """Time out the open ones among traced episodes whose vehicle has been idle too long by the receiver's clock."""
-    expiry = F.col("received_ts") + rules.idle_ms
-    expired = (F.col("status") == OPEN) & (clock > expiry)
-    return episodes.withColumns(
-        {
-            "status": F.when(expired, TIMED_OUT).otherwise(F.col("status")),
-            "trigger_ts": F.when(expired, expiry).otherwise(F.col("trigger_ts")),
+        stay_open = np.r_[records.new_vehicle, True][stops]
+        tails = (episode if is_open else None for episode, is_open in zip(last_episodes.to_pylist(), stay_open))
+        received, ends = records.records["received_ts"].to_numpy(), np.r_[starts[1:], len(records.ts)]
+        columns = received[starts], received[ends - 1], _range_maxima(closing_ts, starts, ends)
+        rows = zip(*(column.tolist() for column in columns), records.by_vehicle_and_name(tails), strict=True)
+        return [dict(zip(("first_received", "last_received", "reach", "tails"), row)) for row in rows]
+
+    def advance(self, state: State, summary: dict) -> State:
+        """The episodes that are open after a summary's records."""
+        if state and summary["first_received"] > self.expiry(state):
+            state = {}
+        deadlines = {name: episode["ts"] + self.rules.gap_ms for name, episode in state.items()}
+        still_open = {name: state[name] for name, deadline in deadlines.items() if summary["reach"] <= deadline}
+        for name, tail in summary["tails"].items():
+            still_open.pop(name, None)
+            if tail:
+                continues = tail.pop("head") <= deadlines.get(name, -_END_OF_TIME)
+                still_open[name] = {**state[name], "ts": tail["ts"]} if continues else tail
+        return {name: {**episode, "received_ts": summary["last_received"]} for name, episode in still_open.items()}
+
+    def replay(self, records: Slice) -> dict:
+        """Each episode that the slice touches. Unless it is closed, its `trigger_ts` is the end of the idle time."""
+        closing_ts = self._closing_times(records)
+        openers, finals, stops = self._episodes(records, closing_ts)
+        first = records.records.drop_columns("alarms").take(records.hits.places[openers])
+        ends_with_vehicle = np.r_[records.new_vehicle, True][stops]
+        status = np.select([ends_with_vehicle, closing_ts[stops] == _END_OF_TIME], [OPEN, TIMED_OUT], CLOSED)
+        expiry = records.records["received_ts"].to_numpy()[stops - 1] + self.rules.idle_ms
+        return {
+            "vin": first["vin"],
+            "event_name": records.hits.names.take(openers),
+            "start_ts": pc.coalesce(first["start_ts"], first["ts"]),
+            "start_mileage": first["veh_odo"],
+            "open_seq": pc.coalesce(first["open_seq"], first["seq"]),
+            "announced": first["seq"].is_null(),
+            "end_ts": records.ts[records.hits.places[finals]],
+            "status": status,
+            "trigger_ts": np.where(status == CLOSED, closing_ts[stops], expiry),
+            "trigger_seq": records.records["seq"].take(pa.array(stops, mask=status != CLOSED)),
         }
-    )
 
+    def expiry(self, state: State) -> int:
+        """The end of the vehicle's idle time."""
+        return next(iter(state.values()))["received_ts"] + self.rules.idle_ms
+
+    def _closing_times(self, records: Slice) -> np.ndarray:
+        """The time that each record holds against open episodes, and one more at which they all stop."""
+        after_silence = np.r_[False, np.diff(records.records["received_ts"].to_numpy()) > self.rules.idle_ms]
+        own = np.where(records.is_stand_in, -_END_OF_TIME, records.ts)
+        return np.r_[np.where(records.new_vehicle | after_silence, _END_OF_TIME, own), _END_OF_TIME]
 
-def _summaries(slices: DataFrame, rules: TrackingRules) -> list[SliceSummary]:
-    """One summary per task."""
-    schema = to_arrow_schema(as_struct(SUMMARY_SCHEMA))
+    def _episodes(self, records: Slice, closing_ts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each episode's first and last hit, and the place of the record that stops it.
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if summary := summarize_slice(batches, rules):
-            yield pa.RecordBatch.from_pylist([vars(summary)], schema)
+        A hit is the last of its episode if a record passes its deadline no later than the alarm's next hit.
+        """
+        hits = records.hits
+        stops = _next_above(closing_ts, records.ts + self.rules.gap_ms)[hits.places]
+        finals = np.flatnonzero(hits.is_last | (stops <= np.roll(hits.places, -1)))
+        return np.r_[0, finals[:-1] + 1], finals, stops[finals]
 
-    return [SliceSummary(**row) for row in slices.mapInArrow(shipped(summarize), SUMMARY_SCHEMA).toArrow().to_pylist()]
+
+def track_arrivals(records: DataFrame, rules: TrackingRules = DEFAULT_RULES, clock: Column | None = None) -> DataFrame:
+    """The tracking stage that replays a table of alarm records, in arrival order, into the change log.
+
+    With a final reading of the receiver's `clock`, the vehicles that are idle by then time out.
+    """
+    has_expired = F.lit(False) if clock is None else clock > F.col("trigger_ts")
+    return tracked_updates(apply_rule(records, TrackerRule(rules)), has_expired)
+
+
+def tracked_updates(traced: DataFrame, has_expired: Column) -> DataFrame:
+    """The change log of traced episodes, in which those that were released time out if they have expired."""
+    status = F.when(F.col("released") & has_expired, TIMED_OUT).otherwise(F.col("status"))
+    return change_log(traced.withColumn("status", status), F.col("announced"))
+
+
+def _next_above(values: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """For each limit, the first later place with a greater value. The last value must exceed all limits."""
+    places, maxima = np.arange(1, len(values)), [values]
+    # Level `n` holds the maximum of the `2 ** n` values from each place on.
+    while (maxima[-1][1:] <= limits).any():
+        ahead = np.minimum(np.arange(len(values)) + (1 << len(maxima) - 1), len(values) - 1)
+        maxima.append(np.maximum(maxima[-1], maxima[-1][ahead]))
+    for level in reversed(range(len(maxima) - 1)):
+        places += (maxima[level][places] <= limits) * (1 << level)
+    return places
+
+
+def _range_maxima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The maximum from each start up to its end. Ranges are not empty, and end before the last value."""
+    order = np.argsort(starts, kind="stable")
+    maxima = np.empty_like(values, shape=len(starts))
+    maxima[order] = np.maximum.reduceat(values, np.column_stack([starts, ends])[order].ravel())[::2]
+    return maxima

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleet_alarms.functions.alarms import alarm_name, all_alarms
+from fleet_alarms.functions.alarms import all_alarms
 from fleet_alarms.model import CLOSED, DEFAULT_RULES, EVENT_TYPE, OPEN, TrackingRules
 from fleet_alarms.operators.endings import ended_episodes
 from fleet_alarms.operators.episodes import with_duration
@@ -43,7 +43,7 @@ def change_log(episodes: DataFrame, announced: Column | None = None) -> DataFram
         .where(F.col("change").isNotNull())
         .select(
             "vin",
-            alarm_name("alarm_no").alias("event_name"),
+            "event_name",
             "start_ts",
             F.lit(EVENT_TYPE).alias("event_type"),
             "start_mileage",
@@ -62,12 +62,11 @@ def build_updates(records: DataFrame, rules: TrackingRules = DEFAULT_RULES, as_o
 def bundle_updates(updates: DataFrame) -> DataFrame:
     """Gather the updates that one record or one timeout caused into a row of the `BUNDLE_SCHEMA`.
 
-    A cause closes and opens each alarm at most once, which bounds a bundle at 38 updates. They are
-    in the order of the alarms, and a close comes before the open that follows it.
+    A cause closes and opens each alarm at most once, which bounds a bundle. Its updates are in the order of
+    `ALARMS`, with others ahead of these by name, and a close comes before the open that follows it.
     """
-    ranked = F.struct(
-        F.array_position(all_alarms(), F.col("event_name")), "start_ts", F.struct(*_UPDATE_FIELDS).alias("update")
-    )
+    place = F.array_position(all_alarms(), F.col("event_name"))
+    ranked = F.struct(place, "event_name", "start_ts", F.struct(*_UPDATE_FIELDS).alias("update"))
     in_order = F.sort_array(F.collect_list(ranked))
     return updates.groupBy("vin", "trigger_ts", "trigger_seq").agg(in_order["update"].alias("updates"))
 

@@ -52,6 +52,6 @@ def trace_cascades(episodes: DataFrame, rules: TrackingRules = DEFAULT_RULES) ->
     )
 
 
-def alarm_cascade_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+def alarm_cascade_roots(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Trace each episode back, through the alarms active when it began, to the one that started the cascade."""
-    return trace_cascades(episodes_of(read_telemetry(spark, data_dir)))
+    return trace_cascades(episodes_of(read_telemetry(spark, data_dir), rules), rules)

@@ -15,15 +15,17 @@ from fleet_alarms.sources.tables import read_telemetry
 from fleet_alarms.sources.workspace import materialize
 
 
-def episode_lead_up(spark: SparkSession, data_dir: str, lead_ms: int = 5 * MINUTE_MS) -> DataFrame:
+def episode_lead_up(
+    spark: SparkSession, data_dir: str, lead_ms: int = 5 * MINUTE_MS, rules: TrackingRules = DEFAULT_RULES
+) -> DataFrame:
     """Summarise what each vehicle reported in the five minutes before each episode began."""
     telemetry = read_telemetry(spark, data_dir)
     km = F.when(is_usable_odometer(), F.col("veh_odo"))
-    records = valid_records(telemetry).withColumns(
+    records = valid_records(telemetry, rules).withColumns(
         {"n_rows": F.lit(1), "n_alarm_rows": (F.col("alarm_mask") != 0).cast("int"), "min_km": km, "max_km": km}
     )
     lead_ups = aggregate_range(
-        episodes_of(telemetry).select(*EPISODE_KEY),
+        episodes_of(telemetry, rules).select(*EPISODE_KEY),
         records,
         ["vin"],
         since=F.col("start_ts") - lead_ms,
@@ -45,11 +47,13 @@ def episode_lead_up(spark: SparkSession, data_dir: str, lead_ms: int = 5 * MINUT
 def with_next_off(episodes: DataFrame, records: DataFrame) -> DataFrame:
     """Add `off_ts`, the first time after each episode's end at which the vehicle sent its flag as 0.
 
-    Only the records of the minute in which an episode ends are compared with it one by one. Each
-    later minute is reduced to its first 0 per flag, and a vehicle has 1,440 minutes a day.
+    The records of one instant are merged before any shuffle, so a frozen clock is one row. Only the instants
+    of the minute in which an episode ends are compared with it one by one. Each later minute is reduced to its
+    first 0 per flag, and a vehicle has 1,440 minutes a day.
     """
     ends = materialize(episodes.withColumn("minute", period_no("end_ts", MINUTE_MS)))
-    offs = records.select("vin", period_no("ts", MINUTE_MS).alias("minute"), "ts", flag_mask(value=0).alias("off_mask"))
+    instants = records.groupBy("vin", "ts").agg(F.bit_or(flag_mask(value=0)).alias("off_mask"))
+    offs = instants.withColumn("minute", period_no("ts", MINUTE_MS))
     same_minute = (
         ends.join(offs, ["vin", "minute"])
         .where((F.col("ts") > F.col("end_ts")) & has_alarm("off_mask", "alarm_no"))
@@ -78,7 +82,7 @@ def episode_clear_times(spark: SparkSession, data_dir: str, rules: TrackingRules
         .when(F.col("next_start_ts").isNotNull(), "refired")
         .otherwise("unknown")
     )
-    return with_next_off(episodes, valid_records(telemetry)).select(
+    return with_next_off(episodes, valid_records(telemetry, rules)).select(
         "vin",
         alarm_name("alarm_no").alias("event_name"),
         "start_ts",

@@ -22,12 +22,12 @@ def build_incidents(records: DataFrame, rules: TrackingRules = DEFAULT_RULES) ->
     return incidents.withColumn("first_alarm", alarm_name("first.alarm_no")).drop("first")
 
 
-def alarm_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def alarm_incidents(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Merge a vehicle's simultaneous alarms into incidents, naming the first alarm and the worst severity."""
     entry = F.struct(alarm_number(F.col("event_name")).alias("alarm_no"), "severity")
     severities = read_catalog(spark, data_dir).agg(F.collect_list(entry)).scalar()
     reached = F.filter("severities", lambda listed: F.getbit("alarm_mask", listed.alarm_no) == 1)
-    incidents = build_incidents(extract_alarms(read_telemetry(spark, data_dir)))
+    incidents = build_incidents(extract_alarms(read_telemetry(spark, data_dir), rules), rules)
     return incidents.withColumn("severities", severities).select(
         "vin",
         "start_ts",
@@ -67,6 +67,6 @@ def mine_alarm_sets(incidents: DataFrame, one_in: int = 200, min_incidents: int
     )
 
 
-def frequent_alarm_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_alarm_sets(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Mine fault signatures: the sets of alarms that often occur together in one incident."""
-    return mine_alarm_sets(build_incidents(extract_alarms(read_telemetry(spark, data_dir))))
+    return mine_alarm_sets(build_incidents(extract_alarms(read_telemetry(spark, data_dir), rules), rules))

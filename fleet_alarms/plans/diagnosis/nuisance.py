@@ -3,25 +3,31 @@
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleet_alarms.functions.alarms import alarm_name
-from fleet_alarms.model import MINUTE_MS
+from fleet_alarms.model import DEFAULT_RULES, MINUTE_MS, TrackingRules
+from fleet_alarms.operators.chunks import whole_groups
 from fleet_alarms.operators.episodes import ALARM_KEY, EPISODE_KEY, by_alarm, episodes_of
 from fleet_alarms.operators.shipping import shipped
 from fleet_alarms.sources.tables import read_telemetry
 
 
 def chattering_alarms(
-    spark: SparkSession, data_dir: str, burst_ms: int = 5 * MINUTE_MS, min_episodes: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    burst_ms: int = 5 * MINUTE_MS,
+    min_episodes: int = 3,
+    rules: TrackingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Find alarms that keep closing and reopening on a vehicle within minutes, with their worst burst."""
     burst = by_alarm().rangeBetween(Window.currentRow, burst_ms)
     worst = F.min(F.struct((-F.col("burst_size")).alias("rank"), "start_ts"))
     return (
-        episodes_of(read_telemetry(spark, data_dir))
+        episodes_of(read_telemetry(spark, data_dir), rules)
         .withColumn("burst_size", F.count("*").over(burst))
         .groupBy(*ALARM_KEY, "event_name")
         .agg(
@@ -37,33 +43,33 @@ def chattering_alarms(
 def throttle(episodes: DataFrame, silence_ms: int) -> DataFrame:
     """One row per episode that notifies, when each notice silences its alarm on its vehicle for `silence_ms`.
 
-    Each decision depends on the one before, which no window can state. So the starts stream through
-    a small function in order, with nothing kept but the last notice.
+    Each decision depends on the one before, which no window can state. So a function jumps from notice to notice
+    in the sorted starts, for many vehicles and alarms at once. The calendar bounds the episodes of each.
     """
     in_order = episodes.select(*EPISODE_KEY).repartition(*ALARM_KEY).sortWithinPartitions(*EPISODE_KEY)
-    noticed = in_order.mapInPandas(
-        shipped(partial(_assign_notices, silence_ms=silence_ms)),
-        "vin string, alarm_no int, start_ts long, notice_no long",
-    )
-    return noticed.groupBy("vin", alarm_name("alarm_no").alias("event_name"), "start_ts", "notice_no").agg(
-        (F.count("*") - 1).alias("n_suppressed")
+    notices = in_order.mapInPandas(
+        shipped(partial(_find_notices, silence_ms=silence_ms)),
+        "vin string, alarm_no int, start_ts long, notice_no long, n_suppressed long",
     )
+    return notices.select("vin", alarm_name("alarm_no").alias("event_name"), "start_ts", "notice_no", "n_suppressed")
 
 
-def _assign_notices(batches: Iterator[pd.DataFrame], silence_ms: int) -> Iterator[pd.DataFrame]:
-    """Replace each sorted episode by the notice that is in force once it has started."""
-    source, notice_ts, notice_no = None, 0, 0
-    for batch in batches:
-        notices = []
-        for vin, alarm_no, start_ts in batch.itertuples(index=False):
-            if (vin, alarm_no) != source:
-                source, notice_ts, notice_no = (vin, alarm_no), start_ts, 1
-            elif start_ts > notice_ts + silence_ms:
-                notice_ts, notice_no = start_ts, notice_no + 1
-            notices.append((vin, alarm_no, notice_ts, notice_no))
-        yield pd.DataFrame(notices, columns=[*batch.columns, "notice_no"])
+def _find_notices(batches: Iterator[pd.DataFrame], silence_ms: int) -> Iterator[pd.DataFrame]:
+    for starts in whole_groups(batches, list(ALARM_KEY)):
+        is_first = np.r_[~starts.duplicated(list(ALARM_KEY)), True]
+        # Complex numbers sort by their real part first, so one search serves all vehicles and alarms.
+        keys = np.cumsum(is_first[:-1]) + 1j * starts.start_ts.to_numpy()
+        after_silence = np.searchsorted(keys, keys + 1j * silence_ms, side="right")
+        notice_nos, notices, notice_no = np.zeros(len(starts), np.int64), np.flatnonzero(is_first[:-1]), 1
+        while len(notices):
+            notice_nos[notices], following = notice_no, after_silence[notices]
+            notices, notice_no = following[~is_first[following]], notice_no + 1
+        n_suppressed = after_silence - np.arange(len(starts)) - 1
+        yield starts.assign(notice_no=notice_nos, n_suppressed=n_suppressed)[notice_nos > 0]
 
 
-def alert_throttling(spark: SparkSession, data_dir: str, silence_ms: int = 15 * MINUTE_MS) -> DataFrame:
+def alert_throttling(
+    spark: SparkSession, data_dir: str, silence_ms: int = 15 * MINUTE_MS, rules: TrackingRules = DEFAULT_RULES
+) -> DataFrame:
     """Decide which episodes notify the person at the wheel, and how many others each notice silences."""
-    return throttle(episodes_of(read_telemetry(spark, data_dir)), silence_ms)
+    return throttle(episodes_of(read_telemetry(spark, data_dir), rules), silence_ms)

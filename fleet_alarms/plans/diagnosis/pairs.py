@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_alarms.functions.alarms import alarm_name
-from fleet_alarms.model import ALARMS, MINUTE_MS
+from fleet_alarms.model import ALARMS, DEFAULT_RULES, MINUTE_MS, TrackingRules
 from fleet_alarms.operators.episodes import episodes_of
 from fleet_alarms.operators.neighbours import with_earlier_episodes, with_later_starts
 from fleet_alarms.sources.tables import read_telemetry, small_table
@@ -13,12 +13,12 @@ from fleet_alarms.sources.tables import read_telemetry, small_table
 DAMPING = 0.85
 
 
-def alarm_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def alarm_overlaps(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Which pairs of alarms are active at the same time on a vehicle, how often and for how long?
 
     Each overlap is found once, at the later of the two starts.
     """
-    episodes = with_earlier_episodes(episodes_of(read_telemetry(spark, data_dir)), reach_ms=0, break_ties=True)
+    episodes = with_earlier_episodes(episodes_of(read_telemetry(spark, data_dir), rules), reach_ms=0, break_ties=True)
     other_name = alarm_name("other.alarm_no")
     return (
         episodes.withColumn("other", F.explode("earlier"))
@@ -33,10 +33,12 @@ def alarm_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def alarm_followers(spark: SparkSession, data_dir: str, within_ms: int = MINUTE_MS) -> DataFrame:
+def alarm_followers(
+    spark: SparkSession, data_dir: str, within_ms: int = MINUTE_MS, rules: TrackingRules = DEFAULT_RULES
+) -> DataFrame:
     """How often is each alarm followed by each other alarm within a minute, and how soon?"""
     return (
-        with_later_starts(episodes_of(read_telemetry(spark, data_dir)), within_ms)
+        with_later_starts(episodes_of(read_telemetry(spark, data_dir), rules), within_ms)
         .select("alarm_no", "start_ts", F.posexplode("later_starts").alias("follower_no", "follower_ts"))
         .where(F.col("follower_no") != F.col("alarm_no"))
         .groupBy("alarm_no", "follower_no")
@@ -57,7 +59,9 @@ def alarm_followers(spark: SparkSession, data_dir: str, within_ms: int = MINUTE_
     )
 
 
-def alarm_root_cause_rank(spark: SparkSession, data_dir: str, within_ms: int = MINUTE_MS) -> DataFrame:
+def alarm_root_cause_rank(
+    spark: SparkSession, data_dir: str, within_ms: int = MINUTE_MS, rules: TrackingRules = DEFAULT_RULES
+) -> DataFrame:
     """Rank alarms by how much they lead to further ones: the PageRank of edges from effect to cause.
 
     Spark reduces the fleet's episodes to a weight per pair of alarms. The ranks of that 19 by 19
@@ -65,7 +69,7 @@ def alarm_root_cause_rank(spark: SparkSession, data_dir: str, within_ms: int = M
     """
     preceded = F.col("start_ts") - F.col("cause.start_ts") <= within_ms
     edges = (
-        with_earlier_episodes(episodes_of(read_telemetry(spark, data_dir)), within_ms)
+        with_earlier_episodes(episodes_of(read_telemetry(spark, data_dir), rules), within_ms)
         .select("alarm_no", "start_ts", F.posexplode("earlier").alias("cause_no", "cause"))
         .groupBy("alarm_no", "cause_no")
         .agg(F.count_if(preceded & (F.col("cause_no") != F.col("alarm_no"))).alias("weight"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_alarms.functions.alarms import alarm_bit, all_alarms
-from fleet_alarms.model import ALARMS
+from fleet_alarms.model import ALARMS, DEFAULT_RULES, TrackingRules
 from fleet_alarms.operators.endings import with_runs
 from fleet_alarms.operators.episodes import EPISODE_KEY, episodes_of
 from fleet_alarms.operators.merges import MIN
@@ -20,11 +20,13 @@ from fleet_alarms.sources.tables import read_telemetry
 from fleet_alarms.sources.workspace import materialize
 
 
-def mine_sequences(episodes: DataFrame, one_in: int = 100, min_runs: int = 2, max_steps: int = 5) -> DataFrame:
+def mine_sequences(
+    episodes: DataFrame, one_in: int = 100, min_runs: int = 2, max_steps: int = 5, rules: TrackingRules = DEFAULT_RULES
+) -> DataFrame:
     """The sequences of 2 to `max_steps` distinct alarms that start, in this order, in enough runs."""
     if max_steps < 2:
         raise ValueError("a sequence has at least two steps")
-    moments = materialize(_moments(episodes))
+    moments = materialize(_moments(episodes, rules))
     matches = moments.where("is_outset").select("vin", "ts", F.array().cast("array<int>").alias("steps"))
     n_all = matches.count()
     is_frequent = (F.col("n_runs") >= min_runs) & (F.col("n_runs") * one_in >= n_all)
@@ -45,13 +47,13 @@ def mine_sequences(episodes: DataFrame, one_in: int = 100, min_runs: int = 2, ma
     )
 
 
-def _moments(episodes: DataFrame) -> DataFrame:
+def _moments(episodes: DataFrame, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """For each `vin` and `ts` at which episodes start, the `next_starts` of all alarms in the same run.
 
     One more moment, which `is_outset`, lies just before each run.
     """
     run = ["vin", "run_start_ts"]
-    starts = with_runs(materialize(episodes.select(*EPISODE_KEY, "end_ts")))
+    starts = with_runs(materialize(episodes.select(*EPISODE_KEY, "end_ts")), rules)
     start = F.struct(F.col("start_ts").alias("ts"), alarm_bit("alarm_no").alias("starting"))
     outset = F.expr("struct(run_start_ts - 1 AS ts, 0 AS starting)")
     moments = (
@@ -74,6 +76,6 @@ def _extend(matches: DataFrame, moments: DataFrame) -> DataFrame:
     )
 
 
-def frequent_alarm_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_alarm_sequences(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Mine the orders in which different alarms often develop during one spell of trouble."""
-    return mine_sequences(episodes_of(read_telemetry(spark, data_dir)))
+    return mine_sequences(episodes_of(read_telemetry(spark, data_dir), rules), rules=rules)

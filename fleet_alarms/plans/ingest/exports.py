@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleet_alarms.functions.parse import time_form
 from fleet_alarms.functions.render import double_as_decimal
 from fleet_alarms.functions.validity import is_plausible_time
+from fleet_alarms.model import DEFAULT_RULES, TrackingRules
 from fleet_alarms.operators.coercion import as_text, coerce
 from fleet_alarms.sources.tables import read_readings, read_telemetry
 
@@ -34,12 +35,12 @@ def coerce_time_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return coerce(readings, {"sampled_time": "instant"}).select("reading_id", "sampled_time", form.alias("time_form"))
 
 
-def render_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def render_columns(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Export telemetry as JSON documents in which numbers and instants are strings."""
     values = {
         "ts_text": F.col("ts"),
         "flag_text": F.col("alm_common_temp_high"),
-        "time_text": F.when(is_plausible_time(), F.timestamp_millis("ts")),
+        "time_text": F.when(is_plausible_time(rules), F.timestamp_millis("ts")),
         "odo_text": F.col("veh_odo"),
         "odo_decimal_text": double_as_decimal(F.col("veh_odo"), scale=2, whole_digits=15),
     }

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_alarms.functions.alarms import flag_mask
-from fleet_alarms.model import ALARMS
+from fleet_alarms.model import ALARMS, DEFAULT_RULES, TrackingRules
 from fleet_alarms.operators.records import valid_records
 from fleet_alarms.sources.stored import store
 from fleet_alarms.sources.tables import read_telemetry
 from fleet_alarms.sources.workspace import new_folder
 
 
-def first_copies(telemetry: DataFrame) -> DataFrame:
+def first_copies(telemetry: DataFrame, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Keep the first arrival of each valid `vin` and `ts`, adding `n_copies` and whether they are `conflicting`.
 
     This is an aggregation and not a window, so the copies from a frozen clock are merged before
@@ -21,7 +21,7 @@ def first_copies(telemetry: DataFrame) -> DataFrame:
     is_plain = F.expr(f"bit_count(alarm_mask | off_mask | null_mask) = {len(ALARMS)}")
     content = F.struct("veh_odo", "alarm_mask", "off_mask", F.when(~is_plain, F.array(*ALARMS)))
     readings = (
-        valid_records(telemetry)
+        valid_records(telemetry, rules)
         .withColumns({"off_mask": flag_mask(value=0), "null_mask": flag_mask(value=None)})
         .groupBy("ts", "vin")
         .agg(
@@ -33,7 +33,9 @@ def first_copies(telemetry: DataFrame) -> DataFrame:
     return readings.select("vin", "ts", "first.*", "n_copies", "conflicting")
 
 
-def telemetry_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def telemetry_dedup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: TrackingRules = DEFAULT_RULES
+) -> DataFrame:
     """Store telemetry without its resent records, marking readings whose copies disagree."""
-    kept = store(first_copies(read_telemetry(spark, data_dir)), output_dir or new_folder(spark, "deduplicated"))
+    kept = store(first_copies(read_telemetry(spark, data_dir), rules), output_dir or new_folder(spark, "deduplicated"))
     return kept.drop(*ALARMS)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleet_alarms.functions.alarms import flag_mask, mask_as_text
 from fleet_alarms.functions.times import utc_date
-from fleet_alarms.model import EARLIEST_TS, LATEST_TS
+from fleet_alarms.model import DEFAULT_RULES, TrackingRules
 from fleet_alarms.operators.records import extract_alarms, with_active_alarms, with_plausible_time, with_vehicle
 from fleet_alarms.sources.stored import store
 from fleet_alarms.sources.tables import read_telemetry
@@ -19,9 +19,9 @@ def require_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_vehicle(read_telemetry(spark, data_dir))
 
 
-def plausible_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def plausible_time(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Keep the records whose clock lies between the years 2000 and 2286."""
-    return with_plausible_time(read_telemetry(spark, data_dir))
+    return with_plausible_time(read_telemetry(spark, data_dir), rules)
 
 
 def active_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +30,9 @@ def active_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("seq", "vin", "ts", "veh_odo", F.to_json("alarms").alias("alarms"))
 
 
-def alarm_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def alarm_records(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Reduce telemetry to the valid records that carry an alarm, each with its active alarms."""
-    return extract_alarms(read_telemetry(spark, data_dir)).select(
+    return extract_alarms(read_telemetry(spark, data_dir), rules).select(
         "seq",
         "vin",
         "ts",
@@ -42,26 +42,28 @@ def alarm_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def with_verdict(telemetry: DataFrame) -> DataFrame:
+def with_verdict(telemetry: DataFrame, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Add a `verdict`: the first check that a record fails, or one of the `VALID_VERDICTS`."""
     verdict = (
         F.when(F.col("vin").isNull(), "no_vin")
         .when(F.col("ts").isNull(), "no_time")
-        .when(F.col("ts") <= EARLIEST_TS, "too_early")
-        .when(F.col("ts") >= LATEST_TS, "too_late")
+        .when(F.col("ts") <= rules.earliest_ts, "too_early")
+        .when(F.col("ts") >= rules.latest_ts, "too_late")
         .when(flag_mask(telemetry.columns) != 0, "alarm")
         .otherwise("no_alarm")
     )
     return telemetry.withColumn("verdict", verdict)
 
 
-def telemetry_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def telemetry_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: TrackingRules = DEFAULT_RULES
+) -> DataFrame:
     """Split telemetry into the tables `valid` and `quarantine`, and account for every row by day.
 
     The account is drawn from the written tables, so it shows what has really landed.
     """
     output_dir = output_dir or new_folder(spark, "validation")
-    judged = with_verdict(read_telemetry(spark, data_dir))
+    judged = with_verdict(read_telemetry(spark, data_dir), rules)
     is_valid = F.col("verdict").isin(*VALID_VERDICTS)
     valid = store(judged.where(is_valid), f"{output_dir}/valid")
     quarantine = store(judged.where(~is_valid), f"{output_dir}/quarantine")

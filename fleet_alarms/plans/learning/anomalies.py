@@ -1,13 +1,15 @@
 """Vehicle days that do not look like their model's."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_alarms.functions.alarms import alarm_name
 from fleet_alarms.functions.times import utc_date
-from fleet_alarms.model import ALARMS
+from fleet_alarms.model import ALARMS, DEFAULT_RULES, TrackingRules
 from fleet_alarms.operators.episodes import episodes_of
+from fleet_alarms.operators.merges import SUM
 from fleet_alarms.operators.records import valid_records
+from fleet_alarms.operators.slices import with_running
 from fleet_alarms.operators.vehicles import with_model
 from fleet_alarms.sources.tables import read_table, read_telemetry
 from fleet_alarms.sources.workspace import materialize
@@ -16,14 +18,16 @@ from fleet_alarms.sources.workspace import materialize
 _PRIOR_DAYS = 5
 
 
-def rank_unusual_days(telemetry: DataFrame, vehicles: DataFrame, places: int = 25) -> DataFrame:
-    """The most unusual vehicle days of each model, each with the alarm that stands out most.
+def rank_unusual_days(
+    telemetry: DataFrame, vehicles: DataFrame, rules: TrackingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Every vehicle day with more episodes than is normal, its `place` in its model, and the alarm that stands out.
 
     Normal, for a model and alarm, is a rate of episodes per record sent. A day's surprise is the
     Poisson deviance of its excess over that rate. Some alarms always come in bursts, so each
     surprise is divided by the geometric mean for that model and alarm before they add up to the `score`.
     """
-    days = materialize(with_model(_vehicle_days(telemetry), vehicles))
+    days = materialize(with_model(_vehicle_days(telemetry, rules), vehicles))
     counts = days.select("*", F.posexplode("episode_counts").alias("alarm_no", "n_episodes")).drop("episode_counts")
     norm = ["model_name", "alarm_no"]
     observed, expected = F.col("n_episodes"), F.col("expected")
@@ -37,8 +41,7 @@ def rank_unusual_days(telemetry: DataFrame, vehicles: DataFrame, places: int = 2
         .withColumn("deviance", 2 * (observed * F.ln(observed / expected) - observed + expected))
     )
     usual = excesses.groupBy(*norm).agg(F.exp(F.sum(F.log1p("deviance")) / (F.count("*") + _PRIOR_DAYS)).alias("usual"))
-    ranking = Window.partitionBy("model_name").orderBy(F.desc("score"), "vin", "alarm_day")
-    return (
+    scored = (
         excesses.join(usual, norm)
         .withColumn("surprise", F.col("deviance") / F.col("usual"))
         .groupBy("model_name", "vin", "alarm_day", "n_rows")
@@ -46,25 +49,26 @@ def rank_unusual_days(telemetry: DataFrame, vehicles: DataFrame, places: int = 2
             F.sum("surprise").alias("score"),
             F.max(F.struct("surprise", "alarm_no", observed, expected)).alias("lead"),
         )
-        .select(
-            "model_name",
-            F.row_number().over(ranking).alias("place"),
-            "vin",
-            "alarm_day",
-            "n_rows",
-            "score",
-            alarm_name("lead.alarm_no").alias("lead_alarm"),
-            F.col("lead.n_episodes").alias("lead_episodes"),
-            F.col("lead.expected").alias("lead_expected"),
-        )
-        .where(F.col("place") <= places)
+        .withColumn("calm", -F.col("score"))
+    )
+    ranked = with_running(scored, ["model_name"], ["calm", "vin", "alarm_day"], before={"n_ahead": (SUM, F.lit(1))})
+    return ranked.select(
+        "model_name",
+        (F.zeroifnull("n_ahead") + 1).alias("place"),
+        "vin",
+        "alarm_day",
+        "n_rows",
+        "score",
+        alarm_name("lead.alarm_no").alias("lead_alarm"),
+        F.col("lead.n_episodes").alias("lead_episodes"),
+        F.col("lead.expected").alias("lead_expected"),
     )
 
 
-def _vehicle_days(telemetry: DataFrame) -> DataFrame:
+def _vehicle_days(telemetry: DataFrame, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """For each vehicle and day on which it reported: `n_rows`, and the `episode_counts` of all alarms."""
-    sent = valid_records(telemetry).select("vin", utc_date("ts").alias("alarm_day"))
-    started = episodes_of(telemetry).select("vin", utc_date("start_ts").alias("alarm_day"), "alarm_no")
+    sent = valid_records(telemetry, rules).select("vin", utc_date("ts").alias("alarm_day"))
+    started = episodes_of(telemetry, rules).select("vin", utc_date("start_ts").alias("alarm_day"), "alarm_no")
     counts = ", ".join(f"count_if(alarm_no = {no})" for no in range(len(ALARMS)))
     return (
         sent.unionByName(started, allowMissingColumns=True)
@@ -73,6 +77,6 @@ def _vehicle_days(telemetry: DataFrame) -> DataFrame:
     )
 
 
-def unusual_vehicle_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_vehicle_days(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Learn each model's normal daily alarm behaviour and rank the vehicle days that depart most from it."""
-    return rank_unusual_days(read_telemetry(spark, data_dir), read_table(spark, data_dir, "vehicles"))
+    return rank_unusual_days(read_telemetry(spark, data_dir), read_table(spark, data_dir, "vehicles"), rules=rules)

@@ -51,9 +51,11 @@ def predict_long(
     return scored.select("vin", alarm_name("alarm_no").alias("event_name"), "start_ts", "is_long", "p_long")
 
 
-def long_episode_prediction(spark: SparkSession, data_dir: str, cutoff_ts: int = DEFAULT_CUTOFF_TS) -> DataFrame:
+def long_episode_prediction(
+    spark: SparkSession, data_dir: str, cutoff_ts: int = DEFAULT_CUTOFF_TS, rules: TrackingRules = DEFAULT_RULES
+) -> DataFrame:
     """Predict, at the moment an episode opens, whether it will last or is only a blip."""
-    return predict_long(episodes_of(read_telemetry(spark, data_dir)), cutoff_ts)
+    return predict_long(episodes_of(read_telemetry(spark, data_dir), rules), cutoff_ts, rules=rules)
 
 
 def predict_next_alarm(episodes: DataFrame, cutoff_ts: int, within_ms: int = DEFAULT_RULES.idle_ms) -> DataFrame:
@@ -116,6 +118,8 @@ def _likeliest_successors(counts: list[Row]) -> np.ndarray:
     return chances.argmax(axis=-1)
 
 
-def next_alarm_prediction(spark: SparkSession, data_dir: str, cutoff_ts: int = DEFAULT_CUTOFF_TS) -> DataFrame:
+def next_alarm_prediction(
+    spark: SparkSession, data_dir: str, cutoff_ts: int = DEFAULT_CUTOFF_TS, rules: TrackingRules = DEFAULT_RULES
+) -> DataFrame:
     """When an alarm opens, predict which other alarm will come next on that vehicle."""
-    return predict_next_alarm(episodes_of(read_telemetry(spark, data_dir)), cutoff_ts)
+    return predict_next_alarm(episodes_of(read_telemetry(spark, data_dir), rules), cutoff_ts, rules.idle_ms)

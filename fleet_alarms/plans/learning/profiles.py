@@ -8,8 +8,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleet_alarms.model import ALARMS
+from fleet_alarms.model import ALARMS, DEFAULT_RULES, TrackingRules
 from fleet_alarms.operators.episodes import episodes_of
+from fleet_alarms.operators.joins import look_up
 from fleet_alarms.operators.similarity import nearest_by_cosine
 from fleet_alarms.sources.tables import read_telemetry
 from fleet_alarms.sources.workspace import materialize
@@ -46,15 +47,15 @@ def find_similar(profiles: DataFrame, places: int = 5, tolerance: float = 0.01)
     )
     others = F.slice(F.filter("nearest", lambda near: near.neighbour_id != F.col("vin")), 1, places)
     return (
-        profiles.join(answers, "profile")
+        look_up(profiles, answers, ["profile"], salt_by="vin")
         .select("vin", F.posexplode(others).alias("index", "near"))
         .selectExpr("vin", "index + 1 AS place", "near.neighbour_id AS neighbour_vin", "near.similarity")
     )
 
 
-def similar_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_vehicles(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """For each vehicle, find the five others with the most similar mix of alarms, as comparison cases."""
-    return find_similar(alarm_profiles(episodes_of(read_telemetry(spark, data_dir))))
+    return find_similar(alarm_profiles(episodes_of(read_telemetry(spark, data_dir), rules)))
 
 
 def cluster_profiles(profiles: DataFrame, n_clusters: int = 8, n_starts: int = 4) -> DataFrame:
@@ -96,6 +97,6 @@ def _best_k_means(weighted: DataFrame, n_clusters: int, n_starts: int) -> KMeans
     return best
 
 
-def vehicle_fault_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_fault_clusters(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Group vehicles into eight fault families by the mix of their alarm episodes."""
-    return cluster_profiles(alarm_profiles(episodes_of(read_telemetry(spark, data_dir))))
+    return cluster_profiles(alarm_profiles(episodes_of(read_telemetry(spark, data_dir), rules)))

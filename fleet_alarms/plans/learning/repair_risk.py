@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_alarms.functions.validity import is_usable_odometer
-from fleet_alarms.model import DEFAULT_CUTOFF_TS, WEEK_MS
+from fleet_alarms.model import DEFAULT_CUTOFF_TS, DEFAULT_RULES, WEEK_MS, TrackingRules
 from fleet_alarms.operators.records import valid_records
 from fleet_alarms.plans.learning.logistic import with_probability
 from fleet_alarms.plans.reliability.repairs import distinct_repairs
@@ -69,7 +69,9 @@ def _features(fleet: DataFrame) -> Column:
     return F.array(*own_rates, F.log1p("n_recent_hits"), "log_km", F.log1p("n_recent_repairs"))
 
 
-def repair_risk_prediction(spark: SparkSession, data_dir: str, cutoff_ts: int = DEFAULT_CUTOFF_TS) -> DataFrame:
+def repair_risk_prediction(
+    spark: SparkSession, data_dir: str, cutoff_ts: int = DEFAULT_CUTOFF_TS, rules: TrackingRules = DEFAULT_RULES
+) -> DataFrame:
     """Learn from alarm and repair history which vehicles will need a repair in the coming week."""
     repairs = distinct_repairs(read_table(spark, data_dir, "repair_visits"))
-    return predict_repairs(valid_records(read_telemetry(spark, data_dir)), repairs, cutoff_ts)
+    return predict_repairs(valid_records(read_telemetry(spark, data_dir), rules), repairs, cutoff_ts)

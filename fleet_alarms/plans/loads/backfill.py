@@ -1,7 +1,5 @@
 """Rebuild the episode table from archived raw lines."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fleet_alarms.functions.times import utc_date
@@ -22,7 +20,7 @@ def backfill_episodes(
     The files need no order and may repeat lines. Bad lines are dropped, and a rerun replaces the
     earlier output.
     """
-    episodes = Stages(track=partial(build_episodes, rules=rules))(read_line_archive(spark, archive_dir)).select(
+    episodes = Stages.under(rules, build_episodes)(read_line_archive(spark, archive_dir)).select(
         "vin",
         "event_name",
         "start_ts",

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleet_alarms.model import DEFAULT_CUTOFF_TS
+from fleet_alarms.model import DEFAULT_CUTOFF_TS, DEFAULT_RULES, TrackingRules
 from fleet_alarms.operators.records import extract_alarms
 from fleet_alarms.sources.episode_table import EpisodeTable
 from fleet_alarms.sources.tables import read_telemetry
 from fleet_alarms.sources.workspace import new_folder
 
 
-def load_until(table: EpisodeTable, telemetry: DataFrame, cutoff_ts: int) -> DataFrame:
+def load_until(
+    table: EpisodeTable, telemetry: DataFrame, cutoff_ts: int, rules: TrackingRules = DEFAULT_RULES
+) -> DataFrame:
     """Merge in what was received since the table's last load and before `cutoff_ts`; return the changes.
 
     The cutoff becomes the table's version. It tells the next load where to begin, and makes a
@@ -20,7 +22,7 @@ def load_until(table: EpisodeTable, telemetry: DataFrame, cutoff_ts: int) -> Dat
     if table.version is not None:
         is_new &= F.col("received_ts") >= table.version
     before = table.read()
-    rewritten = F.col("start_day").isin(table.merge(extract_alarms(telemetry.where(is_new)), cutoff_ts))
+    rewritten = F.col("start_day").isin(table.merge(extract_alarms(telemetry.where(is_new), rules), cutoff_ts))
     return episode_changes(before.where(rewritten), table.read().where(rewritten))
 
 
@@ -40,11 +42,15 @@ def episode_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def incremental_episode_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff_ts: int = DEFAULT_CUTOFF_TS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff_ts: int = DEFAULT_CUTOFF_TS,
+    rules: TrackingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Bring the stored episode table up to a cutoff, merge in all later records, and report what they changed."""
     telemetry = read_telemetry(spark, data_dir)
     table = EpisodeTable(spark, output_dir or new_folder(spark, "episodes"))
-    load_until(table, telemetry, cutoff_ts)
+    load_until(table, telemetry, cutoff_ts, rules)
     last_received = telemetry.where(F.col("received_ts") >= table.version).agg(F.max("received_ts")).first()[0]
-    return load_until(table, telemetry, table.version if last_received is None else last_received + 1)
+    return load_until(table, telemetry, table.version if last_received is None else last_received + 1, rules)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from fleet_alarms.functions.alarms import alarm_name
 from fleet_alarms.model import DEFAULT_RULES, TrackingRules
 from fleet_alarms.operators.chains import link_cells, to_cells, with_cell
-from fleet_alarms.operators.episodes import EPISODE_MEASURES, hit_spans, newest_per_alarm
-from fleet_alarms.operators.merges import MAX
+from fleet_alarms.operators.episodes import ALARM_KEY, EPISODE_MEASURES, hit_spans, newest_per_alarm
+from fleet_alarms.operators.merges import MAX, merged
 from fleet_alarms.operators.records import extract_alarms
 from fleet_alarms.sources.stored import StoredTable
 from fleet_alarms.sources.tables import SCHEMAS, read_table, read_telemetry
@@ -17,8 +17,8 @@ from fleet_alarms.sources.workspace import materialize, new_folder
 def resume_episodes(saved: DataFrame, records: DataFrame, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Continue saved open episodes with alarm records, skipping the hits from before each one's end.
 
-    Only the hits in the very cell of a saved end are compared with it one by one. Earlier cells
-    are dropped whole, so no join has all the hits of a busy vehicle under one key.
+    The hits of one instant are merged first, and only the instants in the very cell of a saved end are compared
+    with it one by one. Earlier cells are dropped whole, so neither a busy vehicle nor a frozen clock is a hot key.
     """
     key = ["vin", "event_name"]
     measures = {**EPISODE_MEASURES, "saved": MAX}
@@ -26,7 +26,8 @@ def resume_episodes(saved: DataFrame, records: DataFrame, rules: TrackingRules =
     saved_ends = with_cell(seeds, rules.gap_ms).select(*key, "cell", F.col("end_ts").alias("handled_ts"))
     is_new = F.col("handled_ts").isNull() | (F.col("end_ts") >= F.col("handled_ts"))
 
-    hits = with_cell(hit_spans(records), rules.gap_ms).withColumn("event_name", alarm_name("alarm_no"))
+    instants = hit_spans(records).groupBy("start_ts", "end_ts", *ALARM_KEY).agg(*merged(EPISODE_MEASURES))
+    hits = with_cell(instants, rules.gap_ms).withColumn("event_name", alarm_name("alarm_no"))
     spans = hits.join(saved_ends, [*key, "cell"], "left").where(is_new).unionByName(seeds, allowMissingColumns=True)
     cells = (
         to_cells(spans, key, rules.gap_ms, measures)
@@ -53,6 +54,6 @@ def warm_start_tracking(
     """
     state = StoredTable(spark, output_dir or new_folder(spark, "tracker-state"), SCHEMAS["saved_episodes"])
     saved = read_table(spark, data_dir, "saved_episodes") if state.version is None else state.read()
-    episodes = materialize(resume_episodes(saved, extract_alarms(read_telemetry(spark, data_dir)), rules))
+    episodes = materialize(resume_episodes(saved, extract_alarms(read_telemetry(spark, data_dir), rules), rules))
     state.replace(newest_per_alarm(episodes))
     return episodes

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from fleet_alarms.functions.alarms import alarm_bit, alarm_name, all_alarms, flag_mask, has_alarm
 from fleet_alarms.functions.times import period_no
-from fleet_alarms.model import DAY_MS, HOUR_MS
+from fleet_alarms.model import DAY_MS, DEFAULT_RULES, HOUR_MS, TrackingRules
 from fleet_alarms.operators.chains import as_spans
 from fleet_alarms.operators.episodes import ALARM_KEY
+from fleet_alarms.operators.joins import look_up
 from fleet_alarms.operators.merges import MAX, MIN, SUM, merged
 from fleet_alarms.operators.records import explode_hits, explode_mask, valid_records, with_any_alarm
 from fleet_alarms.operators.vehicles import with_model
@@ -17,14 +18,14 @@ from fleet_alarms.sources.workspace import materialize
 _STREAK = {"start_ts": MIN, "end_ts": MAX, "n_rows": SUM}
 
 
-def flag_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_quality_profile(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Show by vehicle model which flags are sent, missing or filled with invalid codes.
 
     A vehicle shows few different patterns of flags, so rows are counted per pattern before they
     are multiplied by the number of alarms.
     """
     patterns = (
-        valid_records(read_telemetry(spark, data_dir))
+        valid_records(read_telemetry(spark, data_dir), rules)
         .groupBy("vin", "alarm_mask", flag_mask(value=0).alias("off_mask"), flag_mask(value=None).alias("null_mask"))
         .count()
     )
@@ -51,13 +52,15 @@ def flag_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def find_stuck_flags(telemetry: DataFrame, min_rows: int = 50, longer_than_ms: int = DAY_MS) -> DataFrame:
+def find_stuck_flags(
+    telemetry: DataFrame, min_rows: int = 50, longer_than_ms: int = DAY_MS, rules: TrackingRules = DEFAULT_RULES
+) -> DataFrame:
     """The long streaks of a flag's 1s without a 0 between them, and when a 0 ended each.
 
     No records are put in order. Time is cut into blocks shorter than the streaks sought, so only the
     1s before a block's first 0 and after its last can be part of one, and these are just counted.
     """
-    records = valid_records(telemetry).withColumn("block", period_no("ts", max(1, min(HOUR_MS, longer_than_ms))))
+    records = valid_records(telemetry, rules).withColumn("block", period_no("ts", max(1, min(HOUR_MS, longer_than_ms))))
     spans = as_spans(records).withColumn("n_rows", F.lit(1))
     is_long = (F.col("n_rows") >= min_rows) & (F.col("end_ts") - F.col("start_ts") > longer_than_ms)
     offs = materialize(_offs_of_suspects(spans, is_long))
@@ -67,8 +70,7 @@ def find_stuck_flags(telemetry: DataFrame, min_rows: int = 50, longer_than_ms: i
     position = F.struct("ts", "seq")
     leads = F.col("first_off").isNull() | (position < F.col("first_off"))
     ones = (
-        explode_hits(with_any_alarm(spans))
-        .join(offs, [*ALARM_KEY, "block"], "left")
+        look_up(explode_hits(with_any_alarm(spans)), offs, [*ALARM_KEY, "block"], salt_by="seq", how="left")
         .where(leads | (position > F.col("last_off")))
         .groupBy(*ALARM_KEY, F.when(leads, off_slot - 1).otherwise(off_slot + 1).alias("slot"))
         .agg(*merged(_STREAK))
@@ -107,6 +109,6 @@ def _offs_of_suspects(spans: DataFrame, is_long: Column) -> DataFrame:
     return explode_mask(of_suspects, "off_mask").groupBy("block", *ALARM_KEY).agg(*merged(bounds))
 
 
-def stuck_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def stuck_flags(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Find flags that stay on for over a day without ever clearing, which points to a broken sensor."""
-    return find_stuck_flags(read_telemetry(spark, data_dir))
+    return find_stuck_flags(read_telemetry(spark, data_dir), rules=rules)

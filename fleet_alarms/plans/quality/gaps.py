@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleet_alarms.functions.alarms import alarm_name
 from fleet_alarms.functions.times import period_no, periods_between
-from fleet_alarms.model import DEFAULT_RULES
+from fleet_alarms.model import DEFAULT_RULES, TrackingRules
 from fleet_alarms.operators.chains import chain, link_cells
 from fleet_alarms.operators.episodes import ALARM_KEY, hit_spans, with_duration
 from fleet_alarms.operators.records import explode_hits, extract_alarms
@@ -16,12 +16,14 @@ from fleet_alarms.sources.tables import read_telemetry
 TRIAL_GAPS_MS = (5_000, 15_000, 30_000, 60_000, 300_000)
 
 
-def gap_sensitivity(spark: SparkSession, data_dir: str, gaps_ms: Sequence[int] = TRIAL_GAPS_MS) -> DataFrame:
+def gap_sensitivity(
+    spark: SparkSession, data_dir: str, gaps_ms: Sequence[int] = TRIAL_GAPS_MS, rules: TrackingRules = DEFAULT_RULES
+) -> DataFrame:
     """Compare the number and length of episodes under several gaps.
 
     The episodes of a wider gap are chains of those of the narrowest, so the records are read once.
     """
-    finest = chain(hit_spans(extract_alarms(read_telemetry(spark, data_dir))), ALARM_KEY, min(gaps_ms))
+    finest = chain(hit_spans(extract_alarms(read_telemetry(spark, data_dir), rules)), ALARM_KEY, min(gaps_ms))
     trials = finest.withColumn("gap_ms", F.explode(F.lit(sorted(set(gaps_ms))).cast("array<bigint>")))
     return (
         with_duration(link_cells(trials, [*ALARM_KEY, "gap_ms"], F.col("gap_ms"), {}))
@@ -57,14 +59,14 @@ def count_steps(records: DataFrame, longest_ms: int) -> DataFrame:
     )
 
 
-def learned_episode_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_episode_gaps(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Learn, per alarm, the gap that best separates steps within an episode from pauses between episodes.
 
     This is Otsu's threshold on the logarithm of the steps: the split with the least variance inside
     its two sides is the one with the most variance between them. It is found exactly, on a
     histogram with at most one row per millisecond of the idle time.
     """
-    steps = count_steps(extract_alarms(read_telemetry(spark, data_dir)), DEFAULT_RULES.idle_ms)
+    steps = count_steps(extract_alarms(read_telemetry(spark, data_dir), rules), rules.idle_ms)
     whole = Window.partitionBy("alarm_no")
     up_to_here = whole.orderBy("step_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     logs = F.col("count") * F.ln("step_ms")

@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_alarms.functions.times import period_start
-from fleet_alarms.model import HOUR_MS
+from fleet_alarms.model import DEFAULT_RULES, HOUR_MS, OPEN, TrackingRules
 from fleet_alarms.operators.episodes import build_episodes
 from fleet_alarms.operators.merges import MAX
 from fleet_alarms.operators.numbering import build_arrival_episodes
 from fleet_alarms.operators.quantiles import approx_quantiles, exact_quantiles
 from fleet_alarms.operators.records import extract_alarms, valid_records
 from fleet_alarms.operators.slices import with_running
+from fleet_alarms.plans.tracking.changes import arrival_order_updates, episode_updates
 from fleet_alarms.sources.tables import read_telemetry
 
 
-def late_record_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_record_profile(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Show for each vehicle how often and how far its alarm records arrive behind an earlier one."""
-    records = extract_alarms(read_telemetry(spark, data_dir))
+    records = extract_alarms(read_telemetry(spark, data_dir), rules)
     arrivals = with_running(
         records.selectExpr("vin", "seq", "ts", "received_ts - ts AS delay_ms"),
         ["vin"],
@@ -32,12 +33,12 @@ def late_record_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return disorder.join(exact_quantiles(arrivals, ["vin"], "delay_ms", {"median_delay_ms": 50}), "vin")
 
 
-def arrival_order_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_order_drift(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Reconcile, per alarm, the episodes built in arrival order with those built in event order."""
-    records = extract_alarms(read_telemetry(spark, data_dir))
+    records = extract_alarms(read_telemetry(spark, data_dir), rules)
     extent = ["vin", "event_name", "start_ts", "end_ts"]
-    by_event = build_episodes(records).select(*extent, F.lit(True).alias("by_event"))
-    by_arrival = build_arrival_episodes(records).select(*extent, F.lit(False).alias("by_event"))
+    by_event = build_episodes(records, rules).select(*extent, F.lit(True).alias("by_event"))
+    by_arrival = build_arrival_episodes(records, rules).select(*extent, F.lit(False).alias("by_event"))
     n_event, n_arrival = F.col("n_event"), F.col("n_arrival")
     return (
         by_event.unionByName(by_arrival)
@@ -53,10 +54,39 @@ def arrival_order_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_change_logs(live: DataFrame, replay: DataFrame) -> DataFrame:
+    """Count, per vehicle and `phase`, the updates of each `kind` of agreement between two change logs.
+
+    Updates are paired by vehicle, alarm, start and phase. A replay has at most one of each. The live tracker can
+    have several, when late hits open an episode again; the first of these is the one that is paired.
+    """
+    phase = F.when(F.col("status") == OPEN, "open").otherwise("end").alias("phase")
+    key = ["vin", "event_name", "start_ts"]
+    both = live.select(*key, phase, F.struct("open_seq", "status", "end_ts").alias("live")).unionByName(
+        replay.select(*key, phase, F.struct("status", "end_ts").alias("replay")), allowMissingColumns=True
+    )
+    kind = """CASE WHEN replay IS NULL THEN 'live_only' WHEN live IS NULL THEN 'replay_only'
+                   WHEN live.status <> replay.status THEN 'status_differs'
+                   WHEN live.end_ts <> replay.end_ts THEN 'end_differs' ELSE 'same' END"""
+    return (
+        both.groupBy(*key, "phase")
+        .agg(F.min("live").alias("live"), F.count("live").alias("n_live"), F.min("replay").alias("replay"))
+        .selectExpr("vin", "phase", f"stack(2, {kind}, 1L, 'live_only', n_live - 1) AS (kind, n_updates)")
+        .where("n_updates > 0")
+        .groupBy("vin", "phase", "kind")
+        .agg(F.sum("n_updates").alias("n_updates"))
+    )
+
+
+def live_replay_drift(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
+    """Compare the live tracker's updates with the event-time replay, per vehicle and kind of difference."""
+    return compare_change_logs(arrival_order_updates(spark, data_dir, rules), episode_updates(spark, data_dir, rules))
+
+
+def approx_arrival_delay(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Estimate hourly quantiles of how late records arrive, to choose how long a stream should wait."""
     return (
-        valid_records(read_telemetry(spark, data_dir))
+        valid_records(read_telemetry(spark, data_dir), rules)
         .withColumn("delay_ms", F.col("received_ts") - F.col("ts"))
         .groupBy(period_start("received_ts", HOUR_MS).alias("hour_ts"))
         .agg(

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from fleet_alarms.functions.times import period_no
 from fleet_alarms.functions.validity import drivable_km, is_usable_odometer
-from fleet_alarms.model import MINUTE_MS
+from fleet_alarms.model import DEFAULT_RULES, MINUTE_MS, TrackingRules
 from fleet_alarms.operators.episodes import episodes_of
+from fleet_alarms.operators.joins import look_up
 from fleet_alarms.operators.merges import MAX, MIN, merged
 from fleet_alarms.operators.records import valid_records
 from fleet_alarms.operators.slices import with_running
@@ -25,9 +26,9 @@ def with_previous_reading(records: DataFrame) -> DataFrame:
     return linked.selectExpr(*columns, "prev.ts AS prev_ts", "prev.veh_odo AS prev_odo")
 
 
-def odometer_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+def odometer_faults(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Find odometer readings that are out of range, run backwards or leap further than a vehicle can drive."""
-    records = valid_records(read_telemetry(spark, data_dir))
+    records = valid_records(read_telemetry(spark, data_dir), rules)
     readings = with_previous_reading(records.where(F.col("veh_odo").isNotNull()))
     rise_km = F.col("veh_odo") - F.col("prev_odo")
     fault = (
@@ -64,7 +65,7 @@ def _with_nearest_readings(episodes: DataFrame, records: DataFrame) -> DataFrame
         "vin", period_no("ts", MINUTE_MS).alias("minute"), F.struct("ts", "seq", "veh_odo").alias("reading")
     )
     is_earlier = "(reading.ts, reading.seq) < (start_ts, open_seq)"
-    in_own_minute = readings.join(starts, ["minute", "vin"]).selectExpr(
+    in_own_minute = look_up(readings, starts, ["minute", "vin"], salt_by="reading").selectExpr(
         *episodes.columns, f"if({is_earlier}, reading, NULL) AS earlier", f"if({is_earlier}, NULL, reading) AS later"
     )
 
@@ -81,7 +82,7 @@ def _with_nearest_readings(episodes: DataFrame, records: DataFrame) -> DataFrame
     return in_own_minute.unionByName(in_other_minutes).groupBy(*episodes.columns).agg(*nearest)
 
 
-def start_mileage_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def start_mileage_repair(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Give every episode a usable start mileage, borrowing a neighbouring reading where needed."""
     telemetry = read_telemetry(spark, data_dir)
-    return repair_start_mileage(episodes_of(telemetry), valid_records(telemetry))
+    return repair_start_mileage(episodes_of(telemetry, rules), valid_records(telemetry, rules))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleet_alarms.functions.times import period_no
 from fleet_alarms.functions.validity import is_usable_odometer
-from fleet_alarms.model import MINUTE_MS
+from fleet_alarms.model import DEFAULT_RULES, MINUTE_MS, TrackingRules
 from fleet_alarms.operators.graphs import grid_components
 from fleet_alarms.operators.merges import MAX, MIN, SUM, merged
 from fleet_alarms.operators.records import valid_records
@@ -29,9 +29,11 @@ _TRACK_MEASURES = {
 }
 
 
-def find_tracks(telemetry: DataFrame, link_ms: int = MINUTE_MS, link_km: float = 2.25) -> DataFrame:
+def find_tracks(
+    telemetry: DataFrame, link_ms: int = MINUTE_MS, link_km: float = 2.25, rules: TrackingRules = DEFAULT_RULES
+) -> DataFrame:
     """One row per track of readings that are at most `link_ms` and `link_km` from each other."""
-    cells = materialize(_grid_cells(valid_records(telemetry).where(is_usable_odometer()), link_ms, link_km))
+    cells = materialize(_grid_cells(valid_records(telemetry, rules).where(is_usable_odometer()), link_ms, link_km))
     components = grid_components(_linked_cells(cells, link_ms, link_km))
     return (
         cells.join(components, F.col("first_seq") == F.col("node"), "left")
@@ -111,6 +113,6 @@ def _corners_close(link_ms: int, link_km: float) -> Column:
     return F.aggregate(in_order, F.expr("struct(double('inf') AS nearest, false AS linked)"), sweep).linked
 
 
-def shared_vin_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_vin_tracks(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Split each vin's readings into the tracks of the physical units behind it."""
-    return find_tracks(read_telemetry(spark, data_dir))
+    return find_tracks(read_telemetry(spark, data_dir), rules=rules)

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleet_alarms.functions.validity import is_usable_odometer
-from fleet_alarms.model import HOUR_MS
+from fleet_alarms.model import DEFAULT_RULES, HOUR_MS, TrackingRules
 from fleet_alarms.operators.episodes import by_alarm, episodes_of, with_next_start
 from fleet_alarms.operators.quantiles import exact_quantiles
 from fleet_alarms.sources.tables import read_telemetry
 from fleet_alarms.sources.workspace import materialize
 
 
-def alarm_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the time and the distance between one episode of an alarm and the next."""
+def measure_recurrence(episodes: DataFrame) -> DataFrame:
+    """One row per alarm that has returned on some vehicle, with the usual time and distance until it did."""
     km = F.when(is_usable_odometer("start_mileage"), F.col("start_mileage"))
     returns = materialize(
-        with_next_start(episodes_of(read_telemetry(spark, data_dir)))
+        with_next_start(episodes)
         .withColumn("km", F.lead(km).over(by_alarm()) - km)
         .where(F.col("next_start_ts").isNotNull())
         .selectExpr("event_name", "double(next_start_ts - end_ts) AS quiet_ms", "if(km >= 0, km, NULL) AS km")
@@ -39,10 +39,15 @@ def alarm_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.join(medians, "event_name")
 
 
-def waits_for_return(telemetry: DataFrame) -> DataFrame:
+def alarm_recurrence(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
+    """Measure the time and the distance between one episode of an alarm and the next."""
+    return measure_recurrence(episodes_of(read_telemetry(spark, data_dir), rules))
+
+
+def waits_for_return(telemetry: DataFrame, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """For each episode, the `wait_ms` from its end until its alarm `returned`, or else until the last arrival."""
     observed_until = telemetry.agg(F.max("received_ts")).scalar()
-    waits = with_next_start(episodes_of(telemetry)).select(
+    waits = with_next_start(episodes_of(telemetry, rules)).select(
         "alarm_no",
         "event_name",
         (F.coalesce("next_start_ts", observed_until) - F.col("end_ts")).alias("wait_ms"),
@@ -51,7 +56,7 @@ def waits_for_return(telemetry: DataFrame) -> DataFrame:
     return waits.where(F.col("wait_ms") > 0)
 
 
-def recurrence_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurrence_survival(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """For each alarm, the Kaplan-Meier chance that it has not returned after a number of whole hours.
 
     The windows run over one row per alarm and hour, not over the waits.
@@ -59,7 +64,7 @@ def recurrence_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     by_alarm_name = Window.partitionBy("event_name").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     staying_away = 1 - F.col("n_returned") / F.col("n_at_risk")
     return (
-        waits_for_return(read_telemetry(spark, data_dir))
+        waits_for_return(read_telemetry(spark, data_dir), rules)
         .groupBy("event_name", F.floor(F.col("wait_ms") / HOUR_MS).alias("wait_hours"))
         .agg(F.count_if("returned").alias("n_returned"), F.count("*").alias("n_waits"))
         .withColumn("n_at_risk", F.sum("n_waits").over(by_alarm_name.orderBy(F.desc("wait_hours"))))

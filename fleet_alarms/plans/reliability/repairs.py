@@ -1,9 +1,9 @@
 """What workshop visits achieve."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleet_alarms.model import WEEK_MS
+from fleet_alarms.model import DEFAULT_RULES, WEEK_MS, TrackingRules
 from fleet_alarms.operators.episodes import episodes_of
 from fleet_alarms.operators.merges import MIN, SUM
 from fleet_alarms.operators.slices import with_running
@@ -51,7 +51,41 @@ def compare_around_repairs(repairs: DataFrame, episodes: DataFrame, span_ms: int
     )
 
 
-def repair_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_effect(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Did a repair help? Compare a subsystem's episodes in the weeks before and after each workshop visit."""
-    episodes = episodes_of(read_telemetry(spark, data_dir)).join(read_catalog(spark, data_dir), "event_name")
+    episodes = episodes_of(read_telemetry(spark, data_dir), rules).join(read_catalog(spark, data_dir), "event_name")
     return compare_around_repairs(distinct_repairs(read_table(spark, data_dir, "repair_visits")), episodes)
+
+
+def gather_cases(episodes: DataFrame, repairs: DataFrame) -> DataFrame:
+    """One row per case: the episodes of a `vin` and `subsystem` that wait for the same repair, or for none so far.
+
+    An episode's repair is the first after its start. It is found on a common timeline, without forming pairs.
+    """
+    key = ["vin", "subsystem"]
+    visits = repairs.selectExpr(*key, "visit_ts AS start_ts", "struct(visit_ts, visit_id) AS visit")
+    timeline = episodes.select(*key, "start_ts", "end_ts", "severity").unionByName(visits, allowMissingColumns=True)
+    # A visit has no `end_ts`, which puts it ahead of the episodes that start at its very instant.
+    waiting = with_running(timeline, key, ["start_ts", "end_ts"], after={"repair": (MIN, F.col("visit"))})
+    cases = waiting.where("visit IS NULL").groupBy(*key, "repair")
+    return cases.agg(
+        F.min("start_ts").alias("opened_ts"),
+        F.max("end_ts").alias("last_hit_ts"),
+        F.count("*").alias("n_episodes"),
+        F.max("severity").alias("max_severity"),
+    ).select(
+        *key,
+        F.row_number().over(Window.partitionBy(*key).orderBy("opened_ts")).cast("long").alias("case_no"),
+        "opened_ts",
+        "last_hit_ts",
+        "n_episodes",
+        "max_severity",
+        "repair.visit_id",
+        (F.col("repair.visit_ts") - F.col("opened_ts")).alias("wait_ms"),
+    )
+
+
+def service_cases(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
+    """Gather each vehicle's episodes into workshop cases that stay open until the subsystem is repaired."""
+    episodes = episodes_of(read_telemetry(spark, data_dir), rules).join(read_catalog(spark, data_dir), "event_name")
+    return gather_cases(episodes, distinct_repairs(read_table(spark, data_dir, "repair_visits")))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fleet_alarms.model import ALARMS, HOUR_MS
+from fleet_alarms.model import ALARMS, DEFAULT_RULES, HOUR_MS, TrackingRules
 from fleet_alarms.plans.reliability.recurrence import waits_for_return
 from fleet_alarms.sources.tables import read_telemetry, small_table
 from fleet_alarms.sources.workspace import materialize
@@ -103,6 +103,6 @@ def _power_sums(logs: DataFrame, fits: dict[int, _Fit]) -> list[Row]:
     )
 
 
-def recurrence_weibull_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurrence_weibull_fit(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Fit a reliability curve per alarm. A shape below 1 means that the risk of a return fades with time."""
-    return fit_weibull(waits_for_return(read_telemetry(spark, data_dir)))
+    return fit_weibull(waits_for_return(read_telemetry(spark, data_dir), rules))

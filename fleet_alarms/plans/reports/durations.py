@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleet_alarms.model import DEFAULT_RULES, TrackingRules
 from fleet_alarms.operators.episodes import episodes_of
 from fleet_alarms.operators.quantiles import approx_quantiles, exact_quantiles
 from fleet_alarms.operators.vehicles import UNKNOWN, with_model
@@ -10,22 +11,28 @@ from fleet_alarms.sources.tables import read_catalog, read_table, read_telemetry
 from fleet_alarms.sources.workspace import materialize
 
 
-def longest_episodes(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """List the ten longest episodes of each alarm. Each task passes on only its own ten."""
+def rank_longest(episodes: DataFrame, places: int = 10) -> DataFrame:
+    """The longest episodes of each alarm. Each task passes on only its own few."""
     ranking = Window.partitionBy("event_name").orderBy(F.desc("duration_ms"), "start_ts", "open_seq")
     return (
-        episodes_of(read_telemetry(spark, data_dir))
-        .withColumn("place", F.row_number().over(ranking))
+        episodes.withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
         .select("event_name", "place", "vin", "start_ts", "end_ts", "duration_ms", "start_mileage")
     )
 
 
-def subsystem_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def longest_episodes(
+    spark: SparkSession, data_dir: str, places: int = 10, rules: TrackingRules = DEFAULT_RULES
+) -> DataFrame:
+    """List the ten longest episodes of each alarm."""
+    return rank_longest(episodes_of(read_telemetry(spark, data_dir), rules), places)
+
+
+def subsystem_rollup(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Roll episodes up from alarm to subsystem to fleet, with vehicles affected and exact duration percentiles."""
     group = ["grain", "subsystem", "event_name"]
     episodes = (
-        episodes_of(read_telemetry(spark, data_dir))
+        episodes_of(read_telemetry(spark, data_dir), rules)
         .join(read_catalog(spark, data_dir), "event_name", "left")
         .fillna({"subsystem": UNKNOWN})
         .select("subsystem", "event_name", "vin", "duration_ms")
@@ -44,10 +51,10 @@ def subsystem_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.join(exact_quantiles(at_all_grains, group, "duration_ms", {"p50_ms": 50, "p95_ms": 95}), group)
 
 
-def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_duration_quantiles(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Estimate typical and extreme episode durations for each vehicle model and alarm."""
     return (
-        with_model(episodes_of(read_telemetry(spark, data_dir)), read_table(spark, data_dir, "vehicles"))
+        with_model(episodes_of(read_telemetry(spark, data_dir), rules), read_table(spark, data_dir, "vehicles"))
         .groupBy("model_name", "event_name")
         .agg(
             F.count("*").alias("n_episodes"),

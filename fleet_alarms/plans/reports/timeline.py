@@ -16,10 +16,10 @@ from fleet_alarms.sources.workspace import new_folder
 _SKETCH_BITS = 15
 
 
-def daily_alarm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per day and alarm the episodes, vehicles and time under alarm, splitting episodes at midnight."""
+def summarize_days(episodes: DataFrame) -> DataFrame:
+    """One row per UTC day and alarm that an episode touches."""
     return (
-        split_by_period(episodes_of(read_telemetry(spark, data_dir)), DAY_MS)
+        split_by_period(episodes, DAY_MS)
         .groupBy(date_of_day(F.col("period")).alias("alarm_day"), "event_name")
         .agg(
             F.count("*").alias("n_active"),
@@ -30,6 +30,11 @@ def daily_alarm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_alarm_summary(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
+    """Report per day and alarm the episodes, vehicles and time under alarm, splitting episodes at midnight."""
+    return summarize_days(episodes_of(read_telemetry(spark, data_dir), rules))
+
+
 def fleet_alarm_concurrency(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Find for each hour the peak number of episodes active at once; an episode is active through its gap.
 
@@ -56,11 +61,16 @@ def fleet_alarm_concurrency(spark: SparkSession, data_dir: str, rules: TrackingR
 
 
 def alarm_surges(
-    spark: SparkSession, data_dir: str, baseline_days: int = 7, factor: int = 2, min_vins: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    baseline_days: int = 7,
+    factor: int = 2,
+    min_vins: int = 5,
+    rules: TrackingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Spot days on which an alarm hits a much larger share of the reporting fleet than in the week before."""
     daily = (
-        valid_records(read_telemetry(spark, data_dir))
+        valid_records(read_telemetry(spark, data_dir), rules)
         .groupBy(period_no("ts", DAY_MS).alias("day"), "vin")
         .agg(F.bit_or("alarm_mask").alias("alarm_mask"))
         .select("day", "alarm_mask", F.posexplode(all_alarms()).alias("alarm_no", "event_name"))
@@ -111,7 +121,13 @@ def estimate_affected(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_affected_vehicles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate how many vehicles each alarm hit per day and trailing week, from stored daily summaries."""
-    sketches = daily_sketches(extract_alarms(read_telemetry(spark, data_dir)))
-    return estimate_affected(store(sketches, output_dir or new_folder(spark, "daily-sketches")))
+def approx_affected_vehicles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: TrackingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Estimate how many vehicles each alarm hit per day and trailing week, from stored daily summaries.
+
+    A load replaces the summaries of the days that it has hits for, and keeps all others. So load whole days.
+    """
+    sketches = daily_sketches(extract_alarms(read_telemetry(spark, data_dir), rules))
+    output_dir = output_dir or new_folder(spark, "daily-sketches")
+    return estimate_affected(store(sketches, output_dir, partition_by="alarm_day", keep_others=True))

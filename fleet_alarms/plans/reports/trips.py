@@ -17,7 +17,7 @@ def reporting_sessions(spark: SparkSession, data_dir: str, rules: TrackingRules
     Records are first chained at the gap into unbroken stretches. A trip's dropouts are the breaks between these.
     """
     reading = F.when(is_usable_odometer(), F.struct("ts", "seq", "veh_odo"))
-    spans = as_spans(valid_records(read_telemetry(spark, data_dir))).withColumns(
+    spans = as_spans(valid_records(read_telemetry(spark, data_dir), rules)).withColumns(
         {"n_rows": F.lit(1), "n_alarm_rows": (F.col("alarm_mask") != 0).cast("int"), "first": reading, "last": reading}
     )
     measures = {"n_rows": SUM, "n_alarm_rows": SUM, "alarm_mask": BIT_OR, "first": MIN, "last": MAX}

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleet_alarms.functions.validity import drivable_km, is_usable_odometer
-from fleet_alarms.model import DAY_MS, MINUTE_MS
+from fleet_alarms.model import DAY_MS, DEFAULT_RULES, MINUTE_MS, TrackingRules
 from fleet_alarms.operators.episodes import episodes_of, split_by_period
 from fleet_alarms.operators.records import valid_records
 from fleet_alarms.operators.vehicles import with_model
@@ -13,7 +13,7 @@ from fleet_alarms.sources.tables import read_catalog, read_table, read_telemetry
 from fleet_alarms.sources.workspace import materialize
 
 
-def vehicle_alarm_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_alarm_scorecard(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """One health line per vehicle, healthy ones too: episodes, time under any alarm and its commonest alarm.
 
     Overlapping episodes count once: day by day, each adds only what lies beyond the earlier ones.
@@ -22,7 +22,7 @@ def vehicle_alarm_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = Window.partitionBy("vin", "period").orderBy("part_start_ts").rowsBetween(Window.unboundedPreceding, -1)
     uncovered_from = F.greatest("part_start_ts", F.max("part_end_ts").over(earlier))
     load = (
-        split_by_period(episodes_of(telemetry), DAY_MS)
+        split_by_period(episodes_of(telemetry, rules), DAY_MS)
         .withColumn("added_ms", F.greatest(F.col("part_end_ts") - uncovered_from, F.lit(0)))
         .groupBy("vin", "event_name")
         .agg(F.count_if("starts_here").alias("n"), F.sum("added_ms").alias("added_ms"), F.max("end_ts").alias("end_ts"))
@@ -35,7 +35,7 @@ def vehicle_alarm_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("end_ts").alias("last_hit_ts"),
         )
     )
-    reporting = valid_records(telemetry).groupBy("vin").agg(F.count("*").alias("n_rows"))
+    reporting = valid_records(telemetry, rules).groupBy("vin").agg(F.count("*").alias("n_rows"))
     return reporting.join(load, "vin", "left").fillna(0, ["n_episodes", "n_alarms", "alarm_ms"])
 
 
@@ -47,11 +47,11 @@ def distance_driven(records: DataFrame) -> DataFrame:
     return with_previous_reading(records).groupBy("vin").agg(distance.alias("distance_km"))
 
 
-def model_alarm_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_alarm_rates(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Compare vehicle models by alarm episodes per 1000 km driven."""
     telemetry = read_telemetry(spark, data_dir)
-    per_vehicle = distance_driven(valid_records(telemetry)).join(
-        episodes_of(telemetry).groupBy("vin").count(), "vin", "left"
+    per_vehicle = distance_driven(valid_records(telemetry, rules)).join(
+        episodes_of(telemetry, rules).groupBy("vin").count(), "vin", "left"
     )
     return (
         with_model(per_vehicle, read_table(spark, data_dir, "vehicles"))
@@ -65,7 +65,9 @@ def model_alarm_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def mileage_band_alarms(spark: SparkSession, data_dir: str, band_km: int = 10_000) -> DataFrame:
+def mileage_band_alarms(
+    spark: SparkSession, data_dir: str, band_km: int = 10_000, rules: TrackingRules = DEFAULT_RULES
+) -> DataFrame:
     """Show how each alarm's frequency changes with mileage, relative to how much is reported at that mileage."""
 
     def band(km: str) -> Column:
@@ -73,13 +75,13 @@ def mileage_band_alarms(spark: SparkSession, data_dir: str, band_km: int = 10_00
 
     telemetry = read_telemetry(spark, data_dir)
     exposure = (
-        valid_records(telemetry)
+        valid_records(telemetry, rules)
         .where(is_usable_odometer())
         .groupBy(band("veh_odo"))
         .agg(F.count("*").alias("n_band_rows"))
     )
     return (
-        episodes_of(telemetry)
+        episodes_of(telemetry, rules)
         .where(is_usable_odometer("start_mileage"))
         .groupBy(band("start_mileage"), "event_name")
         .agg(F.count("*").alias("n_episodes"), F.count_distinct("vin").alias("n_vins"))
@@ -88,18 +90,20 @@ def mileage_band_alarms(spark: SparkSession, data_dir: str, band_km: int = 10_00
     )
 
 
-def battery_lot_outliers(spark: SparkSession, data_dir: str, sustained_ms: int = MINUTE_MS) -> DataFrame:
+def battery_lot_outliers(
+    spark: SparkSession, data_dir: str, sustained_ms: int = MINUTE_MS, rules: TrackingRules = DEFAULT_RULES
+) -> DataFrame:
     """Score battery lots by how far their share of vehicles with sustained battery alarms departs from the fleet's."""
     telemetry = read_telemetry(spark, data_dir)
     battery_alarms = read_catalog(spark, data_dir).where(F.col("subsystem") == "battery")
     affected = (
-        episodes_of(telemetry)
+        episodes_of(telemetry, rules)
         .where(F.col("duration_ms") >= sustained_ms)
         .join(battery_alarms, "event_name", "left_semi")
         .select("vin", F.lit(True).alias("affected"))
     )
     reporting = (
-        valid_records(telemetry)
+        valid_records(telemetry, rules)
         .select("vin", F.lit(False).alias("affected"))
         .unionByName(affected)
         .groupBy("vin")

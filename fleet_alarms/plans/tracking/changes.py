@@ -8,8 +8,8 @@ from fleet_alarms.model import CLOSED, DEFAULT_RULES, EVENT_TYPE, OPEN, TIMED_OU
 from fleet_alarms.operators.endings import ended_episodes, with_status
 from fleet_alarms.operators.episodes import episodes_of
 from fleet_alarms.operators.records import extract_alarms
-from fleet_alarms.operators.tracker import time_out, track_arrivals
-from fleet_alarms.operators.updates import build_updates, bundle_updates, change_log, close_log
+from fleet_alarms.operators.tracker import track_arrivals
+from fleet_alarms.operators.updates import build_updates, bundle_updates, close_log
 from fleet_alarms.plans.tracking.episodes import EPISODE_COLUMNS, episode_durations
 from fleet_alarms.sources.stored import store
 from fleet_alarms.sources.tables import read_telemetry
@@ -18,14 +18,14 @@ from fleet_alarms.sources.workspace import new_folder
 
 def episode_updates(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Replay history into the full change log of episode opens, closes and timeouts."""
-    return build_updates(extract_alarms(read_telemetry(spark, data_dir)), rules).drop("open_seq")
+    return build_updates(extract_alarms(read_telemetry(spark, data_dir), rules), rules).drop("open_seq")
 
 
 def update_bundles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: TrackingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Store the change log as consumers get it, one bundle per cause, and list the bundles as text."""
-    updates = build_updates(extract_alarms(read_telemetry(spark, data_dir)), rules)
+    updates = build_updates(extract_alarms(read_telemetry(spark, data_dir), rules), rules)
     bundles = store(bundle_updates(updates), output_dir or new_folder(spark, "bundles"))
     lines = F.transform("updates", lambda u: F.concat_ws(",", u.event_name, u.status, u.start_ts, u.end_ts))
     return bundles.select(
@@ -66,7 +66,7 @@ def episode_opens(spark: SparkSession, data_dir: str, rules: TrackingRules = DEF
 
 def episode_rollovers(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Find where an alarm returns after the gap, so that one record closes an episode and opens the next."""
-    episodes = ended_episodes(extract_alarms(read_telemetry(spark, data_dir)), rules)
+    episodes = ended_episodes(extract_alarms(read_telemetry(spark, data_dir), rules), rules)
     return episodes.where(has_alarm("trigger_mask", "alarm_no")).selectExpr(
         "vin",
         "event_name",
@@ -82,7 +82,7 @@ def episode_rollovers(spark: SparkSession, data_dir: str, rules: TrackingRules =
 
 def cross_alarm_closes(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Find episodes closed by a record that carries only other alarms."""
-    episodes = ended_episodes(extract_alarms(read_telemetry(spark, data_dir)), rules)
+    episodes = ended_episodes(extract_alarms(read_telemetry(spark, data_dir), rules), rules)
     return episodes.where(~has_alarm("trigger_mask", "alarm_no")).select(
         "vin",
         "event_name",
@@ -112,4 +112,4 @@ def arrival_order_updates(spark: SparkSession, data_dir: str, rules: TrackingRul
     """Reproduce in one batch the change log that the live tracker gives, to rebuild or audit its output."""
     telemetry = read_telemetry(spark, data_dir)
     clock = telemetry.agg(F.max("received_ts")).scalar()
-    return change_log(time_out(track_arrivals(extract_alarms(telemetry), rules), clock, rules)).drop("trigger_ts")
+    return track_arrivals(extract_alarms(telemetry, rules), rules, clock).drop("trigger_ts")

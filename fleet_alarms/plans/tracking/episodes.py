@@ -30,13 +30,13 @@ def episode_durations(spark: SparkSession, data_dir: str, rules: TrackingRules =
 
 def alarm_hits(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """List every firing with its episode and its place in it, to drill down from episodes to records."""
-    hits = number_hits(extract_alarms(read_telemetry(spark, data_dir)), EVENT_ORDER, rules)
+    hits = number_hits(extract_alarms(read_telemetry(spark, data_dir), rules), EVENT_ORDER, rules)
     return hits.select("seq", alarm_name("alarm_no").alias("event_name"), "vin", "ts", "veh_odo", "start_ts", "hit_no")
 
 
 def arrival_order_episodes(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Build episodes in arrival order, where a late hit overwrites the end time."""
-    episodes = build_arrival_episodes(extract_alarms(read_telemetry(spark, data_dir)), rules)
+    episodes = build_arrival_episodes(extract_alarms(read_telemetry(spark, data_dir), rules), rules)
     return episodes.select(
         "vin", "event_name", "open_seq", "start_ts", "end_ts", "duration_ms", "start_mileage", "n_hits"
     )
@@ -77,4 +77,4 @@ def snapshots(records: DataFrame, period_ms: int, rules: TrackingRules = DEFAULT
 
 def open_episode_snapshots(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Show which episodes were open at each full hour, as they were known at that moment."""
-    return snapshots(extract_alarms(read_telemetry(spark, data_dir)), HOUR_MS, rules)
+    return snapshots(extract_alarms(read_telemetry(spark, data_dir), rules), HOUR_MS, rules)

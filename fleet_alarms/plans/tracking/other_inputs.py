@@ -11,7 +11,6 @@ from fleet_alarms.model import DEFAULT_RULES, TrackingRules
 from fleet_alarms.operators.episodes import build_episodes
 from fleet_alarms.operators.records import extract_alarms
 from fleet_alarms.operators.stages import Stages
-from fleet_alarms.operators.updates import build_updates
 from fleet_alarms.sources.tables import read_lines, read_readings
 
 HOT_PACK_CELSIUS = 55
@@ -20,7 +19,7 @@ LOW_CHARGE_PERCENT = 15
 
 def feed_updates(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Take the raw feed through decode, extract and track in one batch, giving its change log."""
-    return Stages(track=partial(build_updates, rules=rules))(read_lines(spark, data_dir)).drop("open_seq")
+    return Stages.under(rules)(read_lines(spark, data_dir)).drop("open_seq")
 
 
 def decode_readings(readings: DataFrame) -> DataFrame:
@@ -34,17 +33,18 @@ def decode_readings(readings: DataFrame) -> DataFrame:
     return readings.withColumn("typed", computed_once(typed)).selectExpr("reading_id AS seq", "vin", "typed.*")
 
 
-def extract_threshold_alarms(readings: DataFrame) -> DataFrame:
+def extract_threshold_alarms(readings: DataFrame, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """An extract stage that raises alarms for a hot pack and a low charge. Overlapping exports count once."""
     flags = {
         "alm_common_temp_high": F.col("pack_temp") >= HOT_PACK_CELSIUS,
         "alm_common_soc_low": F.col("soc_pct").between(0, LOW_CHARGE_PERCENT),
     }
-    records = extract_alarms(readings.withColumns({name: firing.cast("int") for name, firing in flags.items()}))
+    records = extract_alarms(readings.withColumns({name: firing.cast("int") for name, firing in flags.items()}), rules)
     return records.dropDuplicates(["seq", "vin"])
 
 
 def threshold_alarm_episodes(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Track episodes of alarms that come from thresholds on diagnostic readings instead of flags."""
-    stages = Stages(decode_readings, extract_threshold_alarms, partial(build_episodes, rules=rules))
+    extract = partial(extract_threshold_alarms, rules=rules)
+    stages = Stages(decode_readings, extract, partial(build_episodes, rules=rules))
     return stages(read_readings(spark, data_dir)).select("vin", "event_name", "start_ts", "end_ts", "n_hits")

@@ -1,11 +1,12 @@
 """A stored episode table that takes in new records, however late, without the old ones being read again."""
 
+from bisect import bisect_left, bisect_right
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleet_alarms.functions.alarms import alarm_number
+from fleet_alarms.functions.alarms import alarm_name
 from fleet_alarms.functions.times import date_of_day, periods_between, utc_date
 from fleet_alarms.model import DAY_MS, DEFAULT_RULES, TrackingRules
 from fleet_alarms.operators.chains import link_cells, to_cells
@@ -24,40 +25,58 @@ class EpisodeTable(StoredTable):
 
     An episode sums up its hits: a new hit belongs to it exactly if it lies within a gap of its
     extent. So stored episodes and new hits chain like any other spans, which inserts, extends and
-    joins episodes in one step. Only the days that the new hits can affect are written again.
+    joins episodes in one step.
+
+    The table notes, for each start day, the last day on which one of its episodes ends. A merge opens only the
+    days that reach the new hits, chains only the episodes near new hits of their own vehicle and alarm, and
+    writes only the days on which these start.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: TrackingRules = DEFAULT_RULES) -> None:
         super().__init__(spark, path, SCHEMA, partition_by="start_day")
-        self._gap_ms = rules.gap_ms
-        if self.notes.get("gap_ms", self._gap_ms) != self._gap_ms:
-            raise ValueError(f"{path} was built with a gap of {self.notes['gap_ms']} ms, not {self._gap_ms}")
+        self.rules = rules
+        if self.notes.get("gap_ms", rules.gap_ms) != rules.gap_ms:
+            raise ValueError(f"{path} was built with a gap of {self.notes['gap_ms']} ms, not {rules.gap_ms}")
 
     def merge(self, records: DataFrame, version: int) -> list[date]:
         """Merge alarm records in, unless this version has been merged, and return the days written."""
         if self.has_version(version):
             return []
+        gap_ms = self.rules.gap_ms
         with discarding_intermediates():
-            cells = materialize(to_cells(hit_spans(records), ALARM_KEY, self._gap_ms, EPISODE_MEASURES).drop("cell"))
-            stored = self.read().withColumn("alarm_no", alarm_number(F.col("event_name")))
-            days = self._days_affected(stored, cells)
-            spans = cells.unionByName(episode_spans(stored.where(F.col("start_day").isin(days))))
-            chains = link_cells(spans, ALARM_KEY, self._gap_ms, EPISODE_MEASURES)
+            cells = materialize(to_cells(hit_spans(records), ALARM_KEY, gap_ms, EPISODE_MEASURES).drop("cell"))
+            stored = self.read().where(F.col("start_day").isin(self._days_in_reach(cells)))
+            near = materialize(_near_cells(stored, cells, gap_ms))
+            chains = link_cells(cells.unionByName(episode_spans(near)), ALARM_KEY, gap_ms, EPISODE_MEASURES)
             merged = describe_chains(chains).withColumn("start_day", utc_date("start_ts"))
-            self.replace(merged, partitions=days, version=version, notes={"gap_ms": self._gap_ms})
-        return days
-
-    def _days_affected(self, stored: DataFrame, cells: DataFrame) -> list[date]:
-        """The days within a gap of a new hit, and the start days of the episodes that last into them.
-
-        Plausible times span about 100,000 days, which bounds both the broadcast and the result.
-        """
-        near = periods_between(F.col("start_ts") - self._gap_ms, F.col("end_ts") + self._gap_ms, DAY_MS)
-        reached = cells.select(F.explode(near).alias("day")).distinct()
-        lasting = (
-            stored.where(utc_date("end_ts") > F.col("start_day"))
-            .select("start_day", F.explode(periods_between("start_ts", "end_ts", DAY_MS)).alias("day"))
-            .join(F.broadcast(reached), "day", "left_semi")
-        )
-        days = lasting.select("start_day").union(reached.select(date_of_day(F.col("day")))).distinct()
-        return sorted(row.start_day for row in days.collect())
+            merged = materialize(merged.select(stored.columns))
+
+            # The calendar bounds these rows: one for each day that loses or gains an episode.
+            ends = near.select(stored.columns).union(merged).groupBy("start_day").agg(F.max(utc_date("end_ts")))
+            end_days, last_days = dict(ends.collect()), dict(self.notes.get("last_days", {}))
+            for day, end_day in end_days.items():
+                last_days[str(day)] = max(str(end_day), last_days.get(str(day), ""))
+            rewritten = stored.where(F.col("start_day").isin(list(end_days)))
+            unchanged = rewritten.join(near, ["vin", "event_name", "start_ts"], "left_anti")
+            notes = {"gap_ms": gap_ms, "last_days": last_days}
+            self.replace(merged.unionByName(unchanged), partitions=end_days, version=version, notes=notes)
+        return sorted(end_days)
+
+    def _days_in_reach(self, cells: DataFrame) -> list[date]:
+        """The stored days with an episode that may come within a gap of a new hit, by the notes alone."""
+        near = periods_between(F.col("start_ts") - self.rules.gap_ms, F.col("end_ts") + self.rules.gap_ms, DAY_MS)
+        days = cells.select(F.explode(near).alias("day")).distinct().select(date_of_day(F.col("day")))
+        reached = sorted(str(day) for (day,) in days.collect())
+        return [
+            date.fromisoformat(first)
+            for first, last in self.notes.get("last_days", {}).items()
+            if bisect_left(reached, first) < bisect_right(reached, last)
+        ]
+
+
+def _near_cells(episodes: DataFrame, cells: DataFrame, gap_ms: int) -> DataFrame:
+    """The episodes within a gap of the stretch that the cells of their vehicle and alarm span."""
+    stretches = cells.groupBy(*ALARM_KEY, alarm_name("alarm_no").alias("event_name")).agg(
+        (F.min("start_ts") - gap_ms).alias("from_ts"), (F.max("end_ts") + gap_ms).alias("until_ts")
+    )
+    return episodes.join(stretches, ["vin", "event_name"]).where("end_ts >= from_ts AND start_ts <= until_ts")

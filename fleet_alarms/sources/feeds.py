@@ -7,6 +7,7 @@ and lands such lines first. Whatever it has landed survives any restart.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -49,7 +50,7 @@ class Feed:
         """Whether the lines come with `seq` and `received_ts`."""
         return self.format == "parquet"
 
-    def read(self, spark: SparkSession, max_files: int = _MAX_FILES) -> DataFrame:
+    def read(self, spark: SparkSession) -> DataFrame:
         """The stream of landed lines, or of bare ones as `raw_line` with the `split` that they were read from.
 
         Splits sort in the order of their arrival, and the lines of each are in theirs.
@@ -60,39 +61,34 @@ class Feed:
         if self.format == "socket":
             return reader.option("numPartitions", 1).load().selectExpr("value AS raw_line", "0 AS split")
         split = "(unix_millis(_metadata.file_modification_time), _metadata.file_path, _metadata.file_block_start)"
-        files = reader.option("maxFilesPerTrigger", max_files).load()
+        files = reader.option("maxFilesPerTrigger", _MAX_FILES).load()
         return files.selectExpr("value AS raw_line", f"{split} AS split")
 
 
 def landed_lines(spark: SparkSession, folder: str) -> BatchLog:
     """The table into which a receiver lands lines."""
-    return BatchLog(spark, folder, SCHEMAS["telemetry_lines"])
+    return BatchLog(spark, folder, SCHEMAS["telemetry_lines"], is_queue=True)
 
 
 def start_receiver(
-    spark: SparkSession,
-    feed: Feed,
-    landing: BatchLog,
-    checkpoint_dir: str,
-    interval: str = "0 seconds",
-    serial: bool = False,
+    spark: SparkSession, feed: Feed, landing: BatchLog, checkpoint_dir: str, interval: str = "0 seconds"
 ) -> StreamingQuery:
     """Land the bare lines of a feed, each with a rising `seq` and the wall-clock time.
 
-    Args:
-        serial: Land one file at a time, as one file, for a reader that may end a batch after any file.
+    If the machine's clock is set back, the stamp stands still until that has caught up.
     """
-    first_id = 0
+    first_id = stamp = 0
     if feed.format == "socket":
         # A new connection cannot continue the offsets of the last, so it begins a checkpoint of its own.
         checkpoint_dir, first_id = f"{checkpoint_dir}/{uuid.uuid4().hex}", landing.next_batch_id()
 
     def land(lines: DataFrame, batch_id: int) -> None:
+        nonlocal stamp
         numbered = _numbered(lines, first_seq=(first_id + batch_id) << _PLACE_BITS)
-        landing.append(numbered.repartition(1) if serial else numbered, first_id + batch_id)
+        stamp = max(stamp, time.time_ns() // 1_000_000)
+        landing.append(numbered.withColumn("received_ts", F.lit(stamp).cast("long")), first_id + batch_id)
 
-    lines = feed.read(spark, 1 if serial else _MAX_FILES).withColumn("received_ts", F.unix_millis(F.now()))
-    writer = lines.writeStream.foreachBatch(land).trigger(processingTime=interval)
+    writer = feed.read(spark).writeStream.foreachBatch(land).trigger(processingTime=interval)
     return writer.option("checkpointLocation", checkpoint_dir).start()
 
 

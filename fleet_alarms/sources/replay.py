@@ -1,31 +1,21 @@
-"""Play a stored table to a streaming query, for catching up on history and for trying jobs out."""
+"""Play a stored table to streaming queries, for catching up on history and for trying jobs out."""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
+from contextlib import ExitStack
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleet_alarms.operators.records import with_any_alarm
 from fleet_alarms.sources.folders import Folder
-from fleet_alarms.sources.tables import read_telemetry, spread
+from fleet_alarms.sources.stored import BatchLog
+from fleet_alarms.sources.tables import spread
 from fleet_alarms.sources.workspace import new_folder
 
-_STATE_ROWS_PER_CORE = 250_000
-_MIN_ROWS_PER_FILE = 25_000
-
-
-def read_alarm_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored telemetry without its alarm-free rows, which a replay need not copy for a job that ignores them."""
-    return with_any_alarm(read_telemetry(spark, data_dir)).drop("alarm_mask")
-
-
-def rows_that_fit_state(spark: SparkSession) -> int:
-    """The size of a micro-batch whose every row can have an entry in the state store."""
-    return _STATE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+# The session setting for the number of micro-batches in a replay. No result depends on it.
+BATCHES_SETTING = "spark.fleetAlarms.replayBatches"
 
 
 def await_idle(query: StreamingQuery) -> None:
@@ -36,40 +26,31 @@ def await_idle(query: StreamingQuery) -> None:
 
 
 class Replay:
-    """A table as a stream of micro-batches that follow each other in the order of one column.
+    """All rows of a table, as a stream of micro-batches that follow each other in the order of one column.
 
     The table is cut at quantiles of that column and written out without being sorted. Each batch then
     enters the folder that the stream watches in one rename, so it is seen whole and read by all
     cores. Rows within a batch have no order. Use this as a context manager, which removes the copy.
 
     Args:
-        min_batches: The number of batches to aim for. Few suffice, since each is a distributed job.
-        batch_rows: About the most rows in a batch, for a job that holds a whole batch in its state.
+        n_batches: The number of batches to aim for; by default that of `BATCHES_SETTING`, or else three.
         cut_after: Selects the rows with which a batch may end; by default any.
     """
 
     def __init__(
-        self,
-        table: DataFrame,
-        order_by: str,
-        min_batches: int = 3,
-        batch_rows: int | None = None,
-        cut_after: Column | None = None,
+        self, table: DataFrame, order_by: str, n_batches: int | None = None, cut_after: Column | None = None
     ) -> None:
         self._spark = table.sparkSession
         self._schema = table.schema
         self._folder = Folder(self._spark, new_folder(self._spark, "replay"))
         Folder(self._spark, self._folder / "inbox").create()
 
+        n_batches = n_batches or int(self._spark.conf.get(BATCHES_SETTING, "3"))
         cut_values = F.col(order_by) if cut_after is None else F.when(cut_after, F.col(order_by))
-        n_batches = min_batches
-        n_rows, cuts = _count_and_cut(table, cut_values, n_batches)
-        if batch_rows and n_rows > n_batches * batch_rows:
-            n_batches = math.ceil(n_rows / batch_rows)
-            _, cuts = _count_and_cut(table, cut_values, n_batches)
-        batches = spread(table, order_by).withColumn("batch", F.expr(_rank_among(order_by, cuts)))
-        rows_per_file = max(_MIN_ROWS_PER_FILE, n_rows // (n_batches * self._spark.sparkContext.defaultParallelism))
-        batches.write.partitionBy("batch").option("maxRecordsPerFile", rows_per_file).parquet(self._folder / "staged")
+        shares = [number / n_batches for number in range(n_batches)]
+        quantiles = table.agg(F.percentile_approx(cut_values, shares, 20 * n_batches)).first()[0] or []
+        batch = sum(((F.col(order_by) > cut).cast("int") for cut in set(quantiles[1:])), F.lit(0))
+        spread(table, order_by).withColumn("batch", batch).write.partitionBy("batch").parquet(self._folder / "staged")
         self._waiting = self._folder.numbers("staged/batch")
 
     def __enter__(self) -> Replay:
@@ -89,38 +70,49 @@ class Replay:
         reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
         return reader.parquet(self._folder / "inbox")
 
-    def play(self, query: StreamingQuery, n_batches: int | None = None) -> None:
-        """Hand the next batches, by default all, to a running query one by one, and then stop it."""
-        try:
-            for batch in self._waiting[:n_batches]:
-                self._folder.rename(f"staged/batch={batch}", f"inbox/{batch}")
-                self._waiting.remove(batch)
-                await_idle(query)
-        finally:
-            query.stop()
-
-    def largest_step_back(self, column: str) -> int:
-        """How far a value of `column` can lie below one from an earlier batch. Ask before playing."""
+    def deliver(self) -> bool:
+        """Let the next batch appear in the stream; False if there is none."""
+        if not self._waiting:
+            return False
+        batch = self._waiting.pop(0)
+        self._folder.rename(f"staged/batch={batch}", f"inbox/{batch}")
+        return True
+
+    def play(
+        self, *queries: StreamingQuery, n_batches: int | None = None, then: Callable[[], object] | None = None
+    ) -> None:
+        """Deliver the next batches, by default all, one by one, call `then`, and stop the queries.
+
+        After each step the queries come to rest, in the order given.
+        """
+        with ExitStack() as running:
+            for query in queries:
+                running.callback(query.stop)
+            for step in [self.deliver] * len(self._waiting[:n_batches]) + ([then] if then else []):
+                step()
+                for query in queries:
+                    await_idle(query)
+
+    def reach_and_step_back(self, column: str) -> tuple[int, int]:
+        """The largest value of a column, and how far one lies below a value of an earlier batch. Ask before playing."""
         staged = self._spark.read.schema(self._schema).parquet(self._folder / "staged")
         extents = staged.groupBy("batch").agg(F.min(column), F.max(column)).collect() if self._waiting else []
-        step_back, reached = 0, -math.inf
+        reach = step_back = 0
         for _, smallest, largest in sorted(extents):
-            step_back, reached = max(step_back, reached - smallest), max(reached, largest)
-        return step_back
-
-
-def _count_and_cut(table: DataFrame, values: Column, n_batches: int) -> tuple[int, list[int]]:
-    """The number of rows, and the values that divide them into about equal batches."""
-    shares = F.lit(np.linspace(0, 1, n_batches + 1))
-    n_rows, quantiles = table.agg(F.count("*"), F.percentile_approx(values, shares, 20 * n_batches)).first()
-    return n_rows, sorted(set((quantiles or [])[1:-1]))
-
-
-def _rank_among(column: str, cuts: list[int], offset: int = 0) -> str:
-    """SQL for the number of sorted `cuts` below a value, as a binary search."""
-    if not cuts:
-        return str(offset)
-    middle = len(cuts) // 2
-    lower = _rank_among(column, cuts[:middle], offset)
-    upper = _rank_among(column, cuts[middle + 1 :], offset + middle + 1)
-    return f"if({column} <= {cuts[middle]}, {lower}, {upper})"
+            step_back, reach = max(step_back, reach - smallest), max(reach, largest)
+        return reach, step_back
+
+
+def replay_into_log(
+    table: DataFrame,
+    order_by: str,
+    start: Callable[..., StreamingQuery],
+    schema: str,
+    then: Callable[[], object] | None = None,
+) -> DataFrame:
+    """Play a table to the query that `start(stream, sink, checkpoint_dir)` begins, and return all that it appends."""
+    work_dir = new_folder(table.sparkSession, "stream")
+    output = BatchLog(table.sparkSession, f"{work_dir}/output", schema)
+    with Replay(table, order_by) as replay:
+        replay.play(start(replay.stream(), output.append, f"{work_dir}/checkpoint"), then=then)
+    return output.read()

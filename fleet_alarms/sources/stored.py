@@ -1,14 +1,17 @@
 """Parquet outputs that can be written twice without harm.
 
-Spark repeats a micro-batch after a failure, and schedulers repeat loads. The outputs here give
+Spark repeats a micro-batch after a failure, and schedulers repeat loads. The classes here give
 every write a number and a folder of its own, which appears in one rename. A number is never
 written twice, and the version before the current one stays in place for those still reading it.
 Batch ids start again with a new checkpoint, so each output belongs to one checkpoint.
 """
 
 import json
+import time
+from collections import deque
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +38,22 @@ def _write(rows: DataFrame, path: str, partition_by: str | None, constant_column
 
 
 class BatchLog:
-    """An append-only table with one `batch_id=N` folder per micro-batch; plain Parquet to any reader."""
+    """An append-only table with one `batch_id=N` folder per micro-batch; plain Parquet to any reader.
+
+    Args:
+        is_queue: Whether a stream moves the files away as it reads them. The writer then removes its own folders
+            once they are empty, so that the stream never has more than a few to list.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: str | None = None,
+        is_queue: bool = False,
     ) -> None:
+        self._queued = deque() if is_queue else None
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = as_struct(schema)
@@ -59,6 +73,10 @@ class BatchLog:
             _write(batch, self._folder / draft, self._partition_by, ["batch_id"])
             if f"{draft}/{name}" in self._folder:
                 self._folder.rename(f"{draft}/{name}", name)
+                if self._queued is not None:
+                    while self._queued and not self._folder.names(f"{self._queued[0]}/part-*"):
+                        self._folder.remove(self._queued.popleft())
+                    self._queued.append(name)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -70,11 +88,11 @@ class BatchLog:
         """The rows of one batch."""
         return self._spark.read.schema(self._schema).parquet(self._folder / f"batch_id={batch_id}")
 
-    def read_stream(self, **options: int) -> DataFrame:
-        """The rows of all batches, and of each further one as it is appended, with options of Spark's file source."""
+    def read_stream(self, archive_dir: str) -> DataFrame:
+        """The rows of all batches, now and to come. Spark moves each file to `archive_dir` once it is processed."""
         self._folder.create()
-        reader = self._spark.readStream.schema(self._schema).options(recursiveFileLookup="true", **options)
-        return reader.parquet(self._folder.path)
+        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
+        return reader.options(cleanSource="archive", sourceArchiveDir=archive_dir).parquet(self._folder.path)
 
     def next_batch_id(self) -> int:
         """The smallest id above those of all batches."""
@@ -85,7 +103,7 @@ class BatchLog:
 class _Manifest:
     version: int | None
     folders: list[str]
-    notes: dict[str, int]
+    notes: dict[str, Any]
 
 
 class StoredTable:
@@ -113,7 +131,7 @@ class StoredTable:
         return self._current.version
 
     @property
-    def notes(self) -> Mapping[str, int]:
+    def notes(self) -> Mapping[str, Any]:
         """The values that the last write stored along with its rows."""
         return self._current.notes
 
@@ -131,7 +149,7 @@ class StoredTable:
         *,
         partitions: Collection[object] | None = None,
         version: int | None = None,
-        notes: Mapping[str, int] | None = None,
+        notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Make `rows` the content of the table, or of just the given partitions.
 
@@ -221,8 +239,23 @@ class KeyedTable(StoredTable):
         return rows.groupBy(self._key).agg(newest.alias("row")).select("row.*")
 
 
-def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Make `rows` the whole content of the stored table at `path`, and read them back from there."""
-    table = StoredTable(rows.sparkSession, path, rows.schema, partition_by)
-    table.replace(rows)
-    return table.read()
+def store(rows: DataFrame, path: str, partition_by: str | None = None, keep_others: bool = False) -> DataFrame:
+    """Make `rows` the content of the plain Parquet table at `path`, and read that table back.
+
+    The rows are written in full before the table is touched. Its earlier files then move to `_superseded`, which
+    Parquet readers skip; nothing is deleted, and files that are no part of the table stay where they are.
+
+    Args:
+        keep_others: Replace only the partitions that `rows` has.
+    """
+    folder, parts = Folder(rows.sparkSession, path), f"{partition_by}=*" if partition_by else "part-*.parquet"
+    with folder.draft() as draft:
+        _write(rows, folder / draft, partition_by)
+        written, retired = folder.names(f"{draft}/{parts}"), f"_superseded/{time.time_ns()}"
+        for name in folder.names(parts):
+            if name in written or not keep_others:
+                Folder(rows.sparkSession, folder / retired).create()
+                folder.rename(name, f"{retired}/{name}")
+        for name in written:
+            folder.rename(f"{draft}/{name}", name)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)

@@ -4,7 +4,6 @@ Each has a `start_...` function or a class that takes any stream and its folders
 a session and the input folder that replays the stored table through it. Where plain SQL can state
 the result of that replay, a `.sql` file of the same name lies beside it.
 
-Jobs whose state can be merged in any order use Spark's watermarks and state store, with partial
-aggregation ahead of the shuffle. Jobs that depend on the order of a vehicle's records are *folds*;
-see `folds` for why.
+All state is in Spark's state store. Where it can be merged in any order, partial aggregation ahead
+of the shuffle splits a busy vehicle. Where it depends on the order of arrival, see `state`.
 """

@@ -1,188 +1,169 @@
 """Alerts that are raised while the trouble is going on."""
 
-from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleet_alarms.functions.alarms import alarm_name, flag_mask, mask_as_text
+from fleet_alarms.functions.alarms import flag_mask, mask_as_text
+from fleet_alarms.functions.times import period_start
 from fleet_alarms.functions.validity import is_plausible_time, is_punctual
-from fleet_alarms.model import DEFAULT_RULES, LATEST_TS, MINUTE_MS, TrackingRules
-from fleet_alarms.operators.episodes import ALARM_KEY
+from fleet_alarms.model import DEFAULT_RULES, END_OF_CALENDAR, MINUTE_MS, TrackingRules
+from fleet_alarms.operators.alert_rules import LongEpisodeRule, OpeningRule
 from fleet_alarms.operators.joins import look_up
-from fleet_alarms.operators.merges import MAX, MIN, SUM, merged
-from fleet_alarms.operators.ranges import aggregate_range
-from fleet_alarms.operators.records import explode_hits, extract_alarms, valid_records
-from fleet_alarms.operators.slices import with_running, with_segments
-from fleet_alarms.sources.replay import Replay, read_alarm_telemetry
-from fleet_alarms.sources.stored import BatchLog
+from fleet_alarms.operators.records import extract_alarms, valid_records
+from fleet_alarms.sources.replay import replay_into_log
 from fleet_alarms.sources.tables import read_catalog, read_table, read_telemetry
-from fleet_alarms.sources.workspace import materialize, new_folder
+from fleet_alarms.sources.workspace import discarding_intermediates, materialize
+from fleet_alarms.streaming.clocks import ManualClock, watermark_of
 from fleet_alarms.streaming.control import MERGE_SESSIONS_EARLY, BatchHandler, session_settings, start_batches
 from fleet_alarms.streaming.event_clock import MAX_SKEW_MS, interval_text
-from fleet_alarms.streaming.folds import Fold, Step, replay_fold
+from fleet_alarms.streaming.state import follow_rule
 
+OPEN_ALERT_SCHEMA = f"{OpeningRule.output_schema}, subsystem STRING, severity INT, model_name STRING"
+ESCALATION_SCHEMA = "seq BIGINT, vin STRING, ts BIGINT, n_heat_rows BIGINT, first_heat_ts BIGINT, last_heat_ts BIGINT"
 SILENCE_WARNING_SCHEMA = "seq BIGINT, vin STRING, ts BIGINT, warn_ts BIGINT, alarms STRING"
 
 
-@dataclass(frozen=True)
-class OpenAlertFold(Fold):
-    """Alerts on each hit that opens an episode in arrival order, and carries the last hit of each alarm."""
-
-    catalog: DataFrame
-    vehicles: DataFrame
-    rules: TrackingRules = DEFAULT_RULES
+def start_open_alerts(
+    telemetry: DataFrame,
+    sink: BatchHandler,
+    checkpoint_dir: str,
+    catalog: DataFrame,
+    vehicles: DataFrame,
+    rules: TrackingRules = DEFAULT_RULES,
+) -> StreamingQuery:
+    """Start alerting on each hit that opens an episode in arrival order, in the batch that holds its record."""
 
-    carried_schema = "vin STRING, alarm_no INT, ts BIGINT"
-    output_schema = (
-        "seq BIGINT, event_name STRING, vin STRING, start_ts BIGINT, start_mileage DOUBLE, subsystem STRING, "
-        "severity INT, model_name STRING"
-    )
+    def enrich(openers: DataFrame, batch_id: int) -> None:
+        with discarding_intermediates():
+            models = vehicles.select("vin", "model_name")
+            with_models = look_up(materialize(openers), models, ["vin"], salt_by="seq", how="left")
+            sink(with_models.join(catalog, "event_name", "left"), batch_id)
 
-    def step(self, batch: DataFrame, carried: DataFrame, clock: int) -> Step:
-        # A carried hit has no `seq`, which puts it ahead of the new ones.
-        hits = explode_hits(extract_alarms(batch)).select(*ALARM_KEY, "ts", "seq", "veh_odo")
-        arrival = F.struct("seq", "ts")
-        linked = with_running(
-            hits.unionByName(carried, allowMissingColumns=True), ALARM_KEY, ["seq"], before={"previous": (MAX, arrival)}
-        )
-        opens = F.col("previous").isNull() | (F.col("ts") > F.col("previous.ts") + self.rules.gap_ms)
-        openers = linked.where(F.col("seq").isNotNull() & opens)
-        alerts = (
-            look_up(openers, self.vehicles.select("vin", "model_name"), ["vin"], salt_by="seq", how="left")
-            .withColumn("event_name", alarm_name("alarm_no"))
-            .join(self.catalog, "event_name", "left")
-            .withColumnsRenamed({"ts": "start_ts", "veh_odo": "start_mileage"})
-        )
-        return Step(alerts, linked.groupBy(*ALARM_KEY).agg(F.max(arrival)["ts"].alias("ts")))
+    openers = follow_rule(extract_alarms(telemetry, rules), OpeningRule(rules.gap_ms))
+    return start_batches(openers.drop("released"), enrich, checkpoint_dir)
 
 
 def stream_open_alerts(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Raise an alert the moment an episode opens, with the alarm's severity and the vehicle's model."""
-    fold = OpenAlertFold(read_catalog(spark, data_dir), read_table(spark, data_dir, "vehicles"), rules)
-    return replay_fold(read_alarm_telemetry(spark, data_dir), "seq", fold)
-
+    catalog, vehicles = read_catalog(spark, data_dir), read_table(spark, data_dir, "vehicles")
+    start = partial(start_open_alerts, catalog=catalog, vehicles=vehicles, rules=rules)
+    return replay_into_log(read_telemetry(spark, data_dir), "seq", start, OPEN_ALERT_SCHEMA)
 
-@dataclass(frozen=True)
-class LongEpisodeFold(Fold):
-    """Alerts on the hit with which an episode reaches `long_ms`, and carries the newest episode of each alarm.
 
-    Only hits that are newer than all before them count, so late and resent ones do nothing.
-    """
-
-    rules: TrackingRules = DEFAULT_RULES
-    long_ms: int = MINUTE_MS
-
-    carried_schema = "vin STRING, alarm_no INT, start_ts BIGINT, ts BIGINT, n_hits BIGINT"
-    output_schema = "vin STRING, event_name STRING, start_ts BIGINT, alert_ts BIGINT, alert_seq BIGINT, n_hits BIGINT"
-
-    def step(self, batch: DataFrame, carried: DataFrame, clock: int) -> Step:
-        # A carried episode acts as its last hit. It has no `seq`, so it comes first and never alerts.
-        hits = explode_hits(extract_alarms(batch)).selectExpr(*ALARM_KEY, "ts AS start_ts", "ts", "1L AS n_hits", "seq")
-        ts, newest = F.col("ts"), F.col("newest_ts")
-        fresh = with_running(
-            hits.unionByName(carried, allowMissingColumns=True), ALARM_KEY, ["seq"], before={"newest_ts": (MAX, ts)}
-        ).where(newest.isNull() | (ts > newest))
-        in_episodes = with_segments(fresh, ALARM_KEY, ["ts"], self.rules.gap_ms, ["start_ts", "n_hits"]).withColumns(
-            {"start_ts": F.col("opener.start_ts"), "n_hits": F.col("opener.n_hits") + F.col("place") - 1}
-        )
-        due_ts = F.col("start_ts") + self.long_ms
-        alerts = (
-            in_episodes.where((newest < due_ts) & (ts >= due_ts))
-            .withColumn("event_name", alarm_name("alarm_no"))
-            .withColumnsRenamed({"ts": "alert_ts", "seq": "alert_seq"})
-        )
-        last_hits = (F.max_by(name, ts).alias(name) for name in ("start_ts", "ts", "n_hits"))
-        return Step(alerts, in_episodes.groupBy(*ALARM_KEY).agg(*last_hits))
+def start_long_episode_alerts(
+    telemetry: DataFrame,
+    sink: BatchHandler,
+    checkpoint_dir: str,
+    rules: TrackingRules = DEFAULT_RULES,
+    long_ms: int = MINUTE_MS,
+) -> StreamingQuery:
+    """Start alerting on the hit with which an episode reaches `long_ms`, in the batch that holds its record."""
+    alerts = follow_rule(extract_alarms(telemetry, rules), LongEpisodeRule(rules.gap_ms, long_ms))
+    return start_batches(alerts.drop("released"), sink, checkpoint_dir)
 
 
 def stream_long_episode_alerts(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Escalate once, while it is still going on, each episode that has lasted a minute."""
-    return replay_fold(read_alarm_telemetry(spark, data_dir), "seq", LongEpisodeFold(rules))
+    start = partial(start_long_episode_alerts, rules=rules)
+    return replay_into_log(read_telemetry(spark, data_dir), "seq", start, LongEpisodeRule.output_schema)
 
 
-@dataclass(frozen=True)
-class ThermalEscalationFold(Fold):
-    """Matches each insulation fault with the overheating that its vehicle reported just before.
+def start_thermal_escalation(
+    telemetry: DataFrame,
+    sink: BatchHandler,
+    checkpoint_dir: str,
+    rules: TrackingRules = DEFAULT_RULES,
+    ticks: DataFrame | None = None,
+    within_ms: int = MINUTE_MS,
+) -> StreamingQuery:
+    """Start matching each insulation fault with the overheating that its vehicle reported just before.
 
-    A join of two streams would pair every fault with every heat record. Here a fault is held until
-    no earlier record can arrive, and is then answered by one range aggregate. Heat is carried as a
-    count per instant, for as long as a fault can still follow it.
+    A join of two streams would pair every fault with every heat record. Here time is cut into blocks of
+    `within_ms`. The state store holds the faults of a block, and the heat of that block and the one before as a
+    count per instant. When no record of the block can arrive any more, they are released together and forgotten.
     """
+    block_end = period_start("ts", within_ms) + within_ms - 1
+    roles = F.expr(
+        f"""stack(3, alm_common_insulation, seq, 0, alm_common_temp_high, NULL, 0,
+                  alm_common_temp_high, NULL, {within_ms}) AS (flag, fault_seq, later_ms)"""
+    )
+    held = (
+        valid_records(telemetry, rules)
+        .where(is_punctual(MAX_SKEW_MS))
+        .select("vin", "ts", roles)
+        .where("flag = 1")
+        .select(F.timestamp_millis(block_end + F.col("later_ms")).alias("event_time"), "vin", "ts", "fault_seq")
+    )
+    timed = watermark_of(telemetry, MAX_SKEW_MS, ticks).unionByName(held, allowMissingColumns=True)
 
-    within_ms: int = MINUTE_MS
-    max_skew_ms: int = MAX_SKEW_MS
-
-    carried_schema = "vin STRING, ts BIGINT, fault_seq BIGINT, n_heat_rows BIGINT"
-    output_schema = "seq BIGINT, vin STRING, ts BIGINT, n_heat_rows BIGINT, first_heat_ts BIGINT, last_heat_ts BIGINT"
-    needs_clock = True
-
-    def step(self, batch: DataFrame, carried: DataFrame, clock: int) -> Step:
-        arriving = (
-            valid_records(batch)
-            .where(is_punctual(self.max_skew_ms))
-            .where("alm_common_insulation = 1 OR alm_common_temp_high = 1")
-            .selectExpr(
-                "vin",
-                "ts",
-                "if(alm_common_insulation = 1, seq, NULL) AS fault_seq",
-                "if(alm_common_temp_high = 1, 1L, NULL) AS n_heat_rows",
-            )
-        )
-        return self._match(materialize(arriving.unionByName(carried)), horizon=clock - self.max_skew_ms)
-
-    def flush(self, carried: DataFrame, clock: int) -> Step:
-        return self._match(carried, horizon=LATEST_TS)
-
-    def _match(self, rows: DataFrame, horizon: int) -> Step:
-        ts = F.col("ts")
-        faults = rows.select("vin", ts, "fault_seq").dropna()
-        heat = rows.select("vin", ts, "n_heat_rows").dropna()
-        due = faults.where(ts <= horizon)
-        preceded = aggregate_range(
-            due.select("vin", ts).distinct(),
-            heat.withColumns({"first_heat_ts": ts, "last_heat_ts": ts}),
-            ["vin"],
-            since=ts - self.within_ms,
-            width_ms=self.within_ms,
-            measures={"n_heat_rows": SUM, "first_heat_ts": MIN, "last_heat_ts": MAX},
-        ).dropna()
-        recent_heat = heat.where(ts > horizon - self.within_ms).groupBy("vin", ts).agg(*merged({"n_heat_rows": SUM}))
-        return Step(
-            look_up(due.withColumnRenamed("fault_seq", "seq"), preceded, ["vin", "ts"], salt_by="seq"),
-            faults.where(ts > horizon).unionByName(recent_heat, allowMissingColumns=True),
+    def match(blocks: DataFrame, batch_id: int) -> None:
+        with discarding_intermediates():
+            sink(_match_faults(materialize(blocks), within_ms), batch_id)
+
+    return start_batches(timed.groupBy(*held.columns).count(), match, checkpoint_dir)
+
+
+def _match_faults(blocks: DataFrame, within_ms: int) -> DataFrame:
+    """A fault's heat is that ahead of it in its block, and that of the block before from the same offset on."""
+    instant = ["event_time", "vin", "ts"]
+    is_carried_over = F.col("ts") <= F.unix_millis("event_time") - within_ms
+    block = Window.partitionBy("event_time", "vin").rowsBetween(Window.unboundedPreceding, -1)
+    sides = [
+        (~is_carried_over, block.orderBy("ts")),
+        (is_carried_over, block.orderBy((F.col("ts") % within_ms).desc(), "ts")),
+    ]
+
+    def of_heat(aggregate, value: str) -> list:
+        return [aggregate(F.when(side & (F.col("n") > 0), F.col(value))).over(window) for side, window in sides]
+
+    heat = (
+        blocks.groupBy(*instant)
+        .agg(F.expr("sum(if(fault_seq IS NULL, count, 0)) AS n"))
+        .select(
+            *instant,
+            sum(map(F.zeroifnull, of_heat(F.sum, "n"))).alias("n_heat_rows"),
+            F.least(*of_heat(F.min, "ts")).alias("first_heat_ts"),
+            F.greatest(*of_heat(F.max, "ts")).alias("last_heat_ts"),
         )
+    )
+    faults = blocks.where("fault_seq IS NOT NULL").selectExpr(*instant, "fault_seq AS seq")
+    return look_up(faults, heat.where("n_heat_rows > 0"), instant, salt_by="seq").drop("event_time")
 
 
-def stream_thermal_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_thermal_escalation(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Detect live when an insulation fault follows battery overheating on the same vehicle within a minute."""
-    return replay_fold(read_alarm_telemetry(spark, data_dir), "received_ts", ThermalEscalationFold())
+    clock = ManualClock(spark)
+    start = partial(start_thermal_escalation, rules=rules, ticks=clock.ticks())
+    end_input = partial(clock.set, END_OF_CALENDAR)
+    return replay_into_log(read_telemetry(spark, data_dir), "received_ts", start, ESCALATION_SCHEMA, then=end_input)
 
 
 def start_silence_warnings(
-    telemetry: DataFrame, sink: BatchHandler, checkpoint_dir: str, silence_ms: int = DEFAULT_RULES.idle_ms
+    telemetry: DataFrame, sink: BatchHandler, checkpoint_dir: str, rules: TrackingRules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Start warning of vehicles whose last valid record before a silence showed an alarm.
 
     A vehicle's reports form a session on the receiver's clock, which the watermark ends as soon as
-    any row has arrived more than `silence_ms` later. Invalid rows move that clock too; their gap
+    any row has arrived more than the idle time later. Invalid rows move that clock too; their gap
     of 0 keeps them out of the sessions.
     """
-    is_valid = F.col("vin").isNotNull() & is_plausible_time()
-    gap = F.when(is_valid, interval_text(silence_ms)).otherwise(interval_text(0))
-    last = F.max(F.struct("received_ts", "seq", "ts", flag_mask(telemetry.columns).alias("alarm_mask")))
+    is_valid = F.col("vin").isNotNull() & is_plausible_time(rules)
+    gap = F.when(is_valid, interval_text(rules.idle_ms)).otherwise(interval_text(0))
+    mask = flag_mask(set(telemetry.columns) & set(rules.alarms))
     warnings = (
         telemetry.withColumn("received_time", F.timestamp_millis("received_ts"))
         .withWatermark("received_time", interval_text(1))
         .groupBy("vin", F.session_window("received_time", gap))
-        .agg(last.alias("last"))
+        .agg(F.max(F.struct("received_ts", "seq", "ts", mask.alias("alarm_mask"))).alias("last"))
         .where(F.col("last.alarm_mask") != 0)
         .select(
             "last.seq",
             "vin",
             "last.ts",
-            (F.col("last.received_ts") + silence_ms).alias("warn_ts"),
+            (F.col("last.received_ts") + rules.idle_ms).alias("warn_ts"),
             mask_as_text("last.alarm_mask").alias("alarms"),
         )
     )
@@ -190,10 +171,7 @@ def start_silence_warnings(
         return start_batches(warnings, sink, checkpoint_dir)
 
 
-def stream_silent_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silent_vehicles(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Warn when a vehicle stops reporting altogether while its last record showed an alarm."""
-    work_dir = new_folder(spark, "silent-vehicles")
-    warnings = BatchLog(spark, f"{work_dir}/warnings", SILENCE_WARNING_SCHEMA)
-    with Replay(read_telemetry(spark, data_dir), "received_ts") as replay:
-        replay.play(start_silence_warnings(replay.stream(), warnings.append, f"{work_dir}/checkpoint"))
-    return warnings.read()
+    start = partial(start_silence_warnings, rules=rules)
+    return replay_into_log(read_telemetry(spark, data_dir), "received_ts", start, SILENCE_WARNING_SCHEMA)

@@ -23,7 +23,16 @@ MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.loc
 # Spares a query whose output comes only from new rows the batches that merely expire its state.
 DATA_BATCHES_ONLY = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-_POLL_SECONDS = 0.5
+# Keeps state on the executors' disks and saves only its changes, so that a batch costs what its own keys cost.
+# A session that has made one of these settings keeps its own value.
+_INCREMENTAL_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_POLL_SECONDS = 0.1
 _SHORT_POLL_SECONDS = 0.005
 
 # The status messages of a query that is running a batch.
@@ -38,11 +47,26 @@ def start_batches(
 ) -> StreamingQuery:
     """Start handing a stream's micro-batches to `handle`, from the checkpoint on if there is one."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(processingTime=interval)
-    settings = {PARTITIONS_SETTING: str(shuffle_partitions(stream.sparkSession))}
-    with session_settings(stream.sparkSession, settings | (DATA_BATCHES_ONLY if mode == "update" else {})):
+    spark = stream.sparkSession
+    settings = {name: spark.conf.get(name, None) or value for name, value in _INCREMENTAL_STATE.items()}
+    settings[PARTITIONS_SETTING] = str(shuffle_partitions(spark))
+    with session_settings(spark, settings | (DATA_BATCHES_ONLY if mode == "update" else {})):
         return writer.option("checkpointLocation", f"{checkpoint_dir}/query").start()
 
 
+def await_fresh_batch(query: StreamingQuery) -> None:
+    """Wait until a query that never comes to rest, such as one on the wall clock, has processed what reached it."""
+    asked_at = datetime.now(UTC)
+    while not _has_fresh_batch(query, asked_at) and not query.awaitTermination(_POLL_SECONDS):
+        continue
+
+
+def _has_fresh_batch(query: StreamingQuery, since: datetime) -> bool:
+    # A run's first batch may be the repeat of one from before a restart, which takes in nothing new.
+    last = query.lastProgress
+    return last is not None and datetime.fromisoformat(last.timestamp) > since and len(query.recentProgress) > 1
+
+
 def stop_gracefully(query: StreamingQuery) -> None:
     """Stop a query once it has processed what had reached it.
 
@@ -50,15 +74,10 @@ def stop_gracefully(query: StreamingQuery) -> None:
     after this call. If the query has failed instead, its error is raised.
     """
     asked_at = datetime.now(UTC)
-
-    def finished_a_later_batch() -> bool:
-        # The first may be the repeat of a batch from before a restart, which takes in nothing new.
-        return sum(datetime.fromisoformat(done.timestamp) > asked_at for done in query.recentProgress[-2:]) == 2
-
     with ThreadPoolExecutor(1) as pool:
         drained = pool.submit(await_idle, query)
         try:
-            while wait([drained], _POLL_SECONDS).not_done and not finished_a_later_batch():
+            while wait([drained], _POLL_SECONDS).not_done and not _has_fresh_batch(query, asked_at):
                 continue
             # An interrupted batch would be repeated on the next start, but it ends the query with an error.
             while query.isActive and query.status["message"] in _MID_BATCH:

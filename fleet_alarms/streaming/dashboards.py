@@ -1,6 +1,6 @@
 """Stored tables that show the fleet as it is now."""
 
-from dataclasses import dataclass
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from fleet_alarms.functions.alarms import alarm_name, mask_as_text
 from fleet_alarms.functions.times import utc_date
 from fleet_alarms.functions.validity import is_usable_odometer
+from fleet_alarms.model import DEFAULT_RULES, TrackingRules
 from fleet_alarms.operators.episodes import ALARM_KEY
 from fleet_alarms.operators.merges import MAX, SUM, merged
 from fleet_alarms.operators.records import explode_hits, extract_alarms, valid_records
-from fleet_alarms.sources.replay import Replay, read_alarm_telemetry, rows_that_fit_state
+from fleet_alarms.sources.replay import Replay
 from fleet_alarms.sources.stored import KeyedTable, StoredTable, discard
-from fleet_alarms.sources.tables import read_telemetry, small_table
+from fleet_alarms.sources.tables import read_telemetry
 from fleet_alarms.sources.workspace import discarding_intermediates, materialize, new_folder
 from fleet_alarms.streaming.control import start_batches
 from fleet_alarms.streaming.event_clock import MAX_SKEW_MS, on_event_clock
-from fleet_alarms.streaming.folds import Fold, FoldRunner, Step
 
 
 class VehicleStatusTable(KeyedTable):
@@ -30,14 +30,20 @@ class VehicleStatusTable(KeyedTable):
         )
         super().__init__(spark, path, schema, key="vin")
 
-    def start(self, telemetry: DataFrame, checkpoint_dir: str, max_skew_ms: int = MAX_SKEW_MS) -> StreamingQuery:
+    def start(
+        self,
+        telemetry: DataFrame,
+        checkpoint_dir: str,
+        rules: TrackingRules = DEFAULT_RULES,
+        max_skew_ms: int = MAX_SKEW_MS,
+    ) -> StreamingQuery:
         """Start keeping the table current. Records from a clock that runs ahead by the skew are ignored.
 
         Every column is a maximum or a count. So a busy vehicle crosses the shuffle as one row per
         task, and a late record never overwrites a newer one.
         """
         changed = (
-            valid_records(telemetry)
+            valid_records(telemetry, rules)
             .where(F.col("ts") < F.col("received_ts") + max_skew_ms)
             .groupBy("vin")
             .agg(
@@ -52,12 +58,12 @@ class VehicleStatusTable(KeyedTable):
         return start_batches(changed, self.upsert, checkpoint_dir, mode="update")
 
 
-def stream_vehicle_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_vehicle_status(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Keep a live table with each vehicle's newest reading, mileage and active alarms."""
     work_dir = new_folder(spark, "vehicle-status")
     table = VehicleStatusTable(spark, f"{work_dir}/status")
     with Replay(read_telemetry(spark, data_dir), "seq") as replay:
-        replay.play(table.start(replay.stream(), f"{work_dir}/checkpoint"))
+        replay.play(table.start(replay.stream(), f"{work_dir}/checkpoint", rules))
     return table.read()
 
 
@@ -69,7 +75,12 @@ class WindowCountTable(StoredTable):
         super().__init__(spark, path, schema, partition_by="window_day")
 
     def start(
-        self, telemetry: DataFrame, checkpoint_dir: str, length: str = "15 minutes", slide: str = "5 minutes"
+        self,
+        telemetry: DataFrame,
+        checkpoint_dir: str,
+        rules: TrackingRules = DEFAULT_RULES,
+        length: str = "15 minutes",
+        slide: str = "5 minutes",
     ) -> StreamingQuery:
         """Start keeping the table current.
 
@@ -77,7 +88,7 @@ class WindowCountTable(StoredTable):
         which tells whether the vehicle is new in this batch, and one with a null vin for all hits.
         """
         changes = (
-            on_event_clock(explode_hits(extract_alarms(telemetry)))
+            on_event_clock(explode_hits(extract_alarms(telemetry, rules)))
             .withColumn("vin", F.explode(F.array("vin", F.lit(None))))
             .withColumn("batch_time", F.current_timestamp())
             .groupBy(F.window("event_time", length, slide), *ALARM_KEY)
@@ -106,60 +117,39 @@ class WindowCountTable(StoredTable):
             self.replace(stored.unionByName(changed).groupBy(*key).agg(*counts), partitions=days, version=batch_id)
 
 
-def stream_alarm_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alarm_windows(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Keep live counts of firings and vehicles per alarm over sliding 15-minute windows."""
     work_dir = new_folder(spark, "alarm-windows")
     table = WindowCountTable(spark, f"{work_dir}/counts")
-    with Replay(read_alarm_telemetry(spark, data_dir), "received_ts", batch_rows=rows_that_fit_state(spark)) as replay:
-        replay.play(table.start(replay.stream(), f"{work_dir}/checkpoint"))
+    with Replay(read_telemetry(spark, data_dir), "received_ts") as replay:
+        replay.play(table.start(replay.stream(), f"{work_dir}/checkpoint", rules))
     return table.read().drop("window_day")
 
 
-@dataclass(frozen=True)
-class NoisiestSourcesFold(Fold):
-    """Reports every vehicle and alarm with at least `share` of all hits so far, and none with under half that.
+def noisiest_sources(telemetry: DataFrame, share: float = 0.002, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
+    """Every vehicle and alarm with at least `share` of all hits so far, and none with under half that.
 
-    It carries a mergeable Misra-Gries summary (Agarwal et al., 2012) of `4 / share` counters, whose
-    estimates fall short by at most a quarter of `share`, and a row with a null vin for the total.
+    Write it in complete mode. The state is one row: a count, and a mergeable sketch of frequent items with
+    `16 / share` counters, whose estimates are off by under a quarter of `share`.
     """
-
-    share: float = 0.002
-
-    carried_schema = "vin STRING, alarm_no INT, n_hits BIGINT"
-    output_schema = "vin STRING, event_name STRING, est_hits BIGINT, total_hits BIGINT"
-
-    def step(self, batch: DataFrame, carried: DataFrame, clock: int) -> Step:
-        n_counters = int(4 / self.share)
-        hits = explode_hits(extract_alarms(batch))
-        counts = hits.groupingSets([ALARM_KEY, []], *ALARM_KEY).agg(F.count("*").alias("n_hits"))
-        largest = (
-            counts.unionByName(carried)
-            .groupBy(*ALARM_KEY)
-            .agg(F.sum("n_hits").alias("n_hits"))
-            .orderBy(F.desc("n_hits"), F.asc_nulls_first("vin"))
-            .take(n_counters + 2)
-        )
-        total, counters = largest[:1], largest[1:]
-        deduction = counters[-1].n_hits if len(counters) > n_counters else 0
-        kept = [(vin, alarm_no, n_hits - deduction) for vin, alarm_no, n_hits in counters if n_hits > deduction]
-        summary = small_table(batch.sparkSession, total + kept, self.carried_schema).coalesce(1)
-
-        total_hits = total[0].n_hits if total else 0
-        report = summary.where(F.col("vin").isNotNull() & (F.col("n_hits") >= 0.75 * self.share * total_hits)).select(
-            "vin",
-            alarm_name("alarm_no").alias("event_name"),
-            F.col("n_hits").alias("est_hits"),
-            F.lit(total_hits).cast("bigint").alias("total_hits"),
-        )
-        return Step(report, summary)
-
-
-def approx_noisiest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    n_reported, n_counters = math.ceil(2 / share), math.ceil(16 / share)
+    sketch = F.expr(f"approx_top_k(concat(alarm_no, ' ', vin), {n_reported}, {n_counters}) AS sources")
+    return (
+        explode_hits(extract_alarms(telemetry, rules))
+        .agg(sketch, F.count("*").alias("total_hits"))
+        .selectExpr("inline(sources) AS (source, est_hits)", "total_hits")
+        .where(F.col("est_hits") >= 0.75 * share * F.col("total_hits"))
+        .withColumns({"vin": F.split("source", " ", 2)[1], "alarm_no": F.split("source", " ", 2)[0].cast("int")})
+        .select("vin", alarm_name("alarm_no").alias("event_name"), "est_hits", "total_hits")
+    )
+
+
+def approx_noisiest_sources(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Find on the stream, with bounded memory, the vehicle and alarm pairs behind a large share of all firings."""
     work_dir = new_folder(spark, "noisiest-sources")
-    fold = NoisiestSourcesFold()
-    report = StoredTable(spark, f"{work_dir}/report", fold.output_schema)
-    runner = FoldRunner(spark, fold, lambda rows, _: report.replace(rows), f"{work_dir}/checkpoint")
-    with Replay(read_alarm_telemetry(spark, data_dir), "seq") as replay:
-        replay.play(runner.start(replay.stream()))
+    with Replay(read_telemetry(spark, data_dir), "seq") as replay:
+        sources = noisiest_sources(replay.stream(), rules=rules)
+        report = StoredTable(spark, f"{work_dir}/report", sources.schema)
+        query = start_batches(sources, lambda rows, _: report.replace(rows), f"{work_dir}/checkpoint", mode="complete")
+        replay.play(query)
     return report.read()

@@ -1,6 +1,6 @@
 """Episodes in event order, kept up while records arrive."""
 
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,21 +8,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleet_alarms.functions.alarms import alarm_bit
 from fleet_alarms.functions.validity import is_punctual
-from fleet_alarms.model import DEFAULT_RULES, LATEST_TS, OPEN, TrackingRules
-from fleet_alarms.operators.chains import chain
-from fleet_alarms.operators.endings import with_endings
+from fleet_alarms.model import ALARMS, DEFAULT_RULES, END_OF_CALENDAR, TrackingRules
 from fleet_alarms.operators.episodes import ALARM_KEY, EPISODE_MEASURES, describe_chains, hit_spans
 from fleet_alarms.operators.merges import MAX, MIN, merged
-from fleet_alarms.operators.records import extract_alarms, valid_records
-from fleet_alarms.operators.updates import UPDATE_SCHEMA, change_log
+from fleet_alarms.operators.records import explode_hits, extract_alarms, valid_records
+from fleet_alarms.operators.updates import UPDATE_SCHEMA
 from fleet_alarms.sources.episode_table import EpisodeTable
-from fleet_alarms.sources.replay import Replay, read_alarm_telemetry
+from fleet_alarms.sources.replay import Replay, replay_into_log
 from fleet_alarms.sources.stored import BatchLog
 from fleet_alarms.sources.tables import SCHEMAS, read_telemetry
-from fleet_alarms.sources.workspace import materialize, new_folder
+from fleet_alarms.sources.workspace import new_folder
+from fleet_alarms.streaming.clocks import ManualClock, watermark_of
 from fleet_alarms.streaming.control import MERGE_SESSIONS_EARLY, BatchHandler, session_settings, start_batches
 from fleet_alarms.streaming.event_clock import MAX_SKEW_MS, interval_text, on_event_clock
-from fleet_alarms.streaming.folds import Fold, FoldRunner, Step
+from fleet_alarms.streaming.live import track_live
 
 FINISHED_SCHEMA = (
     "vin STRING, event_name STRING, start_ts BIGINT, end_ts BIGINT, duration_ms BIGINT, n_hits BIGINT, "
@@ -30,75 +29,63 @@ FINISHED_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
-class EventTimeFold(Fold):
-    """Gives the change log of a batch replay, for the punctual records of a stream.
+def reordered_hits(telemetry: DataFrame, rules: TrackingRules, ticks: DataFrame | None = None) -> DataFrame:
+    """Hold the punctual hits of a stream until no later record can be stamped at or before them.
 
-    No later record can be stamped at or before the *horizon*, the receiver's clock less the allowed
-    skew. Hits up to there go through the batch operators; the others are held. An open episode is
-    carried as one long hit that has been announced, and is dropped when it ends.
+    Each batch then lies wholly after the one before it in event time. Of the hits of one vehicle, alarm and
+    instant only the first is held, since the others would change no episode.
     """
-
-    rules: TrackingRules = DEFAULT_RULES
-    max_skew_ms: int = MAX_SKEW_MS
-
-    carried_schema = (
-        "vin STRING, alarm_no INT, start_ts BIGINT, end_ts BIGINT, "
-        "first_hit STRUCT<ts: BIGINT, seq: BIGINT, veh_odo: DOUBLE>, announced BOOLEAN"
+    hits = explode_hits(extract_alarms(telemetry, rules).where(is_punctual(MAX_SKEW_MS)))
+    held = hits.select(F.timestamp_millis("ts").alias("event_time"), *ALARM_KEY, "seq", "veh_odo")
+    return (
+        watermark_of(telemetry, MAX_SKEW_MS, ticks)
+        .unionByName(held, allowMissingColumns=True)
+        .groupBy("event_time", *ALARM_KEY)
+        .agg(F.min_by("veh_odo", "seq").alias("veh_odo"))
+        .select(*ALARM_KEY, F.unix_millis("event_time").alias("ts"), "veh_odo")
     )
-    output_schema = UPDATE_SCHEMA
-    needs_clock = True
-
-    def step(self, batch: DataFrame, carried: DataFrame, clock: int) -> Step:
-        hits = hit_spans(extract_alarms(batch).where(is_punctual(self.max_skew_ms))).drop("n_hits")
-        spans = materialize(hits.withColumn("announced", F.lit(False)).unionByName(carried))
-        return self._release(spans, horizon=clock - self.max_skew_ms)
-
-    def flush(self, carried: DataFrame, clock: int) -> Step:
-        return self._release(carried, horizon=LATEST_TS)
-
-    def _release(self, spans: DataFrame, horizon: int) -> Step:
-        is_due = F.col("end_ts") <= horizon
-        due = spans.where(is_due)
-        episodes = chain(due, ALARM_KEY, self.rules.gap_ms, {"first_hit": MIN, "announced": MAX})
-        records = due.select(
-            "vin",
-            F.col("end_ts").alias("ts"),
-            "first_hit.seq",
-            "first_hit.veh_odo",
-            alarm_bit("alarm_no").alias("alarm_mask"),
-        )
-        # The latest hit is always among the spans: it is held, or its episode is still open.
-        as_of = F.least(spans.agg(F.max("end_ts")).scalar(), F.lit(horizon + 1))
-        ended = materialize(with_endings(episodes, records, self.rules, as_of))
-        still_open = ended.where(F.col("status") == OPEN).select(*spans.columns).withColumn("announced", F.lit(True))
-        return Step(change_log(describe_chains(ended), F.col("announced")), still_open.union(spans.where(~is_due)))
 
 
 def start_event_time_tracking(
-    telemetry: DataFrame, sink: BatchHandler, set_aside: BatchHandler, checkpoint_dir: str, fold: EventTimeFold
-) -> tuple[StreamingQuery, FoldRunner]:
-    """Start sending updates to `sink`, and the valid records that are not punctual to `set_aside`."""
-    runner = FoldRunner(telemetry.sparkSession, fold, sink, checkpoint_dir)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        set_aside(valid_records(batch).where(~is_punctual(fold.max_skew_ms)), batch_id)
-        runner.apply(batch, batch_id)
-
-    return start_batches(telemetry, handle, checkpoint_dir), runner
+    telemetry: DataFrame,
+    sink: BatchHandler,
+    set_aside: BatchHandler,
+    checkpoint_dir: str,
+    rules: TrackingRules = DEFAULT_RULES,
+    ticks: DataFrame | None = None,
+) -> list[StreamingQuery]:
+    """Start sending to `sink` the change log of a batch replay, and to `set_aside` the records that are not punctual.
+
+    One query puts the hits in order. A second is the live tracker, for which each hit arrives at its own `ts`;
+    a query has only one watermark, and these two follow different clocks. Stop the queries in the order returned.
+    """
+    in_order = reordered_hits(telemetry, rules, ticks)
+    handover = BatchLog(telemetry.sparkSession, f"{checkpoint_dir}/hits", in_order.schema, is_queue=True)
+    records = handover.read_stream(archive_dir=f"{checkpoint_dir}/tracked_hits").withColumns(
+        {
+            "seq": F.col("ts") * len(ALARMS) + F.col("alarm_no"),
+            "received_ts": F.col("ts"),
+            "alarm_mask": alarm_bit("alarm_no"),
+        }
+    )
+    unpunctual = valid_records(telemetry, rules).where(~is_punctual(MAX_SKEW_MS))
+    return [
+        start_batches(unpunctual, set_aside, f"{checkpoint_dir}/set_aside"),
+        start_batches(in_order, handover.append, f"{checkpoint_dir}/reorder"),
+        start_batches(track_live(records, watermark_of(records, 0), rules), sink, f"{checkpoint_dir}/tracker"),
+    ]
 
 
 def stream_event_time_tracking(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Track episodes live on the event clock, putting slightly late records back in order."""
-    work_dir = new_folder(spark, "event-time")
+    work_dir, clock = new_folder(spark, "event-time"), ManualClock(spark)
     updates = BatchLog(spark, f"{work_dir}/updates", UPDATE_SCHEMA)
     set_aside = BatchLog(spark, f"{work_dir}/set_aside", SCHEMAS["telemetry"])
     with Replay(read_telemetry(spark, data_dir), "received_ts") as replay:
-        query, runner = start_event_time_tracking(
-            replay.stream(), updates.append, set_aside.append, f"{work_dir}/checkpoint", EventTimeFold(rules)
+        queries = start_event_time_tracking(
+            replay.stream(), updates.append, set_aside.append, f"{work_dir}/checkpoint", rules, clock.ticks()
         )
-        replay.play(query)
-    runner.finish()
+        replay.play(*queries, then=partial(clock.set, END_OF_CALENDAR))
     return updates.read().select("vin", "event_name", "start_ts", "end_ts", "status", "start_mileage", "trigger_ts")
 
 
@@ -106,7 +93,7 @@ def start_finished_episodes(
     telemetry: DataFrame, sink: BatchHandler, checkpoint_dir: str, rules: TrackingRules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Start sending each episode to `sink` once the watermark has passed its gap, which also drops its state."""
-    hits = hit_spans(extract_alarms(telemetry), "ts", "received_ts")
+    hits = hit_spans(extract_alarms(telemetry, rules), "ts", "received_ts")
     sessions = (
         on_event_clock(hits)
         .groupBy(*ALARM_KEY, F.session_window("event_time", interval_text(rules.gap_ms)))
@@ -118,22 +105,19 @@ def start_finished_episodes(
 
 def stream_finished_episodes(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Publish each episode exactly once, when no record within the allowed delay can change it any more."""
-    work_dir = new_folder(spark, "finished-episodes")
-    finished = BatchLog(spark, f"{work_dir}/episodes", FINISHED_SCHEMA)
-    with Replay(read_alarm_telemetry(spark, data_dir), "received_ts") as replay:
-        replay.play(start_finished_episodes(replay.stream(), finished.append, f"{work_dir}/checkpoint", rules))
-    return finished.read()
+    start = partial(start_finished_episodes, rules=rules)
+    return replay_into_log(read_telemetry(spark, data_dir), "received_ts", start, FINISHED_SCHEMA)
 
 
 def start_episode_upsert(telemetry: DataFrame, table: EpisodeTable, checkpoint_dir: str) -> StreamingQuery:
     """Start merging each micro-batch into a stored episode table. No record is too late for it."""
-    return start_batches(extract_alarms(telemetry).drop("alarms"), table.merge, checkpoint_dir)
+    return start_batches(extract_alarms(telemetry, table.rules).drop("alarms"), table.merge, checkpoint_dir)
 
 
 def episode_table_upsert(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Keep a stored episode table correct while the stream runs, even as late records extend and join episodes."""
     work_dir = new_folder(spark, "episode-upsert")
     table = EpisodeTable(spark, f"{work_dir}/episodes", rules)
-    with Replay(read_alarm_telemetry(spark, data_dir), "seq") as replay:
+    with Replay(read_telemetry(spark, data_dir), "seq") as replay:
         replay.play(start_episode_upsert(replay.stream(), table, f"{work_dir}/checkpoint"))
     return table.read().drop("open_seq", "start_day")

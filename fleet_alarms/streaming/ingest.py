@@ -1,5 +1,7 @@
 """Landing the live feed as clean, typed tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,21 +9,22 @@ from pyspark.sql.streaming import StreamingQuery
 from fleet_alarms.functions.alarms import flag_mask
 from fleet_alarms.functions.times import utc_date
 from fleet_alarms.functions.validity import is_plausible_time
-from fleet_alarms.model import ALARMS
+from fleet_alarms.model import ALARMS, DEFAULT_RULES, TrackingRules
 from fleet_alarms.operators.decode import decode_lines
 from fleet_alarms.operators.records import valid_records
-from fleet_alarms.sources.replay import Replay, rows_that_fit_state
+from fleet_alarms.sources.replay import Replay, replay_into_log
 from fleet_alarms.sources.stored import BatchLog
 from fleet_alarms.sources.tables import SCHEMAS, read_table, read_telemetry
 from fleet_alarms.sources.workspace import discarding_intermediates, materialize, new_folder
-from fleet_alarms.streaming.control import start_batches
-from fleet_alarms.streaming.event_clock import MAX_SKEW_MS, on_event_clock
+from fleet_alarms.streaming.control import BatchHandler, start_batches
+from fleet_alarms.streaming.event_clock import on_event_clock
 
 
 class FeedIngest:
     """Appends each landed line to the table `accepted`, typed and by day, or unchanged to `quarantine`."""
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, rules: TrackingRules = DEFAULT_RULES) -> None:
+        self._rules = rules
         typed = f"{SCHEMAS['telemetry']}, received_day DATE"
         rejected = f"{SCHEMAS['telemetry_lines']}, received_day DATE, verdict STRING, vin STRING, ts BIGINT"
         self.accepted = BatchLog(spark, f"{output_dir}/accepted", typed, partition_by="received_day")
@@ -36,7 +39,7 @@ class FeedIngest:
         verdict = (
             F.when(F.col("corrupt_record").isNotNull(), "malformed")
             .when(F.col("vin").isNull(), "no_vin")
-            .when(is_plausible_time(), "accepted")
+            .when(is_plausible_time(self._rules), "accepted")
             .otherwise("bad_time")
         )
         is_accepted = F.col("verdict") == "accepted"
@@ -59,35 +62,44 @@ class FeedIngest:
         return both.select("seq", "received_day", "verdict", "vin", "ts", "n_alarms")
 
 
-def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_ingest(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Land the recorded raw feed as typed telemetry, and quarantine each rejected line with its reason."""
     work_dir = new_folder(spark, "ingest")
-    ingest = FeedIngest(spark, work_dir)
+    ingest = FeedIngest(spark, work_dir, rules)
     with Replay(read_table(spark, data_dir, "telemetry_lines"), "seq") as replay:
         replay.play(ingest.start(replay.stream(), f"{work_dir}/checkpoint"))
     return ingest.account()
 
 
-def without_resends(telemetry: DataFrame, max_skew_ms: int = MAX_SKEW_MS) -> DataFrame:
-    """The first copy of each valid, punctual `vin` and `ts` of a stream, to be written in update mode.
+def start_resend_filter(
+    telemetry: DataFrame, sink: BatchHandler, checkpoint_dir: str, rules: TrackingRules = DEFAULT_RULES
+) -> StreamingQuery:
+    """Start sending to `sink` the first copy of each valid, punctual `vin` and `ts`.
 
-    `dropDuplicates` would keep an arbitrary one of the copies in a micro-batch. This aggregation
-    keeps the first, merges copies before the shuffle, and passes a reading on only in the batch
-    that first saw it. The watermark forgets readings that can no longer be resent in time.
+    The state store remembers only those two values, until the watermark says that no copy can follow, and tells
+    which readings of a batch it has seen before. The rows themselves go past it. `dropDuplicates` would keep an
+    arbitrary one of the copies in a batch, and bring all copies of a reading to one task.
     """
-    copies = on_event_clock(valid_records(telemetry), max_skew_ms).withColumn("batch_time", F.current_timestamp())
-    readings = copies.groupBy("event_time", "vin").agg(
-        F.min(F.struct("received_ts", "seq", "ts", "veh_odo", *ALARMS)).alias("first"),
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+    copies = on_event_clock(valid_records(telemetry, rules))
+    seen_before = (
+        copies.select("event_time", "vin", F.current_timestamp().alias("batch_time"))
+        .groupBy("event_time", "vin")
+        .agg((F.min("batch_time") < F.max("batch_time")).alias("is_old"))
+        .where("is_old")
+        .select("vin", F.unix_millis("event_time").alias("ts"), "is_old")
     )
-    return readings.where("is_new").select("vin", "first.*")
+    content = F.struct("received_ts", "seq", "veh_odo", *ALARMS)
+
+    def keep_first(batch: DataFrame, batch_id: int) -> None:
+        readings = batch.groupBy("ts", "vin").agg(F.min("content").alias("first"), F.count("is_old").alias("n_old"))
+        sink(readings.where("n_old = 0").select("vin", "ts", "first.*"), batch_id)
+
+    both = copies.select("vin", "ts", content.alias("content")).unionByName(seen_before, allowMissingColumns=True)
+    return start_batches(both, keep_first, checkpoint_dir, mode="update")
 
 
-def stream_resend_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_resend_filter(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Pass each reading of the replayed telemetry on once, dropping resent copies with bounded memory."""
-    work_dir = new_folder(spark, "resend-filter")
-    kept = BatchLog(spark, f"{work_dir}/kept", SCHEMAS["telemetry"])
-    with Replay(read_telemetry(spark, data_dir), "received_ts", batch_rows=rows_that_fit_state(spark)) as replay:
-        firsts = without_resends(replay.stream())
-        replay.play(start_batches(firsts, kept.append, f"{work_dir}/checkpoint", mode="update"))
-    return kept.read().select("vin", "ts", "seq", "received_ts", "veh_odo", F.bit_count(flag_mask()).alias("n_alarms"))
+    start = partial(start_resend_filter, rules=rules)
+    kept = replay_into_log(read_telemetry(spark, data_dir), "received_ts", start, SCHEMAS["telemetry"])
+    return kept.select("vin", "ts", "seq", "received_ts", "veh_odo", F.bit_count(flag_mask()).alias("n_alarms"))

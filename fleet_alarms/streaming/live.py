@@ -2,37 +2,37 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 import tomllib
+from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
+from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleet_alarms.functions.alarms import flag_mask
-from fleet_alarms.functions.validity import is_plausible_time
 from fleet_alarms.model import DEFAULT_RULES, TrackingRules
 from fleet_alarms.operators.decode import decode_alarm_lines
 from fleet_alarms.operators.records import extract_alarms
 from fleet_alarms.operators.stages import Stage
+from fleet_alarms.operators.tracker import TrackerRule, tracked_updates
 from fleet_alarms.sources.feeds import Feed, landed_lines, start_receiver
 from fleet_alarms.sources.folders import Folder
-from fleet_alarms.sources.replay import Replay
-from fleet_alarms.sources.tables import read_table, read_telemetry
 from fleet_alarms.sources.workspace import new_folder
-from fleet_alarms.streaming.control import AT_ONCE, DATA_BATCHES_ONLY, session_settings, stop_gracefully
+from fleet_alarms.streaming.clocks import wall_clock_ticks, watermark_of
+from fleet_alarms.streaming.control import AT_ONCE, start_batches, stop_gracefully
 from fleet_alarms.streaming.sinks import UpdateSink
-from fleet_alarms.streaming.trackers import ReceiverClockTracker, Tracker, WallClockTracker
-
-# The wall-clock tracker gives each vehicle to one task, so it takes a backlog in batches of bounded size.
-_WALL_CLOCK_BATCH_LINES = 1_000_000
-_WALL_CLOCK_BATCH_BYTES = 16 * 2**20
+from fleet_alarms.streaming.state import follow_rule
 
 _WATCH_SECONDS = 0.5
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LiveConfig:
@@ -40,11 +40,13 @@ class LiveConfig:
 
     Attributes:
         checkpoint_dir: Holds the read position and the open episodes. A job resumes from what it finds here.
-        output_dir: Gets the tables `bundles` and `closed_episodes`, and `lines` for a feed of bare text.
+        output_dir: Gets the tables `bundles` and `closed_episodes`. A feed of bare text lands in `lines`, from
+            where its files move on to `tracked_lines`.
         feed: Where the lines come from, unless a stream is given to `LiveJob.start`.
         batch_interval: The time between the starts of two micro-batches.
-        idle_clock: `receiver` or `wall`; see `streaming.trackers`.
-        clock_slack_ms: How far the receiver's clock can step back.
+        idle_clock: With `wall`, the cluster's time moves the job's clock on while the feed is silent. With
+            `receiver`, only the arrival times of lines do, which suits a replay of history.
+        clock_slack_ms: How far arrival times may lie behind the job's clock. Timeouts wait that much longer.
         print_bundles: Whether each bundle is also printed, as a line of JSON.
     """
 
@@ -53,8 +55,8 @@ class LiveConfig:
     feed: Feed | None = None
     rules: TrackingRules = DEFAULT_RULES
     batch_interval: str = "1 second"
-    idle_clock: str = "receiver"
-    clock_slack_ms: int = 0
+    idle_clock: str = "wall"
+    clock_slack_ms: int = 5_000
     print_bundles: bool = False
 
     def __post_init__(self) -> None:
@@ -70,23 +72,27 @@ class LiveConfig:
         return cls(feed=feed, rules=TrackingRules(**settings.pop("rules", {})), **settings)
 
     @classmethod
-    def for_replay(cls, spark: SparkSession, **settings: object) -> LiveConfig:
+    def for_replay(cls, spark: SparkSession, idle_clock: str = "receiver", **settings: object) -> LiveConfig:
         """Settings with new folders and no pause between batches."""
         work_dir = new_folder(spark, "live")
-        return cls(f"{work_dir}/checkpoint", f"{work_dir}/output", batch_interval=AT_ONCE, **settings)
+        folders = f"{work_dir}/checkpoint", f"{work_dir}/output"
+        return cls(*folders, batch_interval=AT_ONCE, idle_clock=idle_clock, **settings)
 
-    def tracker(self) -> Tracker:
-        """The tracking stage for the chosen clock."""
-        if self.idle_clock == "wall":
-            return WallClockTracker(self.rules)
-        return ReceiverClockTracker(self.rules, self.clock_slack_ms)
+
+def track_live(records: DataFrame, clock: DataFrame, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
+    """The tracking stage for streams. A vehicle times out, and its state is dropped, as the clock passes."""
+    return tracked_updates(follow_rule(records, TrackerRule(rules), clock), has_expired=F.lit(True))
 
 
 class LiveJob:
-    """Decodes, extracts and tracks a stream; each of the three stages can be replaced.
+    """Decodes, extracts and tracks a stream; each of the three stages can be replaced, and so can the clock.
 
     Bad and alarm-free lines are dropped on the way. After a stop or a crash, a new job with the
     same settings continues the open episodes, and loses or repeats no update.
+
+    Args:
+        track: Takes the alarm records and the clock's watermark, as `track_live` does.
+        ticks: What moves the clock while the feed is silent, in place of the configured `idle_clock`.
     """
 
     def __init__(
@@ -94,28 +100,29 @@ class LiveJob:
         spark: SparkSession,
         config: LiveConfig,
         decode: Stage = decode_alarm_lines,
-        extract: Stage = extract_alarms,
-        tracker: Tracker | None = None,
+        extract: Stage | None = None,
+        track: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        ticks: DataFrame | None = None,
     ) -> None:
-        self.tracker = tracker or config.tracker()
         self.sink = UpdateSink(spark, config.output_dir, echo=print if config.print_bundles else None)
         self.queries: list[StreamingQuery] = []
         self._spark = spark
         self._config = config
         self._decode = decode
-        self._extract = extract
+        self._extract = extract or partial(extract_alarms, rules=config.rules)
+        self._track = track or partial(track_live, rules=config.rules)
+        self._ticks = wall_clock_ticks(spark) if ticks is None and config.idle_clock == "wall" else ticks
+        self._checked_batch_id = -1
 
     def start(self, stream: DataFrame | None = None) -> StreamingQuery:
         """Start on the configured feed, or on any stream with `seq` and `received_ts`; return the tracking query."""
-        if self.sink.bundles.next_batch_id() and "tracker" not in Folder(self._spark, self._config.checkpoint_dir):
-            raise ValueError(f"{self._config.output_dir} holds the batches of another checkpoint; choose a new folder")
-        query = self.tracker.start(
-            self._open_feed() if stream is None else stream,
-            lambda raw: raw.transform(self._decode).transform(self._extract),
-            self.sink,
-            f"{self._config.checkpoint_dir}/tracker",
-            self._config.batch_interval,
-        )
+        config = self._config
+        if self.sink.bundles.next_batch_id() and "tracker" not in Folder(self._spark, config.checkpoint_dir):
+            raise ValueError(f"{config.output_dir} holds the batches of another checkpoint; choose a new folder")
+        stream = self._open_feed() if stream is None else stream
+        records = stream.transform(self._decode).transform(self._extract)
+        updates = self._track(records, watermark_of(stream, config.clock_slack_ms, self._ticks))
+        query = start_batches(updates, self.sink, f"{config.checkpoint_dir}/tracker", config.batch_interval)
         self.queries.append(query)
         return query
 
@@ -129,67 +136,42 @@ class LiveJob:
         """Run on the configured feed until asked to stop, or until a query fails."""
         try:
             self.start()
-            while all(query.isActive for query in self.queries) and not stop_requested.is_set():
-                stop_requested.wait(_WATCH_SECONDS)
+            while all(query.isActive for query in self.queries) and not stop_requested.wait(_WATCH_SECONDS):
+                self.check_clock()
         finally:
             self.stop()
 
-    def _open_feed(self) -> DataFrame:
-        if (feed := self._config.feed) is None:
-            raise ValueError("configure a feed, or pass a stream")
-        if feed.is_landed:
-            return feed.read(self._spark)
-        landing = landed_lines(self._spark, f"{self._config.output_dir}/lines")
-        checkpoint_dir, interval = f"{self._config.checkpoint_dir}/receiver", self._config.batch_interval
-        serial = self._config.idle_clock == "wall"
-        self.queries.append(start_receiver(self._spark, feed, landing, checkpoint_dir, interval, serial))
-        return landing.read_stream(maxBytesPerTrigger=_WALL_CLOCK_BATCH_BYTES) if serial else landing.read_stream()
-
-
-def live_alarm_tracking(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
-    """Run the live job over the recorded raw feed, reporting each episode as it opens, closes or times out."""
-    with Replay(read_table(spark, data_dir, "telemetry_lines"), "seq") as replay:
-        slack_ms = replay.largest_step_back("received_ts")
-        job = LiveJob(spark, LiveConfig.for_replay(spark, rules=rules, clock_slack_ms=slack_ms))
-        replay.play(job.start(replay.stream()))
-    job.tracker.finish()
-    return job.sink.updates().drop("trigger_ts")
+    def check_clock(self) -> int:
+        """Warn if lines since the last check lay further behind the clock than the slack; return by how many ms.
 
+        Such lines are tracked like any other, but their vehicles may have timed out too early.
+        """
+        excess = timedelta()
+        for batch in self.queries[-1].recentProgress:
+            if batch.batchId > self._checked_batch_id and "min" in batch.eventTime:
+                earliest, watermark = (datetime.fromisoformat(batch.eventTime[name]) for name in ("min", "watermark"))
+                self._checked_batch_id, excess = batch.batchId, max(excess, watermark - earliest)
+        if excess_ms := excess // timedelta(milliseconds=1):
+            _log.warning("arrival times stepped back %d ms beyond clock_slack_ms; timeouts may be early", excess_ms)
+        return excess_ms
 
-def resumable_tracking(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
-    """Track typed telemetry in two sittings, the second a new job that has only the first one's checkpoint.
-
-    Batches end with an alarm record, so the stop falls into the middle of its episodes.
-    """
-    is_alarm_record = F.col("vin").isNotNull() & is_plausible_time() & (flag_mask() != 0)
-    with Replay(read_telemetry(spark, data_dir), "seq", cut_after=is_alarm_record) as replay:
-        config = LiveConfig.for_replay(spark, rules=rules, clock_slack_ms=replay.largest_step_back("received_ts"))
-        for n_batches in (replay.n_waiting // 2, None):
-            job = LiveJob(spark, config, decode=lambda typed: typed)
-            replay.play(job.start(replay.stream()), n_batches)
-    job.tracker.finish()
-    return job.sink.updates().drop("trigger_ts")
+    def _open_feed(self) -> DataFrame:
+        config = self._config
+        if config.feed is None:
+            raise ValueError("configure a feed, or pass a stream")
+        if config.feed.is_landed:
+            return config.feed.read(self._spark)
+        landing = landed_lines(self._spark, f"{config.output_dir}/lines")
+        checkpoint_dir = f"{config.checkpoint_dir}/receiver"
+        self.queries.append(start_receiver(self._spark, config.feed, landing, checkpoint_dir, config.batch_interval))
+        return landing.read_stream(archive_dir=f"{config.output_dir}/tracked_lines")
 
 
-def start_socket_tracking(spark: SparkSession, host: str, port: int, work_dir: str) -> LiveJob:
+def start_socket_tracking(
+    spark: SparkSession, host: str, port: int, work_dir: str, rules: TrackingRules = DEFAULT_RULES
+) -> LiveJob:
     """Start the live job on lines from a TCP server, with wall-clock timeouts, printing each bundle."""
-    feed = Feed.socket(host, port)
-    job = LiveJob(spark, LiveConfig(f"{work_dir}/checkpoint", work_dir, feed, idle_clock="wall", print_bundles=True))
+    config = LiveConfig(f"{work_dir}/checkpoint", work_dir, Feed.socket(host, port), rules, print_bundles=True)
+    job = LiveJob(spark, config)
     job.start()
     return job
-
-
-def socket_feed_tracking(spark: SparkSession, data_dir: str, print_bundles: bool = False) -> DataFrame:
-    """Run the wall-clock job of `start_socket_tracking` over lines that a receiver has already landed.
-
-    No connection is made. Since timeouts follow the wall clock, a replay that takes less than the
-    idle time has none.
-    """
-    job = LiveJob(spark, LiveConfig.for_replay(spark, idle_clock="wall", print_bundles=print_bundles))
-    lines = read_table(spark, data_dir, "telemetry_lines")
-    with Replay(lines, "seq", batch_rows=_WALL_CLOCK_BATCH_LINES) as replay:
-        # With batches that only check the timers, the query would never come to rest between deliveries.
-        with session_settings(spark, DATA_BATCHES_ONLY):
-            query = job.start(replay.stream())
-        replay.play(query)
-    return job.sink.updates().drop("trigger_ts")

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleet_alarms.model import DEFAULT_RULES, TrackingRules
 from fleet_alarms.operators.records import extract_alarms
 from fleet_alarms.operators.updates import (
     BUNDLE_SCHEMA,
@@ -47,8 +48,10 @@ class UpdateSink:
         return unbundle_updates(self.bundles.read())
 
 
-def update_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def update_sink(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: TrackingRules = DEFAULT_RULES
+) -> DataFrame:
     """Deliver the change log of stored telemetry through the live tracker's sink, and read it back."""
     sink = UpdateSink(spark, output_dir or new_folder(spark, "updates"))
-    sink(build_updates(extract_alarms(read_telemetry(spark, data_dir))), batch_id=0)
+    sink(build_updates(extract_alarms(read_telemetry(spark, data_dir), rules), rules), batch_id=0)
     return sink.updates().drop("open_seq")

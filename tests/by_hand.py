@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from fleet_alarms.model import ALARMS, CLOSED, DEFAULT_RULES, EARLIEST_TS, LATEST_TS, OPEN, TIMED_OUT, TrackingRules
+from fleet_alarms.model import CLOSED, DEFAULT_RULES, EARLIEST_TS, LATEST_TS, OPEN, TIMED_OUT, TrackingRules
 
 UPDATE_COLUMNS = ("vin", "event_name", "start_ts", "end_ts", "status", "open_seq", "trigger_seq")
 
@@ -19,7 +19,7 @@ def track(records: Iterable[Mapping], rules: TrackingRules = DEFAULT_RULES, cloc
 
     for row in records:
         vin, ts, seq = row["vin"], row["ts"], row["seq"]
-        alarms = [name for name in ALARMS if row.get(name) == 1]
+        alarms = [name for name, flag in row.items() if name.startswith("alm_") and flag == 1]
         if vin is None or not EARLIEST_TS < (ts or 0) < LATEST_TS or not alarms:
             continue
         episodes = open_episodes.setdefault(vin, {})

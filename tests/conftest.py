@@ -36,22 +36,28 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+def _samples(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
 @pytest.fixture(scope="session")
 def small_sample_dir() -> str:
     """The sample tables of about 15 vehicles."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables of about 150 vehicles."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """The sample tables of about 1,500 vehicles, enough to measure how good a model is."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,8 +1,12 @@
 """Worked examples of opens, closes and timeouts."""
 
+import inspect
+
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from fleet_alarms import jobs
 from fleet_alarms.model import ALARMS, CLOSED, OPEN, TIMED_OUT, TrackingRules
 from fleet_alarms.operators.endings import ended_episodes, with_status
 from fleet_alarms.operators.episodes import build_episodes, episodes_of
@@ -10,7 +14,7 @@ from fleet_alarms.operators.numbering import build_arrival_episodes
 from fleet_alarms.operators.records import extract_alarms
 from fleet_alarms.operators.stages import Stages
 from fleet_alarms.operators.tracker import track_arrivals
-from fleet_alarms.operators.updates import build_updates, bundle_updates, change_log
+from fleet_alarms.operators.updates import build_updates, bundle_updates
 from fleet_alarms.sources.tables import read_telemetry
 from tests import by_hand
 from tests.builders import T0, A, B, C, lines, record, telemetry
@@ -38,11 +42,7 @@ DEMO_BUNDLES = {
 }
 
 
-def updates_in_arrival_order(records):
-    return change_log(track_arrivals(records))
-
-
-@pytest.mark.parametrize("track", [build_updates, updates_in_arrival_order])
+@pytest.mark.parametrize("track", [build_updates, track_arrivals])
 def test_demonstration_feed(spark, track):
     def line(no: int) -> str:
         flags = {name: int(pattern[no % 12]) for name, pattern in DEMO_PATTERNS.items()}
@@ -134,9 +134,7 @@ def test_an_extract_stage_needs_to_give_only_the_map(spark):
     assert rows_of(updates, "event_name", "start_ts") == [(C, T0 + 1)]
 
 
-@pytest.mark.parametrize(
-    "rules", [TrackingRules(1, 1), TrackingRules(5_000, 30_000), TrackingRules(60_000, 60_000)], ids=str
-)
+@pytest.mark.parametrize("rules", [TrackingRules(1, 1), TrackingRules(5_000, 30_000), TrackingRules(60_000, 60_000)])
 def test_other_rules_match_a_loop_over_sorted_records(spark, rough_dir, rules):
     records = extract_alarms(read_telemetry(spark, rough_dir))
     in_event_order = [
@@ -160,3 +158,18 @@ def test_timeouts_can_be_judged_as_of_a_later_time(spark):
 def test_impossible_rules_are_refused(gap_ms, idle_ms):
     with pytest.raises(ValueError, match="gap_ms"):
         TrackingRules(gap_ms, idle_ms)
+
+
+def test_an_unknown_alarm_is_tracked_in_arrival_order_and_refused_elsewhere(spark):
+    records = telemetry(spark, record(0)).withColumn("alarms", F.create_map(F.lit("alm_tyre"), F.lit(1)))
+    assert rows_of(track_arrivals(records), "event_name") == [("alm_tyre",)]
+    with pytest.raises(SparkRuntimeException, match="unknown alarm alm_tyre"):
+        build_episodes(records).collect()
+    with pytest.raises(ValueError, match="alm_tyre"):
+        TrackingRules(alarms=["alm_tyre"])
+
+
+def test_every_job_that_judges_records_takes_rules():
+    without = {name for name in jobs.__all__ if "rules" not in inspect.signature(getattr(jobs, name)).parameters}
+    of_other_data = {name for name in jobs.__all__ if name.endswith("_columns") or name.startswith("archive_")}
+    assert without - of_other_data == {"active_alarms", "decode_telemetry", "feed_field_census", "require_vehicle"}

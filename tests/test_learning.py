@@ -167,3 +167,9 @@ def test_a_day_is_unusual_against_its_own_model(spark, tmp_path):
 
     assert (first.vin, first.place, first.lead_alarm, first.lead_episodes) == ("calm3", 1, C, 10)
     assert first.score > 10 * second.score
+
+
+def test_every_unusual_day_is_ranked(spark, tmp_path):
+    records = [record(no * DAY_MS + at, *alarms) for no in range(80) for at, alarms in enumerate([[A] * (no % 2), []])]
+    ranked = jobs.unusual_vehicle_days(spark, write_tables(tmp_path, telemetry=records)).orderBy("alarm_day")
+    assert [row.place for row in ranked.collect()] == list(range(1, 41))

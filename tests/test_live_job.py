@@ -10,10 +10,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fleet_alarms.__main__ import main
 from fleet_alarms.model import CLOSED, OPEN, TIMED_OUT, TrackingRules
 from fleet_alarms.sources.feeds import Feed, landed_lines, start_receiver
+from fleet_alarms.sources.replay import await_idle
 from fleet_alarms.streaming.control import session_settings, stop_gracefully
 from fleet_alarms.streaming.live import LiveConfig, LiveJob
 from tests.builders import T0, A, B, lines
@@ -77,7 +79,7 @@ def test_a_job_drains_when_stopped_and_the_next_continues_its_episodes(spark, co
 
 
 def test_the_wall_clock_times_out_a_silent_feed_and_bundles_are_printed(spark, config, capsys):
-    job = LiveJob(spark, replace(config, idle_clock="wall", rules=TrackingRules(1_000, 1_000), print_bundles=True))
+    job = LiveJob(spark, replace(config, rules=TrackingRules(1_000, 1_000), clock_slack_ms=0, print_bundles=True))
     deliver(config, line(0, A), line(500, A))
     job.start()
     try:
@@ -86,13 +88,13 @@ def test_the_wall_clock_times_out_a_silent_feed_and_bundles_are_printed(spark, c
         job.stop()
 
     printed = [json.loads(text)["updates"] for text in capsys.readouterr().out.splitlines()]
-    assert [(update["status"], update["duration_ms"]) for (update,) in printed] == [(OPEN, 0), (TIMED_OUT, 500)]
+    assert sorted((update["status"], update["duration_ms"]) for (update,) in printed) == [(OPEN, 0), (TIMED_OUT, 500)]
     assert spark.read.format("statestore").load(f"{config.checkpoint_dir}/tracker/query").isEmpty()
 
 
 def test_a_failing_stage_ends_the_job_with_its_error(spark, config):
-    def extract(_):
-        raise ValueError("made to fail")
+    def extract(decoded):
+        return decoded.where(F.assert_true(F.col("ts") < 0, "made to fail").isNull())
 
     deliver(config, line(0, A))
     with pytest.raises(StreamingQueryException, match="made to fail"):
@@ -134,8 +136,8 @@ def test_a_new_connection_lands_its_lines_after_those_of_the_last(spark, tmp_pat
     class Connection(Feed):
         """A socket feed whose lines come from a folder, so that no port is needed."""
 
-        def read(self, spark, max_files):
-            return Feed("text", self.options).read(spark, max_files)
+        def read(self, spark):
+            return Feed("text", self.options).read(spark)
 
     for name in ("first", "second"):
         (tmp_path / name).mkdir()
@@ -146,12 +148,40 @@ def test_a_new_connection_lands_its_lines_after_those_of_the_last(spark, tmp_pat
 
 def test_lines_that_are_already_landed_need_no_receiver(spark, config, tmp_path):
     lines(spark, line(0, A)).write.parquet(str(tmp_path / "landed"))
-    job = LiveJob(spark, replace(config, feed=Feed("parquet", {"path": str(tmp_path / "landed")})))
+    job = LiveJob(spark, replace(config, feed=Feed("parquet", {"path": f"{tmp_path}/landed"}), idle_clock="receiver"))
     assert job.queries == [job.start()]
     job.stop()
     assert rows_of(job.sink.updates(), "event_name", "status") == [(A, OPEN)]
 
 
+def test_a_line_from_behind_the_clock_is_tracked_and_reported(spark, config, tmp_path, caplog):
+    feed = Feed("parquet", config.feed.options)
+    job = LiveJob(spark, replace(config, feed=feed, idle_clock="receiver", clock_slack_ms=100))
+    query = job.start()
+    try:
+        for step_back, alarm, excess in [(0, A, 0), (350, B, 250)]:
+            landed = lines(spark, line(0, alarm)).withColumn("received_ts", F.lit(T0 - step_back))
+            landed.write.mode("append").parquet(feed.options["path"])
+            await_idle(query)
+            assert job.check_clock() == excess
+    finally:
+        job.stop()
+    assert "stepped back 250 ms" in caplog.text
+    assert rows_of(job.sink.updates(), "event_name") == [(A,), (B,)]
+
+
+def test_tracked_lines_leave_the_folder_that_the_tracker_lists(spark, config):
+    job, output = LiveJob(spark, replace(config, idle_clock="receiver")), Path(config.output_dir)
+    job.start()
+    try:
+        for n_lines in range(1, 4):
+            deliver(config, line(n_lines, A))
+            wait_until(lambda: len(list(output.glob("tracked_lines/**/part-*"))) == n_lines)
+    finally:
+        job.stop()
+    assert [path.name for path in (output / "lines").iterdir()] == ["batch_id=2"]
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, small_sample_dir, tmp_path, capsys):
     main(["list"])
     assert "alarm_episodes" in capsys.readouterr().out

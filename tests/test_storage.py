@@ -114,6 +114,17 @@ def test_a_late_hit_joins_episodes_and_other_days_are_not_written(spark, tmp_pat
     assert load_until(EpisodeTable(spark, str(tmp_path)), records, T0 + 2 * DAY_MS).collect() == []
 
 
+def test_a_merge_opens_no_unrelated_day_and_writes_none_for_another_vehicle(spark, tmp_path):
+    table = EpisodeTable(spark, str(tmp_path))
+    over_midnight = [record(at, A, vin="V2") for at in (-5_000, 5_000)]
+    table.merge(extract_alarms(telemetry(spark, record(-3 * DAY_MS, A), *over_midnight, record(DAY_MS, A))), 0)
+    # These files are damaged on purpose: reading one would fail the merge.
+    for day in ("2025-03-07", "2025-03-11"):
+        (file,) = tmp_path.glob(f"version=0/start_day={day}/*.parquet")
+        file.write_text("unreadable")
+    assert table.merge(extract_alarms(telemetry(spark, record(60_000, A))), 1) == [date(2025, 3, 10)]
+
+
 def test_an_episode_that_began_days_ago_is_extended(spark, tmp_path):
     rules = TrackingRules(DAY_MS // 4, DAY_MS)
     table = EpisodeTable(spark, str(tmp_path), rules)
@@ -132,9 +143,19 @@ def test_bundles_may_be_loaded_in_overlapping_parts_and_any_order(spark, rough_d
 
 
 def test_a_rerun_logs_no_episode_twice(spark, rough_dir, tmp_path):
-    for _ in range(2):
-        log = jobs.closed_episode_log(spark, rough_dir, str(tmp_path))
-    assert_matches_sql(log, plain_sql(jobs.closed_episode_log), rough_dir)
+    (tmp_path / "_notes.txt").write_text("not part of the table")
+    for _ in range(3):
+        jobs.closed_episode_log(spark, rough_dir, str(tmp_path))
+    assert_matches_sql(spark.read.parquet(str(tmp_path)), plain_sql(jobs.closed_episode_log), rough_dir)
+    assert (tmp_path / "_notes.txt").exists()
+
+
+def test_daily_summaries_of_separate_loads_make_up_a_week(spark, tmp_path):
+    first = write_tables(tmp_path / "first", telemetry=[record(0, A, vin=str(no)) for no in range(10)])
+    second = write_tables(tmp_path / "second", telemetry=[record(DAY_MS, A)])
+    for data_dir in (first, second, second):
+        estimates = jobs.approx_affected_vehicles(spark, data_dir, str(tmp_path / "summaries"))
+    assert rows_of(estimates, "n_hits", "vins_day", "vins_week") == [(1, 1, 11), (10, 10, 10)]
 
 
 def test_a_backfill_reads_nested_folders_and_replaces_its_output(spark, tmp_path):
@@ -151,6 +172,7 @@ def test_a_backfill_reads_nested_folders_and_replaces_its_output(spark, tmp_path
     (archive / "nested" / "b.txt").write_text(line(-1, "5"))
     episodes = backfill_episodes(spark, str(archive), output)
     assert rows_of(episodes, "start_day", "start_mileage") == [(date(2025, 3, 9), 5.0)]
+    assert spark.read.parquet(output).count() == 1
 
 
 def test_a_warm_start_continues_from_the_state_of_the_last(spark, tmp_path):

@@ -1,135 +1,204 @@
 """What only a stream can get wrong: when it answers, what it forgets, and how it recovers."""
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from fleet_alarms import jobs
 from fleet_alarms.model import CLOSED, HOUR_MS, OPEN, TIMED_OUT
+from fleet_alarms.operators.alert_rules import LongEpisodeRule
 from fleet_alarms.operators.records import extract_alarms
 from fleet_alarms.plain_sql import plain_sql
 from fleet_alarms.sources.episode_table import EpisodeTable
-from fleet_alarms.sources.replay import Replay
-from fleet_alarms.sources.stored import BatchLog
+from fleet_alarms.sources.replay import BATCHES_SETTING, Replay, await_idle
+from fleet_alarms.sources.stored import BatchLog, discard
 from fleet_alarms.sources.tables import SCHEMAS, read_table, read_telemetry
-from fleet_alarms.streaming.alerts import LongEpisodeFold, OpenAlertFold, ThermalEscalationFold, start_silence_warnings
-from fleet_alarms.streaming.control import start_batches
-from fleet_alarms.streaming.dashboards import NoisiestSourcesFold, VehicleStatusTable, WindowCountTable
-from fleet_alarms.streaming.episodes import EventTimeFold, start_episode_upsert, start_finished_episodes
-from fleet_alarms.streaming.folds import Fold, FoldRunner
-from fleet_alarms.streaming.ingest import FeedIngest, without_resends
-from fleet_alarms.streaming.trackers import ArrivalFold
-from tests.builders import T0, A, B, numbered, record, table, telemetry
+from fleet_alarms.streaming import alerts
+from fleet_alarms.streaming.clocks import ManualClock, watermark_of
+from fleet_alarms.streaming.control import session_settings, start_batches
+from fleet_alarms.streaming.dashboards import VehicleStatusTable, WindowCountTable, noisiest_sources
+from fleet_alarms.streaming.episodes import start_episode_upsert, start_event_time_tracking, start_finished_episodes
+from fleet_alarms.streaming.ingest import FeedIngest, start_resend_filter
+from fleet_alarms.streaming.live import track_live
+from tests.builders import T0, A, B, arrow_table, numbered, record, table, telemetry
 from tests.compare import assert_matches_sql, rows_of
 
 HEAT, FAULT = "alm_common_temp_high", "alm_common_insulation"
 
 
 class Stepper:
-    """Hands a fold one batch at a time."""
+    """Hands the queries of a running job one batch at a time."""
 
-    def __init__(self, spark, tmp_path, fold: Fold, *columns: str) -> None:
-        self._spark = spark
-        self._outputs = []
-        self._columns = columns
-        self.runner = FoldRunner(spark, fold, self._note, str(tmp_path))
+    def __init__(self, spark: SparkSession, folder: Path, start: Callable, *columns: str) -> None:
+        self._inbox, self._n_batches, self._output = folder / "inbox", 0, []
+        self._inbox.mkdir()
+        stream = spark.readStream.schema(SCHEMAS["telemetry"]).parquet(str(self._inbox))
+        started = start(stream, lambda rows, _: self._output.extend(rows_of(rows, *columns)), str(folder))
+        self.queries = started if isinstance(started, list) else [started]
 
     def feed(self, *records: dict) -> list[tuple]:
-        """The chosen columns of what these records bring out."""
-        batch_id = len(self._outputs)
-        self.runner.apply(telemetry(self._spark, *numbered(records, 1000 * batch_id)), batch_id)
-        return self._outputs[-1]
-
-    def _note(self, output, _: int) -> None:
-        self._outputs.append(rows_of(output, *self._columns))
+        """The chosen columns of what these records, or without any the passing of time, bring out."""
+        if records:
+            self._n_batches += 1
+            pq.write_table(arrow_table("telemetry", numbered(records, self._n_batches << 32)), self._inbox / ".draft")
+            (self._inbox / ".draft").rename(self._inbox / str(self._n_batches))
+        for query in self.queries:
+            await_idle(query)
+        output, self._output = self._output, []
+        return output
+
+    def state(self, figure: str = "numRowsTotal") -> int:
+        """A figure of the last query's state store in its last batch."""
+        batches = [batch for batch in self.queries[-1].recentProgress if "addBatch" in batch.durationMs]
+        return getattr(batches[-1].stateOperators[0], figure)
 
 
 @pytest.fixture
-def stepper(spark, tmp_path):
-    return partial(Stepper, spark, tmp_path)
+def stepper(spark, tmp_path) -> Iterator[Callable[..., Stepper]]:
+    with ExitStack() as running:
+
+        def start(*arguments) -> Stepper:
+            job = Stepper(spark, tmp_path, *arguments)
+            for query in job.queries:
+                running.callback(query.stop)
+            return job
+
+        yield start
+
+
+def start_tracker(stream, sink, checkpoint_dir, slack_ms=0, ticks=None):
+    updates = track_live(extract_alarms(stream), watermark_of(stream, slack_ms, ticks))
+    return start_batches(updates, sink, checkpoint_dir)
 
 
 def outputs_per_batch(records, start, *columns: str) -> list[list[tuple]]:
     """Deliver one record at a time, restarting the query for each, and note what comes out."""
     outputs = []
-    with Replay(records, "seq", min_batches=10 * records.count()) as replay:
+    with Replay(records, "seq", n_batches=10 * records.count()) as replay:
         while replay.n_waiting:
             outputs.append([])
-            replay.play(start(replay.stream(), lambda rows, _: outputs[-1].extend(rows_of(rows, *columns))), 1)
+            query = start(replay.stream(), lambda rows, _: outputs[-1].extend(rows_of(rows, *columns)))
+            replay.play(query, n_batches=1)
     return outputs
 
 
 def test_a_replay_delivers_every_row_once_in_ordered_batches(spark, tmp_path):
     batches = []
-    with Replay(spark.range(1_000).selectExpr("id * 7919 % 1000 AS seq"), "seq", batch_rows=200) as replay:
+    with Replay(spark.range(1_000).selectExpr("id * 7919 % 1000 AS seq"), "seq", n_batches=5) as replay:
         replay.play(start_batches(replay.stream(), lambda rows, _: batches.append(rows_of(rows)), str(tmp_path)))
     assert len(batches) == 5
     assert [seq for batch in batches for (seq,) in batch] == list(range(1_000))
 
 
-def test_any_line_moves_the_receivers_clock_and_a_timeout_drops_the_state(stepper):
-    tracker = stepper(ArrivalFold(extract_alarms), "event_name", "status")
+@pytest.mark.parametrize(
+    "name",
+    [*(name for name in jobs.__all__ if name.startswith("stream_")), "approx_noisiest_sources", "episode_table_upsert"],
+)
+def test_a_job_replays_every_row_of_its_table(spark, rough_dir, monkeypatch, name):
+    def report_size(_, replayed, *__):
+        raise InterruptedError(f"{replayed.count()} rows")
+
+    monkeypatch.setattr(Replay, "__init__", report_size)
+    with pytest.raises(InterruptedError, match=f"^{read_telemetry(spark, rough_dir).count()} rows"):
+        getattr(jobs, name)(spark, rough_dir)
+
+
+@pytest.mark.parametrize("n_batches", [1, pytest.param(20, marks=pytest.mark.slow)])
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.resumable_tracking,
+        jobs.quiet_feed_timeouts,
+        jobs.stream_event_time_tracking,
+        jobs.stream_open_alerts,
+        jobs.stream_long_episode_alerts,
+        jobs.stream_thermal_escalation,
+        jobs.stream_resend_filter,
+        jobs.episode_table_upsert,
+    ],
+)
+def test_batch_cuts_do_not_matter(spark, rough_dir, job, n_batches):
+    with session_settings(spark, {BATCHES_SETTING: str(n_batches)}):
+        assert_matches_sql(job(spark, rough_dir), plain_sql(job), rough_dir)
+
+
+def test_any_line_moves_the_clock_and_a_timeout_drops_the_state(stepper):
+    tracker = stepper(start_tracker, "event_name", "status")
     assert tracker.feed(record(0, A)) == [(A, OPEN)]
     assert tracker.feed(record(900_000, vin=None)) == []
     assert tracker.feed(record(900_001, vin=None)) == [(A, TIMED_OUT)]
-    assert tracker.runner.carried().isEmpty()
+    assert tracker.state() == 0
 
 
-def test_timeouts_wait_for_a_clock_that_may_step_back(stepper):
-    tracker = stepper(ArrivalFold(extract_alarms, clock_slack_ms=HOUR_MS), "event_name", "status")
+def test_timeouts_wait_for_a_clock_that_may_step_back_and_come_without_any_line(spark, stepper):
+    clock = ManualClock(spark)
+    tracker = stepper(partial(start_tracker, slack_ms=HOUR_MS, ticks=clock.ticks()), "event_name", "status")
     assert tracker.feed(record(0, A), record(HOUR_MS, vin=None)) == [(A, OPEN)]
     assert tracker.feed(record(20_000, B)) == [(A, CLOSED), (B, OPEN)]
-    tracker.runner.finish()
-    assert tracker.runner.carried().isEmpty()
-    with pytest.raises(RuntimeError, match="finished"):
-        tracker.feed(record(0, A))
+    clock.set(T0 + 920_000 + HOUR_MS)
+    assert tracker.feed() == []
+    clock.set(T0 + 920_001 + HOUR_MS)
+    assert tracker.feed() == [(B, TIMED_OUT)]
 
 
 def test_event_time_tracking_holds_records_until_none_can_precede_them(stepper):
-    tracker = stepper(EventTimeFold(), "vin", "start_ts", "status")
+    def start(stream, sink, checkpoint_dir):
+        return start_event_time_tracking(stream, sink, lambda rows, _: discard(rows), checkpoint_dir)
+
+    tracker = stepper(start, "vin", "start_ts", "status")
     assert tracker.feed(record(10_000, A)) == []
     assert tracker.feed(record(0, A, received_ts=T0 + 299_999), record(300_000)) == [("V1", T0, OPEN)]
-    assert tracker.feed(record(1_210_000, A, vin="V2")) == [("V1", T0, TIMED_OUT)]
-    assert rows_of(tracker.runner.carried(), "vin") == [("V2",)]
+    updates = tracker.feed(record(910_001, A, vin="V2"), record(1_210_001))
+    assert sorted(updates) == [("V1", T0, TIMED_OUT), ("V2", T0 + 910_001, OPEN)]
+    assert tracker.state() == 1
 
 
 def test_an_open_alert_comes_with_its_record(spark, stepper):
-    fold = OpenAlertFold(table(spark, "alarm_catalog", []), table(spark, "vehicles", []))
-    alerts = stepper(fold, "start_ts", "severity")
-    assert alerts.feed(record(0, A)) == [(T0, None)]
-    assert alerts.feed(record(15_000, A), record(-1, A)) == []
-    assert alerts.feed(record(15_000, A)) == [(T0 + 15_000, None)]
+    registers = {"catalog": table(spark, "alarm_catalog", []), "vehicles": table(spark, "vehicles", [])}
+    job = stepper(partial(alerts.start_open_alerts, **registers), "start_ts", "severity")
+    assert job.feed(record(0, A)) == [(T0, None)]
+    assert job.feed(record(15_000, A), record(-1, A)) == []
+    assert job.feed(record(15_000, A)) == [(T0 + 15_000, None)]
 
 
-def test_a_long_episode_alerts_once_while_it_lasts(stepper):
-    alerts = stepper(LongEpisodeFold(), "alert_ts", "n_hits")
-    assert alerts.feed(*(record(at, A) for at in (0, 15_000, 15_000, 30_000))) == []
-    assert alerts.feed(*(record(at, A) for at in (20_000, 45_000, 60_000))) == [(T0 + 60_000, 5)]
-    assert alerts.feed(record(65_000, A)) == []
+def test_a_long_episode_alerts_once_and_a_batch_writes_only_its_own_vehicles(stepper):
+    job = stepper(alerts.start_long_episode_alerts, "alert_ts", "n_hits")
+    others = [record(0, A, vin=str(no)) for no in range(200)]
+    assert job.feed(*others, *(record(at, A) for at in (0, 15_000, 15_000, 30_000))) == []
+    assert job.feed(*(record(at, A) for at in (20_000, 45_000, 60_000))) == [(T0 + 60_000, 5)]
+    assert job.feed(record(65_000, A)) == []
+    assert (job.state(), job.state("numRowsUpdated")) == (201, 1)
 
 
 def test_a_fault_waits_for_late_heat_and_old_heat_is_forgotten(stepper):
-    matches = stepper(ThermalEscalationFold(), "ts", "n_heat_rows")
-    assert matches.feed(record(60_000, FAULT, HEAT)) == []
-    assert matches.feed(record(0, HEAT, received_ts=T0 + 299_999), record(360_000)) == [(T0 + 60_000, 1)]
-    assert matches.feed(record(420_000)) == []
-    assert matches.runner.carried().isEmpty()
+    matches = stepper(alerts.start_thermal_escalation, "ts", "n_heat_rows")
+    assert matches.feed(record(-1, HEAT), record(60_000, FAULT, HEAT)) == []
+    assert matches.feed(record(0, HEAT, received_ts=T0 + 299_999), record(419_999)) == [(T0 + 60_000, 1)]
+    assert matches.feed(record(479_999)) == []
+    assert matches.state() == 0
 
 
 def test_the_summary_of_noisy_sources_stays_small(stepper):
-    report = stepper(NoisiestSourcesFold(share=0.1), "vin", "est_hits", "total_hits")
+    def start(stream, sink, checkpoint_dir):
+        return start_batches(noisiest_sources(stream, share=0.1), sink, checkpoint_dir, mode="complete")
+
+    report = stepper(start, "vin", "est_hits", "total_hits")
     for batch in range(3):
-        quiet = [record(0, A, vin=f"{batch}-{no}") for no in range(180)]
-        ((vin, estimate, total),) = report.feed(*quiet, *[record(0, A, vin="NOISY")] * 20)
-        assert report.runner.carried().count() <= 41
-    assert (vin, total) == ("NOISY", 600)
-    assert 60 - 0.025 * total <= estimate <= 60
+        quiet = [record(0, A, vin=f"{batch}-{no}") for no in range(1800)]
+        ((vin, estimate, total),) = report.feed(*quiet, *[record(0, A, vin=" NOISY 1")] * 200)
+    assert (vin, total, report.state()) == (" NOISY 1", 6000, 1)
+    assert abs(estimate - 600) <= 0.025 * total
 
 
 def test_a_silence_is_reported_without_the_vehicle_returning(spark, tmp_path):
     records = telemetry(spark, record(0, A), record(900_000, vin=None), record(900_001, vin=None))
-    start = partial(start_silence_warnings, checkpoint_dir=str(tmp_path))
+    start = partial(alerts.start_silence_warnings, checkpoint_dir=str(tmp_path))
     assert outputs_per_batch(records, start, "warn_ts") == [[], [], [(T0 + 900_000,)]]
 
 
@@ -140,17 +209,17 @@ def test_an_episode_is_published_when_the_horizon_reaches_its_gap(spark, tmp_pat
 
 
 def test_resends_are_dropped_across_batches_and_then_forgotten(spark, tmp_path):
-    def start(stream, sink):
-        return start_batches(without_resends(stream), sink, str(tmp_path), mode="update")
-
     records = telemetry(spark, record(0), record(0, received_ts=T0 + 299_999), record(HOUR_MS), record(HOUR_MS + 1))
+    start = partial(start_resend_filter, checkpoint_dir=str(tmp_path))
     assert outputs_per_batch(records, start, "seq") == [[(0,)], [], [(2,)], [(3,)]]
-    assert spark.read.format("statestore").load(f"{tmp_path}/query").count() == 2
+    state = spark.read.format("statestore").load(f"{tmp_path}/query")
+    assert state.count() == 2
+    assert "veh_odo" not in state.schema.simpleString()
 
 
 def play_with_a_repeated_batch(replay: Replay, start, checkpoint_dir) -> None:
     """Fail after the second batch has been handled but before Spark has noted that, and start again."""
-    replay.play(start(), 2)
+    replay.play(start(), n_batches=2)
     for commit in checkpoint_dir.glob("query/commits/*1*"):
         commit.unlink()
     replay.play(start())
@@ -188,23 +257,22 @@ def test_a_repeated_batch_lands_no_line_twice(spark, rough_dir, tmp_path):
 def test_a_repeated_batch_passes_no_reading_twice(spark, rough_dir, tmp_path):
     kept = BatchLog(spark, str(tmp_path / "kept"), SCHEMAS["telemetry"])
     with Replay(read_telemetry(spark, rough_dir), "received_ts") as replay:
-        start = partial(start_batches, without_resends(replay.stream()), kept.append, str(tmp_path), mode="update")
+        start = partial(start_resend_filter, replay.stream(), kept.append, str(tmp_path))
         play_with_a_repeated_batch(replay, start, tmp_path)
     expected = f"SELECT seq FROM ({plain_sql(jobs.stream_resend_filter)})"
     assert_matches_sql(kept.read().select("seq"), expected, rough_dir)
 
 
-def test_a_crash_between_output_and_state_loses_and_repeats_nothing(spark, rough_dir, tmp_path):
-    fold = LongEpisodeFold()
-    alerts = BatchLog(spark, str(tmp_path / "alerts"), fold.output_schema)
+def test_a_crash_after_the_output_loses_and_repeats_nothing(spark, rough_dir, tmp_path):
+    log = BatchLog(spark, str(tmp_path / "alerts"), LongEpisodeRule.output_schema)
 
     def crashing(rows, batch_id):
-        alerts.append(rows, batch_id)
+        log.append(rows, batch_id)
         if batch_id == 1:
             raise OSError("made to fail")
 
-    with Replay(read_telemetry(spark, rough_dir), "seq", min_batches=5) as replay:
+    with Replay(read_telemetry(spark, rough_dir), "seq", n_batches=5) as replay:
         with pytest.raises(StreamingQueryException, match="made to fail"):
-            replay.play(FoldRunner(spark, fold, crashing, str(tmp_path)).start(replay.stream()))
-        replay.play(FoldRunner(spark, fold, alerts.append, str(tmp_path)).start(replay.stream()))
-    assert_matches_sql(alerts.read(), plain_sql(jobs.stream_long_episode_alerts), rough_dir)
+            replay.play(alerts.start_long_episode_alerts(replay.stream(), crashing, str(tmp_path)))
+        replay.play(alerts.start_long_episode_alerts(replay.stream(), log.append, str(tmp_path)))
+    assert_matches_sql(log.read(), plain_sql(jobs.stream_long_episode_alerts), rough_dir)

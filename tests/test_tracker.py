@@ -1,4 +1,4 @@
-"""The arrival-order tracker agrees with a plain loop, however its input is cut."""
+"""The rules that follow arrival order agree with plain loops, however their input is cut."""
 
 from random import Random
 
@@ -7,77 +7,103 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleet_alarms.model import ALARMS, OPEN, TrackingRules
+from fleet_alarms.model import OPEN, TrackingRules
+from fleet_alarms.operators.alert_rules import LongEpisodeRule, OpeningRule
+from fleet_alarms.operators.arrivals import ArrivalRule, Slice, with_stand_ins
 from fleet_alarms.operators.records import extract_alarms
-from fleet_alarms.operators.tracker import track_arrivals
-from fleet_alarms.operators.tracker_slices import entering_episodes, summarize_slice, trace_slice
-from fleet_alarms.operators.updates import change_log
+from fleet_alarms.operators.tracker import TrackerRule, track_arrivals
 from tests import by_hand, rough_fleet
-from tests.builders import T0, numbered, record, table
+from tests.builders import T0, numbered, table
 from tests.compare import assert_same_rows, rows_of
 
 RULES = TrackingRules(gap_ms=3, idle_ms=5)
 
-ENTRY_SCHEMA = pa.schema(
+RECORD_SCHEMA = pa.schema(
     {
         "vin": pa.string(),
-        **dict.fromkeys(["seq", "received_ts", "ts", "start_ts", "open_seq"], pa.int64()),
-        **dict.fromkeys(["alarm_mask", "slice_no"], pa.int32()),
-        "start_mileage": pa.float64(),
-        "announced": pa.bool_(),
+        **dict.fromkeys(["seq", "received_ts", "ts"], pa.int64()),
+        "veh_odo": pa.float64(),
+        "alarms": pa.list_(pa.string()),
     }
 )
 
-# A record's vin, time, arrival time and alarms, and whether a new slice or Arrow batch begins with it.
-ARRIVALS = st.lists(
-    st.tuples(
-        st.sampled_from("aaab"),
-        st.integers(0, 6),
-        st.sampled_from([3, 3, 3, 3, 0, 5, 6, 9]),
-        st.sets(st.sampled_from([0, 1, 18]), min_size=1),
-        st.sampled_from(["slice", "batch", None, None]),
+RECORDS = st.lists(
+    st.fixed_dictionaries(
+        {
+            "vin": st.sampled_from("aaab"),
+            "ts": st.integers(T0, T0 + 12),
+            "received_ts": st.sampled_from([3, 3, 3, 3, 0, 5, 6, 9]),
+            "alarms": st.lists(st.sampled_from(["alm_x", "alm_y", "alm_z"]), min_size=1, unique=True),
+            "begins_slice": st.sampled_from([True, False, False]),
+        }
     ),
     min_size=1,
     max_size=25,
-)
+).map(numbered)
+
+many_cases = settings(max_examples=400, deadline=None, database=None, derandomize=True)
 
 
-@settings(max_examples=400, deadline=None, database=None, derandomize=True)
-@given(ARRIVALS)
-def test_any_cut_into_slices_and_batches_gives_the_same_episodes(arrivals):
-    arrivals = sorted(arrivals, key=lambda arrival: arrival[0])
-    records = numbered(
-        record(at, *(ALARMS[no] for no in alarm_nos), vin=vin, received_ts=T0 + received)
-        for vin, at, received, alarm_nos, _ in arrivals
-    )
-    slices = []
-    for row, (*_, alarm_nos, begins) in zip(records, arrivals, strict=True):
-        if begins == "slice" or not slices:
-            slices.append([[]])
-        elif begins == "batch":
-            slices[-1].append([])
-        opening = {"start_ts": row["ts"], "open_seq": row["seq"], "announced": False}
-        mask = sum(1 << no for no in alarm_nos)
-        slices[-1][-1].append({**row, **opening, "alarm_mask": mask, "slice_no": len(slices)})
-    slices = [[pa.RecordBatch.from_pylist(rows, ENTRY_SCHEMA) for rows in batches] for batches in slices]
-
-    entering = entering_episodes([summarize_slice(batches, RULES) for batches in slices], RULES)
-    traced = [batch for batches in slices for batch in trace_slice(batches, entering, RULES)]
-    episodes = pa.Table.from_batches(traced).to_pylist()
+def apply_in_slices(rule: ArrivalRule, records: list[dict]) -> list[dict]:
+    slices, states, output = [[]], {}, []
+    for row in records:
+        if row["begins_slice"]:
+            slices.append([])
+        slices[-1].append(row)
+    for rows in filter(None, slices):
+        in_order = pa.Table.from_pylist(rows, RECORD_SCHEMA).sort_by("vin")
+        entering = {vin: states.get(vin, {}) for vin in in_order["vin"].to_pylist()}
+        output += pa.table(rule.replay(with_stand_ins(rule, entering, [in_order]))).to_pylist()
+        for vin, summary in zip(entering, rule.summarize(Slice(in_order)), strict=True):
+            states[vin] = rule.advance(entering[vin], summary)
+    return output
 
+
+@many_cases
+@given(RECORDS)
+def test_any_cut_into_slices_gives_the_same_episodes(records):
     updates = []
-    for e in episodes:
-        episode = (e["vin"], ALARMS[e["alarm_no"]], e["start_ts"])
-        updates.append((*episode, e["start_ts"], OPEN, e["open_seq"], e["open_seq"]))
+    for e in apply_in_slices(TrackerRule(RULES), records):
+        episode = (e["vin"], e["event_name"], e["start_ts"])
+        if not e["announced"]:
+            updates.append((*episode, e["start_ts"], OPEN, e["open_seq"], e["open_seq"]))
         if e["status"] != OPEN:
             updates.append((*episode, e["end_ts"], e["status"], e["open_seq"], e["trigger_seq"]))
-    assert_same_rows(updates, by_hand.track(records, RULES))
+    assert_same_rows(updates, by_hand.track([row | dict.fromkeys(row["alarms"], 1) for row in records], RULES))
 
 
-@pytest.mark.parametrize(
-    "rules", [TrackingRules(), TrackingRules(300_000, 300_000), TrackingRules(10**9, 10**9)], ids=str
-)
-def test_one_vin_spread_over_all_tasks(spark, rules):
+@many_cases
+@given(RECORDS)
+def test_any_cut_into_slices_gives_the_same_opening_hits(records):
+    expected, previous = [], {}
+    for row in records:
+        for name in row["alarms"]:
+            if row["ts"] > previous.get((row["vin"], name), 0) + 3:
+                expected.append((row["seq"], name))
+            previous[row["vin"], name] = row["ts"]
+    assert_same_rows([(hit["seq"], hit["event_name"]) for hit in apply_in_slices(OpeningRule(3), records)], expected)
+
+
+@many_cases
+@given(RECORDS)
+def test_any_cut_into_slices_gives_the_same_long_episodes(records):
+    records = [row | {"ts": row["ts"] // 2 + row["seq"]} for row in records]
+    expected, episodes = [], {}
+    for row in records:
+        for name in row["alarms"]:
+            times = episodes.get((row["vin"], name), [0])
+            if row["ts"] > times[-1] + 3:
+                episodes[row["vin"], name] = [row["ts"]]
+            elif row["ts"] > times[-1]:
+                times.append(row["ts"])
+                if times[-2] < times[0] + 5 <= times[-1]:
+                    expected.append((row["vin"], name, times[0], row["ts"], row["seq"], len(times)))
+    assert_same_rows([alert.values() for alert in apply_in_slices(LongEpisodeRule(3, 5), records)], expected)
+
+
+@pytest.mark.parametrize(("gap_ms", "idle_ms"), [(15_000, 900_000), (300_000, 300_000), (10**9, 10**9)])
+def test_one_vin_spread_over_all_tasks(spark, gap_ms, idle_ms):
+    rules = TrackingRules(gap_ms, idle_ms)
     records = [{**row, "vin": "SHARED"} for row in rough_fleet.telemetry(Random(2))]
-    episodes = track_arrivals(extract_alarms(table(spark, "telemetry", records)), rules)
-    assert_same_rows(rows_of(change_log(episodes), *by_hand.UPDATE_COLUMNS), by_hand.track(records, rules))
+    updates = track_arrivals(extract_alarms(table(spark, "telemetry", records)), rules)
+    assert_same_rows(rows_of(updates, *by_hand.UPDATE_COLUMNS), by_hand.track(records, rules))
