@@ -1,6 +1,5 @@
 """Connected components of the links between near duplicates."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,16 +7,6 @@ from fleet_alarms.llm.distribute import attach
 from fleet_alarms.sources.workspace import materialize_as_table
 
 
-def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Within a task: given the smallest position that each position reaches, add some links to that."""
-    while (apart := labels[left] != labels[right]).any():
-        left, right = labels[left[apart]], labels[right[apart]]
-        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
-        while (labels != labels[labels]).any():
-            labels = labels[labels]
-    return labels
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every `node` that is linked to a smaller id, over any number of steps, the smallest as `component`.
 

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from fleet_alarms.llm.arrays import as_lists, owners_of, ranges
 from fleet_alarms.llm.cluster_shards import overlapping_clusters
-from fleet_alarms.llm.components import connected_components, merge_labels
+from fleet_alarms.llm.components import connected_components
 from fleet_alarms.llm.distribute import attach, pair_parts, share
 from fleet_alarms.llm.pruned_graph import NO_NODE, build_graph, range_search
 from fleet_alarms.llm.vectors import as_matrix, squared_distances, unit_rows, usable_vectors
+from fleet_alarms.operators.graphs import merge_labels
 from fleet_alarms.operators.shipping import shipped
 from fleet_alarms.sources.workspace import materialize
 

@@ -33,9 +33,12 @@ _SYMBOL_BITS, _BLANK = 16, ord(" ")
 _ENTROPY_STEP = 0.02
 
 # About three standard deviations of one character's cost. Divided by the root of its length, it is how far a
-# text may exceed the limit by chance, so that one odd word does not get a short text rejected.
+# text may exceed the limit by chance, so that one odd word does not get a short sentence rejected.
 _CHANCE_BITS = 7.0
 
+# A text of fewer characters gets no more room than one of this many, or any scrap would pass.
+_SHORT_SENTENCE = 25
+
 
 @dataclass(frozen=True)
 class _Level:
@@ -74,7 +77,7 @@ class LanguageModels:
         # Neighbouring characters are far from independent, so evidence grows only as the root of the length.
         evidence = np.log(2) * np.sqrt(lengths)
         among_known = 1 / np.exp((lowest[:, None] - entropies) * evidence[:, None]).sum(axis=1)
-        room = self.limits[best] + _CHANCE_BITS / np.sqrt(np.maximum(lengths, 1)) - lowest
+        room = self.limits[best] + _CHANCE_BITS / np.sqrt(np.maximum(lengths, _SHORT_SENTENCE)) - lowest
         return [
             np.where(lettered, np.array(list(self.levels), object)[best], UNDETERMINED),
             np.where(lettered, among_known * logistic(room * evidence), 0.0),

@@ -7,7 +7,7 @@ All patterns take time in proportion to the text.
 
 import re
 from collections.abc import Iterator
-from string import ascii_letters, digits, punctuation
+from string import ascii_letters, digits
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "secret", "name", "address")

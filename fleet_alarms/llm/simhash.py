@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from fleet_alarms.llm.arrays import offsets_of, ranges
-from fleet_alarms.llm.components import connected_components, merge_labels
+from fleet_alarms.llm.components import connected_components
 from fleet_alarms.llm.distribute import attach, pair_parts
 from fleet_alarms.llm.texts import joined, map_column, split_words, text_column
+from fleet_alarms.operators.graphs import merge_labels
 from fleet_alarms.operators.shipping import shipped
 from fleet_alarms.sources.workspace import materialize
 

@@ -29,7 +29,7 @@ REDACTIONS = {
     "from 192.0.2.255, not 192.0.2.256": "from [IP], not 192.0.2.256",
     "4111 1111 1111 1111 or 4111 1111 1111 1112": "[CARD] or 4111 1111 1111 1112",
     "+1 (202) 555-0143 but +1 555": "[PHONE] but +1 555",
-    "+1 (202) 555-0143 4111111111111111": "+1 [PHONE] [CARD]",
+    "+1 (202) 555-0143 4012888888881881": "+1 [PHONE] [CARD]",
     "root@10.0.0.1 logged in": "[EMAIL] logged in",
     "please call (202) 555-0143 today": "please call [PHONE] today",
     "mail jo [at] example [dot] org": "mail [EMAIL]",
