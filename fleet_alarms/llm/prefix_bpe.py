@@ -17,9 +17,18 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A piece always ends between a character that is no white space and a blank, whatever surrounds the two.
 _NEXT_CUT, _PREVIOUS_CUT = regex.compile(r"\S "), regex.compile(r"(?r)\S ")
 
+_CHARACTERS_AT_ONCE = 1 << 16
 _NOTHING = -1
 
 
+def _next_cut(text: str, place: int) -> int:
+    return found.start() + 1 if (found := _NEXT_CUT.search(text, place)) else len(text)
+
+
+def _previous_cut(text: str, place: int) -> int:
+    return found.start() + 1 if (found := _PREVIOUS_CUT.search(text, 0, place)) else 0
+
+
 class _Memo(dict):
     """Remembers what a function returned, and starts afresh when it is full."""
 
@@ -47,7 +56,12 @@ class PrefixEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._packed.__getitem__, self._pieces(text)))
+        stretches, start = [], 0
+        while start < len(text):
+            end = _next_cut(text, start + _CHARACTERS_AT_ONCE)
+            stretches.append(b"".join(map(self._packed.__getitem__, self._pieces(text[start:end]))))
+            start = end
+        return b"".join(stretches)
 
     def edit(self, packed: bytes, start: int, end: int, replacement: str) -> bytes:
         """The ids of an encoded text once its code points from `start` up to `end` are replaced.
@@ -56,8 +70,7 @@ class PrefixEncoder:
         """
         tokens = [self.tokens[token] for token in struct.unpack(f"<{len(packed) // 4}I", packed)]
         text, offsets = b"".join(tokens).decode(), [0, *accumulate(map(len, tokens))]
-        before, after = _PREVIOUS_CUT.search(text, 0, start), _NEXT_CUT.search(text, end)
-        left, right = before.start() + 1 if before else 0, after.start() + 1 if after else len(text)
+        left, right = _previous_cut(text, start), _next_cut(text, end)
         first, last = (4 * offsets.index(len(text[:cut].encode())) for cut in (left, right))
         return packed[:first] + self.encode(text[left:start] + replacement + text[end:right]) + packed[last:]
 

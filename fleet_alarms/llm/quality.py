@@ -23,6 +23,7 @@ from fleet_alarms.sources.workspace import materialize
 
 FEATURE_BITS = 18
 
+_WORDS_AT_ONCE = 1 << 17
 _FOLDS, _MAX_EPOCHS, _TOLERANCE = 4, 30, 0.1
 
 # Bytes stand for themselves in a word's shape, except that each of these ranges counts as one byte.
@@ -95,22 +96,34 @@ def score_quality(docs: DataFrame, model: QualityModel, keep: Sequence[str] = ("
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct features of each text, one text after the other, and how many each has."""
+    """The distinct features of each text, one text after the other, and how many each has. One is its rough length."""
     words, lengths = split_words(texts)
-    owners, encoded = owners_of(lengths), words.dictionary_encode()
+    present, offsets = _slots(np.arange(len(lengths)), -1 - np.log2(lengths + 1).astype(np.int64)), offsets_of(lengths)
+    for low in range(0, len(words), _WORDS_AT_ONCE):
+        # Windows overlap by two words: one for the pair across the cut, and one to tell whether that is a repeat.
+        first, end = max(low - 2, 0), low + _WORDS_AT_ONCE
+        grams = _grams(words[first:end], owners_of(np.diff(np.clip(offsets, first, end))), skip=int(low > 0))
+        present = sorted_distinct(np.concatenate([present, *grams]))
+    return present & (1 << FEATURE_BITS) - 1, np.bincount(present >> FEATURE_BITS, minlength=len(lengths))
+
+
+def _grams(words: pa.Array, owners: np.ndarray, skip: int) -> Iterator[np.ndarray]:
+    """The slots of the words, their shapes and the pairs of either, but for the first `skip` words."""
+    encoded = words.dictionary_encode()
     distinct, at = encoded.dictionary.cast(pa.binary()), encoded.indices.to_numpy()
     hashes = np.fromiter(map(xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False)), np.uint64, len(distinct))
     follows = owners[1:] == owners[:-1]
     shapes = _shapes(distinct)[at]
     shapes[1:] |= follows & (at[1:] == at[:-1])
+    owners, follows = owners[skip:], follows[skip:]
+    for tokens in (hashes[at[skip:]], shapes[skip:]):
+        yield _slots(owners, tokens)
+        yield _slots(owners[1:], scramble(tokens[:-1]) + tokens[1:])[follows]
 
-    grams = [(np.arange(len(lengths)), -1 - np.log2(lengths + 1).astype(np.int64))]
-    for tokens in (hashes[at], shapes):
-        grams += [(owners, tokens), (owners[1:][follows], (scramble(tokens[:-1]) + tokens[1:])[follows])]
-    shift = np.uint64(64 - FEATURE_BITS)
-    slots = [text << FEATURE_BITS | (scramble(keys) >> shift).view(np.int64) for text, keys in grams]
-    present = sorted_distinct(np.concatenate(slots))
-    return present & (1 << FEATURE_BITS) - 1, np.bincount(present >> FEATURE_BITS, minlength=len(lengths))
+
+def _slots(owners: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Each key's feature, with the number of its text in the bits above."""
+    return owners << FEATURE_BITS | (scramble(keys) >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
 
 
 def _shapes(words: pa.Array) -> np.ndarray:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleet_alarms.llm import quality
 from fleet_alarms.llm.quality import fit_quality_model, labelled_texts, score_quality
 from fleet_alarms.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose
@@ -35,6 +36,14 @@ def test_the_model_does_not_depend_on_the_partitions(spark):
     assert np.array_equal(fit_quality_model(examples).weights, fit_quality_model(examples.repartition(7)).weights)
 
 
+def test_scores_do_not_depend_on_how_long_texts_are_windowed(spark, monkeypatch):
+    model = quality.QualityModel(*np.random.default_rng(0).standard_normal((2, 1 << quality.FEATURE_BITS)), bias=0.0)
+    docs = numbered(spark, [*map(text_of, range(9)), "a B B B c c", *ODD_TEXTS])
+    whole = by_id(score_quality(docs, model))
+    monkeypatch.setattr(quality, "_WORDS_AT_ONCE", 3)
+    assert by_id(score_quality(docs, model)) == whole
+
+
 def test_labels_are_settled_by_majority(spark):
     labels = small_table(spark, [(0, 1), (0, 1), (0, 0), (1, 0), (1, 1), (2, None), (3, 7), (4, 0), (None, 1)], LABELS)
     examples = labelled_texts(numbered(spark, list("abcde")), labels, "quality")
