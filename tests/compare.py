@@ -10,15 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleet_alarms.plain_sql import with_shared_terms
-from fleet_alarms.sources.tables import SCHEMAS
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a complete statement in DuckDB, with the input tables as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            if (path := Path(data_dir, f"{name}.parquet")).exists():
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
         return connection.sql(statement).to_arrow_table()
 
 
