@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleet_alarms.llm.distribute import attach
+from fleet_alarms.operators.merges import SUM
+from fleet_alarms.operators.slices import with_running
 from fleet_alarms.sources.workspace import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -77,9 +79,9 @@ def _plan(sized: DataFrame, weights: Weights, budgets: Sequence[float], max_copi
     """For each source and budget: the whole `passes` over it, and the `threshold` for one more copy."""
     if max_copies < 1 or not budgets or min(budgets) < 0:
         raise ValueError("a mix needs a budget that is not negative, and max_copies of 1 or more")
-    sources = sized.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))
+    sources = materialize(sized.groupBy("source_key", "source").agg(F.sum("size").alias("source_size")))
     targets = materialize(
-        _targets(sources.withColumn("weight", _weight(weights)), budgets, max_copies).selectExpr(
+        _targets(sources, weights, budgets, max_copies).selectExpr(
             "*",
             "coalesce(bigint(round(target)) div nullif(source_size, 0), 0) AS passes",
             "try_mod(bigint(round(target)), source_size) AS wanted",
@@ -89,34 +91,38 @@ def _plan(sized: DataFrame, weights: Weights, budgets: Sequence[float], max_copi
     return materialize(targets.join(thresholds, ["source_key", "budget"], "left").fillna({"threshold": 0}))
 
 
-def _weight(weights: Weights) -> Column:
-    values = list(weights.values() if isinstance(weights, Mapping) else weights)
+def _with_weight(sources: DataFrame, weights: Weights) -> DataFrame:
+    values = [float(weight) for weight in (weights.values() if isinstance(weights, Mapping) else weights)]
     if not values or min(values) < 0:
         raise ValueError("weights must be given and must not be negative")
     if isinstance(weights, Mapping):
-        named = (F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items())
-        return F.coalesce(*named, F.lit(0.0))
-    place = F.row_number().over(Window.orderBy("source_key")) - 1
-    return F.get(F.lit([float(weight) for weight in values]), place % len(values))
+        named = (F.when(F.col("source").eqNullSafe(name), weight) for name, weight in zip(weights, values))
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    placed = with_running(sources, ["budget"], ["source_key"], before={"place": (SUM, F.lit(1))})
+    return placed.withColumn("weight", F.get(F.lit(values), (F.zeroifnull("place") % len(values)).cast("int")))
 
 
-def _targets(sources: DataFrame, budgets: Sequence[float], max_copies: int) -> DataFrame:
-    """Share out each budget by weight, up to each source's cap. The windows see one row per source.
+def _targets(sources: DataFrame, weights: Weights, budgets: Sequence[float], max_copies: int) -> DataFrame:
+    """Share out each budget by weight, up to each source's cap, for any number of sources.
 
     Sources reach their caps in the order of cap per weight. Supposing the first few full gives the words per
     weight of the others; the true level is the highest that any such supposition gives.
     """
+    corpus_size = sources.agg(F.sum("source_size")).first()[0]
+    per_budget = sources.withColumn("budget", F.explode(F.lit(sorted({float(budget) for budget in budgets}))))
     cap, weight = F.col("source_size") * max_copies, F.col("weight")
-    whole = Window.partitionBy("budget")
-    filling = whole.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source_key")
-    words_left = F.col("budget") * F.sum("source_size").over(whole) - (F.sum(cap).over(filling) - cap)
-    weight_left = F.sum(weight).over(whole) - F.sum(weight).over(filling) + weight
-    return (
-        sources.withColumn("budget", F.explode(F.lit(sorted({float(budget) for budget in budgets}))))
-        .withColumn("level", F.when(weight > 0, words_left / weight_left).otherwise(0.0))
-        .withColumn("target", F.least(cap, weight * F.max("level").over(whole)))
-        .select("source_key", "budget", "source_size", "target")
+    filling = with_running(
+        _with_weight(per_budget, weights).withColumn("full_at", F.try_divide(cap, weight)),
+        ["budget"],
+        ["full_at", "source_key"],
+        before={"words_of_full": (SUM, F.when(weight > 0, cap))},
+        after={"later_weights": (SUM, weight)},
     )
+    words_left = F.col("budget") * corpus_size - F.zeroifnull("words_of_full")
+    level = F.when(weight > 0, words_left / (weight + F.zeroifnull("later_weights"))).otherwise(0.0)
+    levels = F.broadcast(filling.groupBy("budget").agg(F.max(level).alias("level")))
+    target = F.least(cap, weight * F.col("level")).alias("target")
+    return filling.join(levels, "budget").select("source_key", "budget", "source_size", target)
 
 
 def _thresholds(sized: DataFrame, wanted: DataFrame) -> DataFrame:
