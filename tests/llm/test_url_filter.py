@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleet_alarms.llm.bloom_cascade import build_cascade
-from fleet_alarms.llm.jobs import URL_RULES_SQL
+from fleet_alarms.llm.jobs import URL_RULES_SQL, url_verdicts
 from fleet_alarms.llm.url_filter import judge_urls
+from fleet_alarms.plain_sql import plain_sql
 from fleet_alarms.sources.tables import small_table
+from tests.compare import assert_matches_sql
 
 RULES = "verdict string, host string, path string"
 
@@ -42,6 +44,10 @@ def test_hosts_paths_and_rules_at_their_boundaries(spark):
     assert not any(step in plan for step in ("Join", "Exchange", "Python"))
 
 
+def test_the_sample_pages_get_the_verdicts_of_a_plain_join(spark, sample_dir):
+    assert_matches_sql(url_verdicts(spark, sample_dir), plain_sql(url_verdicts), sample_dir)
+
+
 def test_false_positives_of_every_level_are_corrected(spark):
     universe = spark.range(30_000).selectExpr("string(id) AS key", "id % 7 = 0 AS listed")
     cascade = build_cascade(universe.where("listed"), universe.union(universe))
