@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleet_alarms.llm.distribute import attach
+from fleet_alarms.operators.joins import look_up
 from fleet_alarms.sources.workspace import materialize_as_table
 
 
@@ -38,5 +38,6 @@ def _flatten(parents: DataFrame) -> DataFrame:
 def _follow(pairs: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
     """Replace the ids in one of two columns by those they point at, if any."""
     (other,) = set(pairs.columns) - {column}
-    moved = attach(pairs, pointers.selectExpr(f"node AS {column}", "component AS onward"), [column], salt_by=other)
+    onward = pointers.selectExpr(f"node AS {column}", "component AS onward")
+    moved = look_up(pairs, onward, [column], salt_by=other, how="left")
     return moved.withColumn(column, F.coalesce("onward", column)).select(pairs.columns)

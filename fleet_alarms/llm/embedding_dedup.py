@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from fleet_alarms.llm.arrays import as_lists, owners_of, ranges
 from fleet_alarms.llm.cluster_shards import overlapping_clusters
 from fleet_alarms.llm.components import connected_components
-from fleet_alarms.llm.distribute import attach, pair_parts, share
+from fleet_alarms.llm.distribute import pair_parts, share
 from fleet_alarms.llm.pruned_graph import NO_NODE, build_graph, range_search
 from fleet_alarms.llm.vectors import as_matrix, squared_distances, unit_rows, usable_vectors
 from fleet_alarms.operators.graphs import merge_labels
+from fleet_alarms.operators.joins import look_up
 from fleet_alarms.operators.shipping import shipped
 from fleet_alarms.sources.workspace import materialize
 
@@ -83,15 +84,14 @@ def embedding_groups(embeddings: DataFrame, threshold: float, settings: GraphSet
     found, recall = _audited_search(nodes.drop("digest"), threshold, settings)
 
     components = connected_components(found.select("node", "neighbour"))
-    by_node = materialize(
+    by_node = (
         nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node")
         .join(components, "node", "left")
         .selectExpr("digest", "links + copies - 1 AS n_links", "coalesce(component, node) AS component")
     )
-    by_id = attach(vectors.select("vec_id", "digest"), by_node, ["digest"], salt_by="vec_id")
-    by_id = materialize(by_id.drop("digest"))
+    by_id = look_up(vectors.select("vec_id", "digest"), by_node, ["digest"], salt_by="vec_id")
     component = F.coalesce("component", "vec_id")
-    return attach(embeddings.select("vec_id", "embedding"), by_id, ["vec_id"], salt_by="embedding").select(
+    return embeddings.select("vec_id").join(by_id, "vec_id", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),

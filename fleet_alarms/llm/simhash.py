@@ -23,6 +23,7 @@ from fleet_alarms.llm.components import connected_components
 from fleet_alarms.llm.distribute import attach, pair_parts
 from fleet_alarms.llm.texts import joined, map_column, split_words, text_column
 from fleet_alarms.operators.graphs import merge_labels
+from fleet_alarms.operators.joins import look_up
 from fleet_alarms.operators.shipping import shipped
 from fleet_alarms.sources.workspace import materialize
 
@@ -56,15 +57,15 @@ def simhash_groups(
     compute = partial(_fingerprints, shingle_words=shingle_words)
     prints = materialize(map_column(docs, text_column(), compute, "fingerprint long", ["doc_id"]))
     named = prints.selectExpr("bigint(doc_id) AS doc_id", "fingerprint").where("doc_id IS NOT NULL")
-    distinct = materialize(named.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    distinct = materialize(named.groupBy("fingerprint").agg(F.expr("min(doc_id) node"), F.expr("count(*) copies")))
 
     groups = pair_parts(_cells(distinct, radius, cell_size), 4 * cell_size, salt_by="fingerprint")
     near = groups.groupBy("cell", "low_part", "high_part").applyInArrow(
         shipped(lambda group: _compare_tiles(group, radius, tile_size)), "node long, neighbour long"
     )
-    equal = attach(named, distinct, ["fingerprint"], salt_by="doc_id").selectExpr("node", "doc_id AS neighbour")
-    components = connected_components(near.unionByName(equal)).toDF("doc_id", "component")
-    grouped = attach(prints, components, ["doc_id"], salt_by="fingerprint")
+    equal = look_up(named, distinct.where("copies > 1"), ["fingerprint"], salt_by="doc_id")
+    components = connected_components(near.union(equal.select("node", "doc_id"))).toDF("doc_id", "component")
+    grouped = look_up(prints, components, ["doc_id"], salt_by="fingerprint", how="left")
     return grouped.select("doc_id", "fingerprint", F.coalesce("component", "doc_id").alias("component_id"))
 
 
