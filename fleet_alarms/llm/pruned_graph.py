@@ -1,7 +1,7 @@
 """The robust-pruned flat graph of one shard of unit vectors (Subramanya and others, 2019).
 
 Nodes are row numbers. Lists of nodes are rows of a matrix, padded with `NO_NODE`, so that a whole batch of
-nodes is searched for or pruned at a time. All distances are squared.
+nodes is searched for or pruned at a time. Points are in single precision, and all distances are squared.
 """
 
 from itertools import product
@@ -14,6 +14,7 @@ from fleet_alarms.llm.vectors import squared_distances
 NO_NODE = -1
 
 _BATCH, _MEDOIDS = 256, 8
+_NO_ENTRY = np.iinfo(np.int64).max - 1
 
 # A range search also passes through nodes this many times as far as its range, to reach those behind them.
 _DETOUR = 1.5
@@ -59,26 +60,29 @@ def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> np.
 def greedy_search(
     points: np.ndarray, neighbours: np.ndarray, starts: np.ndarray, queries: np.ndarray, beam: int
 ) -> np.ndarray:
-    """The nodes visited on the way to each query: always the nearest unvisited of the `beam` nearest seen."""
+    """The nodes visited on the way to each query: always the nearest unvisited of the `beam` nearest seen.
+
+    An entry of a beam is one long, so that a plain sort merges new ones in. From the top it holds the bits of
+    the distance, the node, and a 1 until that has been visited.
+    """
     seen = np.zeros((len(queries), len(points) + 1), bool)
-    seen[:, [*starts, NO_NODE]] = True
-    nodes, visited = np.full((len(queries), beam), NO_NODE), []
-    nodes[:, : len(starts)] = starts[np.argsort(-points[queries] @ points[starts].T, axis=1)[:, :beam]]
-    distances, unvisited = _distances(points, queries, nodes), nodes != NO_NODE
-    while len(active := np.flatnonzero(unvisited.any(axis=1))):
-        place = unvisited[active].argmax(axis=1)
-        unvisited[active, place] = False
+    seen[:, NO_NODE] = True
+    active, around = np.arange(len(queries)), np.tile(starts, (len(queries), 1))
+    beams, visited = np.empty((len(queries), 0), np.int64), []
+    while True:
+        slots = active[:, None] * seen.shape[1] + around
+        distance_bits = np.abs(_distances(points, queries[active], around)).view(np.int32).astype(np.int64)
+        entries = np.where(seen.take(slots), _NO_ENTRY, distance_bits << 32 | around << 1 | 1)
+        seen.put(slots, True)
+        beams = np.sort(np.concatenate([beams, entries], axis=1))[:, :beam]
+        places = (beams & 1).argmax(axis=1)
+        nearest = beams[np.arange(len(beams)), places]
+        beams[np.arange(len(beams)), places] &= ~1
+        if not len(going := np.flatnonzero(nearest & 1)):
+            return np.column_stack(visited)
+        active, beams, nodes = active[going], beams[going], (nearest[going] & 0xFFFFFFFF) >> 1
         visited.append(np.full(len(queries), NO_NODE))
-        visited[-1][active] = nodes[active, place]
-        around = neighbours[nodes[active, place]]
-        around[seen[active[:, None], around]] = NO_NODE
-        seen[active[:, None], around] = True
-        pooled = np.hstack([distances[active], _distances(points, queries[active], around)])
-        nearest = np.arange(len(active))[:, None], np.argsort(pooled, axis=1)[:, :beam]
-        distances[active] = pooled[nearest]
-        nodes[active] = np.hstack([nodes[active], around])[nearest]
-        unvisited[active] = np.hstack([unvisited[active], around != NO_NODE])[nearest]
-    return np.column_stack(visited)
+        visited[-1][active], around = nodes, neighbours[nodes]
 
 
 def robust_prune(
@@ -86,13 +90,13 @@ def robust_prune(
 ) -> np.ndarray:
     """Take each node's nearest candidate, drop those `alpha` times nearer to that than to the node, and repeat."""
     distances = _distances(points, nodes, candidates)
-    gathered = points[candidates]
-    between = 2 - 2 * gathered @ gathered.transpose(0, 2, 1)
+    gathered = points.take(candidates, axis=0)
+    is_covered = gathered @ gathered.transpose(0, 2, 1).copy() >= 1 - distances[:, None] / (2 * alpha**2)
     rows, chosen = np.arange(len(nodes)), np.full((len(nodes), degree), NO_NODE)
     for place in range(degree):
         nearest = distances.argmin(axis=1)
         chosen[:, place] = np.where(np.isfinite(distances[rows, nearest]), candidates[rows, nearest], NO_NODE)
-        distances[(alpha**2 * between[rows, nearest] <= distances) | (candidates == chosen[:, [place]])] = np.inf
+        distances[is_covered[rows, nearest] | (candidates == chosen[:, place, None])] = np.inf
     return chosen
 
 
@@ -127,7 +131,7 @@ def range_search(points: np.ndarray, neighbours: np.ndarray, beam: int, reach: f
 
 def _distances(points: np.ndarray, nodes: np.ndarray, lists: np.ndarray) -> np.ndarray:
     """From each node to those of its list; padding is infinitely far."""
-    cosines = (points[lists] @ points[nodes][:, :, None])[:, :, 0]
+    cosines = (points.take(lists, axis=0) @ points[nodes][:, :, None])[:, :, 0]
     return np.where(lists == NO_NODE, np.inf, 2 - 2 * cosines)
 
 
