@@ -6,7 +6,7 @@ precedes it. The table of these grows by appending, and an edit leaves it intact
 """
 
 import struct
-from collections.abc import Callable
+from collections import defaultdict
 from itertools import accumulate, pairwise
 
 import regex
@@ -18,8 +18,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _NEXT_CUT, _PREVIOUS_CUT = regex.compile(r"\S "), regex.compile(r"(?r)\S ")
 
 _CHARACTERS_AT_ONCE = 1 << 16
+_LONGEST_REMEMBERED = 64
 _NOTHING = -1
 
+# Where a byte leads the automaton: the steps on from the longest end of what was read that starts a token; and
+# for each token that ends here its id, its negated length, and which tokens it may follow.
+_Step = tuple[dict, list[tuple[int, int, dict[int, bool]]]]
+
 
 def _next_cut(text: str, place: int) -> int:
     return found.start() + 1 if (found := _NEXT_CUT.search(text, place)) else len(text)
@@ -29,37 +34,30 @@ def _previous_cut(text: str, place: int) -> int:
     return found.start() + 1 if (found := _PREVIOUS_CUT.search(text, 0, place)) else 0
 
 
-class _Memo(dict):
-    """Remembers what a function returned, and starts afresh when it is full."""
-
-    def __init__(self, compute: Callable, capacity: int) -> None:
-        self._compute, self._capacity = compute, capacity
-
-    def __missing__(self, key):
-        if len(self) >= self._capacity:
-            self.clear()
-        value = self[key] = self._compute(key)
-        return value
-
-
 class PrefixEncoder:
-    """Encodes with a vocabulary of ranked byte strings, in which lower ranks merge first and are the ids."""
+    """Encodes with a vocabulary of ranked byte strings, in which lower ranks merge first and are the ids.
+
+    An automaton finds the tokens that end at each byte; its steps are built when they are first taken. Encoded
+    pieces and judged pairs are remembered too, up to `memo_size` of each, and then forgotten all at once.
+    """
 
     def __init__(self, ranks: dict[bytes, int], memo_size: int = 400_000) -> None:
-        self._ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self._ranks, self._longest, self._memo_size = ranks, max(map(len, ranks)), memo_size
         self._token_starts = {token[:end] for token in ranks for end in range(len(token) + 1)}
-        self._pieces = regex.compile(SPLIT_PATTERN).findall
-        self._steps = _Memo(self._steps_from, len(self._token_starts))
-        self._may_follow = _Memo(self._is_valid_pair, memo_size)
-        self._packed = _Memo(self._pack_piece, memo_size)
+        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._steps: dict[bytes, dict[int, _Step]] = defaultdict(dict)
+        self._may_follow: dict[int, dict[int, bool]] = defaultdict(dict)
+        self._packed: dict[str, bytes] = {}
+        self._n_pairs = 0
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as little-endian unsigned 32-bit integers."""
-        stretches, start = [], 0
+        stretches, start, known = [], 0, self._packed.get
         while start < len(text):
             end = _next_cut(text, start + _CHARACTERS_AT_ONCE)
-            stretches.append(b"".join(map(self._packed.__getitem__, self._pieces(text[start:end]))))
+            pieces = self._split(text[start:end], concurrent=False)
+            stretches.append(b"".join([known(piece) or self._pack_piece(piece) for piece in pieces]))
             start = end
         return b"".join(stretches)
 
@@ -80,13 +78,11 @@ class PrefixEncoder:
         `known` is the start of that table, as far as it is shared with a piece encoded before.
         """
         last = list(known or [_NOTHING])
-        steps, may_follow = self._steps[b""], self._may_follow
-        for byte in piece[: len(last) - 1]:
-            steps, _ = steps[byte]
+        steps = self._step(piece, len(last) - 1)[0] if known else self._steps[b""]
         for byte in piece[len(last) - 1 :]:
-            steps, endings = steps[byte]
-            for token, length in endings:
-                if may_follow[last[-length] << 32 | token]:
+            steps, endings = steps.get(byte) or steps.setdefault(byte, self._step(piece, len(last)))
+            for token, back, may_follow in endings:
+                if (is_valid := may_follow.get(last[back])) or is_valid is None and self._judge(last[back], token):
                     last.append(token)
                     break
         return last
@@ -102,23 +98,31 @@ class PrefixEncoder:
         return ids[::-1]
 
     def _pack_piece(self, piece: str) -> bytes:
+        if len(self._packed) >= self._memo_size:
+            self._packed.clear()
         data = piece.encode()
         ids = self.ids(data, self.last_tokens(data))
-        return struct.pack(f"<{len(ids)}I", *ids)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(data) <= _LONGEST_REMEMBERED:
+            self._packed[piece] = packed
+        return packed
 
-    def _steps_from(self, state: bytes) -> _Memo:
-        """A state of the automaton that finds the tokens ending at each byte. Its steps are built when first taken."""
-        return _Memo(lambda byte: self._step(state + bytes([byte])), 256)
-
-    def _step(self, read: bytes) -> tuple[_Memo, list[tuple[int, int]]]:
-        """After some bytes: the steps on from their longest end that starts a token, and the tokens ending here."""
-        ends = [read[start:] for start in range(len(read))]
+    def _step(self, piece: bytes, length: int) -> _Step:
+        ends = [piece[start:length] for start in range(max(length - self._longest, 0), length + 1)]
         state = next(end for end in ends if end in self._token_starts)
-        return self._steps[state], [(self._ranks[end], len(end)) for end in ends if end in self._ranks]
+        tokens = [self._ranks[end] for end in ends if end and end in self._ranks]
+        return self._steps[state], [(token, -len(self.tokens[token]), self._may_follow[token]) for token in tokens]
+
+    def _judge(self, previous: int, token: int) -> bool:
+        self._n_pairs += 1
+        if self._n_pairs % self._memo_size == 0:
+            for judged in self._may_follow.values():
+                judged.clear()
+        return self._may_follow[token].setdefault(previous, self._is_valid_pair(previous, token))
 
-    def _is_valid_pair(self, pair: int) -> bool:
+    def _is_valid_pair(self, *pair: int) -> bool:
         """Whether merging by rank turns the bytes of two tokens into just these two."""
-        wanted = [self.tokens[token] for token in (pair >> 32, pair & 0xFFFFFFFF) if token != _NOTHING]
+        wanted = [self.tokens[token] for token in pair if token != _NOTHING]
         parts, unmergeable = [bytes([byte]) for byte in b"".join(wanted)], 1 << 32
         while len(parts) > 1:
             ranks = [self._ranks.get(left + right, unmergeable) for left, right in pairwise(parts)]
