@@ -16,6 +16,9 @@ from fleet_alarms.operators.shipping import shipped
 
 CHUNK_BYTES = 1 << 19
 
+# By default Spark sends Python up to 64 MB of texts at a time, which both sides hold several times over.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 # A task adds up its partial counts, and hands them to the shuffle, whenever it holds this many.
 _PARTIAL_COUNTS = 1_500_000
 
@@ -50,7 +53,7 @@ def map_column(
             made = [pa.array(values, kind) for values, kind in zip(compute(chunk[0]), types, strict=True)]
             yield pa.record_batch([*chunk.columns[1:], *made], names)
 
-    return narrow.mapInArrow(shipped(apply), result).toDF(*kept, *added.names)
+    return _map_batches(narrow, apply, result).toDF(*kept, *added.names)
 
 
 def sum_over_texts(
@@ -80,10 +83,17 @@ def sum_over_texts(
         if held:
             yield from add_up(held)
 
-    partial = rows.mapInArrow(shipped(apply), schema)
+    partial = _map_batches(rows, apply, schema)
     return partial.groupBy(*key_names).agg(*(F.sum(name).alias(name) for name in sums))
 
 
+def _map_batches(rows: DataFrame, apply: Callable, schema: StructType) -> DataFrame:
+    """`mapInArrow` in small batches, unless the session has chosen their size itself."""
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows.mapInArrow(shipped(apply), schema)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words between ASCII white space, text after text, and how many each text has. Null has none."""
     pieces = pc.ascii_split_whitespace(texts.fill_null(""))
