@@ -47,7 +47,7 @@ def mine_sequences(
     )
 
 
-def _moments(episodes: DataFrame, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
+def _moments(episodes: DataFrame, rules: TrackingRules) -> DataFrame:
     """For each `vin` and `ts` at which episodes start, the `next_starts` of all alarms in the same run.
 
     One more moment, which `is_outset`, lies just before each run.

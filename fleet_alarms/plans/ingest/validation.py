@@ -49,7 +49,7 @@ def with_verdict(telemetry: DataFrame, rules: TrackingRules = DEFAULT_RULES) ->
         .when(F.col("ts").isNull(), "no_time")
         .when(F.col("ts") <= rules.earliest_ts, "too_early")
         .when(F.col("ts") >= rules.latest_ts, "too_late")
-        .when(flag_mask(telemetry.columns) != 0, "alarm")
+        .when(flag_mask(set(telemetry.columns) & set(rules.alarms)) != 0, "alarm")
         .otherwise("no_alarm")
     )
     return telemetry.withColumn("verdict", verdict)

@@ -18,9 +18,7 @@ from fleet_alarms.sources.workspace import materialize
 _PRIOR_DAYS = 5
 
 
-def rank_unusual_days(
-    telemetry: DataFrame, vehicles: DataFrame, rules: TrackingRules = DEFAULT_RULES
-) -> DataFrame:
+def rank_unusual_days(telemetry: DataFrame, vehicles: DataFrame, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Every vehicle day with more episodes than is normal, its `place` in its model, and the alarm that stands out.
 
     Normal, for a model and alarm, is a rate of episodes per record sent. A day's surprise is the
@@ -65,7 +63,7 @@ def rank_unusual_days(
     )
 
 
-def _vehicle_days(telemetry: DataFrame, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
+def _vehicle_days(telemetry: DataFrame, rules: TrackingRules) -> DataFrame:
     """For each vehicle and day on which it reported: `n_rows`, and the `episode_counts` of all alarms."""
     sent = valid_records(telemetry, rules).select("vin", utc_date("ts").alias("alarm_day"))
     started = episodes_of(telemetry, rules).select("vin", utc_date("start_ts").alias("alarm_day"), "alarm_no")

@@ -25,6 +25,9 @@ OPEN_ALERT_SCHEMA = f"{OpeningRule.output_schema}, subsystem STRING, severity IN
 ESCALATION_SCHEMA = "seq BIGINT, vin STRING, ts BIGINT, n_heat_rows BIGINT, first_heat_ts BIGINT, last_heat_ts BIGINT"
 SILENCE_WARNING_SCHEMA = "seq BIGINT, vin STRING, ts BIGINT, warn_ts BIGINT, alarms STRING"
 
+# Up to this many alerts in a batch, their vins' hashes sift the vehicle register, which spares it a shuffle.
+_MAX_BROADCAST_VINS = 1_000_000
+
 
 def start_open_alerts(
     telemetry: DataFrame,
@@ -38,8 +41,11 @@ def start_open_alerts(
 
     def enrich(openers: DataFrame, batch_id: int) -> None:
         with discarding_intermediates():
-            models = vehicles.select("vin", "model_name")
-            with_models = look_up(materialize(openers), models, ["vin"], salt_by="seq", how="left")
+            openers, models = materialize(openers), vehicles.select("vin", "model_name")
+            if openers.count() <= _MAX_BROADCAST_VINS:
+                alerted = F.broadcast(openers.select(F.xxhash64("vin").alias("vin_hash")))
+                models = models.join(alerted, F.xxhash64("vin") == F.col("vin_hash"), "left_semi")
+            with_models = look_up(openers, models, ["vin"], salt_by="seq", how="left")
             sink(with_models.join(catalog, "event_name", "left"), batch_id)
 
     openers = follow_rule(extract_alarms(telemetry, rules), OpeningRule(rules.gap_ms))

@@ -79,13 +79,15 @@ def stop_gracefully(query: StreamingQuery) -> None:
         try:
             while wait([drained], _POLL_SECONDS).not_done and not _has_fresh_batch(query, asked_at):
                 continue
-            # An interrupted batch would be repeated on the next start, but it ends the query with an error.
+            if drained.done():
+                drained.result()
+            # Stop between two batches. One that begins all the same is cut short, and repeated on the next start.
             while query.isActive and query.status["message"] in _MID_BATCH:
                 time.sleep(_SHORT_POLL_SECONDS)
+            if not query.isActive:
+                query.awaitTermination()
         finally:
             query.stop()
-    if failure := query.exception():
-        raise failure
 
 
 @contextmanager

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fleet_alarms.functions.alarms import flag_mask
 from fleet_alarms.functions.validity import is_plausible_time
@@ -14,8 +15,9 @@ from fleet_alarms.operators.stages import Stage
 from fleet_alarms.sources.replay import Replay
 from fleet_alarms.sources.tables import read_table, read_telemetry
 from fleet_alarms.streaming.clocks import ManualClock
-from fleet_alarms.streaming.control import await_fresh_batch
+from fleet_alarms.streaming.control import DATA_BATCHES_ONLY, await_fresh_batch, session_settings
 from fleet_alarms.streaming.live import LiveConfig, LiveJob
+from fleet_alarms.streaming.sinks import UpdateSink
 
 
 def live_alarm_tracking(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
@@ -90,12 +92,17 @@ def _track_recording(
         spark = replay.stream().sparkSession
         last_ts, slack_ms = replay.reach_and_step_back("received_ts")
         config, clock = LiveConfig.for_replay(spark, rules=rules, clock_slack_ms=slack_ms), ManualClock(spark)
-        new_job = partial(LiveJob, spark, config, ticks=clock.ticks(), **stages)
+        overrun_ms = slack_ms + silence_ms
+
+        def start() -> StreamingQuery:
+            # Unless the clock runs on at the end, each batch's timeouts can wait for the next one or the last tick.
+            with session_settings(spark, {} if overrun_ms else DATA_BATCHES_ONLY):
+                return LiveJob(spark, config, ticks=clock.ticks(), **stages).start(replay.stream())
+
         if interrupt:
-            replay.play(new_job().start(replay.stream()), n_batches=replay.n_waiting // 2)
-        job, overrun_ms = new_job(), slack_ms + silence_ms
-        replay.play(job.start(replay.stream()), then=partial(clock.set, last_ts + overrun_ms) if overrun_ms else None)
-    return job.sink.updates()
+            replay.play(start(), n_batches=replay.n_waiting // 2)
+        replay.play(start(), then=partial(clock.set, last_ts + overrun_ms))
+    return UpdateSink(spark, config.output_dir).updates()
 
 
 def _already_typed(telemetry: DataFrame) -> DataFrame:
