@@ -1,13 +1,16 @@
-"""Comparison of results, whatever the order of their rows."""
+"""Comparison of results, whatever the order of their rows, and a look at their plans."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleet_alarms.plain_sql import with_shared_terms
 
@@ -47,6 +50,21 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(_rows(result.toArrow()), _rows(expected))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, back to the last checkpoint."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def plans_of_all_steps(job: Callable, spark: SparkSession, data_dir: str) -> str:
+    """The physical plans of a job's result and of everything that it checkpoints on the way."""
+    frames = type(spark.range(0))
+    with patch.object(frames, "checkpoint", autospec=True, side_effect=frames.checkpoint) as checkpoint:
+        result = job(spark, data_dir)
+    return "".join(map(plan_of, [result, *(call.args[0] for call in checkpoint.call_args_list)]))
+
+
 def _rows(table: pa.Table) -> list[tuple]:
     def plain(value: object) -> object:
         return value.replace(tzinfo=None) if isinstance(value, datetime) else value

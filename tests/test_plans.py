@@ -1,22 +1,14 @@
 """The shape of the plans: what reaches the scan, how often rows are shuffled, and what never appears."""
 
-import contextlib
-import io
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 
 from fleet_alarms import jobs
 from fleet_alarms.operators.decode import decode_lines
 from fleet_alarms.operators.records import extract_alarms
 from fleet_alarms.sources.tables import read_lines
-
-
-def plan_of(result: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+from tests.compare import plan_of, plans_of_all_steps
 
 
 def test_episodes_take_two_shuffles_and_no_python(spark, small_sample_dir):
@@ -32,7 +24,9 @@ def test_validity_filters_and_pruning_reach_the_scan(spark, small_sample_dir):
 
 
 def test_filters_do_not_multiply_the_parser(spark, small_sample_dir):
-    assert plan_of(extract_alarms(decode_lines(read_lines(spark, small_sample_dir)))).count("from_json(") == 1
+    plan = plan_of(extract_alarms(decode_lines(read_lines(spark, small_sample_dir))))
+    # One parse of every line, and one more that runs only where the vin is a list or an object.
+    assert re.findall(r"from_json\(StructField\((\w+)", plan) == ["values", "vin"]
 
 
 @pytest.mark.parametrize(
@@ -40,7 +34,7 @@ def test_filters_do_not_multiply_the_parser(spark, small_sample_dir):
     ["episode_updates", "episode_lead_up", "alarm_overlaps", "alarm_followers", "fleet_alarm_concurrency"],
 )
 def test_questions_about_ranges_of_time_need_no_join(spark, small_sample_dir, job):
-    assert not re.search("Join|Cartesian", plan_of(getattr(jobs, job)(spark, small_sample_dir)))
+    assert not re.search("Join|Cartesian", plans_of_all_steps(getattr(jobs, job), spark, small_sample_dir))
 
 
 def test_a_top_ten_is_cut_before_the_shuffle(spark, small_sample_dir):
