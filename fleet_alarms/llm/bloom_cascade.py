@@ -7,8 +7,6 @@ listed exactly if the first level that it fails is an even one.
 
 import math
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,15 +25,22 @@ class _Level:
     probes: int
     words: Column | None = None
 
-    def positions(self, key: Column) -> list[Column]:
-        """The bits that stand for a key."""
-        seeds = (F.lit(self.number << 8 | probe) for probe in range(self.probes))
-        return [F.pmod(F.xxhash64(seed, key), F.lit(self.bits)).cast("int") for seed in seeds]
+    def seeds(self) -> Column:
+        """One seed for each probe, shared with no other level."""
+        return F.sequence(F.lit(self.number << 8), F.lit((self.number << 8) + self.probes - 1))
+
+    def position(self, seed: Column, key: Column) -> Column:
+        """One of the bits that stand for a key."""
+        return F.pmod(F.xxhash64(seed, key), F.lit(self.bits)).cast("int")
 
     def passes(self, key: Column) -> Column:
-        """Whether all of a key's bits are set."""
-        bits = (F.bit_get(F.get(self.words, F.shiftright(at, 6)), at % 64) for at in self.positions(key))
-        return reduce(and_, (bit == 1 for bit in bits))
+        """Whether all of a key's bits are set. As a loop, the expression holds the array only once."""
+
+        def is_set(seed: Column) -> Column:
+            position = self.position(seed, key)
+            return F.bit_get(F.get(self.words, F.shiftright(position, 6)), position % 64) == 1
+
+        return F.forall(self.seeds(), is_set)
 
 
 @dataclass(frozen=True)
@@ -79,7 +84,8 @@ def _encode(keys: DataFrame, count: int, number: int, probes: int) -> _Level:
     blank = _Level(number, 64 * len(words), probes)
     if blank.bits > MAX_LEVEL_BITS:
         raise ValueError(f"{count} keys need a filter of over {MAX_LEVEL_BITS} bits; split the list")
-    positions = keys.select(F.explode(F.array(*blank.positions(F.col("key")))).alias("position"))
+    probed = keys.withColumn("seed", F.explode(blank.seeds()))
+    positions = probed.select(blank.position(F.col("seed"), F.col("key")).alias("position"))
     filled = positions.groupBy(F.shiftright("position", 6)).agg(F.expr("bit_or(shiftleft(1L, position % 64))"))
     for place, word in filled.collect():
         words[place] = word

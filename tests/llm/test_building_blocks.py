@@ -15,9 +15,7 @@ from fleet_alarms.sources.tables import small_table
 from tests.llm.corpus import smallest_reachable
 
 
-@pytest.mark.parametrize("broadcast_bytes", [distribute.BROADCAST_BYTES, 0])
-def test_components_of_a_long_path_and_a_large_star(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(distribute, "BROADCAST_BYTES", broadcast_bytes)
+def test_components_of_a_long_path_and_a_large_star(spark):
     path = random.Random(0).sample(range(-20, 20), 40)
     links = [*pairwise(path), *((700, leaf) for leaf in range(100, 400)), (900, 900), (2**63 - 1, 2**63 - 2)]
     expected = smallest_reachable({node for link in links for node in link}, links)

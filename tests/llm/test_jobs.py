@@ -1,6 +1,7 @@
 """The jobs and the pipeline on whole tables: sample ones, empty ones and ones full of odd rows."""
 
 import hashlib
+import re
 from collections import Counter
 
 import pytest
@@ -10,6 +11,7 @@ import corpus_pipeline
 from fleet_alarms.llm import jobs
 from fleet_alarms.llm.tokenization import decode_ids
 from fleet_alarms.sources.tables import small_table
+from tests.compare import plans_of_all_steps
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose
 
 # Each job's table, and the columns that its result starts with.
@@ -78,6 +80,13 @@ def test_a_job_returns_its_columns_for_every_row(spark, request, job, tables):
         assert ids == Counter(row[0] for row in jobs.read_corpus_table(spark, data_dir, table).collect())
 
 
+@pytest.mark.parametrize("job", [jobs.source_mix, jobs.url_verdicts])
+def test_no_step_of_mixing_or_url_filtering_leaves_the_jvm(spark, odd_dir, job):
+    plans = plans_of_all_steps(job, spark, odd_dir)
+    assert "Scan parquet" in plans
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)
+
+
 def test_personal_data_is_listed_and_digested(spark, odd_dir):
     span = f"email:{WITH_EMAIL.rindex(' ') + 1}:{len(WITH_EMAIL)}"
     row = jobs.personal_data(spark, odd_dir).where("doc_id = 300").first()
