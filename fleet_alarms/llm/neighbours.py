@@ -7,6 +7,7 @@ nearer than its current k-th would almost surely have come before.
 
 The top of the tree is fitted on a sample and deals all rows into cells; each cell grows its own subtree in a
 task. A query first searches its own cell. What it finds there decides which other cells it has to visit.
+These are few if its neighbours are much nearer than other vectors, and nearly all if the vectors are mere noise.
 """
 
 import math
@@ -27,7 +28,7 @@ from fleet_alarms.operators.shipping import shipped
 from fleet_alarms.sources.workspace import materialize
 
 _CELL = ("dimension", "cell")
-_QUERIES_AT_ONCE = 256
+_QUERIES_AT_ONCE, _GAPS_AT_ONCE = 256, 1 << 20
 
 
 @dataclass(frozen=True)
@@ -112,14 +113,14 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _by_dimension(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Small batches whose vectors have one length, and these vectors."""
+def _by_dimension(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches of at most `size` rows whose vectors have one length, and these vectors."""
     for batch in batches:
         lengths = pc.list_value_length(batch["embedding"])
         for length in pc.unique(lengths):
             alike = batch.filter(pc.equal(lengths, length))
-            for low in range(0, len(alike), 4 * _QUERIES_AT_ONCE):
-                some = alike.slice(low, 4 * _QUERIES_AT_ONCE)
+            for low in range(0, len(alike), size):
+                some = alike.slice(low, size)
                 yield some, as_matrix(some["embedding"])
 
 
@@ -129,7 +130,7 @@ def _fit_top(vectors: DataFrame, index: ProjectionIndex) -> KdTree:
         return KdTree(np.zeros((1, index.projections)), 0)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, matrix in _by_dimension(batches):
+        for batch, matrix in _by_dimension(batches, index.cell_size):
             yield pa.record_batch({"vec_id": batch["vec_id"], "projected": list(index.project(matrix))})
 
     sample = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(count)) < max(index.sample_size, 100))
@@ -143,7 +144,7 @@ def _route(vectors: DataFrame, top: Broadcast, index: ProjectionIndex, home: boo
     quantile = chi_square_quantile(index.confidence, index.projections)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, matrix in _by_dimension(batches):
+        for batch, matrix in _by_dimension(batches, 1 + _GAPS_AT_ONCE // len(top.value.leaves)):
             projected = index.project(matrix)
             rows, cells = np.arange(len(batch)), top.value.locate(projected)
             if not home:
