@@ -4,8 +4,6 @@ Nodes are row numbers. Lists of nodes are rows of a matrix, padded with `NO_NODE
 nodes is searched for or pruned at a time. Points are in single precision, and all distances are squared.
 """
 
-from itertools import product
-
 import numpy as np
 
 from fleet_alarms.llm.arrays import offsets_of, ranges, sorted_distinct
@@ -34,26 +32,28 @@ def medoids(points: np.ndarray) -> np.ndarray:
 
 
 def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> np.ndarray:
-    """Give each point up to `degree` neighbours, in two passes over batches of growing size.
+    """Give each point up to `degree` neighbours, by inserting the points in batches of growing size.
 
-    A point is searched for from the medoids, and its neighbours are pruned from those it has and the nodes that
-    the search visited. They get an edge back, and are pruned in turn if that gives them too many. The first pass
-    prunes hardest; the second adds long edges, and those between points of one batch.
+    A new point is searched for from the medoids, and its neighbours are pruned from the nodes that the search
+    visited. Points of one batch do not see each other that way, but near ones choose the same neighbours. So a
+    second pass prunes each point's list anew, together with the nearest of its neighbours' neighbours.
     """
     neighbours, starts = np.full((len(points), degree), NO_NODE), medoids(points)
     order = np.random.default_rng(0).permutation(len(points))
     cuts = [*2 ** np.arange(_BATCH.bit_length() - 1), *range(_BATCH, len(points), _BATCH)]
-    for factor, batch in product((1.0, alpha), filter(len, np.split(order, cuts))):
+    for batch in filter(len, np.split(order, cuts)):
         candidates = np.hstack([neighbours[batch], greedy_search(points, neighbours, starts, batch, beam)])
-        neighbours[batch] = robust_prune(points, batch, candidates, degree, factor)
-
-        one_way = (neighbours[neighbours[batch]] != batch[:, None, None]).all(axis=2)
-        targets, incoming = _incoming(batch, np.where(one_way, neighbours[batch], NO_NODE))
-        merged = -np.sort(-np.hstack([neighbours[targets], incoming]), axis=1)
-        neighbours[targets] = merged[:, :degree]
-        overfull = np.flatnonzero(merged[:, degree] != NO_NODE)
-        for some in np.array_split(overfull, 1 + len(overfull) // _BATCH):
-            neighbours[targets[some]] = robust_prune(points, targets[some], merged[some], degree, factor)
+        neighbours[batch] = robust_prune(points, batch, candidates, degree, 1.0)
+        _link_back(points, neighbours, batch, 1.0)
+
+    first_pass = neighbours.copy()
+    for batch in np.array_split(order, 1 + len(order) // _BATCH):
+        beyond = np.sort(first_pass[first_pass[batch]].reshape(len(batch), -1))
+        beyond[:, 1:][beyond[:, 1:] == beyond[:, :-1]] = NO_NODE
+        distances = np.hstack([_distances(points, batch, some) for some in np.split(beyond, degree, axis=1)])
+        nearest = np.take_along_axis(beyond, np.argpartition(distances, degree - 1)[:, :degree], axis=1)
+        neighbours[batch] = robust_prune(points, batch, np.hstack([first_pass[batch], nearest]), degree, alpha)
+    _link_back(points, neighbours, order, alpha)
     return neighbours
 
 
@@ -135,6 +135,18 @@ def _distances(points: np.ndarray, nodes: np.ndarray, lists: np.ndarray) -> np.n
     return np.where(lists == NO_NODE, np.inf, 2 - 2 * cosines)
 
 
+def _link_back(points: np.ndarray, neighbours: np.ndarray, sources: np.ndarray, alpha: float) -> None:
+    """Give the neighbours of some nodes an edge back, and prune those that then have too many."""
+    degree = neighbours.shape[1]
+    one_way = (neighbours[neighbours[sources]] != sources[:, None, None]).all(axis=2)
+    targets, incoming = _incoming(sources, np.where(one_way, neighbours[sources], NO_NODE))
+    merged = -np.sort(-np.hstack([neighbours[targets], incoming]), axis=1)
+    neighbours[targets] = merged[:, :degree]
+    overfull = np.flatnonzero(merged[:, degree] != NO_NODE)
+    for some in filter(len, np.array_split(overfull, 1 + len(overfull) // _BATCH)):
+        neighbours[targets[some]] = robust_prune(points, targets[some], merged[some], degree, alpha)
+
+
 def _incoming(sources: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nodes in some lists, and for each a list as long of the sources that put it first."""
     places, rows = np.nonzero(lists.T != NO_NODE)
