@@ -37,7 +37,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids."""
+    """Replace each text by its token ids, and check that they decode to it."""
     return encode_texts(docs, jobs.production_vocabulary(), keep=[name for name in docs.columns if name != "text"])
 
 

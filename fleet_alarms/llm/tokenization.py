@@ -51,19 +51,28 @@ class Vocabulary:
         by_id = {rank: token for token, rank in self.ranks.items()}
         return pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
 
+    def decode(self, packed: pa.Array) -> pa.Array:
+        """The bytes that each value's ids stand for; null for null, and if an id is unused."""
+        filled = packed.fill_null(b"")
+        ids = np.minimum(np.frombuffer(joined(filled, ""), "<u4"), len(self.tokens) - 1)
+        tokens = as_lists(self.tokens.take(ids), pc.binary_length(filled).to_numpy() // _ID_BYTES)
+        return pc.if_else(packed.is_valid(), pc.binary_join(tokens, b""), None)
+
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Give each row the `token_ids` of its `text`, and their number as `n_tokens`.
+    """Give each row the `token_ids` of its `text`, their number `n_tokens`, and whether decoding `restores` it.
 
     A null text is empty and has no ids. There are no special tokens; their names are ordinary text.
     """
     shared = share(docs.sparkSession, Vocabulary(vocabulary.ranks))
 
     def encode(texts: pa.Array) -> list:
-        packed = [shared.value.encoder.encode(text) for text in texts.fill_null("").to_pylist()]
-        return [packed, [len(ids) // _ID_BYTES for ids in packed]]
+        texts = texts.fill_null("")
+        packed = pa.array(map(shared.value.encoder.encode, texts.to_pylist()), pa.binary())
+        restores = pc.equal(shared.value.decode(packed), texts.cast(pa.binary()))
+        return [packed, pc.binary_length(packed).to_numpy() // _ID_BYTES, restores]
 
-    return map_column(docs, text_column(), encode, "token_ids binary, n_tokens long", keep)
+    return map_column(docs, text_column(), encode, "token_ids binary, n_tokens long, restores boolean", keep)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -72,15 +81,8 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] =
     It is null if the ids are null, end in the middle of one, or include one that is not in the vocabulary.
     """
     shared = share(encoded.sparkSession, Vocabulary(vocabulary.ranks))
-
-    def decode(packed: pa.Array) -> list:
-        tokens, filled = shared.value.tokens, packed.fill_null(b"")
-        ids = np.minimum(np.frombuffer(joined(filled, ""), "<u4"), len(tokens) - 1)
-        decoded = pc.binary_join(as_lists(tokens.take(ids), pc.binary_length(filled).to_numpy() // _ID_BYTES), b"")
-        return [pc.if_else(packed.is_valid(), decoded, None)]
-
-    whole_ids = F.when(F.length("token_ids") % _ID_BYTES == 0, F.col("token_ids"))
-    return map_column(encoded, whole_ids.alias("ids"), decode, "decoded binary", keep)
+    whole_ids = F.when(F.length("token_ids") % _ID_BYTES == 0, F.col("token_ids")).alias("ids")
+    return map_column(encoded, whole_ids, lambda packed: [shared.value.decode(packed)], "decoded binary", keep)
 
 
 def apply_edits(edits: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

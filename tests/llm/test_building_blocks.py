@@ -5,7 +5,6 @@ from collections import defaultdict
 from itertools import combinations, pairwise
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from fleet_alarms.llm import distribute, texts

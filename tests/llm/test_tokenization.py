@@ -43,7 +43,7 @@ def test_documents_equal_the_library_and_decode_to_their_bytes(spark, vocabulary
     rows = by_id(decode_ids(encoded, vocabulary, keep=encoded.columns))
     for doc_id, text in enumerate(texts):
         ids = expected(text or "")
-        assert rows[doc_id][1:] == (ids, len(ids) // 4, (text or "").encode())
+        assert rows[doc_id][1:] == (ids, len(ids) // 4, True, (text or "").encode())
 
 
 def test_every_token_and_random_pairs_of_them_equal_the_library(vocabulary, expected):
