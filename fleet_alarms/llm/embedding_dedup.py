@@ -47,7 +47,7 @@ class GraphSettings:
         beam: The nodes that a greedy search keeps in view.
         alpha: The pruning factor; larger values keep more long edges.
         audit_size: The nodes, drawn by hash, whose links are also counted by brute force.
-        min_recall: If they got a smaller share of their links, the search is repeated with twice the overlap and beam.
+        min_recall: If on average they got less of their links, the search is repeated with twice the overlap and beam.
         attempts: The most searches. If the last one falls short too, its result comes with a warning.
     """
 
@@ -101,11 +101,12 @@ def embedding_groups(embeddings: DataFrame, threshold: float, settings: GraphSet
 
 
 def _audited_search(nodes: DataFrame, threshold: float, settings: GraphSettings) -> tuple[DataFrame, float]:
-    audited, true_links = _count_by_brute_force(nodes, threshold, settings.audit_size)
+    """The recall is averaged over nodes, so that the many links of one large group cannot hide misses elsewhere."""
+    audited = F.broadcast(_count_by_brute_force(nodes, threshold, settings.audit_size))
     for _ in range(settings.attempts):
         found = _search(nodes, threshold, settings)
-        found_links = found.join(audited, "node").agg(F.sum("links")).first()[0]
-        recall = found_links / true_links if true_links else 1.0
+        by_node = found.join(audited, "node").groupBy("node", "true_links").agg(F.sum("links").alias("links"))
+        recall = by_node.selectExpr("coalesce(avg(links / true_links), 1D)").first()[0]
         if recall >= settings.min_recall:
             return found, recall
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
@@ -184,8 +185,8 @@ def _cell_bits(cells: pa.ChunkedArray, below: int) -> np.ndarray:
     return np.packbits(member, axis=1)
 
 
-def _count_by_brute_force(nodes: DataFrame, threshold: float, audit_size: int) -> tuple[DataFrame, int]:
-    """Draw at most `audit_size` nodes, and count their links to the vectors of all other nodes."""
+def _count_by_brute_force(nodes: DataFrame, threshold: float, audit_size: int) -> DataFrame:
+    """Draw at most `audit_size` nodes, and give those that have any their `true_links` to other nodes' vectors."""
     drawn = nodes.orderBy(F.xxhash64("node"), "node").limit(audit_size).toArrow()
     by_cell = {}
     for cell in pc.unique(drawn["cell"]):
@@ -194,14 +195,12 @@ def _count_by_brute_force(nodes: DataFrame, threshold: float, audit_size: int) -
     shared = share(nodes.sparkSession, by_cell)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = 0
         for batch in batches:
             for cell in shared.value.keys() & pc.unique(batch["cell"]).to_pylist():
                 block, (ids, queries) = batch.filter(pc.equal(batch["cell"], cell)), shared.value[cell]
                 linked = queries @ unit_rows(as_matrix(block["embedding"])).T >= threshold
                 linked &= ids[:, None] != block["node"].to_numpy()
-                links += int(linked.sum(axis=0) @ block["copies"].to_numpy())
-        yield pa.record_batch({"links": [links]})
+                yield pa.record_batch({"node": ids, "links": linked @ block["copies"].to_numpy()})
 
-    true_links = nodes.mapInArrow(shipped(count), "links long").agg(F.sum("links")).first()[0]
-    return F.broadcast(nodes.sparkSession.createDataFrame(drawn.select(["node"]))), true_links or 0
+    counts = nodes.mapInArrow(shipped(count), "node long, links long").where("links > 0")
+    return materialize(counts.groupBy("node").agg(F.sum("links").alias("true_links")))

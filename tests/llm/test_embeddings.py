@@ -56,7 +56,8 @@ def test_the_audit_reports_a_search_that_falls_short(spark):
     settings = GraphSettings(shard_size=40, overlap=1, attempts=1)
     with pytest.warns(UserWarning, match="audited links"):
         groups = embedding_groups(table(spark, vectors.tolist()), 0.9, settings).collect()
-    recall = sum(row.n_links for row in groups) / true_links(vectors, [0] * 400, 0.9).sum()
+    true = true_links(vectors, [0] * 400, 0.9).sum(axis=1)
+    recall = np.mean([row.n_links / true[row.vec_id] for row in groups if true[row.vec_id]])
     assert groups[0].audited_recall == pytest.approx(recall)
 
 
