@@ -164,6 +164,28 @@ def test_a_mileage_band_includes_its_lower_limit(expect):
     expect(jobs.mileage_band_alarms, records, "band_km per_1000_rows", [(0, 1000.0), (10_000, 500.0)])
 
 
+def test_a_rise_counts_up_to_what_a_vehicle_can_drive(expect):
+    records = [record(0, A, odo=1.0), record(HOUR_MS, odo=252.0), record(2 * HOUR_MS, odo=503.5)]
+    expect(jobs.model_alarm_rates, records, "model_name distance_km n_episodes", [("unknown", 251.0, 1)])
+
+
+def test_a_battery_alarm_is_sustained_from_a_full_minute_on(expect):
+    steps = range(0, 60_000, 15_000)
+    records = hits(A, *steps, 60_000) + hits(A, *steps, 59_999, vin="V2")
+    tables = {"vehicles": [{"vin": vin, "battery_lot": vin} for vin in ("V1", "V2", "V3")], "alarm_catalog": CATALOG}
+    expect(jobs.battery_lot_outliers, records, "battery_lot z_score", [("V1", 1.0), ("V2", -1.0)], **tables)
+
+
+def test_a_surge_needs_five_vehicles_and_more_than_twice_the_share(expect):
+    def day(day_no: int, n_vins: dict[str, int]) -> list[dict]:
+        firing = ([alarm for alarm, count in n_vins.items() if no < count] for no in range(10))
+        return [record(day_no * DAY_MS, *alarms, vin=str(no)) for no, alarms in enumerate(firing)]
+
+    expected = [(A, 3, None, False), (B, 2, None, False), (A, 6, 0.3, False), (B, 5, 0.2, True), (C, 4, 0.0, False)]
+    records = day(0, {A: 3, B: 2}) + day(7, {A: 6, B: 5, C: 4})
+    expect(jobs.alarm_surges, records, "event_name n_vins baseline_share is_surge", expected)
+
+
 def test_a_percentile_is_the_value_at_the_rounded_up_place(expect):
     records = hits(A, 0, 1) + hits(A, 0, 2, vin="V2") + hits(B, 0, 3)
     expected = [("alarm", 1, 2), ("alarm", 3, 3), ("subsystem", 2, 3), ("fleet", 2, 3)]

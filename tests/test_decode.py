@@ -53,6 +53,7 @@ SPELLINGS = {
         "9223372036854775807": 2**63 - 1,
         "9223372036854775808": None,
         "1e19": None,
+        "1e2000000000": None,
         "true": None,
         '"no fix"': None,
         "[1]": None,
