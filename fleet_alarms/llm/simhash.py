@@ -3,9 +3,10 @@
 Fingerprints are compared exactly, tile against tile, by exclusive-or and bit counts. They are ordered by
 their number of set bits, and two tiles are skipped if those numbers alone differ by more than the radius.
 
-To keep that work linear in the corpus, equal fingerprints are compared once, and tiles are formed within
-cells. Of `radius + 1` blocks of bits, two linked fingerprints agree in at least one; each block chooses a
-cell, so they meet in at least one, and no link is lost.
+Equal fingerprints are compared once, and tiles are formed within cells. Of `radius + 1` blocks of bits, two
+linked fingerprints agree in at least one; each block chooses a cell, so they meet in at least one, and no link
+is lost. That keeps the work linear for as long as a block has more values than there are cells: at a radius of
+2, up to four billion distinct fingerprints. Beyond that the cells grow, and are compared in parts.
 """
 
 from functools import partial
@@ -64,7 +65,8 @@ def simhash_groups(
         shipped(lambda group: _compare_tiles(group, radius, tile_size)), "node long, neighbour long"
     )
     equal = look_up(named, distinct.where("copies > 1"), ["fingerprint"], salt_by="doc_id")
-    components = connected_components(near.union(equal.select("node", "doc_id"))).toDF("doc_id", "component")
+    links = materialize(near).union(equal.select("node", "doc_id"))
+    components = connected_components(links).toDF("doc_id", "component")
     grouped = look_up(prints, components, ["doc_id"], salt_by="fingerprint", how="left")
     return grouped.select("doc_id", "fingerprint", F.coalesce("component", "doc_id").alias("component_id"))
 
