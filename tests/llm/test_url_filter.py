@@ -1,4 +1,7 @@
-"""The cascade is exact on its universe, and URLs get the verdict of the longest rule that fits."""
+"""The cascade is exact on its universe, and URLs get the verdict of the longest rule that fits.
+
+All hosts and URLs are made up for the tests.
+"""
 
 import random
 
