@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleet_alarms.sources.stored import BatchLog
+from fleet_alarms.sources.stored import BatchQueue
 from fleet_alarms.sources.tables import SCHEMAS, small_table
 
 # A line's `seq` is the number of its landing followed by this many bits for its place in it.
@@ -65,13 +65,13 @@ class Feed:
         return files.selectExpr("value AS raw_line", f"{split} AS split")
 
 
-def landed_lines(spark: SparkSession, folder: str) -> BatchLog:
+def landed_lines(spark: SparkSession, folder: str) -> BatchQueue:
     """The table into which a receiver lands lines."""
-    return BatchLog(spark, folder, SCHEMAS["telemetry_lines"], is_queue=True)
+    return BatchQueue(spark, folder, SCHEMAS["telemetry_lines"])
 
 
 def start_receiver(
-    spark: SparkSession, feed: Feed, landing: BatchLog, checkpoint_dir: str, interval: str = "0 seconds"
+    spark: SparkSession, feed: Feed, landing: BatchQueue, checkpoint_dir: str, interval: str = "0 seconds"
 ) -> StreamingQuery:
     """Land the bare lines of a feed, each with a rising `seq` and the wall-clock time.
 

@@ -9,7 +9,7 @@ Batch ids start again with a new checkpoint, so each output belongs to one check
 import json
 import time
 from collections import deque
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -38,22 +38,11 @@ def _write(rows: DataFrame, path: str, partition_by: str | None, constant_column
 
 
 class BatchLog:
-    """An append-only table with one `batch_id=N` folder per micro-batch; plain Parquet to any reader.
-
-    Args:
-        is_queue: Whether a stream moves the files away as it reads them. The writer then removes its own folders
-            once they are empty, so that the stream never has more than a few to list.
-    """
+    """An append-only table with one `batch_id=N` folder per micro-batch; plain Parquet to any reader."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        partition_by: str | None = None,
-        is_queue: bool = False,
+        self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str | None = None
     ) -> None:
-        self._queued = deque() if is_queue else None
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = as_struct(schema)
@@ -73,10 +62,6 @@ class BatchLog:
             _write(batch, self._folder / draft, self._partition_by, ["batch_id"])
             if f"{draft}/{name}" in self._folder:
                 self._folder.rename(f"{draft}/{name}", name)
-                if self._queued is not None:
-                    while self._queued and not self._folder.names(f"{self._queued[0]}/part-*"):
-                        self._folder.remove(self._queued.popleft())
-                    self._queued.append(name)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -88,15 +73,43 @@ class BatchLog:
         """The rows of one batch."""
         return self._spark.read.schema(self._schema).parquet(self._folder / f"batch_id={batch_id}")
 
+    def next_batch_id(self) -> int:
+        """The smallest id above those of all batches."""
+        return max(self._folder.numbers("batch_id"), default=-1) + 1
+
+
+class BatchQueue(BatchLog):
+    """A log that one query appends to and another empties, so that the reader never has many folders to list."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+        super().__init__(spark, path, schema)
+        self._own_batches: deque[str] = deque()
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """See `BatchLog.append`."""
+        is_new = batch_id not in self
+        super().append(rows, batch_id)
+        if is_new and batch_id in self:
+            self._own_batches.append(f"batch_id={batch_id}")
+
     def read_stream(self, archive_dir: str) -> DataFrame:
         """The rows of all batches, now and to come. Spark moves each file to `archive_dir` once it is processed."""
         self._folder.create()
         reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
         return reader.options(cleanSource="archive", sourceArchiveDir=archive_dir).parquet(self._folder.path)
 
-    def next_batch_id(self) -> int:
-        """The smallest id above those of all batches."""
-        return max(self._folder.numbers("batch_id"), default=-1) + 1
+    def sweeping(self, sink: Callable[[DataFrame, int], object]) -> Callable[[DataFrame, int], None]:
+        """The reading query's sink, made to remove the emptied folders that this object wrote, but for the last.
+
+        The writer must not do that: a folder that vanishes while the reader lists it fails the reader.
+        """
+
+        def handle(rows: DataFrame, batch_id: int) -> None:
+            sink(rows, batch_id)
+            while len(self._own_batches) > 1 and not self._folder.names(f"{self._own_batches[0]}/part-*"):
+                self._folder.remove(self._own_batches.popleft())
+
+        return handle
 
 
 @dataclass

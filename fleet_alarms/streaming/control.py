@@ -32,6 +32,9 @@ _INCREMENTAL_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Has a file source archive its files between two listings, not on a thread of its own during one.
+_ARCHIVE_IN_STEP = {"spark.sql.streaming.fileSource.cleaner.numThreads": "0"}
+
 _POLL_SECONDS = 0.1
 _SHORT_POLL_SECONDS = 0.005
 
@@ -49,7 +52,7 @@ def start_batches(
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(processingTime=interval)
     spark = stream.sparkSession
     settings = {name: spark.conf.get(name, None) or value for name, value in _INCREMENTAL_STATE.items()}
-    settings[PARTITIONS_SETTING] = str(shuffle_partitions(spark))
+    settings |= {PARTITIONS_SETTING: str(shuffle_partitions(spark)), **_ARCHIVE_IN_STEP}
     with session_settings(spark, settings | (DATA_BATCHES_ONLY if mode == "update" else {})):
         return writer.option("checkpointLocation", f"{checkpoint_dir}/query").start()
 

@@ -15,7 +15,7 @@ from fleet_alarms.operators.records import explode_hits, extract_alarms, valid_r
 from fleet_alarms.operators.updates import UPDATE_SCHEMA
 from fleet_alarms.sources.episode_table import EpisodeTable
 from fleet_alarms.sources.replay import Replay, replay_into_log
-from fleet_alarms.sources.stored import BatchLog
+from fleet_alarms.sources.stored import BatchLog, BatchQueue
 from fleet_alarms.sources.tables import SCHEMAS, read_telemetry
 from fleet_alarms.sources.workspace import new_folder
 from fleet_alarms.streaming.clocks import ManualClock, watermark_of
@@ -60,7 +60,7 @@ def start_event_time_tracking(
     a query has only one watermark, and these two follow different clocks. Stop the queries in the order returned.
     """
     in_order = reordered_hits(telemetry, rules, ticks)
-    handover = BatchLog(telemetry.sparkSession, f"{checkpoint_dir}/hits", in_order.schema, is_queue=True)
+    handover = BatchQueue(telemetry.sparkSession, f"{checkpoint_dir}/hits", in_order.schema)
     records = handover.read_stream(archive_dir=f"{checkpoint_dir}/tracked_hits").withColumns(
         {
             "seq": F.col("ts") * len(ALARMS) + F.col("alarm_no"),
@@ -69,10 +69,11 @@ def start_event_time_tracking(
         }
     )
     unpunctual = valid_records(telemetry, rules).where(~is_punctual(MAX_SKEW_MS))
+    updates = track_live(records, watermark_of(records, 0), rules)
     return [
         start_batches(unpunctual, set_aside, f"{checkpoint_dir}/set_aside"),
         start_batches(in_order, handover.append, f"{checkpoint_dir}/reorder"),
-        start_batches(track_live(records, watermark_of(records, 0), rules), sink, f"{checkpoint_dir}/tracker"),
+        start_batches(updates, handover.sweeping(sink), f"{checkpoint_dir}/tracker"),
     ]
 
 

@@ -25,7 +25,7 @@ from fleet_alarms.sources.feeds import Feed, landed_lines, start_receiver
 from fleet_alarms.sources.folders import Folder
 from fleet_alarms.sources.workspace import new_folder
 from fleet_alarms.streaming.clocks import wall_clock_ticks, watermark_of
-from fleet_alarms.streaming.control import AT_ONCE, start_batches, stop_gracefully
+from fleet_alarms.streaming.control import AT_ONCE, BatchHandler, start_batches, stop_gracefully
 from fleet_alarms.streaming.sinks import UpdateSink
 from fleet_alarms.streaming.state import follow_rule
 
@@ -119,10 +119,10 @@ class LiveJob:
         config = self._config
         if self.sink.bundles.next_batch_id() and "tracker" not in Folder(self._spark, config.checkpoint_dir):
             raise ValueError(f"{config.output_dir} holds the batches of another checkpoint; choose a new folder")
-        stream = self._open_feed() if stream is None else stream
+        stream, sink = self._open_feed() if stream is None else (stream, self.sink)
         records = stream.transform(self._decode).transform(self._extract)
         updates = self._track(records, watermark_of(stream, config.clock_slack_ms, self._ticks))
-        query = start_batches(updates, self.sink, f"{config.checkpoint_dir}/tracker", config.batch_interval)
+        query = start_batches(updates, sink, f"{config.checkpoint_dir}/tracker", config.batch_interval)
         self.queries.append(query)
         return query
 
@@ -155,16 +155,17 @@ class LiveJob:
             _log.warning("arrival times stepped back %d ms beyond clock_slack_ms; timeouts may be early", excess_ms)
         return excess_ms
 
-    def _open_feed(self) -> DataFrame:
+    def _open_feed(self) -> tuple[DataFrame, BatchHandler]:
+        """The stream of landed lines, and the sink for the query that reads it."""
         config = self._config
         if config.feed is None:
             raise ValueError("configure a feed, or pass a stream")
         if config.feed.is_landed:
-            return config.feed.read(self._spark)
+            return config.feed.read(self._spark), self.sink
         landing = landed_lines(self._spark, f"{config.output_dir}/lines")
         checkpoint_dir = f"{config.checkpoint_dir}/receiver"
         self.queries.append(start_receiver(self._spark, config.feed, landing, checkpoint_dir, config.batch_interval))
-        return landing.read_stream(archive_dir=f"{config.output_dir}/tracked_lines")
+        return landing.read_stream(archive_dir=f"{config.output_dir}/tracked_lines"), landing.sweeping(self.sink)
 
 
 def start_socket_tracking(
