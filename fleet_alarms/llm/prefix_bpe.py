@@ -9,13 +9,7 @@ import struct
 from collections import defaultdict
 from itertools import accumulate, pairwise
 
-import regex
-
-# How texts are cut into the pieces that are encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# A piece always ends between a character that is no white space and a blank, whatever surrounds the two.
-_NEXT_CUT, _PREVIOUS_CUT = regex.compile(r"\S "), regex.compile(r"(?r)\S ")
+from fleet_alarms.llm.pieces import Splitter, next_cut, previous_cut
 
 _CHARACTERS_AT_ONCE = 1 << 16
 _LONGEST_REMEMBERED = 64
@@ -26,14 +20,6 @@ _NOTHING = -1
 _Step = tuple[dict, list[tuple[int, int, dict[int, bool]]]]
 
 
-def _next_cut(text: str, place: int) -> int:
-    return found.start() + 1 if (found := _NEXT_CUT.search(text, place)) else len(text)
-
-
-def _previous_cut(text: str, place: int) -> int:
-    return found.start() + 1 if (found := _PREVIOUS_CUT.search(text, 0, place)) else 0
-
-
 class PrefixEncoder:
     """Encodes with a vocabulary of ranked byte strings, in which lower ranks merge first and are the ids.
 
@@ -45,7 +31,7 @@ class PrefixEncoder:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._ranks, self._longest, self._memo_size = ranks, max(map(len, ranks)), memo_size
         self._token_starts = {token[:end] for token in ranks for end in range(len(token) + 1)}
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = Splitter()
         self._steps: dict[bytes, dict[int, _Step]] = defaultdict(dict)
         self._may_follow: dict[int, dict[int, bool]] = defaultdict(dict)
         self._packed: dict[str, bytes] = {}
@@ -55,8 +41,8 @@ class PrefixEncoder:
         """The ids of a text, as little-endian unsigned 32-bit integers."""
         stretches, start, known = [], 0, self._packed.get
         while start < len(text):
-            end = _next_cut(text, start + _CHARACTERS_AT_ONCE)
-            pieces = self._split(text[start:end], concurrent=False)
+            end = next_cut(text, start + _CHARACTERS_AT_ONCE)
+            pieces = self._split(text[start:end])
             stretches.append(b"".join([known(piece) or self._pack_piece(piece) for piece in pieces]))
             start = end
         return b"".join(stretches)
@@ -68,7 +54,7 @@ class PrefixEncoder:
         """
         tokens = [self.tokens[token] for token in struct.unpack(f"<{len(packed) // 4}I", packed)]
         text, offsets = b"".join(tokens).decode(), [0, *accumulate(map(len, tokens))]
-        left, right = _previous_cut(text, start), _next_cut(text, end)
+        left, right = previous_cut(text, start), next_cut(text, end)
         first, last = (4 * offsets.index(len(text[:cut].encode())) for cut in (left, right))
         return packed[:first] + self.encode(text[left:start] + replacement + text[end:right]) + packed[last:]
 

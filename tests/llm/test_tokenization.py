@@ -9,12 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleet_alarms.llm.jobs import production_vocabulary
-from fleet_alarms.llm.prefix_bpe import SPLIT_PATTERN, PrefixEncoder
+from fleet_alarms.llm.pieces import SPLIT_PATTERN
+from fleet_alarms.llm.prefix_bpe import PrefixEncoder
 from fleet_alarms.llm.tokenization import Vocabulary, apply_edits, decode_ids, encode_texts
 from fleet_alarms.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose
 
-TEXTS = st.text(st.sampled_from("the ing'sl  \n\r\t\x1c\x85\u00a0\u2003.!09²éß\u0301д漢😀"), max_size=40)
+TEXTS = st.text(st.sampled_from("the ing'sl  \n\r\t\x1c\x85\u00a0\u2003.!09²éß\u0301д漢😀𝐀𝟙"), max_size=40)
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
@@ -52,6 +53,15 @@ def test_every_token_and_random_pairs_of_them_equal_the_library(vocabulary, expe
     assert vocabulary.encoder.encode(text) == expected(text)
 
 
+@pytest.mark.parametrize("lead", ["a", "1", "#"])
+def test_every_code_point_is_split_as_by_the_library(lead):
+    # The lead merges with the first byte of the next character exactly if the two are in one piece.
+    ranks = SINGLE_BYTES | {lead.encode() + bytes([byte]): 256 + byte for byte in range(256)}
+    planes_in_use = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE1000), 0x10FFFF]
+    text = "".join(lead + chr(point) for point in planes_in_use)
+    assert PrefixEncoder(ranks).encode(text) == library_encoder(ranks)(text)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_vocabularies_with_unordered_and_unreachable_tokens(seed):
     draw = random.Random(seed)
