@@ -2,11 +2,14 @@
 
 A sequence of tokens is the encoding of its bytes exactly if every two neighbours are the encoding of theirs.
 So each prefix has one valid last token: the token ending there that may follow the last token of what
-precedes it. The table of these grows by appending, and an edit leaves it intact up to the edited byte.
+precedes it. The table of these grows by appending. After an edit, a few tokens around it are encoded anew,
+and the old ones on either side stay as soon as they are valid neighbours of the new.
 """
 
 import struct
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from itertools import accumulate, pairwise
 
 from fleet_alarms.llm.pieces import Splitter, next_cut, previous_cut
@@ -20,6 +23,16 @@ _NOTHING = -1
 _Step = tuple[dict, list[tuple[int, int, dict[int, bool]]]]
 
 
+def _pack(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _shared_start(first: Sequence, second: Sequence) -> int:
+    """In how many leading elements two sequences agree."""
+    differing = (place for place, (one, other) in enumerate(zip(first, second)) if one != other)
+    return next(differing, min(len(first), len(second)))
+
+
 class PrefixEncoder:
     """Encodes with a vocabulary of ranked byte strings, in which lower ranks merge first and are the ids.
 
@@ -50,13 +63,20 @@ class PrefixEncoder:
     def edit(self, packed: bytes, start: int, end: int, replacement: str) -> bytes:
         """The ids of an encoded text once its code points from `start` up to `end` are replaced.
 
-        Only the pieces between the nearest sure cuts on either side are encoded anew.
+        The text is split anew between the nearest sure cuts. Only the pieces that differ are encoded, and of a
+        long one only the part near the edit.
         """
-        tokens = [self.tokens[token] for token in struct.unpack(f"<{len(packed) // 4}I", packed)]
-        text, offsets = b"".join(tokens).decode(), [0, *accumulate(map(len, tokens))]
+        ids = list(struct.unpack(f"<{len(packed) // 4}I", packed))
+        text, offsets = self._bytes(ids).decode(), self._offsets(ids)
         left, right = previous_cut(text, start), next_cut(text, end)
-        first, last = (4 * offsets.index(len(text[:cut].encode())) for cut in (left, right))
-        return packed[:first] + self.encode(text[left:start] + replacement + text[end:right]) + packed[last:]
+        old, new = self._split(text[left:right]), self._split(text[left:start] + replacement + text[end:right])
+        before = _shared_start(old, new)
+        after = _shared_start(old[before:][::-1], new[before:][::-1])
+        old_starts = list(accumulate((len(piece.encode()) for piece in old), initial=len(text[:left].encode())))
+        cuts = [bisect_left(offsets, offset) for offset in old_starts[before : len(old_starts) - after]]
+        replaced = [ids[low:high] for low, high in pairwise(cuts)] or [[]]
+        mended = [self._mend(piece.encode(), replaced[0], replaced[-1]) for piece in new[before : len(new) - after]]
+        return b"".join(map(_pack, [ids[: cuts[0]], *mended, ids[cuts[-1] :]]))
 
     def last_tokens(self, piece: bytes, known: list[int] | None = None) -> list[int]:
         """The last token of every prefix of a piece, from the empty one on.
@@ -73,22 +93,45 @@ class PrefixEncoder:
                     break
         return last
 
-    def ids(self, piece: bytes, last: list[int]) -> list[int]:
-        """Read a piece's ids off its table. A piece that is a token is that token, however its bytes would merge."""
-        if piece in self._ranks:
-            return [self._ranks[piece]]
-        ids, end, tokens = [], len(piece), self.tokens
+    def _merged(self, data: bytes) -> list[int]:
+        """The tokens that some bytes merge into, read backwards off their table."""
+        ids, end, last, tokens = [], len(data), self.last_tokens(data), self.tokens
         while end:
             ids.append(last[end])
             end -= len(tokens[last[end]])
         return ids[::-1]
 
+    def _mend(self, piece: bytes, head: list[int], tail: list[int]) -> list[int]:
+        """The ids of a piece that may start like the one with the ids `head`, and end like that with `tail`.
+
+        The stretch between the shared tokens is encoded, and widened until both of its seams are valid pairs.
+        """
+        if piece in self._ranks:
+            return [self._ranks[piece]]
+        same_start = _shared_start(piece, self._bytes(head))
+        same_end = _shared_start(piece[same_start:][::-1], self._bytes(tail)[::-1])
+        from_start, from_end = self._offsets(head), self._offsets(reversed(tail))
+        n_head, n_tail, margin = bisect_right(from_start, same_start), bisect_right(from_end, same_end), 2
+        while True:
+            n_head, n_tail, margin = max(n_head - margin, 0), max(n_tail - margin, 0), 2 * margin
+            middle = self._merged(piece[from_start[n_head] : len(piece) - from_end[n_tail]])
+            fits_head = not n_head or self._is_valid_pair(head[n_head - 1], middle[0])
+            fits_tail = not n_tail or self._is_valid_pair(middle[-1], tail[-n_tail])
+            if fits_head and fits_tail:
+                return head[:n_head] + middle + tail[len(tail) - n_tail :]
+
+    def _bytes(self, ids: Iterable[int]) -> bytes:
+        return b"".join(self.tokens[token] for token in ids)
+
+    def _offsets(self, ids: Iterable[int]) -> list[int]:
+        return list(accumulate((len(self.tokens[token]) for token in ids), initial=0))
+
     def _pack_piece(self, piece: str) -> bytes:
+        """Encode and remember a piece. One that is a token is that token, however its bytes would merge."""
         if len(self._packed) >= self._memo_size:
             self._packed.clear()
         data = piece.encode()
-        ids = self.ids(data, self.last_tokens(data))
-        packed = struct.pack(f"<{len(ids)}I", *ids)
+        packed = _pack([self._ranks[data]] if data in self._ranks else self._merged(data))
         if len(data) <= _LONGEST_REMEMBERED:
             self._packed[piece] = packed
         return packed

@@ -86,7 +86,7 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] =
 
 
 def apply_edits(edits: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Give each row the `token_ids` of its text after an edit, encoding only the pieces near it.
+    """Give each row the `token_ids` of its text after an edit, encoding only the bytes near it.
 
     A row has the `token_ids` that `encode_texts` made, and a `replacement` for the code points from `start` up
     to `end`. Positions are clipped to the text. A null `start` appends, a null `end` inserts, a null replacement

@@ -2,6 +2,7 @@
 
 import random
 import struct
+from unittest import mock
 
 import pytest
 import tiktoken
@@ -28,6 +29,11 @@ def packed(*ids):
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def random_ranks(draw):
+    merged = dict.fromkeys("".join(draw.choices("abc", k=draw.randint(2, 5))).encode() for _ in range(60))
+    return SINGLE_BYTES | {token: rank for rank, token in enumerate(merged, start=256)}
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return production_vocabulary()
@@ -65,8 +71,7 @@ def test_every_code_point_is_split_as_by_the_library(lead):
 @pytest.mark.parametrize("seed", range(20))
 def test_vocabularies_with_unordered_and_unreachable_tokens(seed):
     draw = random.Random(seed)
-    merged = dict.fromkeys("".join(draw.choices("abc", k=draw.randint(2, 5))).encode() for _ in range(60))
-    ranks = SINGLE_BYTES | {token: rank for rank, token in enumerate(merged, start=256)}
+    ranks = random_ranks(draw)
     text = "\n".join("".join(draw.choices("abc", k=draw.randint(1, 25))) for _ in range(200))
     assert PrefixEncoder(ranks, memo_size=50).encode(text) == library_encoder(ranks)(text)
 
@@ -78,6 +83,25 @@ def test_an_edit_equals_encoding_anew(vocabulary, expected, head, old, new, tail
     assert edited == expected(head + new + tail)
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_edits_inside_long_pieces_equal_encoding_anew(seed):
+    draw = random.Random(seed)
+    ranks = random_ranks(draw)
+    encoder, anew = PrefixEncoder(ranks), library_encoder(ranks)
+    for alphabet in ["a", "ab", "abc", "aabbcc."] * 50:
+        head, old, new, tail = ("".join(draw.choices(alphabet, k=draw.randint(0, most))) for most in (60, 3, 3, 60))
+        assert encoder.edit(anew(head + old + tail), len(head), len(head + old), new) == anew(head + new + tail)
+
+
+@pytest.mark.parametrize("place", [0, 5_000, 10_000])
+def test_an_edit_in_a_text_without_blanks_encodes_only_a_few_bytes(vocabulary, expected, place):
+    text = "".join(random.Random(3).choices("天地人日月山川the", k=10_000))
+    with mock.patch.object(vocabulary.encoder, "last_tokens", wraps=vocabulary.encoder.last_tokens) as tables:
+        edited = vocabulary.encoder.edit(expected(text), place, place + 2, "水")
+    assert edited == expected(text[:place] + "水" + text[place + 2 :])
+    assert sum(len(call.args[0]) for call in tables.call_args_list) < 100
+
+
 def test_appending_extends_the_table_of_last_tokens(vocabulary):
     encoder, word = vocabulary.encoder, b" internationalization"
     for length in range(len(word)):
