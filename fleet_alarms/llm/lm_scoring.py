@@ -2,12 +2,13 @@
 
 Both models are tables that grow with the corpus and are never pruned. A bounded number of their commonest
 entries is broadcast and settles most of a text on the spot. The rest is looked up by a join, whose keys
-are all rare, so that none of them is hot.
+are all rare, so that none of them is hot. A long word is known by a digest, so no key has more than 33 bytes.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ MAX_DEPTH = 6
 # Words hold no white space, so these two can mark what precedes a text and its end.
 _BEFORE, _END = "\t", "\n"
 
+_LONGEST_SPELLED_OUT = 32
+
 _SETTLED = (
     "n_bytes long, bits double, rare_grams array<long>, "
     "n_words long, known long, log_counts double, rare_words array<string>"
@@ -117,10 +120,17 @@ def _count_grams(chunk: pa.RecordBatch, depth: int) -> Iterator[dict]:
             yield {"gram": grams, "count": uses * training, "uses": uses}
 
 
+def _word_keys(words: pa.Array) -> pa.Array:
+    """The words, with each long one replaced by a blank and its digest. A text without blanks is one long word."""
+    is_long = pc.greater(pc.binary_length(words), _LONGEST_SPELLED_OUT)
+    digests = [f" {blake2b(word.as_buffer(), digest_size=16).hexdigest()}" for word in words.filter(is_long)]
+    return pc.replace_with_mask(words, is_long, pa.array(digests, words.type)) if digests else words
+
+
 def _count_words(chunk: pa.RecordBatch) -> Iterator[dict]:
     for training, words, _ in _by_role(chunk):
         distinct, uses = pc.value_counts(words).flatten()
-        yield {"word": distinct, "count": uses.to_numpy() * training, "uses": uses}
+        yield {"word": _word_keys(distinct), "count": uses.to_numpy() * training, "uses": uses}
 
 
 def _settle_grams(words: pa.Array, lengths: np.ndarray, depth: int, common: SortedHashes) -> tuple:
@@ -139,9 +149,9 @@ def _settle_grams(words: pa.Array, lengths: np.ndarray, depth: int, common: Sort
 def _settle_words(words: pa.Array, lengths: np.ndarray, common: dict[str, int]) -> tuple:
     """Per text: how many of its common words are known, the sum of their log counts, and its other words."""
     encoded = words.dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    counts = np.array([common.get(word, -1) for word in distinct], np.int64)[encoded.indices.to_numpy()]
-    rare = as_lists(words.filter(counts < 0), segment_sums(counts < 0, lengths))
+    keys, at = _word_keys(encoded.dictionary), encoded.indices.to_numpy()
+    counts = np.array([common.get(key, -1) for key in keys.to_numpy(zero_copy_only=False)], np.int64)[at]
+    rare = as_lists(keys.take(at[counts < 0]), segment_sums(counts < 0, lengths))
     return segment_sums(counts > 0, lengths), segment_sums(np.log10(np.maximum(counts, 0) + 1), lengths), rare
 
 

@@ -4,10 +4,12 @@ import math
 import re
 from collections import Counter
 from fractions import Fraction
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from fleet_alarms.llm.distribute import share
 from fleet_alarms.llm.lm_scoring import score_texts
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose
 
@@ -78,6 +80,20 @@ def test_without_training_rows_every_byte_of_any_text_costs_eight_bits(spark):
     assert scored[len(ODD_TEXTS)].n_bytes == 1_500_000
 
 
+@pytest.mark.parametrize("broadcast", [0, 1000])
+def test_long_words_are_told_apart_without_being_broadcast(spark, broadcast):
+    stem = "漢字" * 50_000
+    texts = [f"{stem}a {stem}a {stem}b short", f"{stem}A", f"{stem}b", f"{stem}c"]
+    with mock.patch("fleet_alarms.llm.lm_scoring.share", wraps=share) as shared:
+        scored = by_id(score_texts(numbered(spark, texts), F.col("doc_id") == 0, broadcast_words=broadcast))
+    # With its end, the training text has 5 tokens, 4 of them distinct.
+    expected = [math.log10((count + 1) / 10) + math.log10(2 / 10) for count in (2, 1, 0)]
+    assert [scored[doc_id].base_score for doc_id in (1, 2, 3)] == pytest.approx(expected)
+    _, word_counts = shared.call_args.args
+    assert len(word_counts) == min(broadcast, 4)
+    assert all(len(key.encode()) <= 33 for key in word_counts)
+
+
 def test_rows_with_repeated_or_missing_ids_are_scored_each_on_its_own(spark):
     docs = documents(spark, [(1, "a b"), (1, "a b"), (1, "c"), (None, "a b")])
     scored = score_texts(docs, F.lit(True), broadcast_grams=0, broadcast_words=0).collect()
