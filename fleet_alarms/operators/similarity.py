@@ -1,13 +1,13 @@
-"""Nearest neighbours by cosine, with a guaranteed tolerance and without comparing all pairs.
+"""Nearest neighbours by cosine, to within a tolerance and without comparing all pairs.
 
-Some points serve as pivots, and every point belongs to the cell of its nearest pivot. A query is
-first compared with its own cell. That gives a radius within which any clearly better neighbour has
-to lie, and the query then visits exactly the cells whose border with its own comes that close.
-Nothing is capped: a cell is skipped only on proof that it cannot help by more than the tolerance.
+The points are dealt into cells of bounded size, and a query is first compared with its own cell. That gives a
+radius within which any clearly better neighbour has to lie. Visiting every cell that comes so close proves the
+tolerance, but these cells multiply as the points do. Nearly all better neighbours lie in the few that come much
+closer, so where a share of right places will do, an audit finds the *reach*: the part of the squared radius that
+is needed. The work for a query then hardly grows with the points.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -15,74 +15,78 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleet_alarms.operators.cell_tree import CellTree, deal_into_cells, vector_matrix
 from fleet_alarms.operators.shipping import shipped
-from fleet_alarms.sources.workspace import materialize, shuffle_partitions
+from fleet_alarms.sources.workspace import materialize
 
-# The pivots travel with each task, so their number has a fixed limit.
-_MAX_PIVOTS = 16_384
-# Vectors are multiplied in blocks of about this many, however full a cell is.
+# Vectors are multiplied in blocks of about this many, however full or sought after a cell is.
 _BLOCK_SIZE = 1_024
-# Sending a query to a cell costs far more than one comparison, which favours fewer and fuller cells.
-_VISIT_COST = 16
-_MAX_PRODUCTS = 2**24
+_AUDITED_QUERIES = 1_024
+_SHORT_REACHES, _FULL_REACH = (0.125, 0.25, 0.5), 1.0
 _ROUNDING_MARGIN = 1e-12
 
-# A visitor's floor is the similarity that it already has at the last place.
-_VISIT_SCHEMA = "cell long, visitors array<struct<id: string, vector: array<double>, floor: double>>"
+# A query's floor is the similarity that it already has at the last place.
 _NO_FLOOR = -2.0
 
 
-def nearest_by_cosine(points: DataFrame, k: int, tolerance: float) -> DataFrame:
+def nearest_by_cosine(
+    points: DataFrame, k: int, tolerance: float, share: float = 1.0, cell_size: int = 2_048
+) -> DataFrame:
     """For each point that `is_query`, the `k` most similar points, itself included.
 
     Args:
-        points: A unique string `id`, a `vector` of length 1 and the flag `is_query`. They are
-            read more than once, so pass stored or materialized ones.
-        tolerance: How far the similarity at each place may lie below the true best; 0 is exact.
+        points: A unique string `id`, a `vector` of length 1 and the flag `is_query`.
+        tolerance: How far the similarity at a place may lie below the true best; 0 is exact.
+        share: How many of all places must keep the tolerance. At 1, a cell is skipped only on proof that it
+            cannot help. Below that, the share is measured on about a thousand queries drawn by hash.
+        cell_size: The usual number of points in a cell.
 
     Returns:
         Rows of `id`, `neighbour_id` and their true `similarity`.
     """
-    queries = points.where("is_query")
-    n_pivots = min(_MAX_PIVOTS, math.ceil(math.sqrt(queries.count() / _VISIT_COST)))
-    pivots = np.array([row.vector for row in queries.orderBy(F.xxhash64("id")).take(n_pivots)])
-
-    homed = materialize(
-        points.select("id", "vector", "is_query").mapInArrow(
-            shipped(partial(_find_homes, pivots=pivots)), "id string, vector array<double>, is_query boolean, cell long"
-        )
-    )
-    members = materialize(_in_blocks(homed))
-    residents = F.transform(
-        F.filter("block", lambda point: point.is_query),
-        lambda point: point.withField("floor", F.lit(_NO_FLOOR)).dropFields("is_query"),
-    )
-    at_home = materialize(_best(_compare(members.select("cell", residents.alias("visitors")), members, k), k))
-
-    floor = F.when(F.count("*") == k, F.min("similarity")).otherwise(_NO_FLOOR)
-    floors = at_home.groupBy("id").agg(floor.alias("floor"))
-    unsure = homed.join(floors.where(F.col("floor") + tolerance < 1), "id")
-    travellers = (
-        unsure.repartitionByRange(shuffle_partitions(points.sparkSession), "cell", "id")
-        .sortWithinPartitions("cell")
-        .mapInArrow(shipped(partial(_plan_visits, pivots=pivots, tolerance=tolerance)), _VISIT_SCHEMA)
-    )
-    return _best(at_home.unionByName(_compare(travellers, members, k)), k)
+    tree, homed = deal_into_cells(points.select("id", "vector", "is_query"), cell_size)
+    members, queries = materialize(_in_blocks(homed, "id", "vector")), homed.where("is_query")
+    at_home = materialize(_best(_compare(queries.withColumn("floor", F.lit(_NO_FLOOR)), members, k), k))
+    if tree.n_cells == 1:
+        return at_home
+    floor = F.when(F.count("*") == k, F.min("similarity")).otherwise(_NO_FLOOR).alias("floor")
+    queries = materialize(queries.join(at_home.groupBy("id").agg(floor), "id").select("id", "vector", "floor", "cell"))
+
+    def search(some: DataFrame, slack: float, reach: float) -> DataFrame:
+        unsure = some.where(F.col("floor") + slack < 1).repartition("cell").sortWithinPartitions("cell")
+        plan = shipped(partial(_plan_visits, tree=tree, tolerance=slack, reach=reach))
+        visits = materialize(unsure.mapInArrow(plan, unsure.schema.toNullable()))
+        return _best(at_home.join(some, "id", "left_semi").unionByName(_compare(visits, members, k)), k)
+
+    return search(queries, tolerance, _audited_reach(search, queries, tolerance, share) if share < 1 else _FULL_REACH)
+
+
+def _audited_reach(search: Callable[..., DataFrame], queries: DataFrame, tolerance: float, share: float) -> float:
+    """The shortest reach at which enough places of some queries come close to those of an exact search."""
+    audited = materialize(queries.orderBy(F.xxhash64("id"), "id").limit(_AUDITED_QUERIES))
+
+    def similarities(slack: float, reach: float) -> np.ndarray:
+        found = search(audited, slack, reach).select("id", "similarity").collect()
+        return np.array([similarity for _, similarity in sorted(found)])
+
+    needed = similarities(0.0, _FULL_REACH) - tolerance - _ROUNDING_MARGIN
+    enough = (reach for reach in _SHORT_REACHES if np.mean(similarities(tolerance, reach) >= needed) >= share)
+    return next(enough, _FULL_REACH) if len(needed) else _FULL_REACH
 
 
-def _in_blocks(homed: DataFrame) -> DataFrame:
-    """Pack the points of each cell into rows of about `_BLOCK_SIZE`. There is one size per pivot to broadcast."""
-    sizes = homed.groupBy("cell").agg(F.ceil(F.count("*") / _BLOCK_SIZE).alias("n_blocks"))
+def _in_blocks(rows: DataFrame, *fields: str) -> DataFrame:
+    """Pack the rows of each `cell` into a few of about `_BLOCK_SIZE`. The tree's limit bounds the broadcast sizes."""
+    sizes = rows.groupBy("cell").agg(F.ceil(F.count("*") / _BLOCK_SIZE).alias("n_blocks"))
     return (
-        homed.join(F.broadcast(sizes), "cell")
+        rows.join(F.broadcast(sizes), "cell")
         .groupBy("cell", F.pmod(F.hash("id"), F.col("n_blocks")))
-        .agg(F.collect_list(F.struct("id", "vector", "is_query")).alias("block"))
+        .agg(F.collect_list(F.struct(*fields)).alias("block"))
         .select("cell", "block")
     )
 
 
 def _compare(visits: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    meetings = visits.where(F.size("visitors") > 0).join(members.hint("merge"), "cell")
+    meetings = _in_blocks(visits, "id", "vector", "floor").toDF("cell", "visitors").join(members.hint("merge"), "cell")
     return meetings.mapInArrow(shipped(partial(_multiply, k=k)), "id string, neighbour_id string, similarity double")
 
 
@@ -91,38 +95,19 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
     return candidates.withColumn("place", place).where(F.col("place") <= k).drop("place")
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+def _plan_visits(
+    batches: Iterator[pa.RecordBatch], tree: CellTree, tolerance: float, reach: float
+) -> Iterator[pa.RecordBatch]:
+    """Copy each query to the other cells in its reach that could hold a point which beats its floor clearly.
 
-
-def _in_portions(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Cut batches down so that their products with all pivots stay within `_MAX_PRODUCTS`."""
-    for batch in batches:
-        yield from pa.table(batch).to_batches(_MAX_PRODUCTS // len(pivots))
-
-
-def _find_homes(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in _in_portions(batches, pivots):
-        yield batch.append_column("cell", pa.array((_matrix(batch["vector"]) @ pivots.T).argmax(axis=1)))
-
-
-def _plan_visits(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, tolerance: float) -> Iterator[pa.RecordBatch]:
-    """Send each query to the other cells that could hold a point which beats its floor by the tolerance."""
-
-    def distance(similarity: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.maximum(2 - 2 * similarity, 0) + _ROUNDING_MARGIN)
-
-    for batch in _in_portions(batches, pivots):
-        rows, home = np.arange(len(batch)), batch["cell"].to_numpy()
-        to_pivots = _matrix(batch["vector"]) @ pivots.T
-        radius = distance(batch["floor"].to_numpy() + tolerance)
-        # The distance to the border between two cells is the home pivot's lead divided by the pivots' distance.
-        in_reach = to_pivots[rows, home, None] - to_pivots <= distance(pivots[home] @ pivots.T) * radius[:, None]
-        in_reach[rows, home] = False
-        cell, query = np.nonzero(in_reach.T)
-        cells, starts = np.unique(cell, return_index=True)
-        visitors = batch.select(["id", "vector", "floor"]).take(query).to_struct_array()
-        yield pa.record_batch({"cell": cells, "visitors": pa.ListArray.from_arrays([*starts, len(query)], visitors)})
+    A query that still lacks neighbours visits all cells, so that no reach leaves its answer short.
+    """
+    for batch in filter(len, batches):
+        homes, floors, travellers = batch["cell"].to_numpy(), batch["floor"].to_numpy(), batch.drop_columns("cell")
+        squared_radii = np.where(floors == _NO_FLOOR, np.inf, reach * (2 - 2 * (floors + tolerance)) + _ROUNDING_MARGIN)
+        for cell, rows in tree.cells_near(vector_matrix(batch["vector"]), squared_radii):
+            if len(strangers := rows[homes[rows] != cell]):
+                yield travellers.take(strangers).append_column("cell", pa.repeat(cell, len(strangers)))
 
 
 def _multiply(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
@@ -130,8 +115,8 @@ def _multiply(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBa
     for batch in batches:
         for visitors, block in zip(batch["visitors"], batch["block"], strict=True):
             ids, vectors, floors = visitors.values.flatten()
-            member_ids, member_vectors, _ = block.values.flatten()
-            similarity, floors = _matrix(vectors) @ _matrix(member_vectors).T, floors.to_numpy()
+            member_ids, member_vectors = block.values.flatten()
+            similarity, floors = vector_matrix(vectors) @ vector_matrix(member_vectors).T, floors.to_numpy()
             improved = np.flatnonzero(similarity.max(axis=1) > floors)
             kept = min(k, len(member_ids))
             visitor = np.repeat(improved, kept)

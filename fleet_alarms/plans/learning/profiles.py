@@ -22,9 +22,10 @@ def alarm_profiles(episodes: DataFrame) -> DataFrame:
     return episodes.groupBy("vin").agg(F.count("*").alias("n_episodes"), F.expr(f"array({shares}) AS profile"))
 
 
-def find_similar(profiles: DataFrame, places: int = 5, tolerance: float = 0.01) -> DataFrame:
-    """For each vehicle, the others whose profiles have the largest cosine with its own, to within `tolerance`.
+def find_similar(profiles: DataFrame, places: int = 5, tolerance: float = 0.01, share: float = 0.97) -> DataFrame:
+    """For each vehicle, the others whose profiles have the largest cosine with its own.
 
+    At least a `share` of the places come within `tolerance` of the true best, as `nearest_by_cosine` measures it.
     Many vehicles have the very same profile. Each profile is therefore searched for once, and
     stands in the search with just as many of its vehicles as one answer can name.
     """
@@ -34,12 +35,12 @@ def find_similar(profiles: DataFrame, places: int = 5, tolerance: float = 0.01)
             F.col("rank") <= places + 1
         )
     )
-    length = F.sqrt(F.aggregate("profile", F.lit(0.0), lambda total, share: total + share * share))
+    length = F.sqrt(F.aggregate("profile", F.lit(0.0), lambda total, part: total + part * part))
     points = delegates.withColumn("length", length).selectExpr(
-        "vin AS id", "transform(profile, share -> share / length) AS vector", "rank = 1 AS is_query"
+        "vin AS id", "transform(profile, part -> part / length) AS vector", "rank = 1 AS is_query"
     )
     answers = (
-        nearest_by_cosine(points, places + 1, tolerance)
+        nearest_by_cosine(points, places + 1, tolerance, share)
         .groupBy(F.col("id").alias("vin"))
         .agg(F.sort_array(F.collect_list(F.struct("similarity", "neighbour_id")), asc=False).alias("nearest"))
         .join(delegates, "vin")

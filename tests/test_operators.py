@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fleet_alarms.operators.cell_tree import deal_into_cells
 from fleet_alarms.operators.chains import as_spans, chain, to_cells
 from fleet_alarms.operators.chunks import whole_groups
 from fleet_alarms.operators.graphs import grid_components, tree_roots
@@ -140,7 +141,7 @@ def test_nearest_neighbours_keep_their_tolerance_at_every_place(spark, tolerance
     points = [(str(no), vector.tolist(), no < 1_500) for no, vector in enumerate(vectors)]
     table = small_table(spark, points, "id STRING, vector ARRAY<DOUBLE>, is_query BOOLEAN")
 
-    nearest = nearest_by_cosine(table, 4, tolerance).collect()
+    nearest = nearest_by_cosine(table, 4, tolerance, cell_size=64).collect()
     found = sorted((int(a), -similarity, int(b)) for a, b, similarity in nearest)
 
     truth = vectors[:1_500] @ vectors.T
@@ -150,6 +151,36 @@ def test_nearest_neighbours_keep_their_tolerance_at_every_place(spark, tolerance
     assert shortfall.max() <= tolerance + 1e-9
 
 
+def unit_points(spark, count):
+    vectors = np.random.default_rng(8).dirichlet(np.full(12, 0.3), count)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = [(str(no), vector.tolist(), True) for no, vector in enumerate(vectors)]
+    return vectors, small_table(spark, rows, "id STRING, vector ARRAY<DOUBLE>, is_query BOOLEAN")
+
+
+def test_cells_are_cut_again_until_none_is_crowded(spark):
+    vectors, points = unit_points(spark, 15_000)
+    tree, homed = deal_into_cells(points, cell_size=16)
+    cells = [cell for _, cell in sorted(homed.selectExpr("int(id)", "cell").collect())]
+    assert cells == tree.locate(vectors).tolist()
+    assert max(Counter(cells).values()) <= 32
+
+
+def test_an_audited_search_keeps_the_tolerance_at_the_share_of_places_asked_for(spark):
+    # The audit covers all of so few queries, which leaves no room for sampling error.
+    vectors, points = unit_points(spark, 1_000)
+    nearest = nearest_by_cosine(points, 4, 0.01, share=0.99, cell_size=32).collect()
+    found = np.array(sorted((int(query), -similarity) for query, _, similarity in nearest))[:, 1].reshape(1_000, 4)
+    assert np.mean(found - np.sort(-vectors @ vectors.T)[:, :4] <= 0.01 + 1e-9) >= 0.99
+
+
+def test_a_point_alone_in_a_distant_cell_still_gets_all_its_neighbours(spark):
+    rows = [("alone", [-1.0, 0.0], True), *((str(no), [1.0, 0.0], False) for no in range(40))]
+    points = small_table(spark, rows, "id STRING, vector ARRAY<DOUBLE>, is_query BOOLEAN")
+    nearest = nearest_by_cosine(points, 3, 0.01, share=0.5, cell_size=4)
+    assert rows_of(nearest, "similarity") == [(-1,), (-1,), (1,)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_look_up_spreads_a_hot_key_and_keeps_every_match(spark, how):
     rows = spark.range(24_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
