@@ -8,6 +8,7 @@ from fleet_alarms.functions.times import period_no
 from fleet_alarms.functions.validity import is_usable_odometer
 from fleet_alarms.model import ALARMS, DEFAULT_RULES, MINUTE_MS, TrackingRules
 from fleet_alarms.operators.episodes import EPISODE_KEY, episodes_of, with_next_start
+from fleet_alarms.operators.joins import look_up
 from fleet_alarms.operators.merges import BIT_OR, MAX, MIN, SUM
 from fleet_alarms.operators.ranges import aggregate_range
 from fleet_alarms.operators.records import valid_records
@@ -47,15 +48,17 @@ def episode_lead_up(
 def with_next_off(episodes: DataFrame, records: DataFrame) -> DataFrame:
     """Add `off_ts`, the first time after each episode's end at which the vehicle sent its flag as 0.
 
-    The records of one instant are merged before any shuffle, so a frozen clock is one row. Only the instants
-    of the minute in which an episode ends are compared with it one by one. Each later minute is reduced to its
-    first 0 per flag, and a vehicle has 1,440 minutes a day.
+    Tasks hold episodes and minutes, never records. Only the records of the minute in which an episode ends are
+    compared with it, as they pass by, and those of a frozen clock are dealt over all tasks. Each later minute is
+    reduced to its first 0 per flag before any shuffle, and a vehicle has 1,440 minutes a day.
     """
-    ends = materialize(episodes.withColumn("minute", period_no("end_ts", MINUTE_MS)))
-    instants = records.groupBy("vin", "ts").agg(F.bit_or(flag_mask(value=0)).alias("off_mask"))
-    offs = instants.withColumn("minute", period_no("ts", MINUTE_MS))
+    # Hashing the episodes spares both joins a sort of their far larger other side.
+    ends = materialize(episodes.withColumn("minute", period_no("end_ts", MINUTE_MS))).hint("shuffle_hash")
+    offs = records.select(
+        "vin", "ts", "seq", period_no("ts", MINUTE_MS).alias("minute"), flag_mask(value=0).alias("off_mask")
+    )
     same_minute = (
-        ends.join(offs, ["vin", "minute"])
+        look_up(offs, ends, ["vin", "minute"], salt_by="seq")
         .where((F.col("ts") > F.col("end_ts")) & has_alarm("off_mask", "alarm_no"))
         .select(*episodes.columns, "ts")
     )
