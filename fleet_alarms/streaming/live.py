@@ -26,7 +26,7 @@ from fleet_alarms.sources.folders import Folder
 from fleet_alarms.sources.workspace import new_folder
 from fleet_alarms.streaming.clocks import wall_clock_ticks, watermark_of
 from fleet_alarms.streaming.control import AT_ONCE, BatchHandler, start_batches, stop_gracefully
-from fleet_alarms.streaming.sinks import UpdateSink
+from fleet_alarms.streaming.sinks import UpdateSink, print_from_task
 from fleet_alarms.streaming.state import follow_rule
 
 _WATCH_SECONDS = 0.5
@@ -48,6 +48,8 @@ class LiveConfig:
             `receiver`, only the arrival times of lines do, which suits a replay of history.
         clock_slack_ms: How far arrival times may lie behind the job's clock. Timeouts wait that much longer.
         print_bundles: Whether each bundle is also printed, as a line of JSON.
+        print_in_tasks: Whether the tasks do that printing, each to its executor's log, so that no one process
+            has to take in all bundles. In a local session that log is the console's standard error.
     """
 
     checkpoint_dir: str
@@ -58,6 +60,7 @@ class LiveConfig:
     idle_clock: str = "wall"
     clock_slack_ms: int = 5_000
     print_bundles: bool = False
+    print_in_tasks: bool = False
 
     def __post_init__(self) -> None:
         if self.idle_clock not in ("receiver", "wall"):
@@ -104,7 +107,8 @@ class LiveJob:
         track: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
         ticks: DataFrame | None = None,
     ) -> None:
-        self.sink = UpdateSink(spark, config.output_dir, echo=print if config.print_bundles else None)
+        echo = print_from_task if config.print_in_tasks else print
+        self.sink = UpdateSink(spark, config.output_dir, echo if config.print_bundles else None, config.print_in_tasks)
         self.queries: list[StreamingQuery] = []
         self._spark = spark
         self._config = config
@@ -171,8 +175,9 @@ class LiveJob:
 def start_socket_tracking(
     spark: SparkSession, host: str, port: int, work_dir: str, rules: TrackingRules = DEFAULT_RULES
 ) -> LiveJob:
-    """Start the live job on lines from a TCP server, with wall-clock timeouts, printing each bundle."""
-    config = LiveConfig(f"{work_dir}/checkpoint", work_dir, Feed.socket(host, port), rules, print_bundles=True)
+    """Start the live job on lines from a TCP server, with wall-clock timeouts. Its tasks print each bundle."""
+    feed = Feed.socket(host, port)
+    config = LiveConfig(f"{work_dir}/checkpoint", work_dir, feed, rules, print_bundles=True, print_in_tasks=True)
     job = LiveJob(spark, config)
     job.start()
     return job

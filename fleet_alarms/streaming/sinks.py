@@ -1,12 +1,16 @@
 """Where the live tracker's updates go."""
 
+import fcntl
+import os
 from collections.abc import Callable
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_alarms.model import DEFAULT_RULES, TrackingRules
 from fleet_alarms.operators.records import extract_alarms
+from fleet_alarms.operators.shipping import shipped
 from fleet_alarms.operators.updates import (
     BUNDLE_SCHEMA,
     CLOSE_LOG_SCHEMA,
@@ -20,18 +24,36 @@ from fleet_alarms.sources.tables import read_telemetry
 from fleet_alarms.sources.workspace import new_folder
 
 
+def print_from_task(line: str) -> None:
+    """Print a line to the executor's log. Its workers share one pipe, so they take turns to keep long lines whole."""
+    executor_folder = os.open(SparkFiles.getRootDirectory(), os.O_RDONLY)
+    try:
+        fcntl.flock(executor_folder, fcntl.LOCK_EX)
+        print(line, flush=True)
+    finally:
+        os.close(executor_folder)
+
+
 class UpdateSink:
     """Appends each batch of updates to the table `bundles`, and its gap closes to `closed_episodes`.
 
     Args:
         echo: Called with each bundle as a line of JSON, such as `print`. This leads all bundles
             through one process, so it suits a feed that a person watches.
+        echo_in_tasks: Whether `echo` is instead called by the tasks that read the bundles, for a feed of any size.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, echo: Callable[[str], object] | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        echo: Callable[[str], object] | None = None,
+        echo_in_tasks: bool = False,
+    ) -> None:
         self.bundles = BatchLog(spark, f"{output_dir}/bundles", BUNDLE_SCHEMA)
         self.closed_episodes = BatchLog(spark, f"{output_dir}/closed_episodes", CLOSE_LOG_SCHEMA)
         self._echo = echo
+        self._echo_in_tasks = echo_in_tasks
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         self.bundles.append(bundle_updates(updates), batch_id)
@@ -39,9 +61,13 @@ class UpdateSink:
             return
         written = self.bundles.read_batch(batch_id)
         self.closed_episodes.append(close_log(unbundle_updates(written)), batch_id)
-        if self._echo:
-            for (line,) in written.select(F.to_json(F.struct("*"))).toLocalIterator():
-                self._echo(line)
+        if echo := self._echo:
+            lines = written.select(F.to_json(F.struct("*")))
+            if self._echo_in_tasks:
+                lines.foreach(shipped(lambda row: echo(row[0])))
+            else:
+                for (line,) in lines.toLocalIterator():
+                    echo(line)
 
     def updates(self) -> DataFrame:
         """All updates written so far, one per row."""

@@ -70,7 +70,8 @@ def socket_feed_tracking(
 
     No connection is made. The lines count as received now, so a replay shorter than the idle time has no timeouts.
     """
-    job = LiveJob(spark, LiveConfig.for_replay(spark, "wall", rules=rules, print_bundles=print_bundles))
+    config = LiveConfig.for_replay(spark, "wall", rules=rules, print_bundles=print_bundles, print_in_tasks=True)
+    job = LiveJob(spark, config)
     with Replay(read_table(spark, data_dir, "telemetry_lines"), "seq") as replay:
         query = job.start(replay.stream().withColumn("received_ts", F.unix_millis(F.current_timestamp())))
         try:
