@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
+from itertools import pairwise
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +20,9 @@ from fleet_alarms.sources.workspace import new_folder
 # The session setting for the number of micro-batches in a replay. No result depends on it.
 BATCHES_SETTING = "spark.fleetAlarms.replayBatches"
 
+# A task cannot read less than a row group, which left alone would hold millions of well-compressed records.
+_ROWS_PER_FILE = 250_000
+
 
 def await_idle(query: StreamingQuery) -> None:
     """Wait until a query has processed all that its source holds now."""
@@ -46,12 +52,9 @@ class Replay:
         Folder(self._spark, self._folder / "inbox").create()
 
         n_batches = n_batches or int(self._spark.conf.get(BATCHES_SETTING, "3"))
-        cut_values = F.col(order_by) if cut_after is None else F.when(cut_after, F.col(order_by))
-        shares = [number / n_batches for number in range(n_batches)]
-        quantiles = table.agg(F.percentile_approx(cut_values, shares, 20 * n_batches)).first()[0] or []
-        batch = sum(((F.col(order_by) > cut).cast("int") for cut in set(quantiles[1:])), F.lit(0))
-        spread(table, order_by).withColumn("batch", batch).write.partitionBy("batch").parquet(self._folder / "staged")
-        self._waiting = self._folder.numbers("staged/batch")
+        batches = _batch_conditions(table, F.col(order_by), n_batches, cut_after)
+        self._stage(spread(table, order_by), batches)
+        self._waiting = list(range(len(batches)))
 
     def __enter__(self) -> Replay:
         return self
@@ -102,6 +105,34 @@ class Replay:
             step_back, reach = max(step_back, reach - smallest), max(reach, largest)
         return reach, step_back
 
+    def _stage(self, table: DataFrame, batches: list[Column]) -> None:
+        """Write each batch on its own, since one partitioned write would make every task sort all of its rows.
+
+        The writes run side by side: in a table that is stored in order, each has work for only some of the cores.
+        """
+        with ThreadPoolExecutor() as pool:
+            writes = []
+            for number, condition in enumerate(batches):
+                writer = table.where(condition).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+                write = inheritable_thread_target(self._spark)(writer.parquet)
+                writes.append(pool.submit(write, self._folder / f"staged/batch={number}"))
+            for write in writes:
+                write.result()
+
+
+def _batch_conditions(table: DataFrame, order: Column, n_batches: int, cut_after: Column | None) -> list[Column]:
+    """What selects the rows of each batch. Every row is in one batch, and no batch is empty."""
+    cut_values = order if cut_after is None else F.when(cut_after, order)
+    shares = [number / n_batches for number in range(n_batches)]
+    quantiles, largest, n_rows = table.agg(
+        F.percentile_approx(cut_values, shares, 20 * n_batches), F.max(order), F.count("*")
+    ).first()
+    cuts = sorted(set((quantiles or [])[1:]) - {largest})
+    if not cuts:
+        return [F.lit(True)] if n_rows else []
+    between = [(order > low) & (order <= high) for low, high in pairwise(cuts)]
+    return [order.isNull() | (order <= cuts[0]), *between, order > cuts[-1]]
+
 
 def replay_into_log(
     table: DataFrame,
