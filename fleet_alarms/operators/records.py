@@ -11,6 +11,8 @@ from fleet_alarms.functions.evaluation import computed_once
 from fleet_alarms.functions.validity import is_plausible_time
 from fleet_alarms.model import ALARMS, DEFAULT_RULES, TrackingRules
 
+PACKED_FLAGS = ("flag_bits", "flag_codes")
+
 
 def with_vehicle(telemetry: DataFrame) -> DataFrame:
     """Keep the records that name a vehicle. An empty vin is a name too."""
@@ -48,6 +50,30 @@ def with_active_alarms(records: DataFrame) -> DataFrame:
     return with_alarm_mask(records).drop(*ALARMS).withColumn("alarms", mask_as_map("alarm_mask"))
 
 
+def pack_flags(records: DataFrame) -> DataFrame:
+    """Replace the flag columns, without loss, by two that take a fraction of the space in a sort or a shuffle.
+
+    `flag_bits` holds the masks of the flags at 1 and at 0. `flag_codes` lists all flags if one of them holds
+    another code, and is null otherwise. Two records have the same flags exactly if they agree in both.
+    """
+    bits = F.shiftleft(flag_mask(value=0).cast("long"), len(ALARMS)).bitwiseOR(flag_mask())
+    has_other_code = (F.least(*ALARMS) < 0) | (F.greatest(*ALARMS) > 1)
+    packed = {"flag_bits": bits, "flag_codes": F.when(has_other_code, F.array(*ALARMS))}
+    return records.withColumns(packed).drop(*ALARMS)
+
+
+def unpack_flags(records: DataFrame) -> DataFrame:
+    """Undo `pack_flags`. The flags become the last columns."""
+    flags = {
+        name: F.expr(
+            f"""CASE WHEN getbit(flag_bits, {len(ALARMS) + no}) = 1 THEN 0 WHEN getbit(flag_bits, {no}) = 1 THEN 1
+                     ELSE flag_codes[{no}] END"""
+        )
+        for no, name in enumerate(ALARMS)
+    }
+    return records.withColumns(flags).drop(*PACKED_FLAGS)
+
+
 def with_any_alarm(telemetry: DataFrame) -> DataFrame:
     """Keep the records with an active alarm, and add their `alarm_mask`."""
     # Pushed down, this filter would name all 19 flags. It could skip no row group, and over a source

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleet_alarms.functions.alarms import flag_mask
 from fleet_alarms.model import ALARMS, DEFAULT_RULES, TrackingRules
-from fleet_alarms.operators.records import valid_records
+from fleet_alarms.operators.records import PACKED_FLAGS, pack_flags, unpack_flags, valid_records
 from fleet_alarms.sources.stored import store
 from fleet_alarms.sources.tables import read_telemetry
 from fleet_alarms.sources.workspace import new_folder
@@ -17,20 +16,19 @@ def first_copies(telemetry: DataFrame, rules: TrackingRules = DEFAULT_RULES) ->
     This is an aggregation and not a window, so the copies from a frozen clock are merged before
     the shuffle. Copies disagree exactly if the smallest and the largest content differ.
     """
-    # Masks describe the flags in a fraction of the space, unless one holds an invalid code.
-    is_plain = F.expr(f"bit_count(alarm_mask | off_mask | null_mask) = {len(ALARMS)}")
-    content = F.struct("veh_odo", "alarm_mask", "off_mask", F.when(~is_plain, F.array(*ALARMS)))
+    content = F.struct("veh_odo", *PACKED_FLAGS)
+    # Spark sorts the rows of this aggregation on both sides of the shuffle, so they are packed first.
     readings = (
-        valid_records(telemetry, rules)
-        .withColumns({"off_mask": flag_mask(value=0), "null_mask": flag_mask(value=None)})
+        pack_flags(valid_records(telemetry, rules))
         .groupBy("ts", "vin")
         .agg(
-            F.min(F.struct("seq", "received_ts", "veh_odo", *ALARMS)).alias("first"),
+            F.min(F.struct("seq", "received_ts", "veh_odo", *PACKED_FLAGS)).alias("first"),
             F.count("*").alias("n_copies"),
             (F.min(content) != F.max(content)).alias("conflicting"),
         )
     )
-    return readings.select("vin", "ts", "first.*", "n_copies", "conflicting")
+    kept = unpack_flags(readings.select("*", "first.*"))
+    return kept.select("vin", "ts", "seq", "received_ts", "veh_odo", *ALARMS, "n_copies", "conflicting")
 
 
 def telemetry_dedup(
