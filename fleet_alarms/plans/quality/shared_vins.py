@@ -4,6 +4,7 @@ Readings of a vin are linked if they are close in both time and mileage, and a *
 hangs together. Comparing readings pairwise would be quadratic for the very vins of interest. So
 they are laid on a grid whose cells are as large as the two limits: the readings of a cell are all
 linked, and only touching cells can be linked with each other. The graph has cells as its nodes.
+A few numbers per cell settle most of its edges; single readings are fetched only for the others.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +14,14 @@ from fleet_alarms.functions.times import period_no
 from fleet_alarms.functions.validity import is_usable_odometer
 from fleet_alarms.model import DEFAULT_RULES, MINUTE_MS, TrackingRules
 from fleet_alarms.operators.graphs import grid_components
+from fleet_alarms.operators.joins import look_up
 from fleet_alarms.operators.merges import MAX, MIN, SUM, merged
 from fleet_alarms.operators.records import valid_records
 from fleet_alarms.sources.tables import read_telemetry
 from fleet_alarms.sources.workspace import materialize
 
+_CELL = ["vin", "x", "y"]
+
 _TRACK_MEASURES = {
     "first_seq": MIN,
     "start_ts": MIN,
@@ -33,8 +37,10 @@ def find_tracks(
     telemetry: DataFrame, link_ms: int = MINUTE_MS, link_km: float = 2.25, rules: TrackingRules = DEFAULT_RULES
 ) -> DataFrame:
     """One row per track of readings that are at most `link_ms` and `link_km` from each other."""
-    cells = materialize(_grid_cells(valid_records(telemetry, rules).where(is_usable_odometer()), link_ms, link_km))
-    components = grid_components(_linked_cells(cells, link_ms, link_km))
+    usable = valid_records(telemetry, rules).where(is_usable_odometer())
+    readings = usable.withColumns({"x": period_no("ts", link_ms + 1), "y": F.floor(F.col("veh_odo") / link_km)})
+    cells = materialize(_grid_cells(readings))
+    components = grid_components(_linked_cells(cells, readings, link_ms, link_km))
     return (
         cells.join(components, F.col("first_seq") == F.col("node"), "left")
         .groupBy("vin", F.coalesce("component", "first_seq"))
@@ -43,45 +49,61 @@ def find_tracks(
     )
 
 
-def _grid_cells(readings: DataFrame, link_ms: int, link_km: float) -> DataFrame:
-    """One row per vin and cell `x` (time), `y` (mileage). It lists its `instants`, at most `link_ms + 1`."""
-    cell = ["vin", "x", "y"]
-    return (
-        readings.select(
-            "vin",
-            period_no("ts", link_ms + 1).alias("x"),
-            F.floor(F.col("veh_odo") / link_km).alias("y"),
-            "ts",
-            F.col("seq").alias("first_seq"),
-            F.col("ts").alias("start_ts"),
-            F.col("ts").alias("end_ts"),
-            F.col("veh_odo").alias("min_odo"),
-            F.col("veh_odo").alias("max_odo"),
-            F.lit(1).alias("n_rows"),
-            (F.col("alarm_mask") != 0).cast("int").alias("n_alarm_rows"),
-        )
-        .groupBy(*cell, "ts")
-        .agg(*merged(_TRACK_MEASURES))
-        .groupBy(*cell)
-        .agg(*merged(_TRACK_MEASURES), F.collect_list(F.struct("ts", "min_odo", "max_odo")).alias("instants"))
-    )
+def _grid_cells(readings: DataFrame) -> DataFrame:
+    """One row per vin and cell `x` (time), `y` (mileage), with the mileages of a first and a last reading."""
+    measures = {
+        "first_seq": F.col("seq"),
+        "start_ts": F.col("ts"),
+        "end_ts": F.col("ts"),
+        "min_odo": F.col("veh_odo"),
+        "max_odo": F.col("veh_odo"),
+        "n_rows": F.lit(1),
+        "n_alarm_rows": (F.col("alarm_mask") != 0).cast("int"),
+    }
+    start_odo, end_odo = F.min_by("veh_odo", "ts").alias("start_odo"), F.max_by("veh_odo", "ts").alias("end_odo")
+    return readings.withColumns(measures).groupBy(*_CELL).agg(*merged(_TRACK_MEASURES), start_odo, end_odo)
 
 
-def _linked_cells(cells: DataFrame, link_ms: int, link_km: float) -> DataFrame:
+def _linked_cells(cells: DataFrame, readings: DataFrame, link_ms: int, link_km: float) -> DataFrame:
     """The edges from each cell to the one above it and to the three that follow it in time."""
-    content = F.struct("first_seq", "start_ts", "end_ts", "min_odo", "max_odo", "instants")
-    steps = F.expr("inline(array((0, 1), (1, -1), (1, 0), (1, 1))) AS (dx, dy)")
-    origins = cells.select("vin", "x", "y", content.alias("a"), steps).withColumns(
-        {"x": F.expr("x + dx"), "y": F.expr("y + dy")}
+    pairs = materialize(_close_cells(cells, link_ms, link_km))
+    doubtful = pairs.where(~F.col("is_certain"))
+    wanted = doubtful.selectExpr("vin", "stack(2, x - 1, y - dy, node, x, y, neighbour) AS (x, y, cell)").distinct()
+    contents = materialize(_cell_contents(readings, wanted))
+    confirmed = (
+        doubtful.join(contents.toDF("node", "a"), "node")
+        .join(contents.toDF("neighbour", "b"), "neighbour")
+        .where(_corners_close(link_ms, link_km))
     )
-    pairs = origins.join(cells.select("vin", "x", "y", content.alias("b")), ["vin", "x", "y"])
+    linked = pairs.where("is_certain").unionByName(confirmed.drop("a", "b"))
+    return linked.selectExpr("node", "neighbour", "xxhash64(vin) AS grid", "x", "y")
+
+
+def _close_cells(cells: DataFrame, link_ms: int, link_km: float) -> DataFrame:
+    """The pairs of a `node` and the `neighbour` at `x`, `y` whose boxes are close enough for a link."""
+    leaving = F.struct("first_seq", "end_ts", "end_odo", "min_odo", "max_odo").alias("a")
+    entering = F.struct("first_seq", "start_ts", "start_odo", "min_odo", "max_odo").alias("b")
+    steps = F.expr("inline(array((0, 1), (1, -1), (1, 0), (1, 1))) AS (dx, dy)")
+    origins = cells.select(*_CELL, leaving, steps).withColumns({"x": F.expr("x + dx"), "y": F.expr("y + dy")})
+    pairs = origins.join(cells.select(*_CELL, entering), _CELL)
     boxes_close = (F.expr("b.start_ts - a.end_ts") <= link_ms) & (
         F.expr("greatest(b.min_odo - a.max_odo, a.min_odo - b.max_odo)") <= link_km
     )
-    # Cells that share a side are close in one dimension throughout, so their boxes decide.
-    linked = boxes_close & (F.expr("dx * dy = 0") | _corners_close(link_ms, link_km))
-    return pairs.where(linked).selectExpr(
-        "a.first_seq AS node", "b.first_seq AS neighbour", "xxhash64(vin) AS grid", "x", "y"
+    # Cells that share a side are close in one dimension throughout, so their boxes decide. Across a corner,
+    # it is enough if the last reading of one is linked with the first of the other.
+    is_certain = F.expr("dx * dy = 0") | (F.expr("abs(b.start_odo - a.end_odo)") <= link_km)
+    ids = F.col("a.first_seq").alias("node"), F.col("b.first_seq").alias("neighbour")
+    return pairs.where(boxes_close).select(*_CELL, "dy", *ids, is_certain.alias("is_certain"))
+
+
+def _cell_contents(readings: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each wanted `cell` and a struct that lists its `instants`, of which there is at most one per millisecond."""
+    return (
+        look_up(readings, wanted.hint("shuffle_hash"), _CELL, salt_by="seq")
+        .groupBy("cell", "ts")
+        .agg(F.min("veh_odo").alias("min_odo"), F.max("veh_odo").alias("max_odo"))
+        .groupBy("cell")
+        .agg(F.struct(F.collect_list(F.struct("ts", "min_odo", "max_odo")).alias("instants")).alias("content"))
     )
 
 
