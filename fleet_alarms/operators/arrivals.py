@@ -10,7 +10,8 @@ three steps, on tables and streams alike:
 3. Each slice is *replayed* from those states, for all of its vehicles at once.
 
 Spark draws the cuts from a sample, so two readings of the slices might differ. The steps therefore form one
-chain of *parcels*: a slice's records travel through the second step packed, under a key of their own.
+chain of *parcels*. In a stream, a slice's records travel through the second step packed and compressed, under a key
+of their own. The parcels of a table are stored instead, and its records go past that step.
 """
 
 import json
@@ -33,7 +34,7 @@ from fleet_alarms.functions.evaluation import computed_once
 from fleet_alarms.operators.records import with_active_alarms
 from fleet_alarms.operators.shipping import shipped
 from fleet_alarms.sources.tables import as_struct
-from fleet_alarms.sources.workspace import shuffle_partitions
+from fleet_alarms.sources.workspace import materialize, shuffle_partitions
 
 # A vehicle's state: for each alarm, the fields of a record that stands in for all its earlier hits.
 State = dict[str, dict]
@@ -142,8 +143,15 @@ def apply_rule(
     lane = F.pmod(F.xxhash64("vin"), F.lit(shuffle_partitions(records.sparkSession)))
     schema = as_struct(f"{rule.output_schema}, released BOOLEAN")
     fields = to_arrow_schema(schema)
+
+    def replay(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A lane grows with the fleet. Its released states are independent, so it is replayed batch by batch.
+        is_lane = key[0].as_py() < 0
+        for group in map(pa.table, batches) if is_lane else [pa.Table.from_batches(batches)]:
+            yield from pa.table(_unpack_and_replay(group, rule)).cast(fields).to_batches()
+
     groups = carried.withColumn("slice", F.coalesce("slice", -1 - lane)).groupBy("slice")
-    return groups.applyInArrow(shipped(lambda group: pa.table(_unpack_and_replay(group, rule)).cast(fields)), schema)
+    return groups.applyInArrow(shipped(replay), schema)
 
 
 def enter_slices(rule: ArrivalRule, state: State, summaries: Iterable[Parcel]) -> tuple[list[Parcel], State]:
@@ -174,10 +182,11 @@ def _pack(batches: Iterator[pa.RecordBatch], rule: ArrivalRule, sort_by: list[st
     if sort_by and (unsorted := list(batches)):
         in_order = pa.Table.from_batches(unsorted).sort_by([(name, "ascending") for name in sort_by])
         batches = in_order.to_batches(_SLICE_ROWS)
+    compressed = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for number, batch in enumerate(filter(len, batches)):
         slice_no, records = batch["range_no"][0].as_py() << 32 | number, Slice(pa.table(batch).drop_columns("range_no"))
         packed = pa.BufferOutputStream()
-        with pa.ipc.new_stream(packed, records.records.schema) as writer:
+        with pa.ipc.new_stream(packed, records.records.schema, options=compressed) as writer:
             writer.write(records.records)
         summaries = zip(batch["vin"].filter(records.new_vehicle).to_pylist(), rule.summarize(records), strict=True)
         parcels = [(vin, slice_no, json.dumps(summary).encode()) for vin, summary in summaries]
@@ -189,9 +198,6 @@ def _carry_to_the_end(parcels: DataFrame, rule: ArrivalRule) -> DataFrame:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         held = []
         for vin, own in groupby(rows, itemgetter(0)):
-            if vin is None:
-                yield from (_as_batch([packed]) for packed in own)
-                continue
             entering, last = enter_slices(rule, {}, own)
             held += [*entering, (vin, None, json.dumps(last).encode())]
             if len(held) >= _SLICE_ROWS:
@@ -199,8 +205,9 @@ def _carry_to_the_end(parcels: DataFrame, rule: ArrivalRule) -> DataFrame:
                 held = []
         yield _as_batch(held)
 
-    by_vehicle = parcels.repartition("vin", F.when(F.col("vin").isNull(), F.col("slice"))).sortWithinPartitions("vin")
-    return by_vehicle.mapInArrow(shipped(carry), PARCEL_SCHEMA)
+    stored = materialize(parcels)
+    by_vehicle = stored.where("vin IS NOT NULL").repartition("vin").sortWithinPartitions("vin")
+    return by_vehicle.mapInArrow(shipped(carry), PARCEL_SCHEMA).unionByName(stored.where("vin IS NULL"))
 
 
 def _unpack_and_replay(parcels: pa.Table, rule: ArrivalRule) -> dict:
