@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from fleet_alarms.functions.alarms import flag_mask
 from fleet_alarms.functions.times import utc_date
 from fleet_alarms.functions.validity import is_plausible_time
-from fleet_alarms.model import ALARMS, DEFAULT_RULES, TrackingRules
+from fleet_alarms.model import DEFAULT_RULES, TrackingRules
 from fleet_alarms.operators.decode import decode_lines
-from fleet_alarms.operators.records import valid_records
+from fleet_alarms.operators.records import PACKED_FLAGS, pack_flags, unpack_flags, valid_records
 from fleet_alarms.sources.replay import Replay, replay_into_log
 from fleet_alarms.sources.stored import BatchLog
 from fleet_alarms.sources.tables import SCHEMAS, read_table, read_telemetry
@@ -80,7 +80,7 @@ def start_resend_filter(
     which readings of a batch it has seen before. The rows themselves go past it. `dropDuplicates` would keep an
     arbitrary one of the copies in a batch, and bring all copies of a reading to one task.
     """
-    copies = on_event_clock(valid_records(telemetry, rules))
+    copies = on_event_clock(pack_flags(valid_records(telemetry, rules)))
     seen_before = (
         copies.select("event_time", "vin", F.current_timestamp().alias("batch_time"))
         .groupBy("event_time", "vin")
@@ -88,11 +88,11 @@ def start_resend_filter(
         .where("is_old")
         .select("vin", F.unix_millis("event_time").alias("ts"), "is_old")
     )
-    content = F.struct("received_ts", "seq", "veh_odo", *ALARMS)
+    content = F.struct("received_ts", "seq", "veh_odo", *PACKED_FLAGS)
 
     def keep_first(batch: DataFrame, batch_id: int) -> None:
         readings = batch.groupBy("ts", "vin").agg(F.min("content").alias("first"), F.count("is_old").alias("n_old"))
-        sink(readings.where("n_old = 0").select("vin", "ts", "first.*"), batch_id)
+        sink(unpack_flags(readings.where("n_old = 0").select("vin", "ts", "first.*")), batch_id)
 
     both = copies.select("vin", "ts", content.alias("content")).unionByName(seen_before, allowMissingColumns=True)
     return start_batches(both, keep_first, checkpoint_dir, mode="update")
