@@ -159,11 +159,12 @@ def start_silence_warnings(
     is_valid = F.col("vin").isNotNull() & is_plausible_time(rules)
     gap = F.when(is_valid, interval_text(rules.idle_ms)).otherwise(interval_text(0))
     mask = flag_mask(set(telemetry.columns) & set(rules.alarms))
+    # Sessions are formed by sorting all records, so the flags are reduced to their mask first.
     warnings = (
-        telemetry.withColumn("received_time", F.timestamp_millis("received_ts"))
+        telemetry.withColumns({"alarm_mask": mask, "received_time": F.timestamp_millis("received_ts")})
         .withWatermark("received_time", interval_text(1))
         .groupBy("vin", F.session_window("received_time", gap))
-        .agg(F.max(F.struct("received_ts", "seq", "ts", mask.alias("alarm_mask"))).alias("last"))
+        .agg(F.max(F.struct("received_ts", "seq", "ts", "alarm_mask")).alias("last"))
         .where(F.col("last.alarm_mask") != 0)
         .select(
             "last.seq",
