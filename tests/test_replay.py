@@ -20,6 +20,7 @@ REPLAYING_JOBS = [
     "stream_open_alerts",
     "stream_thermal_escalation",
     "stream_vehicle_status",
+    "quiet_feed_timeouts",
 ]
 
 
