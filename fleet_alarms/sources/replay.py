@@ -50,6 +50,7 @@ class Replay:
         self._schema = table.schema
         self._folder = Folder(self._spark, new_folder(self._spark, "replay"))
         Folder(self._spark, self._folder / "inbox").create()
+        Folder(self._spark, self._folder / "staged").create()
 
         n_batches = n_batches or int(self._spark.conf.get(BATCHES_SETTING, "3"))
         batches = _batch_conditions(table, F.col(order_by), n_batches, cut_after)
