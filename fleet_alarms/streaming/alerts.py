@@ -127,16 +127,20 @@ def _match_faults(blocks: DataFrame, within_ms: int) -> DataFrame:
 
     heat = (
         blocks.groupBy(*instant)
-        .agg(F.expr("sum(if(fault_seq IS NULL, count, 0)) AS n"))
+        .agg(F.expr("sum(if(fault_seq IS NULL, count, 0)) AS n"), F.count("fault_seq").alias("n_faults"))
         .select(
             *instant,
+            "n_faults",
             sum(map(F.zeroifnull, of_heat(F.sum, "n"))).alias("n_heat_rows"),
             F.least(*of_heat(F.min, "ts")).alias("first_heat_ts"),
             F.greatest(*of_heat(F.max, "ts")).alias("last_heat_ts"),
         )
+        .where("n_faults > 0 AND n_heat_rows > 0")
+        .drop("n_faults")
     )
     faults = blocks.where("fault_seq IS NOT NULL").selectExpr(*instant, "fault_seq AS seq")
-    return look_up(faults, heat.where("n_heat_rows > 0"), instant, salt_by="seq").drop("event_time")
+    # Spark sizes a batch by its input. Blocks are released in batches without any, so it would broadcast them all.
+    return look_up(faults, heat.hint("merge"), instant, salt_by="seq").drop("event_time")
 
 
 def stream_thermal_escalation(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
