@@ -40,13 +40,30 @@ class ManualClock:
             self._folder.rename(draft, uuid.uuid4().hex)
 
 
-def watermark_of(stream: DataFrame, delay_ms: int, ticks: DataFrame | None = None) -> DataFrame:
+def watermark_of(
+    stream: DataFrame, delay_ms: int, ticks: DataFrame | None = None, keep_rows: bool = False
+) -> DataFrame:
     """A stream without rows, whose column `event_time` has a watermark that trails the clock by the delay.
 
     As the first side of a union, it lends that watermark to rows whose own times are not to move it.
+    With `keep_rows` it is instead `stream` itself, with that column added.
     """
-    readings = stream.select("received_ts") if ticks is None else ticks.union(stream.select("received_ts"))
+    rows = stream.withColumn("is_feed_row", F.lit(True)) if keep_rows else stream.select("received_ts")
+    readings = rows if ticks is None else ticks.unionByName(rows, allowMissingColumns=True)
     reading = F.timestamp_millis(F.least(F.greatest("received_ts", F.lit(0)), F.lit(END_OF_CALENDAR)))
-    marked = readings.select(reading.alias("event_time")).withWatermark("event_time", interval_text(delay_ms))
+    marked = readings.withColumn("event_time", reading).withWatermark("event_time", interval_text(delay_ms))
+    if keep_rows:
+        # Spark moves no filter below an observed metric, so rows that later stages drop still move the clock.
+        counted = marked.observe("clock", F.count("*").alias("n_readings"))
+        return counted.where("is_feed_row").drop("is_feed_row")
     # Spark keeps a filter on this column above the watermark, so all readings count before they are dropped.
-    return marked.where(F.unix_millis("event_time") < 0)
+    return marked.select("event_time").where(F.unix_millis("event_time") < 0)
+
+
+def rows_and_watermark(stream: DataFrame, delay_ms: int, ticks: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """A stream and its `watermark_of`, from one scan. The watermark moves only in a query that reads these rows."""
+    if "event_time" in map(str.lower, stream.columns):
+        # The watermark's column would replace the stream's own.
+        return stream, watermark_of(stream, delay_ms, ticks)
+    marked = watermark_of(stream, delay_ms, ticks, keep_rows=True)
+    return marked.drop("event_time"), marked.select("event_time").limit(0)

@@ -18,7 +18,7 @@ from fleet_alarms.sources.replay import Replay, replay_into_log
 from fleet_alarms.sources.stored import BatchLog, BatchQueue
 from fleet_alarms.sources.tables import SCHEMAS, read_telemetry
 from fleet_alarms.sources.workspace import new_folder
-from fleet_alarms.streaming.clocks import ManualClock, watermark_of
+from fleet_alarms.streaming.clocks import ManualClock, rows_and_watermark, watermark_of
 from fleet_alarms.streaming.control import MERGE_SESSIONS_EARLY, BatchHandler, session_settings, start_batches
 from fleet_alarms.streaming.event_clock import MAX_SKEW_MS, interval_text, on_event_clock
 from fleet_alarms.streaming.live import track_live
@@ -35,11 +35,11 @@ def reordered_hits(telemetry: DataFrame, rules: TrackingRules, ticks: DataFrame
     Each batch then lies wholly after the one before it in event time. Of the hits of one vehicle, alarm and
     instant only the first is held, since the others would change no episode.
     """
-    hits = explode_hits(extract_alarms(telemetry, rules).where(is_punctual(MAX_SKEW_MS)))
+    records, clock = rows_and_watermark(telemetry, MAX_SKEW_MS, ticks)
+    hits = explode_hits(extract_alarms(records, rules).where(is_punctual(MAX_SKEW_MS)))
     held = hits.select(F.timestamp_millis("ts").alias("event_time"), *ALARM_KEY, "seq", "veh_odo")
     return (
-        watermark_of(telemetry, MAX_SKEW_MS, ticks)
-        .unionByName(held, allowMissingColumns=True)
+        clock.unionByName(held, allowMissingColumns=True)
         .groupBy("event_time", *ALARM_KEY)
         .agg(F.min_by("veh_odo", "seq").alias("veh_odo"))
         .select(*ALARM_KEY, F.unix_millis("event_time").alias("ts"), "veh_odo")
