@@ -24,7 +24,7 @@ from fleet_alarms.operators.tracker import TrackerRule, tracked_updates
 from fleet_alarms.sources.feeds import Feed, landed_lines, start_receiver
 from fleet_alarms.sources.folders import Folder
 from fleet_alarms.sources.workspace import new_folder
-from fleet_alarms.streaming.clocks import wall_clock_ticks, watermark_of
+from fleet_alarms.streaming.clocks import rows_and_watermark, wall_clock_ticks
 from fleet_alarms.streaming.control import AT_ONCE, BatchHandler, start_batches, stop_gracefully
 from fleet_alarms.streaming.sinks import UpdateSink, print_from_task
 from fleet_alarms.streaming.state import follow_rule
@@ -124,8 +124,9 @@ class LiveJob:
         if self.sink.bundles.next_batch_id() and "tracker" not in Folder(self._spark, config.checkpoint_dir):
             raise ValueError(f"{config.output_dir} holds the batches of another checkpoint; choose a new folder")
         stream, sink = self._open_feed() if stream is None else (stream, self.sink)
+        stream, clock = rows_and_watermark(stream, config.clock_slack_ms, self._ticks)
         records = stream.transform(self._decode).transform(self._extract)
-        updates = self._track(records, watermark_of(stream, config.clock_slack_ms, self._ticks))
+        updates = self._track(records, clock)
         query = start_batches(updates, sink, f"{config.checkpoint_dir}/tracker", config.batch_interval)
         self.queries.append(query)
         return query

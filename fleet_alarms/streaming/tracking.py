@@ -12,7 +12,7 @@ from fleet_alarms.model import DEFAULT_RULES, PRODUCTION_RULES, TIMED_OUT, Track
 from fleet_alarms.operators.decode import decode_any_alarms
 from fleet_alarms.operators.records import with_plausible_time, with_vehicle
 from fleet_alarms.operators.stages import Stage
-from fleet_alarms.sources.replay import Replay
+from fleet_alarms.sources.replay import Replay, await_idle
 from fleet_alarms.sources.tables import read_table, read_telemetry
 from fleet_alarms.streaming.clocks import ManualClock
 from fleet_alarms.streaming.control import DATA_BATCHES_ONLY, await_fresh_batch, session_settings
@@ -22,7 +22,8 @@ from fleet_alarms.streaming.sinks import UpdateSink
 
 def live_alarm_tracking(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Run the live job over the recorded raw feed, reporting each episode as it opens, closes or times out."""
-    return _track_recording(Replay(read_table(spark, data_dir, "telemetry_lines"), "seq"), rules).drop("trigger_ts")
+    updates, _ = _track_recording(Replay(read_table(spark, data_dir, "telemetry_lines"), "seq"), rules)
+    return updates.drop("trigger_ts")
 
 
 def resumable_tracking(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
@@ -32,7 +33,8 @@ def resumable_tracking(spark: SparkSession, data_dir: str, rules: TrackingRules
     """
     is_alarm_record = F.col("vin").isNotNull() & is_plausible_time(rules) & (flag_mask(rules.alarms) != 0)
     replay = Replay(read_telemetry(spark, data_dir), "seq", cut_after=is_alarm_record)
-    return _track_recording(replay, rules, interrupt=True, decode=_already_typed).drop("trigger_ts")
+    updates, _ = _track_recording(replay, rules, interrupt=True, decode=_already_typed)
+    return updates.drop("trigger_ts")
 
 
 def quiet_feed_timeouts(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
@@ -42,8 +44,10 @@ def quiet_feed_timeouts(spark: SparkSession, data_dir: str, rules: TrackingRules
     """
     telemetry = read_telemetry(spark, data_dir)
     replay = Replay(telemetry, "received_ts")
-    updates = _track_recording(replay, rules, silence_ms=rules.idle_ms + 1, decode=_in_order_of_receipt)
-    after_feed = F.col("trigger_ts") >= telemetry.agg(F.max("received_ts")).scalar()
+    updates, last_ts = _track_recording(replay, rules, silence_ms=rules.idle_ms + 1, decode=_in_order_of_receipt)
+    # The clock shows nothing earlier than the epoch, so only a feed that never passed it has to be read again.
+    feed_end_ts = last_ts if last_ts > 0 else telemetry.agg(F.max("received_ts")).scalar()
+    after_feed = F.col("trigger_ts") >= feed_end_ts
     return updates.where(F.col("status") == TIMED_OUT).select(
         "vin",
         "event_name",
@@ -59,7 +63,7 @@ def quiet_feed_timeouts(spark: SparkSession, data_dir: str, rules: TrackingRules
 def vendor_alarm_tracking(spark: SparkSession, data_dir: str, rules: TrackingRules = PRODUCTION_RULES) -> DataFrame:
     """Run the live job with stages that pass on every `alm_` field, also those that no catalogue lists."""
     replay = Replay(read_table(spark, data_dir, "telemetry_lines"), "seq")
-    updates = _track_recording(replay, rules, decode=decode_any_alarms, extract=partial(_valid_only, rules=rules))
+    updates, _ = _track_recording(replay, rules, decode=decode_any_alarms, extract=partial(_valid_only, rules=rules))
     return updates.drop("event_type", "duration_ms", "trigger_ts")
 
 
@@ -84,9 +88,10 @@ def socket_feed_tracking(
 
 def _track_recording(
     replay: Replay, rules: TrackingRules, interrupt: bool = False, silence_ms: int = 0, **stages: Stage
-) -> DataFrame:
-    """Play a recording to the live job, let its clock run on for `silence_ms`, and return all updates.
+) -> tuple[DataFrame, int]:
+    """Play a recording to the live job, and let its clock run on for `silence_ms`.
 
+    Returns all updates, and what the clock showed when the recording ended.
     With `interrupt`, the job is stopped half way and another one takes over from its checkpoint.
     """
     with replay:
@@ -96,14 +101,22 @@ def _track_recording(
         overrun_ms = slack_ms + silence_ms
 
         def start() -> StreamingQuery:
-            # Unless the clock runs on at the end, each batch's timeouts can wait for the next one or the last tick.
-            with session_settings(spark, {} if overrun_ms else DATA_BATCHES_ONLY):
+            # Timeouts come with the next batch or tick. A batch of their own would visit most vehicles again.
+            with session_settings(spark, DATA_BATCHES_ONLY):
                 return LiveJob(spark, config, ticks=clock.ticks(), **stages).start(replay.stream())
 
+        def run_clock_on(query: StreamingQuery) -> None:
+            clock.set(last_ts + overrun_ms)
+            if overrun_ms:
+                # A batch sees the clock as the one before it left it, so a new reading takes effect with the next tick.
+                await_idle(query)
+                clock.set(last_ts + overrun_ms)
+
         if interrupt:
             replay.play(start(), n_batches=replay.n_waiting // 2)
-        replay.play(start(), then=partial(clock.set, last_ts + overrun_ms))
-    return UpdateSink(spark, config.output_dir).updates()
+        query = start()
+        replay.play(query, then=partial(run_clock_on, query))
+    return UpdateSink(spark, config.output_dir).updates(), last_ts
 
 
 def _already_typed(telemetry: DataFrame) -> DataFrame:

@@ -3,15 +3,19 @@
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleet_alarms import jobs
-from fleet_alarms.model import HOUR_MS, OPEN
+from fleet_alarms.model import HOUR_MS, OPEN, TIMED_OUT
 from fleet_alarms.plain_sql import plain_sql
+from fleet_alarms.sources.replay import Replay
 from fleet_alarms.streaming.clocks import ManualClock
 from fleet_alarms.streaming.episodes import start_event_time_tracking
-from tests.builders import T0, A, B, record, write_tables
-from tests.compare import assert_matches_sql, rows_of
+from fleet_alarms.streaming.live import LiveConfig, LiveJob
+from tests.builders import T0, A, B, record, telemetry, write_tables
+from tests.compare import assert_matches_sql, plan_of, rows_of
 from tests.test_streaming import Stepper
 
 ODD_RECORDS = [
@@ -39,8 +43,25 @@ def running(spark, folder, start: Callable, *columns: str) -> Iterator[Stepper]:
         yield job
 
 
+@pytest.fixture
+def played(monkeypatch) -> list[StreamingQuery]:
+    """The queries to which replays are played."""
+    queries, play = [], Replay.play
+
+    def note_and_play(replay, *started, **options):
+        queries.extend(started)
+        play(replay, *started, **options)
+
+    monkeypatch.setattr(Replay, "play", note_and_play)
+    return queries
+
+
+def batches_of(query: StreamingQuery) -> list:
+    return [batch for batch in query.recentProgress if "addBatch" in batch.durationMs]
+
+
 def rows_read(query: StreamingQuery) -> int:
-    return sum(batch.numInputRows for batch in query.recentProgress)
+    return sum(batch.numInputRows for batch in batches_of(query))
 
 
 def test_reordering_reads_each_row_once_and_rows_without_a_hit_move_its_clock(spark, tmp_path):
@@ -69,3 +90,38 @@ def test_event_time_tracking_of_missing_values_and_resent_records(spark, tmp_pat
 
 def test_event_time_tracking_of_no_records(spark, tmp_path):
     assert jobs.stream_event_time_tracking(spark, write_tables(tmp_path)).isEmpty()
+
+
+def test_quiet_feed_timeouts_reads_each_batch_once_and_runs_none_without_a_row_or_a_tick(spark, tmp_path, played):
+    job, data_dir = jobs.quiet_feed_timeouts, write_tables(tmp_path, telemetry=ODD_RECORDS)
+    timeouts = job(spark, data_dir)
+    assert_matches_sql(timeouts, plain_sql(job), data_dir)
+    assert "received_ts" not in plan_of(timeouts)
+
+    batches = batches_of(played[0])
+    feed = [source for batch in batches for source in batch.sources if "inbox" in source.description]
+    assert sum(source.numInputRows for source in feed) == len(ODD_RECORDS)
+    assert all(batch.numInputRows for batch in batches)
+    assert batches[-1].stateOperators[0].numRowsTotal == 0
+
+
+@pytest.mark.parametrize(
+    ("received", "expected"),
+    [([], []), ([-2 * HOUR_MS, -HOUR_MS], [("V0", False), ("V1", True)])],
+    ids=["empty", "before the epoch"],
+)
+def test_quiet_feed_timeouts_of_a_feed_that_never_moves_the_clock(spark, tmp_path, received, expected):
+    records = [record(0, A, vin=f"V{no}", received_ts=at) for no, at in enumerate(received)]
+    timeouts = jobs.quiet_feed_timeouts(spark, write_tables(tmp_path, telemetry=records))
+    assert rows_of(timeouts, "vin", "after_feed") == expected
+
+
+def test_the_clock_leaves_a_feed_its_own_event_time_column(spark):
+    def decode(rows):
+        return rows.withColumn("ts", F.col("event_time"))
+
+    records = telemetry(spark, record(0, A, ts=T0 - 1), record(HOUR_MS, vin=None))
+    job = LiveJob(spark, LiveConfig.for_replay(spark), decode=decode)
+    with Replay(records.withColumnRenamed("ts", "event_time"), "seq", n_batches=1) as replay:
+        replay.play(job.start(replay.stream()))
+    assert rows_of(job.sink.updates(), "start_ts", "status") == [(T0 - 1, OPEN), (T0 - 1, TIMED_OUT)]
