@@ -14,12 +14,18 @@ from fleet_alarms.operators.merges import MAX, MIN, merged
 from fleet_alarms.operators.records import explode_hits, extract_alarms, valid_records
 from fleet_alarms.operators.updates import UPDATE_SCHEMA
 from fleet_alarms.sources.episode_table import EpisodeTable
-from fleet_alarms.sources.replay import Replay, replay_into_log
+from fleet_alarms.sources.replay import Replay, await_idle, replay_into_log
 from fleet_alarms.sources.stored import BatchLog, BatchQueue
 from fleet_alarms.sources.tables import SCHEMAS, read_telemetry
 from fleet_alarms.sources.workspace import new_folder
 from fleet_alarms.streaming.clocks import ManualClock, rows_and_watermark, watermark_of
-from fleet_alarms.streaming.control import MERGE_SESSIONS_EARLY, BatchHandler, session_settings, start_batches
+from fleet_alarms.streaming.control import (
+    DATA_BATCHES_ONLY,
+    MERGE_SESSIONS_EARLY,
+    BatchHandler,
+    session_settings,
+    start_batches,
+)
 from fleet_alarms.streaming.event_clock import MAX_SKEW_MS, interval_text, on_event_clock
 from fleet_alarms.streaming.live import track_live
 
@@ -53,11 +59,16 @@ def start_event_time_tracking(
     checkpoint_dir: str,
     rules: TrackingRules = DEFAULT_RULES,
     ticks: DataFrame | None = None,
+    tracker_ticks: DataFrame | None = None,
 ) -> list[StreamingQuery]:
     """Start sending to `sink` the change log of a batch replay, and to `set_aside` the records that are not punctual.
 
     One query puts the hits in order. A second is the live tracker, for which each hit arrives at its own `ts`;
     a query has only one watermark, and these two follow different clocks. Stop the queries in the order returned.
+
+    Args:
+        tracker_ticks: Ticks for the tracker's clock. With them, timeouts come with the next hits or the next tick.
+            That suits large batches, after which one just for timeouts would visit most vehicles again.
     """
     in_order = reordered_hits(telemetry, rules, ticks)
     handover = BatchQueue(telemetry.sparkSession, f"{checkpoint_dir}/hits", in_order.schema)
@@ -69,24 +80,39 @@ def start_event_time_tracking(
         }
     )
     unpunctual = valid_records(telemetry, rules).where(~is_punctual(MAX_SKEW_MS))
-    updates = track_live(records, watermark_of(records, 0), rules)
-    return [
+    updates = track_live(records, watermark_of(records, 0, tracker_ticks), rules)
+    readers = [
         start_batches(unpunctual, set_aside, f"{checkpoint_dir}/set_aside"),
         start_batches(in_order, handover.append, f"{checkpoint_dir}/reorder"),
-        start_batches(updates, handover.sweeping(sink), f"{checkpoint_dir}/tracker"),
     ]
+    with session_settings(telemetry.sparkSession, {} if tracker_ticks is None else DATA_BATCHES_ONLY):
+        return [*readers, start_batches(updates, handover.sweeping(sink), f"{checkpoint_dir}/tracker")]
 
 
 def stream_event_time_tracking(spark: SparkSession, data_dir: str, rules: TrackingRules = DEFAULT_RULES) -> DataFrame:
     """Track episodes live on the event clock, putting slightly late records back in order."""
-    work_dir, clock = new_folder(spark, "event-time"), ManualClock(spark)
+    work_dir, clock, tracker_clock = new_folder(spark, "event-time"), ManualClock(spark), ManualClock(spark)
     updates = BatchLog(spark, f"{work_dir}/updates", UPDATE_SCHEMA)
     set_aside = BatchLog(spark, f"{work_dir}/set_aside", SCHEMAS["telemetry"])
     with Replay(read_telemetry(spark, data_dir), "received_ts") as replay:
         queries = start_event_time_tracking(
-            replay.stream(), updates.append, set_aside.append, f"{work_dir}/checkpoint", rules, clock.ticks()
+            replay.stream(),
+            updates.append,
+            set_aside.append,
+            f"{work_dir}/checkpoint",
+            rules,
+            clock.ticks(),
+            tracker_clock.ticks(),
         )
-        replay.play(*queries, then=partial(clock.set, END_OF_CALENDAR))
+
+        def end_input() -> None:
+            clock.set(END_OF_CALENDAR)
+            for query in queries:
+                await_idle(query)
+            # This tick leaves the tracker's clock at the last hit, and brings out the timeouts that are due by then.
+            tracker_clock.set(0)
+
+        replay.play(*queries, then=end_input)
     return updates.read().select("vin", "event_name", "start_ts", "end_ts", "status", "start_mileage", "trigger_ts")
 
 

@@ -88,6 +88,17 @@ def test_event_time_tracking_of_missing_values_and_resent_records(spark, tmp_pat
     assert_matches_sql(job(spark, data_dir), plain_sql(job), data_dir)
 
 
+def test_event_time_tracking_times_vehicles_out_without_batches_just_for_that(spark, tmp_path, played):
+    records = [record(no * HOUR_MS, A, vin=f"V{no % 3}") for no in range(6)]
+    updates = jobs.stream_event_time_tracking(spark, write_tables(tmp_path, telemetry=records))
+    timeouts = updates.where(F.col("status") == TIMED_OUT)
+    assert rows_of(timeouts, "trigger_ts") == [(T0 + no * HOUR_MS + 900_000,) for no in range(5)]
+
+    batches = batches_of(played[-1])
+    assert all(batch.numInputRows for batch in batches)
+    assert batches[-1].stateOperators[0].numRowsTotal == 1
+
+
 def test_event_time_tracking_of_no_records(spark, tmp_path):
     assert jobs.stream_event_time_tracking(spark, write_tables(tmp_path)).isEmpty()
 
